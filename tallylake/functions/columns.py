@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,19 @@ def as_column(value: ColumnOrName) -> Column:
     return value
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression of a column name, since every node of it is a call into the JVM."""
+    by_name = lru_cache(maxsize=256)(build)
+
+    @wraps(build)
+    def function(column: ColumnOrName, *args: object, **kwargs: object) -> Column:
+        if isinstance(column, str) and not args and not kwargs:
+            return by_name(column)
+        return build(column, *args, **kwargs)
+
+    return function
+
+
 def own_and_all(dimension: ColumnOrName) -> Column:
     """A generator for subtotals: one row with the value, and one with null, which stands for all.
 

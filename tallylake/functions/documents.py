@@ -20,12 +20,6 @@ def to_document(columns: Iterable[ColumnOrName]) -> Column:
     return F.to_json(F.struct(*map(as_column, columns)), {"ignoreNullFields": "false"})
 
 
-def json_value(value: ColumnOrName) -> Column:
-    """A single value as JSON text; null for null."""
-    member = F.to_json(F.struct(as_column(value).alias("v")), {"ignoreNullFields": "true"})
-    return F.get(F.regexp_extract_all(member, F.lit(r'(?s)\A\{"v":(.*)\}\z')), 0)
-
-
 def strict_json(text: ColumnOrName, value_type: str) -> Column:
     """Parse text that is exactly one JSON value of the given type, else give null.
 

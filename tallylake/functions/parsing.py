@@ -9,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import ColumnOrName
+from tallylake.functions.columns import ColumnOrName, built_once
 from tallylake.functions.text import WHITE_SPACE, strip, to_text
 from tallylake.functions.times import utc_time
 
 _EXPONENT = r"(?:[eE][+-]?\d++)?"
 _NUMBER = rf"([+-]?(?:(?:\d++\.?\d*+|\.\d++){_EXPONENT}|(?i:inf(?:inity)?)))"
 _DIGITS = r"([+-]?\d++)"
-_WHOLE = rf"{_DIGITS}(?:\.0*+)?"
 _ZERO = rf"[+-]?(?:0++\.?0*+|\.0++){_EXPONENT}"
-_AT_MOST_19_SIGNIFICANT_DIGITS = r"[+-]?[0.]*+(?:\d\.?){1,19}+[0.]*+[eE][+-]?\d++"
+_AT_MOST_19_SIGNIFICANT_DIGITS = rf"[+-]?[0.]*+(?:\d\.?){{1,19}}+[0.]*+{_EXPONENT}"
 _TIME = r"((?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)"
 _DAY_FIRST_TIME = r"(\d\d)/(\d\d)/(\d{4})((?: \d\d:\d\d:\d\d)?)"
 _LOCAL_AMOUNT = r"(-?(?:\d++[.,]?\d*+|[.,]\d++))(?: €| EUR)?"
@@ -28,10 +27,17 @@ def _alone(form: str) -> str:
     return rf"\A[{WHITE_SPACE}]*+{form}[{WHITE_SPACE}]*+\z"
 
 
+def _captured(text: Column, form: str) -> Column:
+    """The form's first group, or null if the text does not have the form."""
+    return F.get(F.regexp_extract_all(text, F.lit(_alone(form))), 0)
+
+
 def _written_as(text: Column, form: str) -> Column:
-    return F.nullif(F.regexp_extract(text, _alone(form), 1), F.lit(""))
+    """The stripped text if it has the form. Most values need no stripping and are not copied."""
+    return F.when(text.rlike(rf"\A{form}\z"), text).otherwise(_captured(text, form))
 
 
+@built_once
 def to_number_or_null(text: ColumnOrName) -> Column:
     """A decimal number with an optional exponent, or an infinity. Never NaN."""
     return _written_as(to_text(text), _NUMBER).try_cast("double")
@@ -42,6 +48,7 @@ def to_integer_or_null(text: ColumnOrName) -> Column:
     return _written_as(to_text(text), _DIGITS).try_cast("bigint")
 
 
+@built_once
 def to_id_or_null(text: ColumnOrName) -> Column:
     """A number whose exact value is whole and fits 64 bits: `12`, `0012`, `12.0` or `1.2e1`.
 
@@ -52,14 +59,14 @@ def to_id_or_null(text: ColumnOrName) -> Column:
     exact = number.try_cast("decimal(38,19)")
     magnitude = F.abs(number.try_cast("double"))
     fits_decimal = text.rlike(_alone(_AT_MOST_19_SIGNIFICANT_DIGITS)) & magnitude.between(1, 1e19)
-    whole = _alone(_WHOLE)
     return (
-        F.when(text.rlike(whole), F.regexp_extract(text, whole, 1).try_cast("bigint"))
+        F.when(text.rlike(r"\A\d++\z"), text.try_cast("bigint"))
         .when(text.rlike(_alone(_ZERO)), 0)
         .when(fits_decimal & (exact % 1 == 0), exact.try_cast("bigint"))
     )
 
 
+@built_once
 def to_timestamp_or_null(text: ColumnOrName, fmt: str | None = None) -> Column:
     """A time without a zone: an ISO day with an optional time of day, or the layout `fmt`."""
     if fmt is None:
@@ -78,7 +85,7 @@ def day_first_timestamp_or_null(text: ColumnOrName) -> Column:
 
 def local_amount_or_null(text: ColumnOrName) -> Column:
     """An amount with a decimal comma or point, optionally followed by ` €` or ` EUR`."""
-    return F.translate(_written_as(to_text(text), _LOCAL_AMOUNT), ",", ".").try_cast("double")
+    return F.translate(_captured(to_text(text), _LOCAL_AMOUNT), ",", ".").try_cast("double")
 
 
 def read_as(text: ColumnOrName, type_name: str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import ColumnOrName, as_column
+from tallylake.functions.columns import ColumnOrName, as_column, built_once
 
 # Unicode white space and the separators U+001C to U+001F, as the inside of a regex class.
 WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -22,11 +22,17 @@ MISSING_TOKENS = (
 COUNTRY_ALIASES = {"Netherland": "Netherlands", "UK": "United Kingdom"}
 
 
+@built_once
 def strip(text: ColumnOrName) -> Column:
     """Remove leading and trailing white space of every kind; `trim` only removes blanks."""
-    return F.regexp_extract(as_column(text), f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
+    text = as_column(text)
+    # Most texts begin and end in visible ASCII, and can skip the regular expression.
+    first, last = (F.ascii(end).between(0x21, 0x7E) for end in (text, F.substring(text, -1, 1)))
+    inner = F.regexp_extract(text, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
+    return F.when(first & last, text).otherwise(inner)
 
 
+@built_once
 def null_if_missing(text: ColumnOrName, tokens: Collection[str] = MISSING_TOKENS) -> Column:
     """Null where the text is exactly one of the tokens."""
     text = as_column(text)

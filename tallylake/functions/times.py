@@ -104,7 +104,9 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def iso_timestamp(time: ColumnOrName) -> Column:
     """`yyyy-MM-ddTHH:mm:ss`, with six fraction digits only if the fraction is not zero."""
     text = F.replace(_plain_text(time), F.lit(" "), F.lit("T"))
-    return F.rpad(text, F.when(text.contains("."), 26).otherwise(19), F.lit("0"))
+    # The text is used only once, since it may come from a costly expression.
+    with_point = F.substring_index(F.concat(text, F.lit(".")), ".", 2)
+    return F.replace(F.rpad(with_point, 26, "0"), F.lit(".000000"))
 
 
 def display_timestamp(time: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.jobs.common import country_revenue, customers, facts, facts_with_country
+from tallylake.jobs.common import country_revenue, customers, facts
 from tallylake.operators import star
 from tallylake.operators.staging import checkpoint
 from tallylake.plans.publish import typed_documents
@@ -82,8 +82,8 @@ def dashboard_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cross_filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved selection's KPI tiles, with its dates, countries and products applied together."""
-    fact = facts_with_country(spark, data_dir)
-    return selections.kpis_per_selection(fact, _saved(spark, data_dir))
+    countries = customers(spark, data_dir, "pays")
+    return selections.kpis_per_selection(facts(spark, data_dir), countries, _saved(spark, data_dir))
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What each job returns, stated as plain DuckDB SQL over the input tables.
 
 `<job>.sql` favours being obviously right over being fast, and the tests compare the job with it. A
-statement may select from another one, or from one of the `views`, by its file name.
+statement may select from another one, or from one of the `views`, by its file name. `$name(column)`
+stands for the expression in `macros/name.sql`, applied to that column.
 """
 
 from __future__ import annotations
@@ -13,24 +14,31 @@ from importlib.resources import files
 
 def names() -> list[str]:
     """The jobs that have a statement."""
-    return sorted(_texts(""))
+    return sorted(_texts("."))
 
 
 def statement(name: str) -> str:
-    """A job's statement, complete with all that it selects from."""
-    texts = _texts("") | _texts("views")
+    """The statement of a job or view, complete with all that it selects from."""
+    texts = _texts(".") | _texts("views")
     ordered: dict[str, str] = {}
 
     def add(part: str) -> None:
         for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[part]):
             if source in texts and source not in ordered:
                 add(source)
-        ordered[part] = f"{part} AS (\n{texts[part]})"
+        ordered[part] = f"{part} AS (\n{_expand(texts[part])})"
 
     add(name)
     return "WITH " + ",\n".join(ordered.values()) + f"\nSELECT * FROM {name}"
 
 
+def _expand(text: str) -> str:
+    def macro(call: re.Match[str]) -> str:
+        return _expand(_texts("macros")[call[1]].strip().replace("{column}", call[2]))
+
+    return re.sub(r"\$(\w+)\(([\w.]+)\)", macro, text)
+
+
 @cache
 def _texts(folder: str) -> dict[str, str]:
     return {

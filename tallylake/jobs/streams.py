@@ -14,15 +14,15 @@ from tallylake.schemas import ACHAT_COLUMNS
 from tallylake.sources.inputs import read_input, stream_input
 from tallylake.sources.lake import AUDIT, GOLD, SERVING, SILVER, Lake
 from tallylake.streaming import aggregates, ingest, sessions
-from tallylake.streaming.runner import catch_up
+from tallylake.streaming.runner import small_state_session
 
 
 def stream_ingest_uploads(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Ingest each upload into bronze exactly once, and return the ingestion log."""
-    lake = Lake.open(spark, lake_root)
-    catch_up(ingest.ingest_uploads(stream_input(spark, data_dir, "source_files"), lake))
+    lake, uploads = Lake.open(spark, lake_root), stream_input(spark, data_dir, "source_files")
+    ingest.ingest_uploads(uploads, lake).awaitTermination()
     return lake.read(AUDIT, ingest.INGESTION_LOG)
 
 
@@ -30,8 +30,8 @@ def stream_clean_achats(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Keep the latest valid version of each delivered purchase in silver."""
-    lake = Lake.open(spark, lake_root)
-    catch_up(ingest.validate_achats(stream_input(spark, data_dir, "raw_achats"), lake))
+    lake, raw = Lake.open(spark, lake_root), stream_input(spark, data_dir, "raw_achats")
+    ingest.validate_achats(raw, lake).awaitTermination()
     return lake.read(SILVER, ingest.VALID_ACHATS).select(*ACHAT_COLUMNS)
 
 
@@ -39,9 +39,9 @@ def stream_upsert_clients(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Keep the served customers current from the stream of their versions."""
-    lake = Lake.open(spark, lake_root)
+    lake, versions = Lake.open(spark, lake_root), stream_input(spark, data_dir, "lake_clients")
     import_store(lake, clients=read_input(spark, data_dir, "served_clients"))
-    catch_up(ingest.upsert_clients(stream_input(spark, data_dir, "lake_clients"), lake))
+    ingest.upsert_clients(versions, lake).awaitTermination()
     return lake.read(SERVING, "dim_client").drop("_seq")
 
 
@@ -50,7 +50,8 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep the daily aggregate live, revising days for late rows."""
     lake = Lake.open(spark, lake_root)
-    catch_up(aggregates.daily_revenue(stream_input(spark, data_dir, "lake_achats"), lake))
+    achats = stream_input(small_state_session(spark), data_dir, "lake_achats")
+    aggregates.daily_revenue(achats, lake).awaitTermination()
     return lake.read(GOLD, aggregates.LIVE_DAILY)
 
 
@@ -60,7 +61,7 @@ def stream_country_hourly_revenue(
     """Total purchases by country and hour, dropping redelivered rows and diverting late ones."""
     lake, achats = Lake.open(spark, lake_root), stream_input(spark, data_dir, "lake_achats")
     countries = stage_unless_small(customers(spark, data_dir, "pays"))
-    catch_up(aggregates.hourly_revenue_by_country(achats, countries, lake))
+    aggregates.hourly_revenue_by_country(achats, countries, lake).awaitTermination()
     hours = lake.read(GOLD, aggregates.LIVE_HOURLY)
     return hours.select("pays", "hour_start", "purchases", "revenue")
 
@@ -70,7 +71,7 @@ def stream_corrected_monthly_revenue(
 ) -> DataFrame:
     """Keep monthly revenue live while corrections replace earlier versions of purchases."""
     lake, achats = Lake.open(spark, lake_root), stream_input(spark, data_dir, "lake_achats")
-    catch_up(aggregates.corrected_monthly_revenue(achats, lake))
+    aggregates.corrected_monthly_revenue(achats, lake).awaitTermination()
     return aggregates.read_monthly_revenue(lake)
 
 
@@ -78,8 +79,8 @@ def stream_shopping_sessions(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Group each customer's arriving purchases into shopping sessions."""
-    lake = Lake.open(spark, lake_root)
-    catch_up(sessions.shopping_sessions(stream_input(spark, data_dir, "lake_achats"), lake))
+    lake, achats = Lake.open(spark, lake_root), stream_input(spark, data_dir, "lake_achats")
+    sessions.shopping_sessions(achats, lake).awaitTermination()
     return lake.read(GOLD, sessions.SESSIONS)
 
 
@@ -88,5 +89,6 @@ def stream_freshness_monitor(
 ) -> DataFrame:
     """Count failed and stale dashboard responses per endpoint and day."""
     lake = Lake.open(spark, lake_root)
-    catch_up(aggregates.endpoint_health(stream_input(spark, data_dir, "api_responses"), lake))
+    responses = stream_input(small_state_session(spark), data_dir, "api_responses")
+    aggregates.endpoint_health(responses, lake).awaitTermination()
     return lake.read(GOLD, aggregates.ENDPOINT_HEALTH)

@@ -44,11 +44,7 @@ def fit_segments(buyers: DataFrame, k: int = SEGMENTS, seed: int = 0) -> DataFra
         .agg(F.array(*map(F.avg, point)).alias("centroid"), F.count("*").alias("buyers"))
         .select(array_to_vector(F.col("centroid")).alias("features"), "buyers")
     )
-    k_means = KMeans(k=k, weightCol="buyers", maxIter=100, tol=5e-3)
-    starts = {n: partial(k_means.fit, cells, {k_means.seed: seed + n}) for n in range(_STARTS)}
-    fits = in_parallel(buyers.sparkSession, starts).values()
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+    centres = sorted(_centres(cells, k, seed), key=lambda centre: centre[::-1])
     rows = [(segment, centre, means, deviations) for segment, centre in enumerate(centres)]
     return literal_table(buyers.sparkSession, rows, _MODEL_SCHEMA)
 
@@ -66,6 +62,17 @@ def assign_segments(buyers: DataFrame, model: DataFrame) -> DataFrame:
     return buyers.withColumn("segment", nearest.cast("int"))
 
 
+def _centres(cells: DataFrame, k: int, seed: int) -> list[list[float]]:
+    first_cells = cells.take(k + 1)
+    if len(first_cells) <= k:
+        return [cell.features.toArray().tolist() for cell in first_cells]
+    k_means = KMeans(k=k, weightCol="buyers", maxIter=100, tol=5e-3)
+    starts = {n: partial(k_means.fit, cells, {k_means.seed: seed + n}) for n in range(_STARTS)}
+    fits = in_parallel(cells.sparkSession, starts).values()
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _logarithm(measure: str) -> Column:
     return F.log1p(F.greatest(F.col(measure), F.lit(0)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.ordered import in_order, last_known
 from tallylake.operators.skew import find_hot_keys
-from tallylake.operators.staging import is_small, stage, stage_unless_small
+from tallylake.operators.staging import is_small, stage_unless_small
 from tallylake.session import shuffle_partitions
 
 # A tile of a many-to-many join holds about this many rows of each side.
@@ -48,7 +48,7 @@ def tiled_join(
     sides = left.select(*on, F.lit(True).alias("_is_left")).unionByName(
         right.select(*on, F.lit(False).alias("_is_left"))
     )
-    grids = stage(
+    grids = stage_unless_small(
         sides.groupBy(*on)
         .agg(
             F.ceil(F.count_if("_is_left") / tile_rows).alias("_height"),
@@ -56,6 +56,9 @@ def tiled_join(
         )
         .where(F.col("_height") * F.col("_width") > 1)
     )
+    if grids.isEmpty():
+        return left.join(right, list(on))
+
     extent = {"_down": F.coalesce("_height", F.lit(1)), "_across": F.coalesce("_width", F.lit(1))}
     tile = [*on, *extent]
 

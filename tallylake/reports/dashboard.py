@@ -46,11 +46,12 @@ def dashboard(
     served = scan_tables(lake, SERVING, GOLD_TABLES)
     if "fact_purchases" not in served:
         raise MissingTableError(f"No purchases have been published in {lake.root}")
-    now = now or utc_now()
+    now, facts = now or utc_now(), served["fact_purchases"]
+    filled = {name: rows for name, rows in served.items() if rows is facts or not rows.isEmpty()}
     return {
         "freshness": freshness_report(write_stamps(served), now, now),
-        "bounds": date_bounds(served.get("agg_daily"), served["fact_purchases"]),
-        **panels(served, start, end, countries, products),
+        "bounds": date_bounds(filled.get("agg_daily"), facts),
+        **panels(filled, start, end, countries, products),
     }
 
 
@@ -161,14 +162,14 @@ def unique_customers(facts: DataFrame) -> DataFrame:
     return facts.agg(F.count_distinct("id_client").alias("unique_customers"))
 
 
-def date_bounds(daily: DataFrame | None, facts: DataFrame | None = None) -> DataFrame:
+def date_bounds(daily: DataFrame | None, facts: DataFrame) -> DataFrame:
     """One row with `first_day` and `last_day`, from the daily table or else from the fact."""
-    return (daily if facts is None or _has_rows(daily) else facts).agg(*_first_and_last_day())
+    return (facts if daily is None else daily).agg(*_first_and_last_day())
 
 
 def daily_revenue(daily: DataFrame | None, facts: DataFrame) -> DataFrame:
-    """`date` and `revenue` from the daily table, or from the fact if that is absent or empty."""
-    days = newest_documents(daily, "date") if _has_rows(daily) else star.agg_daily(facts)
+    """`date` and `revenue` from the daily table, or else from the fact."""
+    days = star.agg_daily(facts) if daily is None else newest_documents(daily, "date")
     return drop_missing(days, ["date"]).select(day_of("date").alias("date"), "revenue")
 
 
@@ -263,9 +264,5 @@ def _write_order(rows: DataFrame) -> list[str]:
     return [name for name in (WRITTEN_AT, "doc_id") if name in rows.columns]
 
 
-def _has_rows(table: DataFrame | None) -> bool:
-    return table is not None and not table.isEmpty()
-
-
 def _first_and_last_day() -> list[Column]:
     return [day_of(F.min("date")).alias("first_day"), day_of(F.max("date")).alias("last_day")]

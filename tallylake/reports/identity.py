@@ -9,10 +9,10 @@ from tallylake.functions.text import normalize_email, strip
 from tallylake.operators.components import component_roots
 from tallylake.operators.joins import lookup, tiled_join
 from tallylake.operators.rows import drop_missing
-from tallylake.operators.staging import stage
+from tallylake.operators.staging import stage, stage_unless_small
 
-# A name is cut into at most this many segments, so the work stays linear in its length.
-_NAME_SEGMENTS = 32
+# A longer name is hashed in segments, so that the work does not grow with its length squared.
+_SEGMENT_LENGTH = 64
 
 
 def identity_clusters(clients: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def similar_names(customers: DataFrame) -> DataFrame:
     one, other = (
         people.toDF(*[f"{column}_{side}" for column in people.columns]) for side in ("one", "other")
     )
-    reaching = stage(tiled_join(one, stage(_close_names(people)), ["name_id_one"]))
+    reaching = stage_unless_small(tiled_join(one, stage(_close_names(people)), ["name_id_one"]))
     edits = F.levenshtein("name_one", "name_other", 1)
     once = (F.col("name_id_one") < F.col("name_id_other")) | (
         F.col("id_client_one") < F.col("id_client_other")
@@ -75,7 +75,7 @@ def similar_names(customers: DataFrame) -> DataFrame:
 def _close_names(people: DataFrame) -> DataFrame:
     """Ordered pairs of name ids that may be one edit apart, and each shared name with itself."""
     names = people.groupBy("name_id", "pays", "name").agg(F.count("*").alias("bearers"))
-    patterns = stage(_patterns(names))
+    patterns = _patterns(names)
     shared = patterns.groupBy("pattern").count().where(F.col("count") > 1).select("pattern")
     patterns = stage(lookup(patterns, shared, ["pattern"], "left_semi"))
     own = patterns.where(F.col("inserted") == 0).select("pattern", F.col("name_id").alias("owner"))
@@ -89,22 +89,28 @@ def _close_names(people: DataFrame) -> DataFrame:
 
 
 def _patterns(names: DataFrame) -> DataFrame:
-    """Hashes of each name with one segment blanked out, as it is and as if it were one longer.
+    """Hashes of each name with one character blanked out, and with a blank inserted.
 
-    A replaced or inserted character lies in a single segment of the longer name. All the text
-    before and after that segment is the same in both names, so they share that pattern.
+    Two names share a pattern exactly if one edit turns the one into the other. The text outside a
+    segment is hashed once for all the places within it.
     """
     length = F.col("own_length") + F.col("inserted")
-    segments = F.least(length, F.lit(_NAME_SEGMENTS))
-    start, end = (
-        F.floor((F.col("segment") + step).cast("bigint") * length / segments).cast("int")
-        for step in (0, 1)
-    )
-    before, after = F.left("name", start), F.right("name", length - end)
-    pattern = F.xxhash64("pays", length, start, before, after)
+    step = F.greatest(F.sqrt(length).cast("int"), F.lit(_SEGMENT_LENGTH))
+    start, width, blank = F.col("start"), F.col("width"), F.col("blank")
+    before, after = F.left("name", start), F.right("name", length - start - width)
+    around_blank = F.left("text", blank), F.right("text", width - blank - 1)
     return (
         names.withColumn("own_length", F.length("name"))
         .withColumn("inserted", F.explode(F.lit([0, 1])))
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1)))
-        .select("name_id", "inserted", pattern.alias("pattern"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, step)))
+        .withColumn("width", F.least(step, length - start))
+        .select(
+            "name_id",
+            "inserted",
+            "width",
+            F.xxhash64("pays", length, start, before, after).alias("outside"),
+            F.substr("name", start + 1, width - F.col("inserted")).alias("text"),
+        )
+        .withColumn("blank", F.explode(F.sequence(F.lit(0), width - 1)))
+        .select("name_id", "inserted", F.xxhash64("outside", blank, *around_blank).alias("pattern"))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallylake.functions.amounts import or_zero, revenue, total
 from tallylake.functions.bits import bit_of, members, word_of
 from tallylake.operators.joins import lookup
-from tallylake.operators.staging import checkpoint, constants_of
+from tallylake.operators.staging import checkpoint, constants_of, stage
+from tallylake.operators.star import with_country
 from tallylake.reports.dashboard import TOP_PRODUCTS, by_falling_revenue
 
 # Stands in for the day of a fact without a time, since null joins nothing. No real day is this far.
@@ -44,7 +45,7 @@ def products_per_selection(
     return ranked.where(F.col("place") <= n)
 
 
-def kpis_per_selection(facts: DataFrame, selections: DataFrame) -> DataFrame:
+def kpis_per_selection(facts: DataFrame, customers: DataFrame, selections: DataFrame) -> DataFrame:
     """The KPI tiles of each selection, with its dates, countries and products applied together.
 
     Selections are handled 64 at a time, as the bits of a word. Each day, country and product gets
@@ -52,7 +53,9 @@ def kpis_per_selection(facts: DataFrame, selections: DataFrame) -> DataFrame:
     pass over the facts then serves all 64, exact distinct customers included.
     """
     selections = selections.withColumns({"word": word_of("filter_id"), "bit": bit_of("filter_id")})
-    flagged = _with_selection_bits(facts, selections).where(F.col("bits") != 0)
+    days = stage(facts.select("date").distinct())
+    located = with_country(facts.select("id_client", "date", "produit", "montant"), customers)
+    flagged = _with_selection_bits(located, days, selections).where(F.col("bits") != 0)
 
     # Each fact goes to the sums of its set of selections, and to the set of its customer.
     by_customer = F.grouping("id_client") == 0
@@ -81,10 +84,9 @@ def kpis_per_selection(facts: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
-def _with_selection_bits(facts: DataFrame, selections: DataFrame) -> DataFrame:
+def _with_selection_bits(facts: DataFrame, days: DataFrame, selections: DataFrame) -> DataFrame:
     """Per fact and `word` of selections, the `bits` of those that keep the fact."""
     day_no = F.coalesce(F.unix_date("date"), F.lit(_NO_DAY)).alias("day_no")
-    days = checkpoint(facts.select("date").distinct())
     timeless = selections.where(F.col("start_date").isNull() & F.col("end_date").isNull())
     by_day = (
         _days_in_range(days, selections)

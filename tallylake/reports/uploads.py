@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.documents import json_value
 from tallylake.functions.parsing import to_id_or_null, to_number_or_null, to_timestamp_or_null
 from tallylake.functions.text import null_if_missing, strip
 from tallylake.functions.times import iso_timestamp
@@ -16,6 +15,8 @@ from tallylake.sources.uploads import (
     OTHER,
     feed_of_upload,
     is_well_formed,
+    records_of,
+    upload_blocks,
     upload_cells,
     upload_headers,
     upload_records,
@@ -41,7 +42,7 @@ def schema_drift(uploads: DataFrame) -> DataFrame:
 
 def inferred_schemas(uploads: DataFrame) -> DataFrame:
     """Per upload and column: the narrowest type that fits all its values, and how many it lacks."""
-    value, counts = null_if_missing("value"), F.col("counts")
+    value, counts = F.col("value"), F.col("counts")
     return (
         upload_cells(upload_records(uploads))
         .groupBy("file_id", "column_no", "column_name")
@@ -55,30 +56,34 @@ def inferred_schemas(uploads: DataFrame) -> DataFrame:
 def type_by_name(uploads: DataFrame) -> DataFrame:
     """The records of uploads, typed by the rules of publishing, which go by column names.
 
-    Adds three arrays that run parallel to the header: `roles` (`key`, `time`, `number` or
-    `other`), the published `names`, and the converted `values` as JSON, null where there is none.
+    Adds arrays that run parallel to the header: `roles` (`key`, `time`, `number` or `other`), the
+    published `names`, and whether each field was `converted`. `document` is the result as JSON.
     """
-    records = upload_records(uploads)
     lowered = F.transform("header", lambda name: F.lower(name))
     id_like = F.size(F.filter(lowered, lambda name: name.rlike(KEY_NAME)))
-    roles = F.transform(lowered, lambda name: _role(name, F.col("_id_like")))
-    described = with_costly_columns(
-        with_costly_columns(records, {"_id_like": id_like}), {"roles": roles}
-    )
     names = F.zip_with("header", "roles", lambda n, role: F.when(role == "key", KEY).otherwise(n))
-    values = F.zip_with("fields", "roles", _convert)
-    return described.drop("_id_like").withColumns({"names": names, "values": values})
+    blocks = (
+        upload_blocks(uploads)
+        .withColumn("roles", F.transform(lowered, lambda name: _role(name, id_like)))
+        .withColumn("names", names)
+        .withColumn("members", F.transform("names", _distinct_member))
+    )
+    values = F.when(is_well_formed(), F.zip_with("fields", "roles", _convert))
+    return (
+        with_costly_columns(records_of(blocks), {"values": values})
+        .withColumns(
+            {
+                "converted": F.transform("values", lambda value: value.isNotNull()),
+                "document": F.to_json(F.map_from_arrays("members", "values")),
+            }
+        )
+        .drop("members", "values")
+    )
 
 
 def typed_upload_documents(typed: DataFrame) -> DataFrame:
-    """One JSON `document` per well-formed record of `type_by_name`."""
-    entries = F.zip_with(
-        "names",
-        "values",
-        lambda name, value: F.concat_ws(":", json_value(name), F.coalesce(value, F.lit("null"))),
-    )
-    document = F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
-    return typed.where(is_well_formed()).select("file_id", "record_no", document.alias("document"))
+    """The `document` of each well-formed record of `type_by_name`."""
+    return typed.where(is_well_formed()).select("file_id", "record_no", "document")
 
 
 def typing_losses(typed: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def typing_losses(typed: DataFrame) -> DataFrame:
     def own(array: str) -> Column:
         return F.try_element_at(array, "column_no")
 
-    present = null_if_missing("value").isNotNull()
+    present = F.col("value").isNotNull()
     return (
         upload_cells(typed)
         .groupBy(
@@ -99,7 +104,7 @@ def typing_losses(typed: DataFrame) -> DataFrame:
         )
         .agg(
             F.count_if(present).alias("values_present"),
-            F.count_if(present & own("values").isNull()).alias("values_lost"),
+            F.count_if(present & ~own("converted")).alias("values_lost"),
         )
     )
 
@@ -113,10 +118,18 @@ def _role(name: Column, id_like_names: Column) -> Column:
     )
 
 
+def _distinct_member(name: Column, offset: Column) -> Column:
+    """A JSON object cannot repeat a name, so a repeated one gets its column number."""
+    is_first = F.array_position("names", name) == offset + 1
+    return F.when(is_first, name).otherwise(F.format_string("%s (column %d)", name, offset + 1))
+
+
 def _convert(field: Column, role: Column) -> Column:
-    return (
-        F.when(role == "key", to_id_or_null(field).cast("string"))
-        .when(role == "time", json_value(iso_timestamp(to_timestamp_or_null(field))))
-        .when(role == "number", json_value(to_number_or_null(field)))
-        .otherwise(json_value(strip(null_if_missing(field))))
-    )
+    readings = {
+        "key": to_id_or_null(field),
+        "time": iso_timestamp(to_timestamp_or_null(field)),
+        "number": to_number_or_null(field),
+        "other": strip(null_if_missing(field)),
+    }
+    choices = [F.when(role == name, value.cast("variant")) for name, value in readings.items()]
+    return F.coalesce(*choices)

@@ -54,27 +54,30 @@ def scan_records(
 
     Only empty fields become null. Positions rise by one from record to record of a file. A header
     other than `columns` is an error, so that no value ends up under the wrong name.
+
+    In a file with CRLF line ends, Spark's reader turns a CRLF inside a field into a line feed.
+    Files above `whole_file_bytes` don't pass through that reader, and keep even those.
     """
     schema = StructType([StructField(name, StringType()) for name in columns])
     reader = spark.read.options(**CSV.options, enforceSchema=False, recursiveFileLookup=True)
+    files = reader.csv(path, schema)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     source_file = F.col("_metadata.file_path").alias("source_file")
-    records = (
-        reader.csv(path, schema)
-        .where(~is_large)
-        .select(*columns, source_file, F.monotonically_increasing_id().alias("position"))
-    )
+    row_id = F.monotonically_increasing_id()
+    records = files.where(~is_large).select(*columns, source_file, row_id.alias("position"))
+    if files.where(is_large).isEmpty():
+        return records
     lines = (
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         .where(is_large)
         .select(
             source_file,
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
+            row_id.alias("line_no"),
             F.col("value").alias("line"),
         )
     )
-    return records if lines.isEmpty() else records.unionByName(_join_lines(lines, columns))
+    return records.unionByName(_join_lines(lines, columns))
 
 
 def with_record_numbers(records: DataFrame) -> DataFrame:

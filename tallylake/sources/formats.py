@@ -25,6 +25,7 @@ CSV = FileFormat(
     {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",

@@ -2,6 +2,8 @@
 
 Spark's CSV reader applies one schema to all files. Uploads differ in their columns, so they are
 split into records and fields with regular expressions, and columns are found by name per file.
+Arrays are exploded in the outer form throughout: for the plain one, Spark adds a filter on the
+array's size, and would split every text again to evaluate it.
 """
 
 from __future__ import annotations
@@ -12,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.csv_text import RECORD, split_fields, without_byte_order_mark
+from tallylake.functions.text import null_if_missing
 from tallylake.functions.times import utc_time
 from tallylake.operators.keyed import latest_per_key
 from tallylake.operators.ordered import in_order, position
-from tallylake.operators.rows import with_costly_columns
+from tallylake.operators.rows import drop_missing, with_costly_columns
 from tallylake.schemas import ACHATS, CLIENTS
+from tallylake.session import shuffle_partitions
 from tallylake.sources.files import qualified
 
 OTHER = "other"
@@ -75,27 +79,36 @@ def upload_records(uploads: DataFrame, block_records: int = BLOCK_RECORDS) -> Da
     with more fields than the header is malformed. So that it is not lost from view, a file without
     records has one row in which the last three columns are null.
     """
+    return records_of(upload_blocks(uploads, block_records))
+
+
+def upload_blocks(uploads: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
+    """Each upload's record texts in blocks, spread over the cluster however large one file is."""
     records = F.regexp_extract_all(without_byte_order_mark("csv_text"), F.lit(RECORD), 0)
     files = uploads.select("file_id", feed_of_upload().alias("feed"), records.alias("records"))
-    first = F.lit(2)
-    block_starts = F.sequence(first, F.greatest(F.size("records"), first), F.lit(block_records))
-    blocks = files.select(
-        "file_id",
-        "feed",
-        _header(F.get("records", 0)).alias("header"),
-        F.transform(block_starts, lambda at: F.slice("records", at, block_records)).alias("blocks"),
-    )
-    file_columns = ["file_id", "feed", "header"]
-    texts = (
-        blocks.select(*file_columns, F.posexplode_outer("blocks").alias("block_no", "block"))
-        .repartition("file_id", "block_no")
-        .select(*file_columns, "block_no", F.posexplode_outer("block").alias("offset", "record"))
+    last_no = F.greatest(F.size("records") - 1, F.lit(1))
+
+    def block_from(first_no: Column) -> Column:
+        texts = F.slice("records", first_no + 1, block_records)
+        return F.struct(first_no.alias("first_no"), texts.alias("block"))
+
+    blocks = F.transform(F.sequence(F.lit(1), last_no, F.lit(block_records)), block_from)
+    header = _header(F.get("records", 0))
+    return (
+        files.select("file_id", "feed", header.alias("header"), blocks.alias("blocks"))
+        .select("file_id", "feed", "header", F.inline_outer("blocks"))
+        .repartition(shuffle_partitions(uploads.sparkSession), "file_id", "first_no")
     )
+
+
+def records_of(blocks: DataFrame) -> DataFrame:
+    """The second half of `upload_records`, which keeps any columns added to the blocks."""
+    of_file = blocks.drop("first_no", "block").columns
+    texts = blocks.select("*", F.posexplode_outer("block").alias("offset", "record")).drop("block")
     padded = F.zip_with(split_fields("record"), "header", lambda text, _: F.when(text != "", text))
-    block_start = F.col("block_no").cast("bigint") * block_records
     return with_costly_columns(texts, {"fields": padded}).select(
-        *file_columns,
-        (block_start + F.col("offset") + 1).alias("record_no"),
+        *of_file,
+        (F.col("first_no") + F.col("offset")).cast("bigint").alias("record_no"),
         "fields",
         (F.array_size("fields") > F.array_size("header")).alias("malformed"),
     )
@@ -104,16 +117,18 @@ def upload_records(uploads: DataFrame, block_records: int = BLOCK_RECORDS) -> Da
 def upload_cells(records: DataFrame) -> DataFrame:
     """One row per record and header column: `column_no`, `column_name`, `value` and `counts`.
 
-    Only the cells of well-formed records count. The others are there to show a file's columns.
+    A missing value is null. Only the cells of well-formed records count; the others are there to
+    show a file's columns.
     """
-    cells = records.select("*", F.posexplode("header").alias("offset", "column_name"))
-    return cells.withColumns(
+    cells = records.select("*", F.posexplode_outer("header").alias("offset", "column_name"))
+    value = null_if_missing(F.get("fields", F.col("offset")))
+    return drop_missing(cells, ["offset"]).withColumns(
         {
             "column_no": F.col("offset") + 1,
-            "value": F.when(is_well_formed(), F.get("fields", F.col("offset"))),
+            "value": F.when(is_well_formed(), value),
             "counts": is_well_formed(),
         }
-    ).drop("offset", "fields")
+    )
 
 
 def is_well_formed() -> Column:

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.amounts import or_zero, revenue
 from tallylake.functions.times import day_of, hour_of, seconds_between, year_month
@@ -36,12 +36,13 @@ LATE_ACHATS = "late_achats"
 STALE_AFTER_SECONDS = 24 * 60 * 60
 
 
-def daily_revenue(achats: DataFrame, lake: Lake) -> DataStreamWriter:
+def daily_revenue(achats: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the daily aggregate live. A late row revises the day on which it was bought."""
-    return into_gold_table(star.agg_daily(star.as_facts(achats)), lake, LIVE_DAILY, ["date"])
+    daily = star.agg_daily(star.as_facts(achats))
+    return into_gold_table(daily, lake, LIVE_DAILY, ["date"], every)
 
 
-def endpoint_health(responses: DataFrame, lake: Lake) -> DataStreamWriter:
+def endpoint_health(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep count of failed and stale responses per endpoint and day."""
     lag = F.col("server_lag_s")
     health = (
@@ -54,12 +55,12 @@ def endpoint_health(responses: DataFrame, lake: Lake) -> DataStreamWriter:
             F.max(lag).alias("max_lag_s"),
         )
     )
-    return into_gold_table(health, lake, ENDPOINT_HEALTH, ["endpoint", "date"])
+    return into_gold_table(health, lake, ENDPOINT_HEALTH, ["endpoint", "date"], every)
 
 
 def hourly_revenue_by_country(
-    achats: DataFrame, customers: DataFrame, lake: Lake
-) -> DataStreamWriter:
+    achats: DataFrame, customers: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Total purchases by country and hour. Redelivered rows count once; late ones are set aside."""
 
     def apply_batch(batch: DataFrame, lake: Lake) -> None:
@@ -79,10 +80,12 @@ def hourly_revenue_by_country(
         # Rows are marked as seen last, so that a replayed batch finds the same ones fresh.
         seen.append(fresh)
 
-    return into_lake(achats, lake, LIVE_HOURLY, apply_batch)
+    return into_lake(achats, lake, LIVE_HOURLY, apply_batch, every)
 
 
-def corrected_monthly_revenue(achats: DataFrame, lake: Lake) -> DataStreamWriter:
+def corrected_monthly_revenue(
+    achats: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Keep monthly revenue by the current version of each purchase.
 
     A batch adds its new current versions and takes back those they replace, in whatever month.
@@ -105,7 +108,7 @@ def corrected_monthly_revenue(achats: DataFrame, lake: Lake) -> DataStreamWriter
         _add_to(lake.table(GOLD, LIVE_MONTHLY), change, ["year_month"])
         merge_into(current, after, key, keep_current)
 
-    return into_lake(achats, lake, LIVE_MONTHLY, apply_batch)
+    return into_lake(achats, lake, LIVE_MONTHLY, apply_batch, every)
 
 
 def read_monthly_revenue(lake: Lake) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.amounts import is_finite
 from tallylake.operators.cleaning import record_defect, type_achats
@@ -27,7 +27,7 @@ VALID_ACHATS = "valid_achats"
 INVALID_ACHATS = "invalid_achats"
 
 
-def ingest_uploads(uploads: DataFrame, lake: Lake) -> DataStreamWriter:
+def ingest_uploads(uploads: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each upload's records to bronze or to quarantine, and log how many went where."""
 
     def apply_batch(batch: DataFrame, lake: Lake) -> None:
@@ -49,10 +49,10 @@ def ingest_uploads(uploads: DataFrame, lake: Lake) -> DataStreamWriter:
             )
         )
 
-    return into_lake(uploads, lake, "ingest_uploads", apply_batch)
+    return into_lake(uploads, lake, "ingest_uploads", apply_batch, every)
 
 
-def validate_achats(raw: DataFrame, lake: Lake) -> DataStreamWriter:
+def validate_achats(raw: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the latest valid version of each purchase in silver, and quarantine invalid records.
 
     There are no outlier fences here, as they depend on the whole table.
@@ -74,10 +74,10 @@ def validate_achats(raw: DataFrame, lake: Lake) -> DataStreamWriter:
         }
         in_parallel(lake.spark, writes)
 
-    return into_lake(raw, lake, "validate_achats", apply_batch)
+    return into_lake(raw, lake, "validate_achats", apply_batch, every)
 
 
-def upsert_clients(versions: DataFrame, lake: Lake) -> DataStreamWriter:
+def upsert_clients(versions: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Upsert customer versions into the served collection, stamped with their load time.
 
     Each document remembers the `seq` it came from, so a version that arrives late cannot undo a
@@ -94,4 +94,4 @@ def upsert_clients(versions: DataFrame, lake: Lake) -> DataStreamWriter:
         upsert = partial(upsert_by_key, key=KEY, version="_seq")
         merge_into(lake.table(SERVING, "dim_client"), documents, [KEY], upsert)
 
-    return into_lake(versions, lake, "upsert_clients", apply_batch)
+    return into_lake(versions, lake, "upsert_clients", apply_batch, every)

@@ -4,18 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.operators.staging import checkpoint
 from tallylake.sources.lake import GOLD, Lake
 
+SMALL_STATE_PARTITIONS = 4
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, for a stream whose state has only a few rows per day.
+
+    Spark commits one state store per shuffle partition in every batch, which on a large cluster
+    would mean thousands of files for a few hundred rows.
+    """
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            copy.conf.set(name, value)
+    copy.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return copy
+
 
 def into_lake(
-    stream: DataFrame, lake: Lake, name: str, apply_batch: Callable[[DataFrame, Lake], object]
-) -> DataStreamWriter:
-    """A writer that hands each batch to `apply_batch`, with its progress kept in the lake.
+    stream: DataFrame,
+    lake: Lake,
+    name: str,
+    apply_batch: Callable[[DataFrame, Lake], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query that hands each batch to `apply_batch`, with its progress kept in the lake.
 
+    It works off what has arrived and then stops, or with `every` (such as `1 minute`) stays live.
     After a stop, Spark replays the last batch. The lake that `apply_batch` gets skips the tables
     which that batch has already written, so it must write each table at most once.
     """
@@ -23,14 +45,20 @@ def into_lake(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, lake.once(name, batch_id))
 
-    progress = f"{lake.root}/_streams/{name}"
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(apply_once)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.option("checkpointLocation", f"{lake.root}/_streams/{name}")
+        .outputMode("update")
+        .foreachBatch(apply_once)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def into_gold_table(
-    aggregate: DataFrame, lake: Lake, name: str, key: Sequence[str]
-) -> DataStreamWriter:
-    """A writer that keeps a small gold table equal to a streaming aggregate by `key`."""
+    aggregate: DataFrame, lake: Lake, name: str, key: Sequence[str], every: str | None = None
+) -> StreamingQuery:
+    """Start a query that keeps a small gold table equal to a streaming aggregate by `key`."""
 
     def apply_batch(revised: DataFrame, lake: Lake) -> None:
         # Spark commits its state only if the batch is computed, even when the write is skipped.
@@ -40,11 +68,4 @@ def into_gold_table(
             revised = revised.unionByName(table.read().join(revised, list(key), "left_anti"))
         table.replace(revised)
 
-    return into_lake(aggregate, lake, name, apply_batch).outputMode("update")
-
-
-def catch_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything that has arrived, then stop. For a live stream, call `start` instead."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    return into_lake(aggregate, lake, name, apply_batch, every)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.amounts import or_zero
 from tallylake.functions.times import EPOCH, time_literal
@@ -22,8 +22,8 @@ PAUSE_MINUTES = 30
 
 
 def shopping_sessions(
-    achats: DataFrame, lake: Lake, pause_minutes: int = PAUSE_MINUTES
-) -> DataStreamWriter:
+    achats: DataFrame, lake: Lake, every: str | None = None, pause_minutes: int = PAUSE_MINUTES
+) -> StreamingQuery:
     """Keep a table of all sessions, open ones included. A late purchase may join two of them."""
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))
 
@@ -39,7 +39,7 @@ def shopping_sessions(
             change=lambda stored: _join_spans(stored.unionByName(spans), pause),
         )
 
-    return into_lake(achats, lake, SESSIONS, apply_batch)
+    return into_lake(achats, lake, SESSIONS, apply_batch, every)
 
 
 def _spans_per_slot(purchases: DataFrame, pause: Column) -> DataFrame:
