@@ -1,4 +1,4 @@
-"""`python -m tallylake`, or the script to give to spark-submit."""
+"""`python -m tallylake`."""
 
 from tallylake.cli import main
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.times import utc_now
 from tallylake.jobs.catalog import all_jobs
 from tallylake.plans.bronze import run_bronze
-from tallylake.plans.gold import gold_manifest, run_gold
+from tallylake.plans.gold import export_gold, gold_manifest, run_gold
 from tallylake.plans.publish import APPEND, REPLACE, publish
 from tallylake.plans.refresh import rebuild_from_uploads, refresh
 from tallylake.plans.serving import ENDPOINTS, serve_envelopes
@@ -57,10 +57,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFram
         case "silver":
             return {"audit": run_silver(lake)}
         case "gold":
-            return {"gold": run_gold(lake)}
+            return {"gold": run_gold(lake, fact_by_day=options.fact_by_day)}
+        case "export-csv":
+            return {"exports": export_gold(lake)}
         case "publish":
             return {"collections": publish(lake, options.tables, keyless=options.keyless)}
-        case "export":
+        case "export-json":
             return {"exports": serve_envelopes(lake, options.endpoints)}
         case "dashboard":
             return dashboard(lake, options.start, options.end, options.countries, options.products)
@@ -102,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("bronze", "ingest the CSV sources", "source", "lake")
     command("silver", "clean and audit the bronze tables", "lake")
-    command("gold", "build the star schema", "lake")
+    gold = command("gold", "build the star schema", "lake")
+    gold.add_argument("--fact-by-day", action="store_true", help="partition the fact by day")
     publishing = command("publish", "publish gold to the serving layer", "lake")
     publishing.add_argument("--tables", nargs="+", default=GOLD_TABLES)
     refreshing = command("refresh", "run bronze, silver, gold and publish", "source", "lake")
@@ -111,7 +114,8 @@ def _parser() -> argparse.ArgumentParser:
         writer.add_argument("--keyless", choices=(REPLACE, APPEND), default=REPLACE)
     command("rebuild", "build up to gold from CSV files of varying layout", "source", "lake")
 
-    export = command("export", "export endpoints as JSON envelopes", "lake")
+    command("export-csv", "export the gold tables as CSV", "lake")
+    export = command("export-json", "export endpoints as JSON envelopes", "lake")
     export.add_argument("--endpoints", nargs="+", choices=ENDPOINTS, default=list(ENDPOINTS))
     panels = command("dashboard", "show the dashboard's panels", "lake")
     for bound in ("--start", "--end"):

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.columns import ColumnOrName, as_column
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "maxStringLen": str(2**31 - 1),
+}
 
 _JSON_NUMBER = r"-?(?:(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|Infinity)"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.jobs.common import country_revenue, customers, facts
 from tallylake.operators import star
 from tallylake.operators.staging import checkpoint
-from tallylake.plans.publish import typed_documents
+from tallylake.plans.publish import import_store, typed_documents
 from tallylake.reports import dashboard, selections
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lake import GOLD, Lake
@@ -35,6 +35,15 @@ def dashboard_default_view(
     return dashboard.stack_panels(dashboard.panels(tables, start, end, countries, products))
 
 
+def dashboard_served_view(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """The figures of all panels as the serving store gives them, rather than the history."""
+    lake = Lake.open(spark, lake_root)
+    import_store(lake, docs=read_input(spark, data_dir, "served_docs"))
+    return dashboard.stack_panels(dashboard.dashboard(lake))
+
+
 def dashboard_fallback_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI tiles, unique customers and the date picker's bounds, straight from the fact."""
     return dashboard.kpis_from_fact(facts(spark, data_dir))

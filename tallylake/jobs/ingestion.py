@@ -9,14 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import day_of
-from tallylake.jobs.common import WRITE_TIME, raw_feeds
+from tallylake.jobs.common import WRITE_TIME, customers, raw_feeds
 from tallylake.plans import bronze, refresh, silver
 from tallylake.schemas import ACHAT_COLUMNS, ACHATS, CLIENT_COLUMNS, CLIENTS, WRITTEN_AT
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lake import BRONZE, GOLD, SERVING, SILVER, Lake, write_tables
+from tallylake.sources.synthetic import generate_achats
 from tallylake.sources.uploads import OTHER, feed_of_upload, upload_records
 
 
+def generate_client_purchases(
+    spark: SparkSession, data_dir: str, average: int = 15, as_of: datetime = WRITE_TIME
+) -> DataFrame:
+    """Invent a year of purchases for every known customer, to load-test with real customer ids."""
+    return generate_achats(customers(spark, data_dir), average, as_of)
+
+
 def bronze_copy_sources(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

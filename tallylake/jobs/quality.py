@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallylake.jobs.common import customers, facts, raw_feeds
-from tallylake.operators.cleaning import explain_achats, usable_achats
+from tallylake.operators.cleaning import rejected_achats, usable_achats
 from tallylake.operators.staging import stage
 from tallylake.reports import outliers, quality, uploads
 from tallylake.schemas import ACHAT_COLUMNS, SEQ
@@ -54,9 +53,9 @@ def quarantine_rejected_achats(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store every purchase record that cleaning removes, unchanged and with the reason."""
-    explained = explain_achats(read_input(spark, data_dir, "raw_achats"))
-    rejected = explained.where(F.col("reason").isNotNull()).select(SEQ, "reason", *ACHAT_COLUMNS)
-    return Lake.open(spark, lake_root).table(QUARANTINE, "rejected_achats").replace(rejected)
+    rejected = rejected_achats(read_input(spark, data_dir, "raw_achats"))
+    stored = Lake.open(spark, lake_root).table(QUARANTINE, "rejected_achats").replace(rejected)
+    return stored.select(SEQ, "reason", *ACHAT_COLUMNS)
 
 
 def delivery_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,16 @@ def serve_dim_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.serve_rows(read_input(spark, data_dir, "served_clients"))
 
 
+def serve_fact_purchases(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Serve every document of the purchase endpoint as a typed row, with times as ISO text."""
+    lake = Lake.open(spark, lake_root)
+    docs = read_input(spark, data_dir, "served_docs")
+    publish.import_store(lake, docs=docs, collections=["fact_purchases"])
+    return serving.scan_serving(lake, "fact_purchase")
+
+
 def serve_kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest KPI document, and format its amounts for display."""
     return kpi_snapshot(publish.typed_documents(read_input(spark, data_dir, "served_docs"), "kpis"))

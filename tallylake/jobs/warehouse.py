@@ -20,7 +20,7 @@ from tallylake.jobs.common import (
 from tallylake.operators import star
 from tallylake.operators.cleaning import clean_achats
 from tallylake.plans import incremental
-from tallylake.plans.gold import run_gold
+from tallylake.plans.gold import export_gold, run_gold
 from tallylake.plans.serving import export_documents
 from tallylake.schemas import ACHAT_COLUMNS, SEQ
 from tallylake.sources.formats import CSV
@@ -95,6 +95,13 @@ def gold_stats_by_product(
     return _store_gold(star.stats_by_product(facts(spark, data_dir)), "stats_by_product", lake_root)
 
 
+def export_gold_csv(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Build gold, export all eight tables as CSV, and return the control totals of the files."""
+    lake = Lake.open(spark, lake_root)
+    gold_build_star_schema(spark, data_dir, lake.root)
+    return export_gold(lake)
+
+
 def export_dim_client_csv(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

@@ -29,6 +29,7 @@ from tallylake.operators.rows import (
     null_na_tokens,
     with_costly_columns,
 )
+from tallylake.operators.staging import stage
 from tallylake.schemas import REQUIRED_ACHAT_COLUMNS, SEQ
 
 NEGATIVE, OUTLIER, SUPERSEDED = "negative", "outlier", "superseded"
@@ -110,17 +111,15 @@ def record_defect() -> Column:
     return F.coalesce(*absent, F.when(F.col("montant") < 0, NEGATIVE))
 
 
-def explain_achats(raw: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
-    """Every raw purchase record unchanged, with the `reason` for which `clean_achats` drops it.
+def judge_achats(raw: DataFrame, k: float = FENCE_FACTOR, keep: Sequence[str] = ()) -> DataFrame:
+    """For each raw purchase record, its `seq` and the `reason` for which `clean_achats` drops it.
 
     The reason is the name of a missing field, `negative`, `outlier` or `superseded`, and null for
-    a record that is kept. `seq` must tell the records apart.
+    a record that is kept. `seq` must be unique. The columns in `keep` are passed along.
     """
-    typed = type_achats(raw.withColumn("_raw", F.struct("*")))
-    fenced = attach_fences(typed, iqr_bounds(usable_achats(raw), "montant", k))
-    judged = fenced.withColumn(
-        "reason", F.coalesce(record_defect(), F.when(is_outlier("montant"), OUTLIER))
-    )
+    fenced = attach_fences(type_achats(raw), iqr_bounds(usable_achats(raw), "montant", k))
+    own_fault = F.coalesce(record_defect(), F.when(is_outlier("montant"), OUTLIER))
+    judged = stage(fenced.select(SEQ, *keep, "id_achat", "date_achat", own_fault.alias("reason")))
     version = F.struct("date_achat", SEQ)
     contested = (
         judged.where(F.col("reason").isNull())
@@ -129,4 +128,9 @@ def explain_achats(raw: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
         .where(F.col("_versions") > 1)
     )
     reason = F.coalesce("reason", F.when(version != F.col("_winner"), SUPERSEDED))
-    return lookup(judged, contested, ["id_achat"]).select("_raw.*", reason.alias("reason"))
+    return lookup(judged, contested, ["id_achat"]).select(SEQ, *keep, reason.alias("reason"))
+
+
+def rejected_achats(raw: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
+    """The raw purchase records that `clean_achats` drops, unchanged and with their `reason`."""
+    return lookup(raw, drop_missing(judge_achats(raw, k), ["reason"]), [SEQ], "inner")

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.ordered import in_order, last_known
-from tallylake.operators.skew import find_hot_keys
+from tallylake.operators.skew import find_hot_keys, spread
 from tallylake.operators.staging import is_small, stage_unless_small
-from tallylake.session import shuffle_partitions
 
 # A tile of a many-to-many join holds about this many rows of each side.
 TILE_ROWS = 1_000
@@ -63,14 +62,12 @@ def tiled_join(
     tile = [*on, *extent]
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        # A fixed partition count keeps Spark from merging tiles because their input is small.
-        return (
+        placed = (
             lookup(side, grids, on)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), extent[own]))
             .withColumn(other, _each_below(extent[other]))
-            .drop("_height", "_width")
-            .repartition(shuffle_partitions(side.sparkSession), *tile)
         )
+        return spread(placed.drop("_height", "_width"), *tile)
 
     left_tiles, right_tiles = tiles(left, "_down", "_across"), tiles(right, "_across", "_down")
     return left_tiles.join(right_tiles.hint("merge"), tile).drop(*extent)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
+from tallylake.operators.skew import spread
 from tallylake.operators.staging import stage
-from tallylake.session import shuffle_partitions
 
 # The copies of a much repeated row are drawn by separate tasks, in blocks of this size.
 COPY_BLOCK = 100_000
@@ -57,10 +57,7 @@ def _each_copy(counted: DataFrame, block: int) -> DataFrame:
     """Undo the counting: one row per copy, numbered as `_copy`."""
     copies, first = F.col("_copies"), F.col("_first")
     few = counted.where(copies <= block).withColumn("_first", F.lit(1).cast("bigint"))
-    many = (
-        counted.where(copies > block)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(block))))
-        .repartition(shuffle_partitions(counted.sparkSession), *counted.columns, "_first")
-    )
+    block_start = F.explode(F.sequence(F.lit(1), copies, F.lit(block)))
+    many = counted.where(copies > block).withColumn("_first", block_start)
     numbers = F.sequence(first, F.least(first + block - 1, copies))
-    return few.union(many).withColumn("_copy", F.explode(numbers))
+    return few.union(spread(many, *many.columns)).withColumn("_copy", F.explode(numbers))

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and spreading work evenly."""
 
 from __future__ import annotations
 
@@ -73,5 +73,13 @@ def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
     )
 
 
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Hash rows over all shuffle partitions before a step that makes much work out of few bytes.
+
+    Left to itself, Spark would merge the partitions because their input is small.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *by)
+
+
 def _hash(key: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*map(as_column, key))

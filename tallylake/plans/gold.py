@@ -11,25 +11,34 @@ from pyspark.sql import functions as F
 from tallylake.functions.amounts import total
 from tallylake.operators import star
 from tallylake.schemas import ACHATS, CLIENTS, GOLD_TABLES
-from tallylake.sources.lake import GOLD, SILVER, Lake, write_tables
+from tallylake.session import in_parallel
+from tallylake.sources.formats import CSV
+from tallylake.sources.lake import EXPORTS, GOLD, SILVER, Lake, write_tables
 
 # The column that holds a gold table's revenue goes by one of these names.
 _REVENUE_COLUMNS = ("montant", "revenue", "total_revenue")
 
 
 def run_gold(
-    lake: Lake, clients: str | DataFrame = CLIENTS, achats: str | DataFrame = ACHATS
+    lake: Lake,
+    clients: str | DataFrame = CLIENTS,
+    achats: str | DataFrame = ACHATS,
+    fact_by_day: bool = False,
 ) -> DataFrame:
     """Replace the eight gold tables and return their manifest.
 
-    Customers and purchases are the names of silver tables, or typed rows from elsewhere.
+    Customers and purchases are the names of silver tables, or typed rows from elsewhere. With
+    `fact_by_day` the fact is partitioned by `date`, which pays off once a day fills whole files.
     """
-    list(gold_steps(lake, clients, achats))
+    list(gold_steps(lake, clients, achats, fact_by_day))
     return gold_manifest(lake)
 
 
 def gold_steps(
-    lake: Lake, clients: str | DataFrame = CLIENTS, achats: str | DataFrame = ACHATS
+    lake: Lake,
+    clients: str | DataFrame = CLIENTS,
+    achats: str | DataFrame = ACHATS,
+    fact_by_day: bool = False,
 ) -> Iterator[str]:
     """Write the gold tables in three steps, yielding the name of each once it is stored.
 
@@ -56,22 +65,34 @@ def gold_steps(
         },
     }
     for step, tables in steps.items():
-        write_tables(tables, lake, GOLD)
+        write_tables(tables, lake, GOLD, {"fact_purchases": ["date"]} if fact_by_day else None)
         yield step
 
 
 def gold_manifest(lake: Lake) -> DataFrame:
     """Control totals measured on each stored gold table: rows, revenue and where it lies."""
+    tables = {name: lake.table(GOLD, name) for name in GOLD_TABLES}
+    totals = [_control_totals(name, t.read(), t.location) for name, t in tables.items()]
+    return reduce(DataFrame.union, totals)
 
-    def measure(name: str) -> DataFrame:
-        table = lake.table(GOLD, name)
-        rows = table.read()
-        amount = next((column for column in _REVENUE_COLUMNS if column in rows.columns), None)
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (total(amount) if amount else F.lit(None).cast("double")).alias("revenue"),
-            F.lit(table.location).alias("location"),
-        )
-
-    return reduce(DataFrame.unionByName, map(measure, GOLD_TABLES))
+
+def export_gold(lake: Lake) -> DataFrame:
+    """Export every gold table as CSV, and return the control totals of the files as read back."""
+
+    def export(name: str) -> DataFrame:
+        table = lake.table(EXPORTS, f"{name}_csv", CSV)
+        read_back = table.replace(lake.read(GOLD, name))
+        return _control_totals(name, read_back, *table.paths())
+
+    totals = in_parallel(lake.spark, {name: partial(export, name) for name in GOLD_TABLES})
+    return reduce(DataFrame.union, totals.values())
+
+
+def _control_totals(name: str, rows: DataFrame, location: str) -> DataFrame:
+    amount = next((column for column in _REVENUE_COLUMNS if column in rows.columns), None)
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        (total(amount) if amount else F.lit(None).cast("double")).alias("revenue"),
+        F.lit(location).alias("location"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -28,16 +29,21 @@ from tallylake.session import in_parallel
 from tallylake.sources.lake import AUDIT, BRONZE, SILVER, Lake, write_tables
 from tallylake.sources.uploads import OTHER, is_well_formed, lacking_columns, upload_records
 
+log = logging.getLogger(__name__)
+
 
 def store_silver(name: str, raw: DataFrame, lake: Lake) -> DataFrame:
     """Clean a table by its name and replace its silver table, which is returned.
 
-    Rows in, rows out and the values still missing are reported in the audit table of that name.
+    Rows in, rows out and the values still missing go to the log and to the audit table.
     """
     stored = lake.table(SILVER, name).replace(clean_table(name, raw))
     columns = FEED_COLUMNS.get(name) or [column for column in stored.columns if column != SEQ]
     audit = cleaning_audit(raw, stored, columns).select(F.lit(name).alias("table_name"), "*")
-    lake.table(AUDIT, name).replace(audit)
+    report = lake.table(AUDIT, name).replace(audit)
+    if log.isEnabledFor(logging.INFO):
+        for line in report.collect():
+            log.info("%s.%s: %d rows in, %d out, %d removed, %d values missing", *line)
     return stored
 
 

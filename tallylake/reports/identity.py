@@ -9,6 +9,7 @@ from tallylake.functions.text import normalize_email, strip
 from tallylake.operators.components import component_roots
 from tallylake.operators.joins import lookup, tiled_join
 from tallylake.operators.rows import drop_missing
+from tallylake.operators.skew import spread
 from tallylake.operators.staging import stage, stage_unless_small
 
 # A longer name is hashed in segments, so that the work does not grow with its length squared.
@@ -75,8 +76,8 @@ def similar_names(customers: DataFrame) -> DataFrame:
 def _close_names(people: DataFrame) -> DataFrame:
     """Ordered pairs of name ids that may be one edit apart, and each shared name with itself."""
     names = people.groupBy("name_id", "pays", "name").agg(F.count("*").alias("bearers"))
-    patterns = _patterns(names)
-    shared = patterns.groupBy("pattern").count().where(F.col("count") > 1).select("pattern")
+    patterns = _patterns(spread(names, "name_id"))
+    shared = stage(patterns.groupBy("pattern").count().where(F.col("count") > 1).select("pattern"))
     patterns = stage(lookup(patterns, shared, ["pattern"], "left_semi"))
     own = patterns.where(F.col("inserted") == 0).select("pattern", F.col("name_id").alias("owner"))
     meetings = tiled_join(own, patterns, ["pattern"]).where(F.col("owner") != F.col("name_id"))

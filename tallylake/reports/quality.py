@@ -18,7 +18,7 @@ from tallylake.functions.parsing import (
 )
 from tallylake.functions.text import null_if_missing, strip
 from tallylake.functions.times import seconds_between
-from tallylake.operators.cleaning import NEGATIVE, OUTLIER, SUPERSEDED, explain_achats, type_achats
+from tallylake.operators.cleaning import NEGATIVE, OUTLIER, SUPERSEDED, judge_achats, type_achats
 from tallylake.operators.quantiles import exact_quantiles
 from tallylake.operators.rows import drop_missing, with_costly_columns
 from tallylake.schemas import FEED_COLUMNS, REQUIRED_ACHAT_COLUMNS, SEQ
@@ -76,7 +76,7 @@ def cleaning_funnel(raw: DataFrame, by: str = "delivered_on") -> DataFrame:
         "non_negative": [OUTLIER, SUPERSEDED],
         "within_fences": [SUPERSEDED],
     }
-    deliveries = explain_achats(raw).groupBy(by)
+    deliveries = judge_achats(raw, keep=[by]).groupBy(by)
     return deliveries.agg(
         F.count("*").alias("rows_in"),
         *[

@@ -15,6 +15,7 @@ from tallylake.functions.amounts import or_zero
 from tallylake.functions.columns import ColumnOrName, as_column
 from tallylake.functions.documents import JSON_OPTIONS, json_fields, quote_numbers, strict_json
 from tallylake.functions.parsing import read_as, to_timestamp_or_null
+from tallylake.functions.text import strip
 from tallylake.functions.times import seconds_between
 from tallylake.operators.rows import drop_missing, with_costly_columns
 
@@ -53,7 +54,7 @@ def open_payloads(df: DataFrame, payload: ColumnOrName) -> DataFrame:
 
 def parse_envelope(df: DataFrame, payload: ColumnOrName, fields: Mapping[str, str]) -> DataFrame:
     """One row per document of each payload, with `element_no`, its typed fields and both times."""
-    opened = open_payloads(df, quote_numbers(payload, fields))
+    opened = open_payloads(df, quote_numbers(strip(payload), fields))
     # The outer form keeps Spark from parsing `data` a second time to test whether it is empty.
     elements = opened.select("*", F.posexplode_outer("data").alias("_offset", "_element"))
     texts = F.from_json("_element", ", ".join(f"`{name}` string" for name in fields), JSON_OPTIONS)

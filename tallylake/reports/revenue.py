@@ -126,12 +126,14 @@ def best_products_by_country_month(facts: DataFrame, n: int = 3) -> DataFrame:
 def price_trends(facts: DataFrame, origin: date) -> DataFrame:
     """Per product, the least-squares line of its amounts over the days since `origin`."""
     day = F.datediff("date", day_literal(origin))
+    # Merging partial results can leave a single day with a tiny variance instead of none.
+    spans_days = F.min("date") < F.max("date")
     return (
         drop_missing(plausible_amounts(facts), ["produit", "date_achat"])
         .groupBy("produit")
         .agg(
             F.count("*").alias("amounts"),
-            F.regr_slope("montant", day).alias("slope_per_day"),
-            F.regr_intercept("montant", day).alias("intercept"),
+            F.when(spans_days, F.regr_slope("montant", day)).alias("slope_per_day"),
+            F.when(spans_days, F.regr_intercept("montant", day)).alias("intercept"),
         )
     )

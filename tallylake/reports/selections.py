@@ -53,7 +53,7 @@ def kpis_per_selection(facts: DataFrame, customers: DataFrame, selections: DataF
     pass over the facts then serves all 64, exact distinct customers included.
     """
     selections = selections.withColumns({"word": word_of("filter_id"), "bit": bit_of("filter_id")})
-    days = stage(facts.select("date").distinct())
+    days = checkpoint(facts.select("date").distinct())
     located = with_country(facts.select("id_client", "date", "produit", "montant"), customers)
     flagged = _with_selection_bits(located, days, selections).where(F.col("bits") != 0)
 
@@ -100,9 +100,8 @@ def _with_selection_bits(facts: DataFrame, days: DataFrame, selections: DataFram
             ],
         )
     )
-    words_by_day = by_day.groupBy("day_no").agg(
-        F.collect_list(F.struct("word", "bits", "countries", "products")).alias("words")
-    )
+    words = F.collect_list(F.struct("word", "bits", "countries", "products"))
+    words_by_day = stage(by_day.groupBy("day_no").agg(words.alias("words")))
     flagged = lookup(facts.select("*", day_no), words_by_day, ["day_no"], "inner").select(
         *facts.columns, F.inline("words")
     )

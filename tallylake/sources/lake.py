@@ -221,7 +221,10 @@ class Lake:
 
 
 def write_tables(
-    tables: Mapping[str, DataFrame | Callable[[], DataFrame]], lake: Lake, layer: str
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+    lake: Lake,
+    layer: str,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, str]:
     """Replace several tables of a layer side by side, and return the location of each.
 
@@ -231,7 +234,8 @@ def write_tables(
     def write(name: str) -> str:
         table, content = lake.table(layer, name), tables[name]
         if not table.is_done():
-            table.replace(content if isinstance(content, DataFrame) else content())
+            rows = content if isinstance(content, DataFrame) else content()
+            table.replace(rows, (partition_by or {}).get(name, ()))
         return table.location
 
     return in_parallel(lake.spark, {name: partial(write, name) for name in tables})

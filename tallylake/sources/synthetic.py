@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import day_literal, time_literal
+from tallylake.operators.ordered import in_order, running_sum
 from tallylake.schemas import ACHATS, CLIENTS
 from tallylake.sources.formats import CSV
 
@@ -59,24 +60,20 @@ def generate_clients(spark: SparkSession, n: int, as_of: datetime, seed: int = 4
 def generate_achats(clients: DataFrame, average: int, as_of: datetime, seed: int = 42) -> DataFrame:
     """One to `2 * average` purchases for each customer, in the year before `as_of`.
 
-    Each customer has a range of purchase ids of their own, so ids are unique without a global sort.
+    Purchase ids run from 1 without gaps, in the order of the customers, whose ids must be unique.
     """
-    most = 2 * average
-    purchases = _Draws(seed, "id_client").below("purchases", most) + 1
-    id_achat = (F.col("id_client") - 1) * most + F.col("purchase_no")
+    purchases = _Draws(seed, "id_client").below("purchases", 2 * average) + 1
+    counted = in_order(clients.select("id_client"), [], ["id_client"], last=running_sum(purchases))
+    own_ids = F.sequence(F.col("last") - purchases + 1, F.col("last"))
     draw = _Draws(seed, "id_achat")
     age = F.make_dt_interval(secs=draw.below("time", PURCHASE_DAYS * 24 * 60 * 60))
     cents = LOWEST_CENTS + draw.below("amount", HIGHEST_CENTS - LOWEST_CENTS + 1)
-    return (
-        clients.select("id_client", F.explode(F.sequence(F.lit(1), purchases)).alias("purchase_no"))
-        .select(id_achat.alias("id_achat"), "id_client")
-        .withColumns(
-            {
-                "date_achat": time_literal(as_of.replace(microsecond=0)) - age,
-                "montant": cents / 100,
-                "produit": draw.one_of("product", PRODUCTS),
-            }
-        )
+    return counted.select(F.explode(own_ids).alias("id_achat"), "id_client").withColumns(
+        {
+            "date_achat": time_literal(as_of.replace(microsecond=0)) - age,
+            "montant": cents / 100,
+            "produit": draw.one_of("product", PRODUCTS),
+        }
     )
 
 

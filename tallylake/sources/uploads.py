@@ -19,8 +19,8 @@ from tallylake.functions.times import utc_time
 from tallylake.operators.keyed import latest_per_key
 from tallylake.operators.ordered import in_order, position
 from tallylake.operators.rows import drop_missing, with_costly_columns
+from tallylake.operators.skew import spread
 from tallylake.schemas import ACHATS, CLIENTS
-from tallylake.session import shuffle_partitions
 from tallylake.sources.files import qualified
 
 OTHER = "other"
@@ -57,10 +57,10 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 def feed_of_upload() -> Column:
     """`clients` if the object's name says client, else `achats` if it says achat, else `other`."""
-    name = F.lower("object_name")
+    name = F.col("object_name")
     return (
-        F.when(name.contains("client"), CLIENTS)
-        .when(name.contains("achat"), ACHATS)
+        F.when(name.rlike("(?i)client"), CLIENTS)
+        .when(name.rlike("(?i)achat"), ACHATS)
         .otherwise(OTHER)
     )
 
@@ -94,11 +94,8 @@ def upload_blocks(uploads: DataFrame, block_records: int = BLOCK_RECORDS) -> Dat
 
     blocks = F.transform(F.sequence(F.lit(1), last_no, F.lit(block_records)), block_from)
     header = _header(F.get("records", 0))
-    return (
-        files.select("file_id", "feed", header.alias("header"), blocks.alias("blocks"))
-        .select("file_id", "feed", "header", F.inline_outer("blocks"))
-        .repartition(shuffle_partitions(uploads.sparkSession), "file_id", "first_no")
-    )
+    split = files.select("file_id", "feed", header.alias("header"), blocks.alias("blocks"))
+    return spread(split.select("*", F.inline_outer("blocks")).drop("blocks"), "file_id", "first_no")
 
 
 def records_of(blocks: DataFrame) -> DataFrame:

@@ -18,13 +18,13 @@ from tests.support import at
 
 LARGEST_ID = 2**63 - 1
 
-ID_TEXTS = ["12.0", "0012", "+12", "1.2e1", " 7 ", "-3", "12.5", "TMP-12", "", "NA", None]
+ID_TEXTS = ["12.0", "0012", "+12", "1.2e1", " 7\u00a0", "-3", "12.5", "TMP-12", "", "NA", None]
 ID_TEXTS += [str(LARGEST_ID), f"{LARGEST_ID - 1}.0", str(LARGEST_ID + 1), "١٢", "inf", "1_0"]
 TIME_TEXTS = ["2025-03-09 02:30:00", "2025-03-09T02:30", "2025-01-31", " 2025-02-01 10:00:00.25\t"]
 BAD_TIME_TEXTS = ["2025-02-30", "31/01/2025", "01/02/2025 10:11:12", "30/02/2025", "2025", None]
 BAD_TIME_TEXTS += ["2025-01-01 24:00", "2025-01-01T10:00:00Z", "0000-01-01", "nan", "2025-1-2"]
 AMOUNT_TEXTS = ["0", "-0.0", "-5", "1.5e+02", ".5", "7.", "inf", "-Infinity", "NAN", "99999", None]
-AMOUNT_TEXTS += ["12,50", "12.50 €", "-3,5 EUR", "12.50d", "1,234.5", "0x10", "null", " 40"]
+AMOUNT_TEXTS += ["12,50", "12.50 €", "-3,5 EUR", "12.50d", "1,234.5", "0x10", "null", "\u200340"]
 PRODUCTS = ["Mouse", "mouse", "Mouse ", "Écran", "～", "😀", "", " ", "NA", None, 'a,"b"\\\n']
 NAMES = ["Ana Roy", "ana roy ", "Ana Ro", "Anna Roy", "Ana Röy", "Ana 😀oy", "a", "b", "", None]
 NAMES += [" NA ", 'Roy, "Ana"\n\\', "x" * 99, "x" * 50 + "y" + "x" * 49, "y" + "x" * 97 + "y"]
@@ -211,14 +211,14 @@ def _csv_text(draw, columns, records):
         fields = [dict(zip(columns, record)).get(name, draw.choice(PRODUCTS)) for name in header]
         damaged = [[], fields[:2], [*fields, ""], [None] * len(header)]
         writer.writerow(_mostly(draw, fields, damaged))
-    text = draw.choice(["", "﻿", "\n\r\n"]) + out.getvalue()
+    text = draw.choice(["", "\ufeff", "\n\r\n"]) + out.getvalue()
     return draw.choice([text, text.rstrip("\r\n")])
 
 
 def _uploads(draw):
     files = [
         ("achats.csv", ""),
-        ("clients/empty.csv", "﻿\n"),
+        ("clients/empty.csv", "\ufeff\n"),
         ("nothing.csv", "\r\n"),
         ("header/achats.csv", ",".join(ACHAT_COLUMNS)),
         ("one.csv", 'only\n \n""\nNA\nx\nx\na,b\n"a\r\nb"'),

@@ -92,7 +92,7 @@ class Upload:
     text: str
 
     def __post_init__(self):
-        lines = io.StringIO(self.text.removeprefix("﻿"), newline="")
+        lines = io.StringIO(self.text.removeprefix("\ufeff"), newline="")
         self.header, *rows = [row for row in csv.reader(lines) if row] or [[]]
         width = len(self.header)
         self.malformed = [place for place, row in enumerate(rows, 1) if len(row) > width]

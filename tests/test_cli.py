@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import timedelta
 
 from tallylake.cli import main
+from tallylake.jobs import ingestion
 from tallylake.jobs.catalog import all_jobs
 from tallylake.schemas import ACHAT_COLUMNS
 from tallylake.sources import synthetic
@@ -24,7 +25,8 @@ def test_generated_rows_have_the_intended_shape_on_any_partitioning(spark):
 
     achats = rows_of(synthetic.generate_achats(clients, 4, AS_OF))
     keys, buyers, times, amounts, products = zip(*achats)
-    assert len(set(keys)) == len(keys) and set(products) == set(synthetic.PRODUCTS)
+    assert sorted(keys) == list(range(1, len(keys) + 1))
+    assert set(products) == set(synthetic.PRODUCTS)
     assert set(buyers) == set(ids) and set(Counter(buyers).values()) == set(range(1, 9))
     assert AS_OF - timedelta(365) <= min(times) <= max(times) <= AS_OF
     assert all(10 <= amount == round(amount, 2) <= 500 for amount in amounts)
@@ -32,6 +34,14 @@ def test_generated_rows_have_the_intended_shape_on_any_partitioning(spark):
     assert rows_of(synthetic.generate_achats(clients, 4, AS_OF, seed=1)) != achats
 
 
+def test_every_known_customer_gets_generated_purchases(spark, data_dir):
+    purchases = sorted(rows_of(ingestion.generate_client_purchases(spark, data_dir)))
+    buyers = [buyer for _, buyer, *_ in purchases]
+    assert [key for key, *_ in purchases] == list(range(1, len(purchases) + 1))
+    assert buyers == sorted(buyers) and max(Counter(buyers).values(), default=0) <= 30
+    assert set(buyers) == {key for key, *_ in stated(data_dir, "gold_dim_client")}
+
+
 def test_the_layers_run_one_by_one(spark, lake, tmp_path, capsys):
     source = str(tmp_path / "source")
     main(["generate", source, "--clients", "40", "--average", "3", "--as-of", str(AS_OF)])
@@ -39,10 +49,11 @@ def test_the_layers_run_one_by_one(spark, lake, tmp_path, capsys):
     for command in ("silver", "gold", "publish"):
         main([command, lake.root])
     generated = synthetic.generate_achats(synthetic.generate_clients(spark, 40, AS_OF), 3, AS_OF)
-    assert_same_rows(lake.read(SERVING, "fact_purchases").select(*ACHAT_COLUMNS), rows_of(generated))
+    served = lake.read(SERVING, "fact_purchases")
+    assert_same_rows(served.select(*ACHAT_COLUMNS), rows_of(generated))
 
     capsys.readouterr()
-    main(["export", lake.root, "--endpoints", "kpis"])
+    main(["export-json", lake.root, "--endpoints", "kpis"])
     main(["dashboard", lake.root, "--countries", "United Kingdom", "--start", "2025-01-01"])
     shown = capsys.readouterr().out
     assert "api_time" in shown and "|    1|United Kingdom|" in shown

@@ -11,8 +11,8 @@ import pytest
 from tallylake.sources.csv_files import scan_csv, scan_records, with_record_numbers, write_csv
 from tests.support import assert_same_rows, at, rows_of, settings, table
 
-TEXTS = [None, " x ", "NA", "a,b", '"', '""', "\\", 'a\\"b', "\n", "a\n\nb", "a\r\nb", "#", "é😀"]
-TEXTS += ['\x00"', "x\r"]
+TEXTS = [None, " x ", "NA", "a,b", '"', '""', "\\", 'a\\"b', "\n", "a\n\nb", "a\r\nb"]
+TEXTS += ["#", "é😀", '\x00"', "x\r"]
 RECORDS = list(itertools.product(TEXTS, repeat=2))
 
 

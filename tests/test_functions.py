@@ -34,7 +34,7 @@ def number_spellings():
 
 def test_strip_removes_exactly_what_python_strips(spark):
     spaces = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()]
-    near_misses = ["\x00", "\x1b", "\x7f", "᠎", "​", "﻿", "😀"]
+    near_misses = ["\x00", "\x1b", "\x7f", "\u180e", "\u200b", "\ufeff", "😀"]
     texts = ["", "x"]
     for c in spaces + near_misses:
         texts += [c, f"{c}a", f"a{c}", f"{c}{c}a{c}\nb{c}"]
@@ -47,7 +47,8 @@ def test_missing_tokens_match_exactly(spark):
 
 
 def test_emails_and_countries_are_normalized(spark):
-    assert apply(spark, text.normalize_email, [" É@Example.TEST\t", None]) == ["é@example.test", None]
+    emails = apply(spark, text.normalize_email, [" É@Example.TEST\t", None])
+    assert emails == ["é@example.test", None]
     countries = apply(spark, text.normalize_country, ["UK", "uk", " Netherland ", "UK x", None])
     assert countries == ["United Kingdom", "uk", "Netherlands", "UK x", None]
     assert apply(spark, lambda v: text.normalize_country(v, {}), [" UK"]) == ["UK"]
@@ -66,9 +67,10 @@ def test_numbers_follow_the_written_form(spark):
 
 
 def test_times_must_be_iso_and_exist(spark):
-    days = ["2024-03-10", "2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01", "2024-3-10", "2024"]
+    days = ["2024-03-10", "2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01"]
+    days += ["2024-3-10", "2024"]
     clocks = ["", " 02:30", "T02:30:59", " 02:30:00.5", " 02:30:00.1234567", " 24:00", " 23:59:60"]
-    clocks += [" 2:30", " 02", "T02:30Z", " 02:30:00.", "t02:30", "  02:30", " "]
+    clocks += [" 2:30", " 02", "T02:30Z", " 02:30:00.", "t02:30", "  02:30", "\u2003"]
     texts = list(map("".join, itertools.product(days, clocks)))
     read = apply(spark, parsing.to_timestamp_or_null, texts)
     assert dict(zip(texts, read)) == {value: plain.time(value) for value in texts}
@@ -105,7 +107,8 @@ def test_times_do_not_move_with_the_session_zone(spark):
     def results(function):
         return apply(spark, function, moments, "timestamp_ntz")
 
-    assert results(times.iso_timestamp) == ["2024-03-10T02:30:00", "2024-03-10T02:30:00.750000", None]
+    iso_texts = ["2024-03-10T02:30:00", "2024-03-10T02:30:00.750000", None]
+    assert results(times.iso_timestamp) == iso_texts
     assert results(times.display_timestamp) == ["2024-03-10 02:30:00"] * 2 + ["N/A"]
     assert results(times.hour_of) == [at("2024-03-10 02:00")] * 2 + [None]
     later = times.time_literal(at("2024-03-10 05:30").replace(tzinfo=timezone(timedelta(hours=1))))
@@ -136,7 +139,8 @@ def test_a_document_spells_out_nulls(spark):
 
 
 def test_json_fields_need_a_whole_object(spark):
-    texts = ['{"a": 1.50}', '{"a": 1e400}', "{}", '{"a": 1} x', '{"a": 1', '[{"a": 1}]', '{"a": 01}']
+    texts = ['{"a": 1.50}', '{"a": 1e400}', "{}"]
+    texts += ['{"a": 1} x', '{"a": 1', '[{"a": 1}]', '{"a": 01}']
 
     def field(column):
         return documents.json_fields(documents.quote_numbers(column, "a"), "a")

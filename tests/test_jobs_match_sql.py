@@ -3,20 +3,46 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallylake.jobs import sql, warehouse
 from tallylake.jobs.catalog import all_jobs
+from tallylake.schemas import GOLD_TABLES
+from tallylake.sources.formats import CSV
+from tallylake.sources.lake import EXPORTS, GOLD
 from tests.support import assert_same_rows, query, rows_of, stated
 
 
+@pytest.fixture(scope="module")
+def runs_by_folder():
+    return {}
+
+
+@pytest.fixture
+def run(request, spark, data_dir, name, runs_by_folder):
+    """The job's finished run. All selected jobs of a data folder run side by side, to save time."""
+
+    def columns_and_rows(job):
+        result = all_jobs()[job](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    folder = request.node.callspec.params["data_dir"]
+    if folder not in runs_by_folder:
+        cases = [t.callspec.params for t in request.session.items if t.function is request.function]
+        selected = [case["name"] for case in cases if case["data_dir"] == folder]
+        with ThreadPoolExecutor(6) as pool:
+            runs_by_folder[folder] = {job: pool.submit(columns_and_rows, job) for job in selected}
+    return runs_by_folder[folder][name]
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_its_statement(spark, data_dir, name):
-    columns, expected = query(data_dir, sql.statement(name))
-    result = all_jobs()[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+def test_job_matches_its_statement(run, data_dir, name):
+    columns, rows = run.result()
+    expected_columns, expected_rows = query(data_dir, sql.statement(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 def test_star_schema_manifest_has_the_control_totals(spark, data_dir):
@@ -24,6 +50,14 @@ def test_star_schema_manifest_has_the_control_totals(spark, data_dir):
     assert_same_rows(manifest.drop("location"), stated(data_dir, "gold_control_totals"))
 
 
+def test_exported_gold_tables_equal_the_stored_ones(spark, awkward_dir, lake):
+    manifest = warehouse.export_gold_csv(spark, awkward_dir, lake.root)
+    assert_same_rows(manifest.drop("location"), stated(awkward_dir, "gold_control_totals"))
+    for name in GOLD_TABLES:
+        stored = [[None if v == "" else v for v in row] for row in rows_of(lake.read(GOLD, name))]
+        assert_same_rows(lake.table(EXPORTS, f"{name}_csv", CSV).read(), stored)
+
+
 def test_exported_documents_hold_exactly_the_fact(spark, data_dir):
     exported = warehouse.export_fact_documents(spark, data_dir)
     assert_same_rows(exported.drop("document"), stated(data_dir, "fact_document_fields"))

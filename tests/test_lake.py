@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, at, rows_of, table
 
 def purchases(spark, *rows):
     """Purchases given as time bought, amount and time loaded."""
-    full = [(1, 1, bought and at(bought), amount, "x", at(loaded)) for bought, amount, loaded in rows]
+    full = [(1, 1, time and at(time), amount, "x", at(loaded)) for time, amount, loaded in rows]
     return table(spark, INPUT_SCHEMAS["lake_achats"], full)
 
 

@@ -167,13 +167,15 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dir):
 def test_later_purchases_do_not_change_a_prediction(spark, tmp_path, job, outcome):
     whole = data_folder("sf0.001")
     earlier = [row for row in input_rows(whole, "lake_achats") if row[2] and row[2] < CUT_OFF]
-    cut = write_inputs(tmp_path, lake_achats=earlier, lake_clients=input_rows(whole, "lake_clients"))
+    clients = input_rows(whole, "lake_clients")
+    cut = write_inputs(tmp_path, lake_achats=earlier, lake_clients=clients)
     assert_same_rows(job(spark, cut).drop(outcome), rows_of(job(spark, whole).drop(outcome)))
 
 
 def test_every_plausible_purchase_gets_an_anomaly_score(spark, data_dir):
     result = predictions.purchase_anomaly_scores(spark, data_dir)
-    expected = query_view(data_dir, "gold_fact_purchases", "SELECT * EXCLUDE date WHERE montant >= 0")
+    select = "SELECT * EXCLUDE date WHERE montant >= 0"
+    expected = query_view(data_dir, "gold_fact_purchases", select)
     scored = frame(result)
     assert_same_rows(result.select(result.columns[:6]), expected)
     assert scored.score.between(0, math.inf, inclusive="left").all()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallylake import Lake
 from tallylake.operators import star
 from tallylake.plans import serving
+from tallylake.plans.gold import run_gold
 from tallylake.plans.publish import APPEND, import_store, publish, remove_repeated_facts
 from tallylake.plans.refresh import refresh
 from tallylake.reports.dashboard import dashboard, stack_panels
@@ -50,7 +51,8 @@ ACHATS_CSV = """id_achat,id_client,date_achat,montant,produit
 """
 
 WRITTEN, READ = at("2025-03-01 12:00:00"), at("2025-03-01 12:00:01.5")
-DAYS = [date(2024, 10, 5), date(2024, 11, 11), date(2024, 12, 30), date(2025, 2, 1), date(2025, 2, 2)]
+DAYS = [date(2024, 10, 5), date(2024, 11, 11), date(2024, 12, 30)]
+DAYS += [date(2025, 2, 1), date(2025, 2, 2)]
 
 EXPECTED_GOLD = {
     "fact_purchases": [
@@ -123,6 +125,13 @@ def test_gold_table(shop, name):
     assert_same_rows(shop.read(GOLD, name), EXPECTED_GOLD[name])
 
 
+def test_a_fact_partitioned_by_day_has_the_same_rows(shop, lake):
+    run_gold(lake, shop.read(SILVER, "clients"), shop.read(SILVER, "achats"), fact_by_day=True)
+    fact = lake.read(GOLD, "fact_purchases")
+    assert_same_rows(fact, EXPECTED_GOLD["fact_purchases"])
+    assert {file.split("/")[-2] for file in fact.inputFiles()} == {f"date={day}" for day in DAYS}
+
+
 def test_a_refresh_that_fails_inside_a_write_resumes(shop, sources, lake, monkeypatch):
     build = star.fact_purchases
     survives = F.assert_true(F.col("id_achat") < 6).isNull()
@@ -130,7 +139,7 @@ def test_a_refresh_that_fails_inside_a_write_resumes(shop, sources, lake, monkey
         patch.setattr(star, "fact_purchases", lambda *tables: build(*tables).where(survives))
         refresh(sources, lake, WRITTEN, "night", APPEND)
     assert not lake.table(GOLD, "fact_purchases").exists()
-    finished = [lake.table(BRONZE, "achats"), lake.table(SILVER, "achats"), lake.table(GOLD, "kpis")]
+    finished = list(map(lake.table, (BRONZE, SILVER, GOLD), ("achats", "achats", "kpis")))
     folders = [done.paths() for done in finished]
 
     for _ in range(2):
@@ -181,8 +190,12 @@ def test_envelopes_decode_to_the_collection(shop):
 def test_an_export_keeps_unknown_fields_and_is_valid_json(spark, lake):
     # The second document is cut off on purpose.
     docs = [(1, "kpis", '{\n"total_revenue": 1, "canal": "web"}', None), (2, "kpis", '{"a', None)]
-    clients = table(spark, INPUT_SCHEMAS["served_clients"], [(7, "a", None, "", READ, "n", WRITTEN)])
-    import_store(lake, clients, table(spark, INPUT_SCHEMAS["served_docs"], docs), ["kpis", "dim_date"])
+    import_store(
+        lake,
+        table(spark, INPUT_SCHEMAS["served_clients"], [(7, "a", None, "", READ, "n", WRITTEN)]),
+        table(spark, INPUT_SCHEMAS["served_docs"], docs),
+        ["kpis", "dim_date"],
+    )
 
     def exported(endpoint):
         [(payload,)] = rows_of(serving.serve_envelope(lake, endpoint, WRITTEN))

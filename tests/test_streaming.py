@@ -102,7 +102,7 @@ def test_each_invalid_purchase_is_quarantined_once(disturbed, lake):
     data_dir, silver = disturbed(streams.stream_clean_achats, "raw_achats")
     assert_same_rows(silver, stated(data_dir, "stream_clean_achats"))
     valid = {row[0] for row in stated(data_dir, "usable_achats") if row[5] != float("inf")}
-    invalid = [row for row in query(data_dir, "SELECT seq FROM raw_achats")[1] if row[0] not in valid]
+    invalid = [(seq,) for seq, *_ in stated(data_dir, "typed_achats") if seq not in valid]
     assert_same_rows(lake.read(QUARANTINE, ingest.INVALID_ACHATS).select("seq"), invalid)
 
 
@@ -138,6 +138,7 @@ def test_a_live_stream_picks_up_new_files(spark, lake, tmp_path):
         for landed in (1, 2):
             landing.land([purchase(0)])
             live.processAllAvailable()
-            assert rows_of(lake.read(GOLD, aggregates.LIVE_DAILY)) == [(NOON.date(), landed, landed, 1)]
+            daily = lake.read(GOLD, aggregates.LIVE_DAILY)
+            assert rows_of(daily) == [(NOON.date(), landed, landed, 1)]
     finally:
         live.stop()

@@ -194,7 +194,7 @@ def test_a_field_of_any_length_survives(spark):
 
 def test_a_folder_of_files_reads_as_uploads(spark, tmp_path):
     (tmp_path / "day 1").mkdir()
-    (tmp_path / "day 1" / "Achats.CSV").write_bytes("﻿a\r\né".encode())
+    (tmp_path / "day 1" / "Achats.CSV").write_bytes("\ufeffa\r\né".encode())
     (tmp_path / "notes.txt").write_text("not CSV")
     uploads = read_uploads(spark, str(tmp_path)).drop("uploaded_at")
-    assert rows_of(uploads) == [(1, "day 1/Achats.CSV", "﻿a\r\né")]
+    assert rows_of(uploads) == [(1, "day 1/Achats.CSV", "\ufeffa\r\né")]
