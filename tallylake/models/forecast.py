@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import or_zero, revenue, total
 from tallylake.functions.times import day_literal
+from tallylake.models.spikes import is_ordinary_day
 from tallylake.operators.rows import drop_missing, filter_date_range
 from tallylake.operators.staging import checkpoint, constants_of
 from tallylake.reports.revenue import DAYS_TO_YEAR_AGO
@@ -36,11 +37,12 @@ def forecast_country_revenue(
     located = filter_date_range(
         drop_missing(facts, ["pays"]), "date_achat", end=cut_off + timedelta(days - 1)
     )
-    days_back = F.datediff(day_literal(cut_off), "date")
-    daily = checkpoint(located.groupBy("pays", days_back.alias("age")).agg(revenue()))
-    overall = constants_of(_overall_pattern(daily.where(age > 0), days))
+    daily = checkpoint(located.groupBy("pays", "date").agg(revenue()))
+    daily = daily.withColumn("age", F.datediff(day_literal(cut_off), "date"))
+    instructive = (age > 0) & is_ordinary_day(daily, "revenue", cut_off)
+    overall = constants_of(_overall_pattern(daily.where(instructive), days))
 
-    recent = total(F.when(age.between(1, _SHARE_DAYS), amount))
+    recent = total(F.when(instructive & (age <= _SHARE_DAYS), amount))
     countries = (
         daily.where(age > 0)
         .groupBy("pays")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import revenue, to_cents, total
 from tallylake.functions.times import day_literal
+from tallylake.models.spikes import is_ordinary_day
 from tallylake.operators.staging import checkpoint
 from tallylake.reports.customers import dated_purchases
 from tallylake.sources.literal import literal_table
@@ -35,44 +36,46 @@ _INTERCEPT = "intercept"
 def customer_histories(facts: DataFrame, cut_off: date) -> DataFrame:
     """Each customer as seen from the cut-off, and again from the `rehearsal` one horizon earlier.
 
-    A row has the customer's visits and spend in past periods, and the outcome in the next one.
+    `visits_<n>` and `spend_<n>` describe the n-th period back, and with 0 the one to come. They
+    leave out days with a one-off spike. `bought` and the two revenues count every day.
     """
-    visits = dated_purchases(facts).groupBy("id_client", "date").agg(revenue())
+    purchases = dated_purchases(facts)
+    visits = purchases.groupBy("id_client", "date").agg(revenue())
     earlier_cut_off = day_literal(cut_off - timedelta(HORIZON_DAYS))
     seen_from = F.when(F.col("rehearsal"), earlier_cut_off).otherwise(day_literal(cut_off))
-    age = F.col("age")
+    age, period, ordinary = F.col("age"), F.col("period"), F.col("ordinary")
 
-    def in_period(periods_back: int) -> Column:
-        return age.between((periods_back - 1) * HORIZON_DAYS + 1, periods_back * HORIZON_DAYS)
+    def spend(counted: Column) -> Column:
+        return to_cents(total(F.when(counted, F.col("revenue"))))
 
-    def spend(periods_back: int) -> Column:
-        return to_cents(total(F.when(in_period(periods_back), F.col("revenue"))))
-
-    past = range(1, _PERIODS + 1)
+    periods = {n: ordinary & (period == n) for n in range(_PERIODS + 1)}
     return checkpoint(
-        visits.withColumn("rehearsal", F.explode(F.lit([True, False])))
+        visits.withColumn("ordinary", is_ordinary_day(purchases, "montant", cut_off))
+        .withColumn("rehearsal", F.explode(F.lit([True, False])))
         .withColumn("age", F.datediff(seen_from, "date"))
+        .withColumn("period", F.ceil(age / HORIZON_DAYS))
         .groupBy("id_client", "rehearsal")
         .agg(
-            F.min(F.when(age > 0, age)).alias("recency"),
+            F.coalesce(F.min(F.when(ordinary & (age > 0), age)), F.max(age)).alias("recency"),
             F.max(age).alias("tenure"),
-            F.count_if(age > 0).alias("visits"),
-            *[F.count_if(in_period(back)).alias(f"visits_{back}") for back in past],
-            *[spend(back).alias(f"spend_{back}") for back in past],
-            F.bool_or(in_period(0)).alias("bought"),
-            spend(0).alias("actual_revenue"),
+            F.count_if(ordinary & (age > 0)).alias("visits"),
+            *[F.count_if(counted).alias(f"visits_{n}") for n, counted in periods.items()],
+            *[spend(counted).alias(f"spend_{n}") for n, counted in periods.items()],
+            F.bool_or(period == 0).alias("bought"),
+            spend(period == 1).alias("previous_revenue"),
+            spend(period == 0).alias("actual_revenue"),
         )
-        .where(F.col("visits") > 0)
+        .where(F.col("tenure") > 0)
     )
 
 
 def fit_repurchase(histories: DataFrame) -> DataFrame:
     """A logistic regression of buying again, as rows of `feature` and `weight`."""
-    examples = histories.where("rehearsal")
-    size, buyers = examples.agg(F.count("*"), F.count_if("bought")).first()
+    examples, came_back = histories.where("rehearsal"), F.col("visits_0") > 0
+    size, buyers = examples.agg(F.count("*"), F.count_if(came_back)).first()
     if size < _LEAST_EXAMPLES or buyers in (0, size):
         return _as_table(histories, {_INTERCEPT: math.log((buyers + 1) / (size - buyers + 1))})
-    return _fit(examples, _repurchase_features(), F.col("bought"), F.lit(1.0), "binomial")
+    return _fit(examples, _repurchase_features(), came_back, F.lit(1.0), "binomial")
 
 
 def predict_repurchase(histories: DataFrame, model: DataFrame) -> DataFrame:
@@ -91,22 +94,19 @@ def fit_spend(histories: DataFrame) -> DataFrame:
     examples = histories.where("rehearsal")
     past_spend = sum(_past_spend().values())
     size, typical, spread = examples.agg(
-        F.count("*"), F.avg(past_spend), F.stddev("actual_revenue")
+        F.count("*"), F.avg(past_spend), F.stddev("spend_0")
     ).first()
     if size < _LEAST_EXAMPLES or not typical or not spread:
         return _as_table(histories, {"spend_1": 1.0})
     weight = 1 / (0.1 + past_spend / typical)
-    return _fit(examples, _spend_features(), F.col("actual_revenue"), weight, "gaussian")
+    return _fit(examples, _spend_features(), F.col("spend_0"), weight, "gaussian")
 
 
 def predict_spend(histories: DataFrame, model: DataFrame) -> DataFrame:
     """Each customer's predicted spend, between that of the last period and the actual one."""
     predicted = F.greatest(_weighted_sum(_spend_features(), model), F.lit(0.0))
     return histories.where(~F.col("rehearsal")).select(
-        "id_client",
-        F.col("spend_1").alias("previous_revenue"),
-        predicted.alias("predicted_revenue"),
-        "actual_revenue",
+        "id_client", "previous_revenue", predicted.alias("predicted_revenue"), "actual_revenue"
     )
 
 

@@ -1,0 +1,30 @@
+"""Days that no model should learn from."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallylake.functions.amounts import total
+from tallylake.functions.times import day_literal
+
+# A day that turns over this many times the median day is a one-off, such as a bulk load.
+SPIKE_FACTOR = 5
+
+
+def is_ordinary_day(sales: DataFrame, amount: str, cut_off: date) -> Column:
+    """A condition on `date` that is false for the spikes before the cut-off.
+
+    Only one total per day is looked at, so the calendar bounds the work that follows the scan.
+    """
+    turnover = F.col("turnover")
+    spikes = (
+        sales.where(F.col("date") < day_literal(cut_off))
+        .groupBy(F.unix_date("date").alias("day"))
+        .agg(F.abs(total(amount)).alias("turnover"))
+        .withColumn("median", F.median(F.when(turnover > 0, turnover)).over(Window.partitionBy()))
+        .where(turnover > SPIKE_FACTOR * F.col("median"))
+    )
+    return ~F.unix_date("date").isin([spike.day for spike in spikes.collect()])

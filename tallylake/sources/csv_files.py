@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallylake.functions.csv_text import split_fields
 from tallylake.operators.column_types import cast_columns, infer_types
-from tallylake.operators.joins import lookup
-from tallylake.operators.ordered import in_order, running_sum
-from tallylake.operators.rows import null_na_tokens, project, with_costly_columns
-from tallylake.operators.staging import checkpoint
+from tallylake.operators.ordered import in_order, position
+from tallylake.operators.rows import null_na_tokens, project
+from tallylake.sources.csv_lines import record_texts
 from tallylake.sources.formats import CSV
 from tallylake.sources.lake import Table
 
 # A larger file is read by several tasks.
-WHOLE_FILE_BYTES = 2**30
+WHOLE_FILE_BYTES = 128 * 2**20
 
 
 def scan_csv(
@@ -52,7 +51,7 @@ def scan_records(
 ) -> DataFrame:
     """Read the CSV files below `path` as text, with each record's `source_file` and `position`.
 
-    Only empty fields become null. Positions rise by one from record to record of a file. A header
+    Only empty fields become null. Positions rise from record to record of a file. A header
     other than `columns` is an error, so that no value ends up under the wrong name.
 
     In a file with CRLF line ends, Spark's reader turns a CRLF inside a field into a line feed.
@@ -62,63 +61,40 @@ def scan_records(
     reader = spark.read.options(**CSV.options, enforceSchema=False, recursiveFileLookup=True)
     files = reader.csv(path, schema)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    row_id = F.monotonically_increasing_id()
-    records = files.where(~is_large).select(*columns, source_file, row_id.alias("position"))
+    records = files.where(~is_large).select(
+        *columns,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.monotonically_increasing_id().alias("position"),
+    )
     if files.where(is_large).isEmpty():
         return records
-    lines = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .where(is_large)
-        .select(
-            source_file,
-            F.col("_metadata.file_block_start").alias("block"),
-            row_id.alias("line_no"),
-            F.col("value").alias("line"),
-        )
+
+    large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    # An empty field in front keeps the parser from taking a leading U+FEFF for a byte order mark.
+    fields = F.from_csv(
+        F.concat(F.lit(","), "record"),
+        f"_front string, {schema.toDDL()}",
+        {**CSV.options, "lineSep": "\n"},
+    )
+    parsed = (
+        record_texts(large_files, len(columns))
+        .where(_follows_header(columns))
+        .select(F.inline(F.array(fields)), "source_file", "position")
     )
-    return records.unionByName(_join_lines(lines, columns))
+    return records.unionByName(parsed.drop("_front"))
 
 
 def with_record_numbers(records: DataFrame) -> DataFrame:
     """Add `record_no`, the place of each record of `scan_records` in its file, from 1."""
-    firsts = records.groupBy("source_file").agg(F.min("position").alias("_first"))
-    numbered = lookup(records, firsts, ["source_file"])
-    return numbered.withColumn("record_no", F.col("position") - F.col("_first") + 1).drop("_first")
-
-
-def _join_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Records from the lines of large files, which Spark's multi-line reader cannot split.
-
-    A line ends its record if the file has had an even number of quotes by then, so quotes must
-    appear only around fields or doubled inside them.
-    """
-    file, order = ["source_file"], ["block", "line_no"]
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    closes = F.col("quotes_so_far") % 2 == 0
-    filled = checkpoint(
-        in_order(lines, file, order, quotes_so_far=running_sum(quotes)).where(
-            ~(closes & F.col("line").isin("", "\r"))
-        )
-    )
-    parts = F.array_sort(F.collect_list(F.struct(*order, "line")))
-    records = (
-        in_order(filled, file, order, closed=running_sum(closes.cast("int")))
-        .groupBy("source_file", (F.col("closed") - closes.cast("int")).alias("position"))
-        .agg(F.regexp_replace(F.array_join(parts["line"], "\n"), r"\r\z", "").alias("record"))
-    )
-    values = [F.nullif(F.get("fields", at), F.lit("")).alias(n) for at, n in enumerate(columns)]
-    return (
-        with_costly_columns(records, {"fields": split_fields("record")})
-        .where(_follows_header(columns))
-        .select(*values, "source_file", "position")
-    )
+    return in_order(records, ["source_file"], ["position"], record_no=position())
 
 
 def _follows_header(columns: Sequence[str]) -> Column:
+    """False for a file's header, and an error if that is not the expected one."""
+    header = r"\A\ufeff?" + ",".join(f'"?{re.escape(name)}"?' for name in columns) + r"\z"
     problem = F.concat(F.lit("CSV header does not conform to the schema: "), "source_file")
     return (
         F.when(F.col("position") > 0, True)
-        .when(F.col("fields") == F.lit(list(columns)), False)
+        .when(F.col("record").rlike(header), False)
         .otherwise(F.raise_error(problem))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.csv_text import RECORD, split_fields, without_byte_order_mark
 from tallylake.functions.text import null_if_missing
 from tallylake.functions.times import utc_time
+from tallylake.operators.joins import lookup
 from tallylake.operators.keyed import latest_per_key
 from tallylake.operators.ordered import in_order, position
 from tallylake.operators.rows import drop_missing, with_costly_columns
@@ -40,7 +41,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     )
     listing = found.select("path", utc_time("modificationTime").alias("uploaded_at"))
     numbered = in_order(listing, [], ["uploaded_at", "path"], file_id=position())
-    return found.join(numbered, "path").select(
+    return lookup(found, numbered, ["path"]).select(
         "file_id",
         F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("object_name"),
         "uploaded_at",
@@ -52,7 +53,7 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
     """The latest upload of each object. The choice is made without moving any content."""
     listing = uploads.select("object_name", "uploaded_at", "file_id")
     winners = latest_per_key(listing, ["object_name"], ["uploaded_at", "file_id"])
-    return uploads.join(winners.select("file_id"), "file_id", "left_semi")
+    return lookup(uploads, winners.select("file_id"), ["file_id"], "left_semi")
 
 
 def feed_of_upload() -> Column:

@@ -12,7 +12,7 @@ from tallylake.sources.csv_files import scan_csv, scan_records, with_record_numb
 from tests.support import assert_same_rows, at, rows_of, settings, table
 
 TEXTS = [None, " x ", "NA", "a,b", '"', '""', "\\", 'a\\"b', "\n", "a\n\nb", "a\r\nb"]
-TEXTS += ["#", "é😀", '\x00"', "x\r"]
+TEXTS += ["#", "é😀", '\x00"', "x\r", "a\nlooks,whole\nb", "\ufeff"]
 RECORDS = list(itertools.product(TEXTS, repeat=2))
 
 
@@ -22,7 +22,7 @@ def write_file(path, records, line_end="\n", encoding="utf-8", header="ab"):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [2**30, 100], ids=["whole", "split"])
-def test_records_survive_with_their_numbers(spark, as_if_large, tmp_path, whole_file_bytes):
+def test_records_survive_with_their_numbers(spark, at_either_size, tmp_path, whole_file_bytes):
     files = {"unix.csv": RECORDS, "windows.csv": RECORDS[::-1], "small.csv": RECORDS[:2]}
     write_file(tmp_path / "unix.csv", files["unix.csv"])
     write_file(tmp_path / "windows.csv", files["windows.csv"], "\r\n", "utf-8-sig")
@@ -47,6 +47,13 @@ def test_another_header_is_refused(spark, tmp_path, whole_file_bytes):
         scan_records(spark, str(tmp_path), "ab", whole_file_bytes).collect()
 
 
+@pytest.mark.parametrize("line", ['1,27" screen', '1,"never closed'])
+def test_a_stray_quote_cannot_swallow_the_records_of_a_split_file(spark, tmp_path, line):
+    (tmp_path / "stray.csv").write_text(f"\na,b\n{line}\n2,x\n")
+    with pytest.raises(Exception, match="Stray quote in .*stray.csv, 1 lines below"):
+        scan_records(spark, str(tmp_path), "ab", whole_file_bytes=1).collect()
+
+
 def test_types_are_inferred_or_declared(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text("i,gap,flag,day\n1,NA,true,2025-01-02\n2,3,FALSE,never\n")

@@ -172,6 +172,22 @@ def test_later_purchases_do_not_change_a_prediction(spark, tmp_path, job, outcom
     assert_same_rows(job(spark, cut).drop(outcome), rows_of(job(spark, whole).drop(outcome)))
 
 
+@pytest.mark.parametrize(
+    ("job", "prediction"),
+    [
+        (predictions.customer_spend_forecast, "predicted_revenue"),
+        (predictions.country_revenue_forecast, "forecast_revenue"),
+    ],
+)
+def test_a_mass_of_repeated_rows_is_not_expected_again(spark, tmp_path, job, prediction):
+    typical = data_folder("sf0.01")
+    achats, clients = input_rows(typical, "lake_achats"), input_rows(typical, "lake_clients")
+    repeated = (5, 1, at("2024-09-20 10:00"), 99.5, "x", at("2024-09-20 11:00"))
+    achats += [repeated] * (len(achats) // 2)
+    scored = frame(job(spark, write_inputs(tmp_path, lake_achats=achats, lake_clients=clients)))
+    assert scored[prediction].sum() == pytest.approx(scored.actual_revenue.sum(), rel=0.35)
+
+
 def test_every_plausible_purchase_gets_an_anomaly_score(spark, data_dir):
     result = predictions.purchase_anomaly_scores(spark, data_dir)
     select = "SELECT * EXCLUDE date WHERE montant >= 0"
