@@ -7,7 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators import star
-from tallylake.schemas import FEED_COLUMNS
+from tallylake.operators.staging import is_small
+from tallylake.schemas import FEED_COLUMNS, SEQ
 from tallylake.sources.inputs import read_input
 
 # Fixed defaults make a job's result repeatable. A scheduled run passes its own times.
@@ -18,9 +19,18 @@ FIRST_LOAD_UNTIL = datetime(2024, 7, 1)
 MODEL_CUT_OFF = date(2024, 10, 1)
 
 
+def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The delivered records of `clients` or `achats`.
+
+    A small table tends to be one Parquet row group, which would leave all parsing to one task.
+    """
+    raw = read_input(spark, data_dir, f"raw_{feed}")
+    return raw.repartition(SEQ) if is_small(raw) else raw
+
+
 def raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The delivered customer and purchase records, by feed name."""
-    return {feed: read_input(spark, data_dir, f"raw_{feed}") for feed in FEED_COLUMNS}
+    return {feed: raw_feed(spark, data_dir, feed) for feed in FEED_COLUMNS}
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import day_of
-from tallylake.jobs.common import WRITE_TIME, customers, raw_feeds
+from tallylake.jobs.common import WRITE_TIME, customers, raw_feed, raw_feeds
 from tallylake.plans import bronze, refresh, silver
 from tallylake.schemas import ACHAT_COLUMNS, ACHATS, CLIENT_COLUMNS, CLIENTS, WRITTEN_AT
 from tallylake.sources.inputs import read_input
@@ -61,7 +61,7 @@ def silver_clean_clients(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store and audit the silver customers: normalized, typed, the latest record of each."""
-    raw = read_input(spark, data_dir, "raw_clients")
+    raw = raw_feed(spark, data_dir, CLIENTS)
     return silver.store_silver(CLIENTS, raw, Lake.open(spark, lake_root)).select(*CLIENT_COLUMNS)
 
 
@@ -69,7 +69,7 @@ def silver_clean_achats(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store and audit the silver purchases: complete, plausible, the latest version of each."""
-    raw = read_input(spark, data_dir, "raw_achats")
+    raw = raw_feed(spark, data_dir, ACHATS)
     return silver.store_silver(ACHATS, raw, Lake.open(spark, lake_root)).select(*ACHAT_COLUMNS)
 
 

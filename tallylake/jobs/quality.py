@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.jobs.common import customers, facts, raw_feeds
+from tallylake.jobs.common import customers, facts, raw_feed, raw_feeds
 from tallylake.operators.cleaning import rejected_achats, usable_achats
 from tallylake.operators.staging import stage
 from tallylake.reports import outliers, quality, uploads
-from tallylake.schemas import ACHAT_COLUMNS, SEQ
+from tallylake.schemas import ACHAT_COLUMNS, ACHATS, SEQ
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lake import QUARANTINE, SERVING, Lake
 
@@ -40,12 +40,12 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and fences that purchase cleaning uses, and the amounts beyond them."""
-    return outliers.fence_summary(usable_achats(read_input(spark, data_dir, "raw_achats")))
+    return outliers.fence_summary(usable_achats(raw_feed(spark, data_dir, ACHATS)))
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same fences estimated in bounded memory, and the amounts beyond them."""
-    usable = usable_achats(read_input(spark, data_dir, "raw_achats"))
+    usable = usable_achats(raw_feed(spark, data_dir, ACHATS))
     return outliers.approximate_fence_summary(usable).drop("iqr")
 
 
@@ -53,19 +53,19 @@ def quarantine_rejected_achats(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store every purchase record that cleaning removes, unchanged and with the reason."""
-    rejected = rejected_achats(read_input(spark, data_dir, "raw_achats"))
+    rejected = rejected_achats(raw_feed(spark, data_dir, ACHATS))
     stored = Lake.open(spark, lake_root).table(QUARANTINE, "rejected_achats").replace(rejected)
     return stored.select(SEQ, "reason", *ACHAT_COLUMNS)
 
 
 def delivery_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each daily delivery the purchase records that survive each cleaning stage."""
-    return quality.cleaning_funnel(read_input(spark, data_dir, "raw_achats"))
+    return quality.cleaning_funnel(raw_feed(spark, data_dir, ACHATS))
 
 
 def recover_local_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the purchases rejected only for a day-first date or a locally written amount."""
-    return quality.recoverable_achats(read_input(spark, data_dir, "raw_achats"))
+    return quality.recoverable_achats(raw_feed(spark, data_dir, ACHATS))
 
 
 def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,14 @@ from tallylake.jobs.common import (
     customers,
     facts,
     facts_with_country,
+    raw_feed,
 )
 from tallylake.operators import star
 from tallylake.operators.cleaning import clean_achats
 from tallylake.plans import incremental
 from tallylake.plans.gold import export_gold, run_gold
 from tallylake.plans.serving import export_documents
-from tallylake.schemas import ACHAT_COLUMNS, SEQ
+from tallylake.schemas import ACHAT_COLUMNS, ACHATS, SEQ
 from tallylake.sources.formats import CSV
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lake import EXPORTS, GOLD, SILVER, Lake
@@ -123,7 +124,7 @@ def merge_deliveries_into_lake(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store the purchase history with the cleaned deliveries merged in by purchase id."""
-    batch = clean_achats(read_input(spark, data_dir, "raw_achats").select(SEQ, *ACHAT_COLUMNS))
+    batch = clean_achats(raw_feed(spark, data_dir, ACHATS).select(SEQ, *ACHAT_COLUMNS))
     merged = incremental.merge_purchases(read_input(spark, data_dir, "lake_achats"), batch)
     return Lake.open(spark, lake_root).table(SILVER, "purchase_history").replace(merged)
 

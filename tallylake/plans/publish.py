@@ -109,6 +109,11 @@ def import_store(
     write_tables(absent, lake, SERVING)
 
 
+def write_order(documents: DataFrame) -> list[str]:
+    """The columns by which the newest of several documents sorts last, as far as there are any."""
+    return [name for name in (WRITTEN_AT, "doc_id") if name in documents.columns]
+
+
 def remove_repeated_facts(lake: Lake) -> DataFrame:
     """Repair the served purchases after repeated appends: keep the newest document of each.
 
@@ -117,12 +122,12 @@ def remove_repeated_facts(lake: Lake) -> DataFrame:
     """
     collection = lake.table(SERVING, "fact_purchases")
     stored = collection.read().drop("_copies")
-    tie_break = sorted(stored.drop(WRITTEN_AT, "doc_json").columns, key=lambda c: c != "doc_id")
+    recency = F.struct(*write_order(stored), F.xxhash64(*SERVED_FIELDS["fact_purchases"]))
     newest = (
         stored.where(F.col("id_achat").isNotNull())
         .groupBy("id_achat")
         .agg(
-            F.max_by(F.struct("*"), F.struct(WRITTEN_AT, *tie_break)).alias("document"),
+            F.max_by(F.struct("*"), recency).alias("document"),
             F.count("*").alias("_copies"),
         )
         .select("document.*", "_copies")

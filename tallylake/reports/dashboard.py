@@ -21,8 +21,9 @@ from tallylake.operators.keyed import latest_per_key
 from tallylake.operators.ordered import in_order, position
 from tallylake.operators.rows import drop_missing, filter_date_range, filter_in
 from tallylake.operators.staging import checkpoint
+from tallylake.plans.publish import write_order
 from tallylake.plans.serving import freshness_report, write_stamps
-from tallylake.schemas import ACHAT_COLUMNS, GOLD_TABLES, WRITTEN_AT
+from tallylake.schemas import ACHAT_COLUMNS, GOLD_TABLES
 from tallylake.sources.lake import SERVING, Lake, MissingTableError, scan_tables
 
 DEFAULT_CHOICES = 5
@@ -118,13 +119,13 @@ def stack_panels(by_name: Mapping[str, DataFrame]) -> DataFrame:
 
 def newest_documents(rows: DataFrame, key: str) -> DataFrame:
     """Where repeated publishes left several documents for a key, only the newest of them."""
-    order = _write_order(rows)
+    order = write_order(rows)
     return latest_per_key(rows, [key], order) if order else rows
 
 
 def kpi_snapshot(served_kpis: DataFrame) -> DataFrame:
     """The newest KPI document, with its amounts formatted. A missing figure reads as zero."""
-    order = [F.desc_nulls_last(name) for name in _write_order(served_kpis)]
+    order = [F.desc_nulls_last(name) for name in write_order(served_kpis)]
     newest = (served_kpis.orderBy(*order) if order else served_kpis).limit(1)
 
     def figure(name: str, type_name: str) -> Column:
@@ -183,7 +184,7 @@ def revenue_trend(
 def monthly_series(monthly: DataFrame) -> DataFrame:
     """`month_start` and `revenue` in month order, leaving out rows without a valid month."""
     months = monthly.select(
-        month_start("year_month").alias("month_start"), "revenue", *_write_order(monthly)
+        month_start("year_month").alias("month_start"), "revenue", *write_order(monthly)
     )
     newest = newest_documents(drop_missing(months, ["month_start"]), "month_start")
     return sort_by_time(newest.select("month_start", "revenue"), "month_start")
@@ -260,9 +261,5 @@ def _placed(few_rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return few_rows.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def _write_order(rows: DataFrame) -> list[str]:
-    return [name for name in (WRITTEN_AT, "doc_id") if name in rows.columns]
-
-
 def _first_and_last_day() -> list[Column]:
     return [day_of(F.min("date")).alias("first_day"), day_of(F.max("date")).alias("last_day")]

@@ -21,6 +21,11 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sketches and percentiles per product stay in a hash table instead of being sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A refresh runs dozens of queries; these cut the fixed cost of building and compiling each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
