@@ -14,7 +14,6 @@ from tallylake.schemas import ACHAT_COLUMNS
 from tallylake.sources.inputs import read_input, stream_input
 from tallylake.sources.lake import AUDIT, GOLD, SERVING, SILVER, Lake
 from tallylake.streaming import aggregates, ingest, sessions
-from tallylake.streaming.runner import small_state_session
 
 
 def stream_ingest_uploads(
@@ -49,8 +48,7 @@ def stream_daily_revenue(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Keep the daily aggregate live, revising days for late rows."""
-    lake = Lake.open(spark, lake_root)
-    achats = stream_input(small_state_session(spark), data_dir, "lake_achats")
+    lake, achats = Lake.open(spark, lake_root), stream_input(spark, data_dir, "lake_achats")
     aggregates.daily_revenue(achats, lake).awaitTermination()
     return lake.read(GOLD, aggregates.LIVE_DAILY)
 
@@ -88,7 +86,6 @@ def stream_freshness_monitor(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Count failed and stale dashboard responses per endpoint and day."""
-    lake = Lake.open(spark, lake_root)
-    responses = stream_input(small_state_session(spark), data_dir, "api_responses")
+    lake, responses = Lake.open(spark, lake_root), stream_input(spark, data_dir, "api_responses")
     aggregates.endpoint_health(responses, lake).awaitTermination()
     return lake.read(GOLD, aggregates.ENDPOINT_HEALTH)

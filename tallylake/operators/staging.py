@@ -5,10 +5,17 @@ Nothing is kept on executors, so a lost executor costs only the tasks that it wa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.session import scratch_folder, shared_folder
+from tallylake.sources.files import resolve
+
+_stage_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -18,10 +25,27 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: later steps can prune columns and know the true size."""
-    folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Like `checkpoint`, but as Parquet: later steps can prune columns and know the true size.
+
+    The folder is always a new one, and goes when the application or the `stage_scope` ends.
+    """
+    spark = df.sparkSession
+    own_folder = scratch_folder(spark)
+    df.write.parquet(own_folder, mode="errorifexists")
+    file_system, own_path = resolve(spark, own_folder)
+    if scope := _stage_scope.get():
+        scope.callback(file_system.delete, own_path, True)
+    else:
+        file_system.deleteOnExit(own_path)
+    return spark.read.schema(df.schema).parquet(own_folder)
+
+
+@contextmanager
+def stage_scope() -> Iterator[None]:
+    """A block after which nothing that was staged in it is needed any more."""
+    with ExitStack() as scope:
+        scope.callback(_stage_scope.reset, _stage_scope.set(scope))
+        yield
 
 
 def constants_of(totals: DataFrame) -> dict[str, Column]:

@@ -76,7 +76,8 @@ def update_daily(table: Table, achats: DataFrame) -> DataFrame:
 
     How far `loaded_at` has been read is committed with the rows, so no load counts twice. Stored
     sums are added to, never recomputed. `change_type` says what the last increment did to each day
-    (`new`, `revised` or `kept`), and `revenue_before` what its revenue was until then.
+    (`new`, `revised` or `kept`), and `revenue_before` what its revenue was until then. The first
+    load is no increment.
     """
     read_through = table.stored_marks().get(_READ_THROUGH)
     if read_through:
@@ -84,11 +85,12 @@ def update_daily(table: Table, achats: DataFrame) -> DataFrame:
     newest = achats.agg(F.max("loaded_at").cast("string")).first()[0] or read_through or ""
     table = table.once(_READ_THROUGH, newest)
     if not table.is_done():
+        label = F.lit(newest if table.exists() else "first load")
         increment = (
             drop_missing(as_facts(achats), ["date"])
             .groupBy("date")
             .agg(transactions(), revenue(), F.count("montant").alias("amounts"))
-            .withColumns({"revenue_before": F.lit(None).cast("double"), "increment": F.lit(newest)})
+            .withColumns({"revenue_before": F.lit(None).cast("double"), "increment": label})
         )
         merge_into(table, increment, ["date"], _add_increment)
 

@@ -22,8 +22,8 @@ from tallylake.operators.ordered import in_order, position
 from tallylake.operators.rows import drop_missing, filter_date_range, filter_in
 from tallylake.operators.staging import checkpoint
 from tallylake.plans.publish import write_order
-from tallylake.plans.serving import freshness_report, write_stamps
-from tallylake.schemas import ACHAT_COLUMNS, GOLD_TABLES
+from tallylake.plans.serving import ENDPOINTS, WATCHED_ENDPOINTS, freshness_report, write_stamps
+from tallylake.schemas import ACHAT_COLUMNS
 from tallylake.sources.lake import SERVING, Lake, MissingTableError, scan_tables
 
 DEFAULT_CHOICES = 5
@@ -44,11 +44,13 @@ def dashboard(
     now: datetime | None = None,
 ) -> dict[str, DataFrame]:
     """The `panels` over the serving layer, plus `freshness` and the date picker's `bounds`."""
-    served = scan_tables(lake, SERVING, GOLD_TABLES)
+    served = scan_tables(lake, SERVING, [ENDPOINTS[name] for name in WATCHED_ENDPOINTS])
     if "fact_purchases" not in served:
         raise MissingTableError(f"No purchases have been published in {lake.root}")
     now, facts = now or utc_now(), served["fact_purchases"]
     filled = {name: rows for name, rows in served.items() if rows is facts or not rows.isEmpty()}
+    if "kpis" in filled:
+        filled["kpis"] = kpi_snapshot(filled["kpis"])
     return {
         "freshness": freshness_report(write_stamps(served), now, now),
         "bounds": date_bounds(filled.get("agg_daily"), facts),
@@ -79,8 +81,8 @@ def panels(
         by_country = default_selection(by_country, "pays")
     if products is None:
         by_product = default_selection(by_product, "produit")
-    monthly = tables.get("agg_monthly") or star.monthly_revenue(daily_revenue(daily, facts))
-    kpis = kpi_snapshot(tables["kpis"]) if "kpis" in tables else kpis_from_fact(facts)
+    monthly = tables.get("agg_monthly", star.monthly_revenue(daily_revenue(daily, facts)))
+    kpis = tables["kpis"] if "kpis" in tables else kpis_from_fact(facts)
     return {
         "kpi": kpis.withColumn("unique_customers", unique_customers(facts).scalar()),
         "daily": revenue_trend(daily, facts, start, end),

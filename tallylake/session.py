@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,12 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# These only affect speed and exposure: results are the same in any other session.
+# None of these affects a result, so the library works in any other session too.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches and percentiles per product stay in a hash table instead of being sorted.
@@ -42,7 +45,7 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,7 +80,7 @@ def in_parallel(
         return {key: action() for key, action in actions.items()}
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()
         }
     return {key: future.result() for key, future in futures.items()}

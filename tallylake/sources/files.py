@@ -10,19 +10,19 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location in full, with its file system's scheme."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -30,13 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def count_names(spark: SparkSession, folder: str) -> int:
     """The number of names in a folder, without fetching them one by one."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     return len(file_system.listStatus(path)) if file_system.exists(path) else 0
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -46,8 +46,8 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str, draft_folder: str) -> None:
     """Create a file that appears whole or not at all, by way of a draft. It must be new."""
-    file_system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{draft_folder}/_draft-{uuid.uuid4().hex}")
+    file_system, path = resolve(spark, location)
+    _, draft = resolve(spark, f"{draft_folder}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -58,6 +58,7 @@ def create_text(spark: SparkSession, location: str, text: str, draft_folder: str
         raise FileExistsError(f"{location} was created by another writer")
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.operators.staging import checkpoint
+from tallylake.operators.keyed import latest_per_key
+from tallylake.operators.staging import stage_scope
+from tallylake.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from tallylake.sources.lake import GOLD, Lake
 
+# Spark commits one state store per shuffle partition in every batch. For a few rows per day, a
+# large cluster's setting would mean thousands of nearly empty files.
 SMALL_STATE_PARTITIONS = 4
 
-
-def small_state_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session, for a stream whose state has only a few rows per day.
-
-    Spark commits one state store per shuffle partition in every batch, which on a large cluster
-    would mean thousands of files for a few hundred rows.
-    """
-    copy = spark.newSession()
-    inherited = copy.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value:
-            copy.conf.set(name, value)
-    copy.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
-    return copy
+_changing_partitions = threading.Lock()
 
 
 def into_lake(
@@ -43,7 +36,8 @@ def into_lake(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, lake.once(name, batch_id))
+        with stage_scope():
+            apply_batch(batch, lake.once(name, batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -61,11 +55,23 @@ def into_gold_table(
     """Start a query that keeps a small gold table equal to a streaming aggregate by `key`."""
 
     def apply_batch(revised: DataFrame, lake: Lake) -> None:
-        # Spark commits its state only if the batch is computed, even when the write is skipped.
-        revised = checkpoint(revised)
         table = lake.table(GOLD, name)
-        if table.exists():
-            revised = revised.unionByName(table.read().join(revised, list(key), "left_anti"))
-        table.replace(revised)
-
-    return into_lake(aggregate, lake, name, apply_batch, every)
+        if table.is_done():
+            # Spark commits its state only if the batch is computed, even a replayed one.
+            revised.count()
+        elif table.exists():
+            stored = table.read().withColumn("_is_new", F.lit(False))
+            both = stored.unionByName(revised.withColumn("_is_new", F.lit(True)))
+            table.replace(latest_per_key(both, key, ["_is_new"]).drop("_is_new"))
+        else:
+            table.replace(revised)
+
+    # A query copies the session's settings when it starts, and there is no option for just one.
+    spark = aggregate.sparkSession
+    with _changing_partitions:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(usual, SMALL_STATE_PARTITIONS))
+        try:
+            return into_lake(aggregate, lake, name, apply_batch, every)
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)

@@ -13,7 +13,7 @@ import math
 import random
 from datetime import date, timedelta
 
-from tallylake.schemas import ACHAT_COLUMNS, CLIENT_COLUMNS
+from tallylake.schemas import ACHAT_COLUMNS, CLIENT_COLUMNS, INPUT_SCHEMAS
 from tests.support import at
 
 LARGEST_ID = 2**63 - 1
@@ -115,6 +115,18 @@ def awkward_tables(seed=0):
     }
 
 
+def hollow_tables():
+    """The same tables with null in every column that may hold one."""
+    required = {"seq", "delivered_on", "loaded_at", "_id", "filter_id", "endpoint", "received_at"}
+    required |= {"file_id", "object_name", "uploaded_at", "csv_text", "response_id"}
+    required |= {"doc_id", "collection_name", "doc_json"}
+    hollow = {}
+    for name, rows in awkward_tables().items():
+        kept = [column.split()[0] in required for column in INPUT_SCHEMAS[name].split(", ")]
+        hollow[name] = [[v if keep else None for v, keep in zip(row, kept)] for row in rows]
+    return hollow
+
+
 def _mostly(draw, usual, unusual):
     return draw.choice(unusual) if draw.random() < 0.2 else usual
 

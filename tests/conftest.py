@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallylake import Lake, build_session
-from tests.awkward import awkward_tables
-from tests.support import LARGE_DATA_SETTINGS, data_folder, settings, write_inputs
+from tests.awkward import awkward_tables, hollow_tables
+from tests.support import DATA_KINDS, LARGE_DATA_SETTINGS, data_folder, settings, write_inputs
 
 # Thousands of tiny queries gain nothing from the optimizing compiler.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -44,13 +44,19 @@ def awkward_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def hollow_dir(spark, tmp_path_factory):
+    """A data folder whose rows are null wherever they may be."""
+    return write_inputs(tmp_path_factory.mktemp("hollow"), **hollow_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """A data folder whose tables have no rows."""
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["typical", "awkward", "awkward as if large", "empty"])
+@pytest.fixture(params=DATA_KINDS)
 def data_dir(request):
     """Each kind of data folder that a job has to cope with."""
     if request.param == "typical":

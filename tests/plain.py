@@ -56,8 +56,13 @@ def fences(amounts):
 
 def country_by_client(records):
     """The cleaned country of each customer, from records in arrival order."""
+
+    def undated_last(record):
+        signed_up = time(record["date_inscription"])
+        return signed_up is None, signed_up or datetime.min
+
     countries = {}
-    for record in sorted(records, key=lambda r: time(r["date_inscription"]) or datetime.max):
+    for record in sorted(records, key=undated_last):
         country = present((record["pays"] or "").strip())
         country = {"UK": "United Kingdom", "Netherland": "Netherlands"}.get(country, country)
         countries[identifier(record["id_client"])] = country

@@ -18,6 +18,8 @@ from tallylake.jobs import sql
 from tallylake.operators.skew import HOT_KEY_ROWS_SETTING
 from tallylake.schemas import INPUT_SCHEMAS
 
+DATA_KINDS = ["typical", "awkward", "awkward as if large", "empty"]
+
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -12,7 +12,7 @@ from tallylake.jobs.catalog import all_jobs
 from tallylake.schemas import GOLD_TABLES
 from tallylake.sources.formats import CSV
 from tallylake.sources.lake import EXPORTS, GOLD
-from tests.support import assert_same_rows, query, rows_of, stated
+from tests.support import DATA_KINDS, assert_same_rows, query, rows_of, stated
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,7 @@ def run(request, spark, data_dir, name, runs_by_folder):
 
 
 @pytest.mark.parametrize("name", sql.names())
+@pytest.mark.parametrize("data_dir", [*DATA_KINDS, "hollow"], indirect=True)
 def test_job_matches_its_statement(run, data_dir, name):
     columns, rows = run.result()
     expected_columns, expected_rows = query(data_dir, sql.statement(name))

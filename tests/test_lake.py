@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallylake.operators.staging import stage, stage_scope
 from tallylake.plans.incremental import backfill_months, store_by_month, update_daily
 from tallylake.schemas import INPUT_SCHEMAS
 from tallylake.session import in_parallel, shared_folder
@@ -82,7 +84,8 @@ def test_an_increment_counts_once_and_is_not_read_again(spark, lake):
     stored = lake.table(GOLD, "daily")
     first = [("2024-01-01", 1.0, "2024-01-02"), ("2024-01-02", 2.0, "2024-01-03")]
     second = [("2024-01-02", 4.0, "2024-02-01"), ("2024-01-31", None, "2024-02-01 00:00:00.5")]
-    update_daily(stored, purchases(spark, *first))
+    built = update_daily(stored, purchases(spark, *first))
+    assert_same_rows(built.select("change_type", "revenue_before"), [("kept", 1.0), ("kept", 2.0)])
     expected = [
         (at("2024-01-01").date(), 1, 1.0, 1.0, "kept", 1.0),
         (at("2024-01-02").date(), 2, 6.0, 3.0, "revised", 2.0),
@@ -102,6 +105,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scope_removes_only_what_was_staged_in_it(spark):
+    def staged_file():
+        return Path(urlparse(stage(spark.range(1)).inputFiles()[0]).path)
+
+    outside = staged_file()
+    with stage_scope():
+        inside = in_parallel(spark, dict.fromkeys("ab", staged_file)).values()
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.parent.exists() for file in inside)
+
+
 def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
