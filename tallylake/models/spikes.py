@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tallylake.functions.amounts import total
 from tallylake.functions.times import day_literal
 
-# A day that turns over this many times the median day is a one-off, such as a bulk load.
+# A day that turns over this many times the median of the days around it is a one-off, such as a
+# repeated load.
 SPIKE_FACTOR = 5
+_DAYS_AROUND = 14
 
 
 def is_ordinary_day(sales: DataFrame, amount: str, cut_off: date) -> Column:
@@ -20,11 +22,12 @@ def is_ordinary_day(sales: DataFrame, amount: str, cut_off: date) -> Column:
     Only one total per day is looked at, so the calendar bounds the work that follows the scan.
     """
     turnover = F.col("turnover")
+    around = Window.orderBy("day").rowsBetween(-_DAYS_AROUND, _DAYS_AROUND)
     spikes = (
         sales.where(F.col("date") < day_literal(cut_off))
         .groupBy(F.unix_date("date").alias("day"))
         .agg(F.abs(total(amount)).alias("turnover"))
-        .withColumn("median", F.median(F.when(turnover > 0, turnover)).over(Window.partitionBy()))
+        .withColumn("median", F.percentile(F.when(turnover > 0, turnover), 0.5).over(around))
         .where(turnover > SPIKE_FACTOR * F.col("median"))
     )
     return ~F.unix_date("date").isin([spike.day for spike in spikes.collect()])

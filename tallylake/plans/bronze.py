@@ -32,9 +32,9 @@ def ingest_bronze(source: str, lake: Lake, table: str) -> DataFrame:
 
     Fields stay text. `seq` orders the records by file path, then by their place in the file.
     """
-    columns = FEED_COLUMNS[table]
-    records = scan_records(lake.spark, source, columns)
-    ordered = records.select(*columns, F.struct("source_file", "position").alias(SEQ))
+    records = scan_records(lake.spark, source, FEED_COLUMNS[table])
+    origin = ("source_file", "position")
+    ordered = records.withColumn(SEQ, F.struct(*origin)).drop(*origin)
     return lake.table(BRONZE, table).replace(ordered)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.amounts import or_zero, revenue, total
 from tallylake.functions.bits import bit_of, members, word_of
 from tallylake.operators.joins import lookup
+from tallylake.operators.ordered import in_order, position
 from tallylake.operators.staging import checkpoint, constants_of, stage
 from tallylake.operators.star import with_country
 from tallylake.reports.dashboard import TOP_PRODUCTS, by_falling_revenue
@@ -32,7 +33,9 @@ def trend_per_selection(daily: DataFrame, selections: DataFrame) -> DataFrame:
 def countries_per_selection(by_country: DataFrame, selections: DataFrame) -> DataFrame:
     """All the countries that each selection keeps, ranked by revenue."""
     by_country = checkpoint(by_country.select("pays", "revenue"))
-    return _rank(by_country, by_country, "pays", selections, "countries")
+    kept = _kept_values(by_country, by_country, "pays", selections, "countries")
+    ranked = in_order(kept, ["filter_id"], by_falling_revenue("pays"), place=position())
+    return ranked.select("filter_id", "pays", F.col("place").cast("int"), "revenue")
 
 
 def products_per_selection(
@@ -41,7 +44,10 @@ def products_per_selection(
     """The `n` best of the products that each selection keeps, ranked by revenue."""
     by_product = checkpoint(by_product.select("produit", "revenue"))
     best_overall = by_product.orderBy(*by_falling_revenue("produit")).limit(n)
-    ranked = _rank(by_product, best_overall, "produit", selections, "products")
+    kept = _kept_values(by_product, best_overall, "produit", selections, "products")
+    ranking = Window.partitionBy("filter_id").orderBy(*by_falling_revenue("produit"))
+    place = F.row_number().over(ranking).alias("place")
+    ranked = kept.select("filter_id", "produit", place, "revenue")
     return ranked.where(F.col("place") <= n)
 
 
@@ -128,20 +134,17 @@ def _days_in_range(days: DataFrame, selections: DataFrame) -> DataFrame:
     return days.join(selections.withColumn("year", year), "year").where(in_range)
 
 
-def _rank(
+def _kept_values(
     values: DataFrame, unfiltered: DataFrame, column: str, selections: DataFrame, choices: str
 ) -> DataFrame:
-    """Rank per selection the `values` that it lists, or `unfiltered` if it lists none."""
+    """Per selection the `values` that it lists, or `unfiltered` if it lists none."""
     keeps_all = _keeps_everything(choices)
     entry = F.explode(F.when(keeps_all, F.lit([""])).otherwise(F.array_distinct(choices)))
     wanted = selections.select("filter_id", keeps_all.alias("for_all"), entry.alias("entry"))
     offered = values.withColumns({"for_all": F.lit(False), "entry": F.col(column)}).union(
         unfiltered.withColumns({"for_all": F.lit(True), "entry": F.lit("")})
     )
-    ranking = Window.partitionBy("filter_id").orderBy(*by_falling_revenue(column))
-    return wanted.join(offered, ["for_all", "entry"]).select(
-        "filter_id", column, F.row_number().over(ranking).alias("place"), "revenue"
-    )
+    return wanted.join(offered, ["for_all", "entry"]).select("filter_id", column, "revenue")
 
 
 def _keeps_everything(choices: str) -> Column:

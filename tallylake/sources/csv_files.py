@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,18 @@ def scan_records(
 ) -> DataFrame:
     """Read the CSV files below `path` as text, with each record's `source_file` and `position`.
 
-    Only empty fields become null. Positions rise from record to record of a file. A header
-    other than `columns` is an error, so that no value ends up under the wrong name.
+    Only empty fields become null, and positions rise from record to record of a file. The header
+    may reorder `columns` or add others, but one that lacks any, or differs between the files, is an
+    error, so that no value ends up under the wrong name.
 
     In a file with CRLF line ends, Spark's reader turns a CRLF inside a field into a line feed.
     Files above `whole_file_bytes` don't pass through that reader, and keep even those.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.read.options(**CSV.options, enforceSchema=False, recursiveFileLookup=True)
-    files = reader.csv(path, schema)
+    files = _text_columns(spark, path, columns)
+    columns = files.columns
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     records = files.where(~is_large).select(
-        *columns,
+        "*",
         F.col("_metadata.file_path").alias("source_file"),
         F.monotonically_increasing_id().alias("position"),
     )
@@ -73,7 +74,7 @@ def scan_records(
     # An empty field in front keeps the parser from taking a leading U+FEFF for a byte order mark.
     fields = F.from_csv(
         F.concat(F.lit(","), "record"),
-        f"_front string, {schema.toDDL()}",
+        f"_front string, {files.schema.toDDL()}",
         {**CSV.options, "lineSep": "\n"},
     )
     parsed = (
@@ -89,6 +90,21 @@ def with_record_numbers(records: DataFrame) -> DataFrame:
     return in_order(records, ["source_file"], ["position"], record_no=position())
 
 
+def _text_columns(spark: SparkSession, path: str, declared: Sequence[str]) -> DataFrame:
+    """Read with the declared columns, or with the first file's if they are among those."""
+
+    def read(names: Sequence[str]) -> DataFrame:
+        reader = spark.read.options(**CSV.options, enforceSchema=False, recursiveFileLookup=True)
+        return reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
+
+    files = read(declared)
+    if first_file := min(files.inputFiles(), default=None):
+        header = spark.read.options(**CSV.options).csv(unquote(first_file)).columns
+        if header != files.columns and set(declared) <= set(header):
+            return read(header)
+    return files
+
+
 def _follows_header(columns: Sequence[str]) -> Column:
     """False for a file's header, and an error if that is not the expected one."""
     header = r"\A\ufeff?" + ",".join(f'"?{re.escape(name)}"?' for name in columns) + r"\z"

@@ -41,10 +41,17 @@ def test_records_survive_with_their_numbers(spark, at_either_size, tmp_path, who
 
 
 @pytest.mark.parametrize("whole_file_bytes", [2**30, 1], ids=["whole", "split"])
-def test_another_header_is_refused(spark, tmp_path, whole_file_bytes):
-    write_file(tmp_path / "swapped.csv", [("1", "2")], header="ba")
+def test_all_files_must_share_a_header_with_the_declared_columns(spark, tmp_path, whole_file_bytes):
+    def read(columns):
+        return rows_of(scan_records(spark, str(tmp_path), columns, whole_file_bytes).select(*"ab"))
+
+    write_file(tmp_path / "first file.csv", ["123"], encoding="utf-8-sig", header="bxa")
+    assert read("ab") == [("3", "1")]
+    with pytest.raises(Exception, match="does not conform"):
+        read("abc")
+    write_file(tmp_path / "second.csv", ["123"], header="abx")
     with pytest.raises(Exception, match="does not conform"):
-        scan_records(spark, str(tmp_path), "ab", whole_file_bytes).collect()
+        read("ab")
 
 
 @pytest.mark.parametrize("line", ['1,27" screen', '1,"never closed'])

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tallylake.jobs import predictions
+from tallylake.models.recommendations import fit_recommender, recommend
 from tallylake.models.segments import MEASURES, assign_segments, fit_segments
 from tallylake.sources.lake import MODELS
 from tests.support import (
@@ -155,6 +156,16 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dir):
         assert hits > popular_hits
 
 
+def test_a_customer_with_all_best_sellers_gets_the_most_popular_others(spark, at_either_size):
+    lacking = ["003", "070", "071", "099"]
+    catalogue = [f"{n:03d}" for n in range(100)]
+    pairs = [(1, p) for p in catalogue] + [(2, p) for p in catalogue if p not in lacking]
+    pairs += [(3, p) for p in lacking]
+    history = table(spark, "id_client bigint, produit string", pairs)
+    advice = recommend(history, fit_recommender(history)).where("id_client < 3").drop("score")
+    assert_same_rows(advice, [(2, place, product) for place, product in enumerate(lacking, 1)])
+
+
 @pytest.mark.parametrize(
     ("job", "outcome"),
     [
