@@ -15,7 +15,13 @@ from tallylake.functions.columns import as_column
 from tallylake.operators.joins import lookup
 from tallylake.operators.ordered import in_order, running_sum
 from tallylake.operators.rows import drop_missing, project
-from tallylake.operators.staging import checkpoint, constants_of, is_small, stage
+from tallylake.operators.staging import (
+    checkpoint,
+    constants_of,
+    is_small,
+    stage,
+    stage_unless_small,
+)
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -115,6 +121,9 @@ def filter_iqr(
     df: DataFrame, column: str, k: float = FENCE_FACTOR, by: Sequence[str] = ()
 ) -> DataFrame:
     """Keep the finite values within `k` interquartile ranges of the quartiles, fences included."""
+    if by:
+        # Fences per group take several passes over the rows, and table-wide ones only two.
+        df = stage_unless_small(df)
     fenced = attach_fences(df, iqr_bounds(df, column, k, by), by)
     return project(fenced.where(~is_outlier(column)), df.columns)
 
