@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.ordered import in_order, last_known
 from tallylake.operators.skew import find_hot_keys, spread
 from tallylake.operators.staging import is_small, stage_unless_small
+from tallylake.session import shuffle_partitions
 
 # A tile of a many-to-many join holds about this many rows of each side.
 TILE_ROWS = 1_000
@@ -25,15 +26,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     table = stage_unless_small(table)
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
+    # Hashing each task's share of the table, if that is small, saves sorting all the rows.
+    fits_in_tasks = is_small(table, parts=shuffle_partitions(rows.sparkSession))
+    strategy = "shuffle_hash" if fits_in_tasks else "merge"
     hot = find_hot_keys(rows, on)
     if not hot:
-        return rows.join(table, list(on), how)
+        return rows.join(table.hint(strategy), list(on), how)
 
     # Salting by input partition also separates identical rows, and a retried task repeats it.
     salted = rows.withColumn("_salt", F.spark_partition_id() % hot.pieces(on))
     table_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
     copies = table.withColumn("_salt", _each_below(hot.pieces(table_key)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def tiled_join(

@@ -44,15 +44,22 @@ def distinct_rows(df: DataFrame, position: str = SEQ) -> DataFrame:
 def upsert_by_key(
     target: DataFrame, batch: DataFrame, key: str, version: str | None = None
 ) -> DataFrame:
-    """Insert the batch's new keys and overwrite its matches; never delete.
+    """Insert the batch's new keys and overwrite its matches in a table of unique keys.
 
     A match takes every column of the batch, nulls too, and keeps the columns that only the target
-    has. Of several batch rows for a key, the last to arrive counts. With `version`, the greatest
-    value of that column counts instead, and a stored row with a greater one is left alone.
+    has. Nothing is deleted. Of several batch rows for a key, the last to arrive counts. With
+    `version`, that column's greatest value counts instead, even if it is the stored row's.
     """
-    batch = latest_per_key(batch, [key], [version] if version else arrival_order(batch))
-    old = target.select(as_column(key).alias("_old_key"), F.struct("*").alias("_old"))
-    new = batch.select(as_column(key).alias("_new_key"), F.struct("*").alias("_new"))
+    precedence = F.struct(*map(as_column, [version] if version else arrival_order(batch)))
+    old = target.select(as_column(key).alias("_key"), F.struct("*").alias("_old"))
+    new = batch.select(
+        as_column(key).alias("_key"), F.struct("*").alias("_new"), precedence.alias("_precedence")
+    )
+    both = (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy("_key")
+        .agg(F.any_value("_old", True).alias("_old"), F.max_by("_new", "_precedence").alias("_new"))
+    )
     old_row, new_row = F.col("_old"), F.col("_new")
 
     applies = new_row.isNotNull()
@@ -64,7 +71,6 @@ def upsert_by_key(
         return F.when(applies, new_row[name]).otherwise(stored) if name in batch.columns else stored
 
     names = dict.fromkeys([*target.columns, *batch.columns])
-    both = old.join(new, F.col("_old_key").eqNullSafe(F.col("_new_key")), "full_outer")
     return both.select(*[merged(name).alias(name) for name in names])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import ColumnOrName, as_column
+from tallylake.operators.staging import is_small
 from tallylake.session import shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
@@ -74,11 +75,14 @@ def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
-    """Hash rows over all shuffle partitions before a step that makes much work out of few bytes.
+    """Hash rows over the whole cluster before a step that makes much work out of few bytes.
 
     Left to itself, Spark would merge the partitions because their input is small.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *by)
+    partitions = shuffle_partitions(df.sparkSession)
+    if is_small(df):
+        partitions = min(partitions, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(partitions, *by)
 
 
 def _hash(key: Sequence[ColumnOrName]) -> Column:

@@ -57,8 +57,8 @@ def constants_of(totals: DataFrame) -> dict[str, Column]:
     return {field.name: F.lit(row[field.name]).cast(field.dataType) for field in totals.schema}
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether all that `df` reads is within `spark.sql.autoBroadcastJoinThreshold`.
+def is_small(df: DataFrame, parts: int = 1) -> bool:
+    """Whether all that `df` reads, cut into `parts`, is within the session's broadcast threshold.
 
     This needs only file sizes and runs no job. It bounds `df` itself as long as its steps do not
     multiply rows. A source of unknown size counts as large.
@@ -66,7 +66,7 @@ def is_small(df: DataFrame) -> bool:
     limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
+    return sum(int(str(size)) for size in sizes) <= limit * parts
 
 
 def stage_unless_small(df: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def version_history(clients: DataFrame) -> DataFrame:
     """
     by, order = ["id_client"], ["loaded_at"]
     values = F.struct(*CLIENT_ATTRIBUTES)
-    loads = latest_per_key(drop_missing(clients, by), [*by, *order], [SEQ])
+    loads = checkpoint(latest_per_key(drop_missing(clients, by), [*by, *order], [SEQ]))
     changes = checkpoint(
         in_order(loads, by, order, before=previous(values))
         .where(~values.eqNullSafe(F.col("before")))

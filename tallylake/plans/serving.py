@@ -157,6 +157,7 @@ def serve_envelope(
 
     documents = as_documents(collection.withColumnRenamed(KEY, "id_client"))
     pages = math.ceil(size / envelope_documents)
+    # A row's place in the stored files separates equal documents, and is the same after a retry.
     page = [F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(pages))] if pages > 1 else []
     data = F.array_join(F.collect_list("document"), ",")
     envelope = F.concat(F.lit('{"data":['), data, F.lit("]," + times_json.removeprefix("{")))

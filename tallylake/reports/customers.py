@@ -71,7 +71,7 @@ def rfm_scores(facts: DataFrame) -> DataFrame:
         "f_score": F.col("purchases"),
         "m_score": F.col("revenue"),
     }
-    counts = (
+    counts = checkpoint(
         buyers.select(*[merit.cast("double").alias(name) for name, merit in merits.items()])
         .unpivot([], list(merits), "measure", "merit")
         .groupBy("measure", "merit")
