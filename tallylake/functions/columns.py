@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +21,15 @@ def as_column(value: ColumnOrName) -> Column:
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """Reuse a large expression of a column name, since every node of it is a call into the JVM."""
-    by_name = lru_cache(maxsize=256)(build)
+
+    @lru_cache(maxsize=256)
+    def by_name(context: SparkContext, name: str) -> Column:
+        return build(name)
 
     @wraps(build)
     def function(column: ColumnOrName, *args: object, **kwargs: object) -> Column:
         if isinstance(column, str) and not args and not kwargs:
-            return by_name(column)
+            return by_name(SparkContext.getOrCreate(), column)
         return build(column, *args, **kwargs)
 
     return function

@@ -33,14 +33,15 @@ def merge_into(
 ) -> DataFrame:
     """Merge a batch into a table, rewriting only the files that hold one of its keys.
 
-    `combine` gets the rows of those files and the batch, and returns what replaces them.
+    `combine` gets the rows of those files and the batch, and returns what replaces them. That is
+    stored in key order, so old keys settle into files that later batches no longer touch.
     """
     if not table.exists():
         return table.replace(combine(batch.limit(0), batch))
     batch = stage_unless_small(batch)
     return table.rewrite(
         affected=lambda stored: matching_rows(stored, batch, key),
-        change=lambda stored: combine(stored, batch),
+        change=lambda stored: combine(stored, batch).orderBy(*key),
     )
 
 

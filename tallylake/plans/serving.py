@@ -45,6 +45,8 @@ WATCHED_ENDPOINTS = tuple(name for name in ENDPOINTS if not name.startswith("dim
 # A larger collection is exported as several envelopes of about this many documents.
 ENVELOPE_DOCUMENTS = 5_000
 
+_BOOKKEEPING = (KEY, "doc_id", WRITTEN_AT)
+
 
 def collection_of(lake: Lake, endpoint: str) -> Table:
     """The collection behind an endpoint."""
@@ -126,8 +128,7 @@ def as_documents(rows: DataFrame) -> DataFrame:
     shown = _render_times(map_columns(rows, FLOATING, finite_or_null))
     document = to_document(_visible_columns(shown))
     if "doc_json" in rows.columns:
-        is_object = json_fields("doc_json", [KEY]).isNotNull()
-        document = F.when(is_object, F.translate("doc_json", "\r\n", "  ")).otherwise(document)
+        document = F.coalesce(_original_document(), document)
     return shown.select(document.alias("document"))
 
 
@@ -187,6 +188,16 @@ def serve_envelopes(
     )
 
 
+def _original_document() -> Column:
+    """An imported document on one line and without bookkeeping; null unless it is a JSON object."""
+    text = F.translate("doc_json", "\r\n", "  ")
+    fields = F.from_json(text, "map<string, variant>")
+    tidied = F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*_BOOKKEEPING)))
+    needs_tidying = text.rlike(f'"(?:{"|".join(_BOOKKEEPING)})"')
+    is_object = json_fields("doc_json", [KEY]).isNotNull()
+    return F.when(is_object, F.when(needs_tidying, tidied).otherwise(text))
+
+
 def _render_times(df: DataFrame) -> DataFrame:
     return map_columns(df, (DateType, TimestampNTZType), iso_timestamp)
 

@@ -20,6 +20,8 @@ SESSIONS = "shopping_sessions"
 # A longer pause between two purchases starts a new session.
 PAUSE_MINUTES = 30
 
+_ORDER = ("session_start", "id_client")
+
 
 def shopping_sessions(
     achats: DataFrame, lake: Lake, every: str | None = None, pause_minutes: int = PAUSE_MINUTES
@@ -34,9 +36,10 @@ def shopping_sessions(
             table.replace(_join_spans(spans, pause))
             return
         spans = stage_unless_small(spans)
+        # Stored in time order, old sessions settle into files that later batches leave alone.
         table.rewrite(
             affected=lambda stored: _within_reach(stored, spans, pause),
-            change=lambda stored: _join_spans(stored.unionByName(spans), pause),
+            change=lambda stored: _join_spans(stored.unionByName(spans), pause).orderBy(*_ORDER),
         )
 
     return into_lake(achats, lake, SESSIONS, apply_batch, every)

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallylake.operators.staging import stage, stage_scope
-from tallylake.plans.incremental import backfill_months, store_by_month, update_daily
+from tallylake.plans.incremental import backfill_months, merge_into, store_by_month, update_daily
 from tallylake.schemas import INPUT_SCHEMAS
 from tallylake.session import in_parallel, shared_folder
 from tallylake.sources.lake import GOLD, Lake, MissingTableError, scan_tables, write_tables
@@ -80,6 +80,18 @@ def test_a_backfill_leaves_the_files_of_other_months_alone(spark, lake):
         assert set(before) & set(after.inputFiles()) == {f for f in before if "=2024-11" not in f}
 
 
+def test_old_keys_settle_into_files_that_merges_leave_alone(spark, as_if_large, lake):
+    def merge(first, last):
+        batch, stored = spark.range(first, last), lake.table(GOLD, "numbers")
+        return merge_into(stored, batch, ["id"], lambda old, new: old.union(new).distinct())
+
+    merge(0, 500)
+    before = merge(400, 800).inputFiles()
+    after = merge(790, 900)
+    assert_same_rows(after, [(key,) for key in range(900)])
+    assert len(before) > 4 and len(set(before) - set(after.inputFiles())) == 1
+
+
 def test_an_increment_counts_once_and_is_not_read_again(spark, lake):
     stored = lake.table(GOLD, "daily")
     first = [("2024-01-01", 1.0, "2024-01-02"), ("2024-01-02", 2.0, "2024-01-03")]

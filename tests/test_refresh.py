@@ -189,7 +189,8 @@ def test_envelopes_decode_to_the_collection(shop):
 
 def test_an_export_keeps_unknown_fields_and_is_valid_json(spark, lake):
     # The second document is cut off on purpose.
-    docs = [(1, "kpis", '{\n"total_revenue": 1, "canal": "web"}', None), (2, "kpis", '{"a', None)]
+    texts = ['{\n"total_revenue": 1, "canal": "web"}', '{"a', '{"_id": 5, "canal": [null]}']
+    docs = [(key, "kpis", text, None) for key, text in enumerate(texts)]
     import_store(
         lake,
         table(spark, INPUT_SCHEMAS["served_clients"], [(7, "a", None, "", READ, "n", WRITTEN)]),
@@ -204,6 +205,7 @@ def test_an_export_keeps_unknown_fields_and_is_valid_json(spark, lake):
     stamp = "2025-03-01T12:00:00"
     assert exported("dim_date") == {"data": [], "latest_written_at": None, "api_time": stamp}
     assert sorted(exported("kpis")["data"], key=len) == [
+        {"canal": [None]},
         {"total_revenue": 1, "canal": "web"},
         dict.fromkeys(SERVED_FIELDS["kpis"]),
     ]
