@@ -71,10 +71,10 @@ def _overall_pattern(history: DataFrame, days: int) -> DataFrame:
     low, high = map(F.lit, _SEASON_BOUNDS)
     season = F.least(F.greatest(F.coalesce(season, F.lit(1.0)), low), high)
     level = F.coalesce(mean(1, _LEVEL_DAYS), mean(1, _SHARE_DAYS))
-    weekdays = [
-        F.try_divide(F.avg(F.when(age % 7 == n, amount)), F.avg(amount)).alias(f"weekday_{n}")
-        for n in range(7)
-    ]
+    # Medians, so that a sale on one Friday is not taken for the rhythm of all Fridays.
+    usual = [F.median(F.when((age <= year) & (age % 7 == n), amount)) for n in range(7)]
+    usual_day = F.try_divide(sum(map(or_zero, usual)), F.size(F.array_compact(F.array(*usual))))
+    weekdays = [F.try_divide(day, usual_day).alias(f"weekday_{n}") for n, day in enumerate(usual)]
     return (
         history.groupBy("age")
         .agg(revenue("revenue"))

@@ -38,17 +38,19 @@ def stratified_sample(
     size = F.sum("_in_bin").over(of_stratum)
     quota = F.ceil(size / one_in)
     in_earlier_bins = F.sum("_in_bin").over(of_stratum.orderBy("_bin")) - F.col("_in_bin")
-    winning_bins = stage(
+    last_bins = (
         drawn.groupBy("_stratum", "_bin")
         .agg(F.count("*").alias("_in_bin"))
         .withColumns({"_room": quota - in_earlier_bins, "weight": size / quota})
-        .where(F.col("_room") > 0)
+        .where(F.col("_room").between(1, F.col("_in_bin")))
+        .select("_stratum", F.col("_bin").alias("_last_bin"), "_room", "weight")
     )
-    hopeful = lookup(drawn, winning_bins, ["_stratum", "_bin"], "inner")
     place = F.row_number().over(Window.partitionBy("_stratum", "_bin").orderBy("_lot"))
     return (
-        hopeful.withColumn("_place", place)
-        .where(F.col("_place") <= F.col("_room"))
+        lookup(drawn, last_bins, ["_stratum"])
+        .where(F.col("_bin") <= F.col("_last_bin"))
+        .withColumn("_place", place)
+        .where((F.col("_bin") < F.col("_last_bin")) | (F.col("_place") <= F.col("_room")))
         .select(*df.columns, "weight")
     )
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,24 +25,24 @@ _SIGHTINGS = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For the hash of each hot key, the number of pieces to split it into, heaviest first.
+    """The hashes of the hot keys, by the number of pieces to split them into, a power of two.
 
     A cold key that shares a hash is split too, which does no harm.
     """
 
-    pieces_by_hash: dict[int, int]
+    hashes_by_pieces: dict[int, list[int]]
 
     def __bool__(self) -> bool:
-        return bool(self.pieces_by_hash)
+        return bool(self.hashes_by_pieces)
 
     def include(self, key: Sequence[ColumnOrName]) -> Column:
         """Whether a row's key is hot."""
-        return _hash(key).isin(*self.pieces_by_hash)
+        return _hash(key).isin(*chain(*self.hashes_by_pieces.values()))
 
     def pieces(self, key: Sequence[ColumnOrName]) -> Column:
         """The number of pieces for a row's key, which is 1 for a cold one."""
-        table = F.create_map(*[F.lit(n) for pair in self.pieces_by_hash.items() for n in pair])
-        return F.when(self.include(key), table[_hash(key)]).otherwise(1)
+        sizes = [F.when(_hash(key).isin(hashes), n) for n, hashes in self.hashes_by_pieces.items()]
+        return F.coalesce(*sizes, F.lit(1))
 
 
 def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -62,16 +64,13 @@ def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
         .orderBy(F.desc("rows"))
         .take(partitions + 1)
     )
-    if not heaviest:
-        return HotKeys({})
-    fair_share = heaviest[0].rows / partitions
-    return HotKeys(
-        {
-            row.hash: math.ceil(2 * row.rows / fair_share)
-            for row in heaviest
-            if row.hash is not None and row.rows > fair_share
-        }
-    )
+    hashes_by_pieces = defaultdict(list)
+    for key_hash, rows in heaviest:
+        # The heaviest row is the rollup's total, which has no hash.
+        fair_shares = rows * partitions / heaviest[0].rows
+        if key_hash is not None and fair_shares > 1:
+            hashes_by_pieces[2 ** math.ceil(math.log2(2 * fair_shares))].append(key_hash)
+    return HotKeys(dict(hashes_by_pieces))
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
