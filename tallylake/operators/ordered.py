@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.amounts import or_zero
 from tallylake.functions.columns import ColumnOrName, as_column
 from tallylake.operators.rows import project
-from tallylake.operators.skew import find_hot_keys
+from tallylake.operators.skew import find_hot_keys, useful_tasks
 from tallylake.operators.staging import checkpoint
 
 _RANGE, _ROW, _ORIGIN = "_range", "_row_in_range", "_origin"
@@ -133,14 +133,17 @@ def _range_by_range(
     order: Sequence[ColumnOrName],
     calculations: dict[str, Calculation],
 ) -> DataFrame:
-    # The input partition is the last sort key, so that a mass of equal rows can be cut too. Range
-    # bounds come from a sample; the checkpoint makes sure that both readers see the same ones.
+    # The input partition is the last sort key, so that a mass of equal rows can be cut too. Such
+    # rows compress to nearly nothing, and only a fixed count keeps Spark from merging their ranges.
+    # Range bounds come from a sample; the checkpoint makes both readers see the same ones.
+    tasks = useful_tasks(df)
     rows = Window.partitionBy(_RANGE, *by).orderBy(*order)
     ranged = checkpoint(
         df.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*by, *order, _ORIGIN)
+        .repartitionByRange(tasks, *by, *order, _ORIGIN)
         .drop(_ORIGIN)
         .withColumn(_RANGE, F.spark_partition_id())
+        .repartitionById(tasks, _RANGE)
         .withColumns(
             {_ROW: F.row_number().over(rows)}
             | {name: step.within(rows) for name, step in calculations.items()}

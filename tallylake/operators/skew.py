@@ -78,10 +78,14 @@ def spread(df: DataFrame, *by: str) -> DataFrame:
 
     Left to itself, Spark would merge the partitions because their input is small.
     """
+    return df.repartition(useful_tasks(df), *by)
+
+
+def useful_tasks(df: DataFrame) -> int:
+    """One task per shuffle partition, but for small input no more than there are cores."""
     partitions = shuffle_partitions(df.sparkSession)
-    if is_small(df):
-        partitions = min(partitions, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(partitions, *by)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(partitions, cores) if is_small(df) else partitions
 
 
 def _hash(key: Sequence[ColumnOrName]) -> Column:

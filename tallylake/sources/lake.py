@@ -44,6 +44,7 @@ MODELS = "models"
 Transform = Callable[[DataFrame], DataFrame]
 
 _WRITE = "write="
+_WRITERS_PER_PARTITION = 16
 
 
 class MissingTableError(LookupError):
@@ -177,8 +178,7 @@ class Table:
         schema = _widen(StructType.fromJson(last.schema), df.schema) if kept else df.schema
         folder = f"{_WRITE}{uuid.uuid4()}"
         if partition_by:
-            # Gathers each value into few files, but still splits a heavy one over several tasks.
-            df = df.hint("rebalance", *partition_by)
+            df = _gather_partitions(df, partition_by)
         writer = df.write.format(self.file_format.name).options(**self.file_format.options)
         writer.partitionBy(*partition_by).save(f"{self.location}/{folder}")
 
@@ -254,6 +254,15 @@ def scan_tables(lake: Lake, layer: str, names: Iterable[str] | None = None) -> d
     return found
 
 
+def _gather_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows to a few tasks, so that it gets a few large files.
+
+    Spark splits a heavy one further, but judges by compressed size, which repeated rows hide.
+    """
+    salted = df.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+    return salted.hint("rebalance", *partition_by, "_writer").drop("_writer")
+
+
 def _widen(stored: StructType, incoming: StructType) -> StructType:
     for column in incoming:
         if column.name in stored.names:

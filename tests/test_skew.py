@@ -17,7 +17,7 @@ from tallylake.operators.quantiles import exact_quantiles, filter_iqr
 from tallylake.operators.sampling import stratified_sample
 from tallylake.operators.skew import find_hot_keys
 from tests import plain
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, settings, table
 
 
 def skewed_keys(draw, count):
@@ -89,10 +89,12 @@ def test_ordered_calculations_match_a_loop(spark, at_either_size, by):
     assert_same_rows(result, expected)
 
 
-def test_identical_rows_get_distinct_positions(spark, as_if_large):
-    same = table(spark, "k int, v int", [(1, 1)] * 200)
-    numbered = ordered.in_order(same, ["k"], ["v"], place=ordered.position())
-    assert_same_rows(numbered, [(1, 1, place) for place in range(1, 201)])
+def test_a_mass_of_identical_rows_is_numbered_by_several_tasks(spark):
+    same = spark.range(60_000, numPartitions=32).selectExpr("id * 0 AS k", "id * 0 AS v")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = ordered.in_order(same, ["k"], ["v"], place=ordered.position())
+    assert sorted(rows_of(numbered)) == [(0, 0, place) for place in range(1, 60_001)]
+    assert largest_partition(numbered) <= 60_000 / 3
 
 
 def test_an_event_takes_the_version_in_force_even_if_that_is_null(spark, at_either_size):
