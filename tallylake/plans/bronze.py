@@ -19,8 +19,8 @@ from tallylake.sources.uploads import (
     extra_fields,
     feed_of_upload,
     field_named,
+    has_columns,
     is_well_formed,
-    lacking_columns,
     upload_records,
 )
 
@@ -75,7 +75,7 @@ def load_uploads(
     for feed in feeds:
         declared = FEED_COLUMNS[feed]
         own = records.where(F.col("feed") == feed)
-        rejected = F.size(lacking_columns(declared)) > 0 if require_all_columns else F.lit(False)
+        rejected = ~has_columns(declared) if require_all_columns else F.lit(False)
         accepted = named_records(own.where(~rejected), declared)
         set_aside = set_aside_records(own, rejected)
         writes[BRONZE, feed] = partial(lake.table(BRONZE, feed).replace, accepted)

@@ -6,7 +6,7 @@ column. Documents imported from an earlier store also keep their `doc_id` and or
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -18,6 +18,7 @@ from tallylake.functions.times import time_literal, utc_now
 from tallylake.operators.column_types import coerce_by_name, promote_key
 from tallylake.operators.keyed import arrival_order, latest_per_key, upsert_by_key
 from tallylake.operators.rows import FLOATING, map_columns, trim_strings, with_json_fields
+from tallylake.operators.staging import stage_unless_small
 from tallylake.schemas import CLIENT_ATTRIBUTES, GOLD_TABLES, KEY, SERVED_FIELDS, WRITTEN_AT
 from tallylake.session import in_parallel
 from tallylake.sources.lake import GOLD, SERVING, Lake, scan_tables, write_tables
@@ -101,12 +102,12 @@ def import_store(
     the lake already has is left as it is.
     """
     dump = {}
-    if clients is not None:
+    if clients is not None and not lake.table(SERVING, "dim_client").exists():
         dump["dim_client"] = clients
     if docs is not None:
-        dump |= {name: partial(typed_documents, docs, name) for name in collections}
-    absent = {name: rows for name, rows in dump.items() if not lake.table(SERVING, name).exists()}
-    write_tables(absent, lake, SERVING)
+        absent = [name for name in collections if not lake.table(SERVING, name).exists()]
+        dump |= _split_dump(docs, absent)
+    write_tables(dump, lake, SERVING)
 
 
 def write_order(documents: DataFrame) -> list[str]:
@@ -158,6 +159,16 @@ def pending_client_changes(customers: DataFrame, served: DataFrame) -> DataFrame
     )
 
 
+def _split_dump(docs: DataFrame, names: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
+    """A dump is mostly purchases, so the summaries are taken out together, not in a scan each."""
+    summaries = [name for name in names if name != "fact_purchases"]
+    source = dict.fromkeys(names, docs)
+    if len(summaries) > 1:
+        together = stage_unless_small(docs.where(F.col("collection_name").isin(summaries)))
+        source |= dict.fromkeys(summaries, together)
+    return {name: partial(typed_documents, rows, name) for name, rows in source.items()}
+
+
 def _collections(lake: Lake, names: Iterable[str]) -> dict[str, DataFrame]:
     tables = {name: lake.table(SERVING, name) for name in names}
     return {name: table.read() for name, table in tables.items() if table.exists()}

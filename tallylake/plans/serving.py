@@ -190,7 +190,7 @@ def serve_envelopes(
 
 def _original_document() -> Column:
     """An imported document on one line and without bookkeeping; null unless it is a JSON object."""
-    text = F.translate("doc_json", "\r\n", "  ")
+    text = F.replace(F.replace("doc_json", F.lit("\r")), F.lit("\n"))
     fields = F.from_json(text, "map<string, variant>")
     tidied = F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*_BOOKKEEPING)))
     needs_tidying = text.rlike(f'"(?:{"|".join(_BOOKKEEPING)})"')

@@ -27,7 +27,7 @@ from tallylake.schemas import (
 )
 from tallylake.session import in_parallel
 from tallylake.sources.lake import AUDIT, BRONZE, SILVER, Lake, write_tables
-from tallylake.sources.uploads import OTHER, is_well_formed, lacking_columns, upload_records
+from tallylake.sources.uploads import OTHER, has_columns, is_well_formed, upload_records
 
 log = logging.getLogger(__name__)
 
@@ -75,10 +75,11 @@ def run_silver_per_upload(uploads: DataFrame, lake: Lake) -> DataFrame:
     which its cleaner needs is reported as failed and stops no other.
     """
     feed = F.col("feed")
-    lacking = F.when(feed == CLIENTS, lacking_columns(CLIENT_COLUMNS)).otherwise(
-        lacking_columns(REQUIRED_ACHAT_COLUMNS)
+    accepted = (
+        F.when(feed == CLIENTS, has_columns(CLIENT_COLUMNS))
+        .when(feed == ACHATS, has_columns(REQUIRED_ACHAT_COLUMNS))
+        .otherwise(F.size("header") > 0)
     )
-    accepted = F.when(feed == OTHER, F.size("header") > 0).otherwise(F.size(lacking) == 0)
     records = stage(upload_records(uploads).withColumn("accepted", accepted))
 
     def accepted_from(name: str) -> DataFrame:

@@ -134,9 +134,9 @@ def is_well_formed() -> Column:
     return F.col("malformed").eqNullSafe(False)
 
 
-def lacking_columns(declared: Sequence[str]) -> Column:
-    """The declared names that the header does not have, in declared order."""
-    return F.array_except(F.lit(list(declared)), "header")
+def has_columns(declared: Sequence[str]) -> Column:
+    """Whether the header has all the declared names."""
+    return _count_in_header(declared) == len(declared)
 
 
 def field_named(name: str) -> Column:
@@ -151,7 +151,12 @@ def extra_fields(declared: Sequence[str]) -> Column:
         "fields",
         lambda name, value: F.when(~name.isin(*declared), F.concat(name, F.lit("="), value)),
     )
-    return F.filter(entries, lambda entry: entry.isNotNull())
+    has_others = F.size("header") > _count_in_header(declared)
+    return F.when(has_others, F.array_compact(entries)).otherwise(F.array())
+
+
+def _count_in_header(names: Sequence[str]) -> Column:
+    return sum(F.array_contains("header", name).cast("int") for name in names)
 
 
 def _header(record: Column) -> Column:
