@@ -8,8 +8,17 @@ from tallylake import Lake, build_session
 from tests.awkward import awkward_tables, hollow_tables
 from tests.support import DATA_KINDS, LARGE_DATA_SETTINGS, data_folder, settings, write_inputs
 
-# Thousands of tiny queries gain nothing from the optimizing compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny queries gain nothing from the optimizing compiler or from large buffers, and
+# each checksum or marker file costs a process launch on the local file system.
+TINY_QUERY_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +27,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **TINY_QUERY_SETTINGS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
