@@ -1,4 +1,4 @@
-"""Connected components of a graph with integer nodes."""
+"""Connected components of a graph whose nodes are of any type that can be ordered."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
-from tallylake.operators.staging import stage, stage_unless_small
+from tallylake.operators.staging import stage_fixed_point, stage_unless_small
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     and no node's neighbours are ever gathered in one place.
     """
     one, other = edges.columns
-    links = stage(_pointing_down(edges, one, other).distinct())
-    while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+    links = stage_fixed_point(
+        _pointing_down(edges, one, other).distinct(),
+        step=lambda links: _small_star(_large_star(links)),
+        is_done=_are_stars,
+    )
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

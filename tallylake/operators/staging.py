@@ -5,7 +5,7 @@ Nothing is kept on executors, so a lost executor costs only the tasks that it wa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -29,15 +29,28 @@ def stage(df: DataFrame) -> DataFrame:
 
     The folder is always a new one, and goes when the application or the `stage_scope` ends.
     """
-    spark = df.sparkSession
-    own_folder = scratch_folder(spark)
-    df.write.parquet(own_folder, mode="errorifexists")
-    file_system, own_path = resolve(spark, own_folder)
-    if scope := _stage_scope.get():
-        scope.callback(file_system.delete, own_path, True)
-    else:
-        file_system.deleteOnExit(own_path)
-    return spark.read.schema(df.schema).parquet(own_folder)
+    return _stage_until_end_of(_stage_scope.get(), df)
+
+
+def stage_outcome(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `steps` returns, and free everything else that it staged on the way."""
+    outer = _stage_scope.get()
+    with stage_scope():
+        return _stage_until_end_of(outer, steps())
+
+
+def stage_fixed_point(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until `is_done`. Each pass is freed as soon as the next one is stored."""
+    latest = ExitStack()
+    state = _stage_until_end_of(latest, start)
+    while not is_done(state):
+        with latest.pop_all(), stage_scope():
+            state = _stage_until_end_of(latest, step(state))
+    if outer := _stage_scope.get():
+        outer.push(latest)
+    return state
 
 
 @contextmanager
@@ -72,3 +85,15 @@ def is_small(df: DataFrame, parts: int = 1) -> bool:
 def stage_unless_small(df: DataFrame) -> DataFrame:
     """Stage a summary of large data, which may well turn out small; leave a cheap one lazy."""
     return df if is_small(df) else stage(df)
+
+
+def _stage_until_end_of(scope: ExitStack | None, df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    own_folder = scratch_folder(spark)
+    df.write.parquet(own_folder, mode="errorifexists")
+    file_system, own_path = resolve(spark, own_folder)
+    file_system.deleteOnExit(own_path)
+    if scope is not None:
+        scope.callback(file_system.cancelDeleteOnExit, own_path)
+        scope.callback(file_system.delete, own_path, True)
+    return spark.read.schema(df.schema).parquet(own_folder)
