@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.columns import as_column
 from tallylake.operators.ordered import in_order, last_known
 from tallylake.operators.skew import find_hot_keys, spread
 from tallylake.operators.staging import is_small, stage_unless_small
@@ -19,13 +21,13 @@ TILE_ROWS = 1_000
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many `rows` to a `table` that has one row per key. Null keys match nothing.
 
-    The table is broadcast only if its measured size allows. Otherwise the rows of each hot key,
-    null included, are spread over several tasks, each of which gets a copy of the key's table row.
+    A small table is left to Spark's own choice of join. Otherwise the rows of each hot key, null
+    included, are spread over several tasks, each of which gets a copy of the key's table row.
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
     table = stage_unless_small(table)
     if is_small(table):
-        return rows.join(F.broadcast(table), list(on), how)
+        return rows.join(table, list(on), how)
     # Hashing each task's share of the table, if that is small, saves sorting all the rows.
     fits_in_tasks = is_small(table, parts=shuffle_partitions(rows.sparkSession))
     strategy = "shuffle_hash" if fits_in_tasks else "merge"
@@ -33,8 +35,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if not hot:
         return rows.join(table.hint(strategy), list(on), how)
 
-    # Salting by input partition also separates identical rows, and a retried task repeats it.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.pieces(on))
+    # The row's hash splits a key that arrives in one partition, and the partition's number splits
+    # identical rows. A retried task repeats both.
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salt = F.xxhash64(F.spark_partition_id(), *map(as_column, hashable))
+    salted = rows.withColumn("_salt", F.pmod(salt, hot.pieces(on)).cast("int"))
     table_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
     copies = table.withColumn("_salt", _each_below(hot.pieces(table_key)))
     return salted.join(copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
