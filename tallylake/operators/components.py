@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
-from tallylake.operators.staging import stage_fixed_point, stage_unless_small
+from tallylake.operators.staging import source_bytes, stage_fixed_point, stage_unless_small
+from tallylake.session import shuffle_partitions
+
+_FILE_BYTES = 4 * 2**20
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,14 +21,16 @@ def component_roots(edges: DataFrame) -> DataFrame:
     and no node's neighbours are ever gathered in one place.
     """
     one, other = edges.columns
-    links = stage_fixed_point(
-        _pointing_down(edges, one, other).distinct(),
-        step=lambda links: _small_star(_large_star(links)),
-        is_done=_are_stars,
-    )
+    links = stage_fixed_point(_pointing_down(edges, one, other).distinct(), _rewired, _are_stars)
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _rewired(links: DataFrame) -> DataFrame:
+    """One pass. Edges never grow, so a small graph need not be stored as a file per partition."""
+    rewired, files = _small_star(_large_star(links)), source_bytes(links) // _FILE_BYTES + 1
+    return rewired.repartition(files) if files < shuffle_partitions(links.sparkSession) else rewired
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     moved = lookup(links, _smallest_neighbours(links).withColumnRenamed("high", "low"), ["low"])

@@ -76,10 +76,14 @@ def is_small(df: DataFrame, parts: int = 1) -> bool:
     This needs only file sizes and runs no job. It bounds `df` itself as long as its steps do not
     multiply rows. A source of unknown size counts as large.
     """
-    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return source_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold() * parts
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of the files that `df` reads; vast if a source has no known size."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) <= limit * parts
+    return sum(int(str(size)) for size in sizes)
 
 
 def stage_unless_small(df: DataFrame) -> DataFrame:
