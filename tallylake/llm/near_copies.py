@@ -76,7 +76,7 @@ def _groups(docs: DataFrame, similarity: float, width: int) -> DataFrame:
         # Equal sets take part in the join once, under their earliest key.
         earliest = F.min_by(F.struct(*KEY, "size", "tokens"), F.struct(*KEY)).alias("set")
         distinct = stage(sets.groupBy("digest").agg(earliest).select("digest", "set.*"))
-        roots = component_roots(stage_outcome(lambda: spanning_links(distinct, threshold)))
+        roots = component_roots(spanning_links(distinct, threshold))
         by_digest = (
             distinct.select("digest", F.struct(*KEY).alias("node"))
             .join(roots, "node", "left")
