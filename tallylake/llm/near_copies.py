@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -59,66 +59,60 @@ def _groups(docs: DataFrame, similarity: float, width: int) -> DataFrame:
     texts = keyed(docs).select(*KEY, "text")
 
     def steps() -> DataFrame:
-        prefix = batch_column(
-            partial(_prefixes, width, threshold),
-            "size long, needed long, prefix array<long>",
-            text=F.col("text"),
-        )
-        prefixes = stage(texts.select(*KEY, prefix.alias("set")).select(*KEY, "set.*"))
-        hopeful = stage_outcome(lambda: _hopeful(prefixes))
-        whole = batch_column(
-            partial(_sets, width),
-            "size long, digest binary, tokens array<long>",
-            text=F.col("text"),
-        )
-        sets = stage(texts.join(hopeful, KEY).withColumn("set", whole).select(*KEY, "set.*"))
-
-        # Equal sets take part in the join once, under their earliest key.
-        earliest = F.min_by(F.struct(*KEY, "size", "tokens"), F.struct(*KEY)).alias("set")
-        distinct = stage(sets.groupBy("digest").agg(earliest).select("digest", "set.*"))
-        roots = component_roots(spanning_links(distinct, threshold))
-        by_digest = (
-            distinct.select("digest", F.struct(*KEY).alias("node"))
-            .join(roots, "node", "left")
-            .select("digest", F.coalesce("root", "node").alias("root"))
-        )
-        by_key = lookup(sets.select(*KEY, "digest"), by_digest, ["digest"]).drop("digest")
-        rows = lookup(prefixes.select(*KEY, "size"), by_key.distinct(), KEY)
-        return rows.withColumn("root", F.coalesce("root", F.struct(*KEY)))
+        rows = stage_outcome(partial(_screened, texts, width, threshold))
+        wanted = rows.where("is_hopeful").select("node.*", "size").distinct()
+        tokens = batch_column(partial(_whole_sets, width), "array<long>", text=F.col("text"))
+        documents = texts.groupBy(*KEY).agg(F.first("text").alias("text"))
+        sets = stage(documents.join(wanted, KEY).select(*KEY, "size", tokens.alias("tokens")))
+        roots = component_roots(spanning_links(sets, threshold))
+        return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
     return run_steps(docs.sparkSession, steps)
 
 
-def _hopeful(prefixes: DataFrame) -> DataFrame:
-    """The documents that share enough of their prefix with others to have a link at all.
+def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Per row: its set's `size`, the earliest key with that set as `node`, and if it `is_hopeful`.
 
     Linked sets whose prefixes are each longer by n tokens share n more of them (Wang, Li and Feng,
-    "Can We Beat the Prefix Filtering?", 2012). Most of a corpus ends here, with no link lost.
+    "Can We Beat the Prefix Filtering?", 2012). A set that shares fewer with all others together has
+    no link. Most of a corpus ends here, before any whole set is stored.
     """
-    entries = prefixes.select(*KEY, "needed", F.explode("prefix").alias("token"))
-    shared = with_repeated(entries, "token").groupBy(*KEY, "needed").count()
-    return shared.where(F.col("count") >= F.col("needed")).select(*KEY)
+    summary = batch_column(
+        partial(_summaries, width, threshold),
+        "size long, digest binary, needed long, prefix array<long>",
+        text=F.col("text"),
+    )
+    rows = stage(texts.select(*KEY, summary.alias("set")).select(*KEY, "set.*"))
+    earliest = F.min_by(F.struct(*KEY, "needed", "prefix"), F.struct(*KEY)).alias("set")
+    sets = stage(rows.where("size > 0").groupBy("digest").agg(earliest).select("digest", "set.*"))
+    entries = sets.select(*KEY, F.explode("prefix").alias("token"))
+    shared = with_repeated(entries, "token").groupBy(*KEY).count()
+    verdicts = sets.join(shared, KEY, "left").select(
+        "digest",
+        F.struct(*KEY).alias("node"),
+        (F.col("count") >= F.col("needed")).alias("is_hopeful"),
+    )
+    return lookup(rows.select(*KEY, "size", "digest"), verdicts, ["digest"]).select(
+        *KEY, "size", F.coalesce("node", F.struct(*KEY)).alias("node"), "is_hopeful"
+    )
 
 
-def _prefixes(
+def _summaries(
     width: int, threshold: Fraction, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.Array]:
-    for batch in sliced(batches):
-        sizes, needed, prefixes = [], [], []
-        for shingles in shingle_sets(batch["text"], width):
-            size = len(shingles)
-            smallest_partner = math.ceil(threshold * size)
-            sizes.append(size)
-            needed.append(1 + smallest_partner // _EXTENSION)
-            prefixes.append(shingles[: size - smallest_partner + 1 + size // _EXTENSION])
-        yield as_struct(size=pa.array(sizes), needed=pa.array(needed), prefix=pa.array(prefixes))
-
-
-def _sets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
     for batch in sliced(batches):
         sets = list(shingle_sets(batch["text"], width))
+        sizes = np.array([len(shingles) for shingles in sets])
+        spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
+        lengths = spare + 1 + sizes // _EXTENSION
         yield as_struct(
-            size=pa.array(map(len, sets)),
+            size=sizes,
             digest=pa.array(map(xxhash.xxh3_128_digest, sets)),
-            tokens=pa.array(sets),
+            needed=1 + (sizes - spare) // _EXTENSION,
+            prefix=pa.array([shingles[:length] for shingles, length in zip(sets, lengths)]),
         )
+
+
+def _whole_sets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    for batch in sliced(batches):
+        yield pa.array(shingle_sets(batch["text"], width))

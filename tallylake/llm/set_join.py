@@ -55,12 +55,13 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
             (_margin(F.col("overlap"), 0, threshold) + gains).alias("at_best"),
         )
     )
-    undecided = pairs.where((F.col("of_leaders") < 0) & (F.col("at_best") >= 0))
-    return (
-        members.select("id", "family")
-        .union(pairs.where(F.col("of_leaders") >= 0).select("family", "other"))
-        .union(_derived_links(undecided, families, members, threshold))
+    links = members.select("id", "family").union(
+        pairs.where(F.col("of_leaders") >= 0).select("family", "other")
     )
+    undecided = pairs.where((F.col("of_leaders") < 0) & (F.col("at_best") >= 0))
+    if undecided.isEmpty():
+        return links
+    return links.union(_derived_links(undecided, families, members, threshold))
 
 
 def _margin(
