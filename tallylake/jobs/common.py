@@ -17,6 +17,7 @@ READ_TIME = datetime(2024, 7, 1, 12, 0, 0, 500_000)
 VIEW_TIME = datetime(2024, 7, 1, 12, 1)
 FIRST_LOAD_UNTIL = datetime(2024, 7, 1)
 MODEL_CUT_OFF = date(2024, 10, 1)
+EARLIER_MODEL_CUT_OFF = date(2024, 7, 1)
 
 
 def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

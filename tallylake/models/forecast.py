@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import or_zero, revenue, total
 from tallylake.functions.times import day_literal
-from tallylake.models.spikes import is_ordinary_day
 from tallylake.operators.rows import drop_missing, filter_date_range
 from tallylake.operators.staging import checkpoint, constants_of
 from tallylake.reports.revenue import DAYS_TO_YEAR_AGO
@@ -31,7 +30,8 @@ def forecast_country_revenue(
 
     The forecast is the recent overall level, times last year's change into the same weeks, times a
     weekday factor, times the country's share. Only the share is estimated per country, as most of
-    them sell too little to show a season or a weekly rhythm of their own.
+    them sell too little to show a season or a weekly rhythm of their own. Levels are medians and
+    all days weigh the same in a share, so a one-off day counts without deciding anything.
     """
     age, amount = F.col("age"), F.col("revenue")
     located = filter_date_range(
@@ -39,14 +39,15 @@ def forecast_country_revenue(
     )
     daily = checkpoint(located.groupBy("pays", "date").agg(revenue()))
     daily = daily.withColumn("age", F.datediff(day_literal(cut_off), "date"))
-    instructive = (age > 0) & is_ordinary_day(daily, "revenue", cut_off)
-    overall = constants_of(_overall_pattern(daily.where(instructive), days))
+    history = daily.where(age > 0)
+    overall = constants_of(_overall_pattern(history, days))
 
-    recent = total(F.when(instructive & (age <= _SHARE_DAYS), amount))
+    share_of_day = F.try_divide(F.abs(amount), F.sum(F.abs(amount)).over(Window.partitionBy("age")))
+    recent = total(F.when(age <= _SHARE_DAYS, F.col("share_of_day")))
     countries = (
-        daily.where(age > 0)
+        history.withColumn("share_of_day", share_of_day)
         .groupBy("pays")
-        .agg(or_zero(F.try_divide(recent, overall["recent"])).alias("share"))
+        .agg(or_zero(F.try_divide(recent, overall["recent_days"])).alias("share"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(1 - days))))
     )
     weekday = F.get(F.array(*[overall[f"weekday_{n}"] for n in range(7)]), F.pmod(age, F.lit(7)))
@@ -63,24 +64,27 @@ def _overall_pattern(history: DataFrame, days: int) -> DataFrame:
     """One row for all countries together. A day without any sale counts as closed, not as zero."""
     age, amount = F.col("age"), F.col("revenue")
 
-    def mean(newest: int, oldest: int) -> Column:
-        return F.avg(F.when(age.between(newest, oldest), amount))
+    def by_weekday(newest: int, oldest: int) -> list[Column]:
+        within = age.between(newest, oldest)
+        return [F.median(F.when(within & (age % 7 == n), amount)) for n in range(7)]
+
+    def usual_day(newest: int, oldest: int) -> Column:
+        medians = by_weekday(newest, oldest)
+        return F.try_divide(sum(map(or_zero, medians)), F.size(F.array_compact(F.array(*medians))))
 
     year = DAYS_TO_YEAR_AGO
-    season = F.try_divide(mean(year - days + 1, year), mean(year + 1, year + _LEVEL_DAYS))
+    season = F.try_divide(usual_day(year - days + 1, year), usual_day(year + 1, year + _LEVEL_DAYS))
     low, high = map(F.lit, _SEASON_BOUNDS)
     season = F.least(F.greatest(F.coalesce(season, F.lit(1.0)), low), high)
-    level = F.coalesce(mean(1, _LEVEL_DAYS), mean(1, _SHARE_DAYS))
-    # Medians, so that a sale on one Friday is not taken for the rhythm of all Fridays.
-    usual = [F.median(F.when((age <= year) & (age % 7 == n), amount)) for n in range(7)]
-    usual_day = F.try_divide(sum(map(or_zero, usual)), F.size(F.array_compact(F.array(*usual))))
-    weekdays = [F.try_divide(day, usual_day).alias(f"weekday_{n}") for n, day in enumerate(usual)]
+    level = F.coalesce(usual_day(1, _LEVEL_DAYS), usual_day(1, _SHARE_DAYS))
+    factors = [F.try_divide(day, usual_day(1, year)) for day in by_weekday(1, year)]
+    weekdays = [factor.alias(f"weekday_{n}") for n, factor in enumerate(factors)]
     return (
         history.groupBy("age")
         .agg(revenue("revenue"))
         .agg(
             (level * season).alias("level"),
-            total(F.when(age <= _SHARE_DAYS, amount)).alias("recent"),
+            F.count_if(age <= _SHARE_DAYS).alias("recent_days"),
             *weekdays,
         )
     )

@@ -12,12 +12,11 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import revenue, to_cents, total
 from tallylake.functions.times import day_literal
-from tallylake.models.spikes import is_ordinary_day
 from tallylake.operators.staging import checkpoint
 from tallylake.reports.customers import dated_purchases
 from tallylake.sources.literal import literal_table
@@ -27,89 +26,125 @@ HORIZON_DAYS = 90
 # The past is described in this many periods, each as long as the horizon.
 _PERIODS = 4
 
-# With fewer customers to learn from, a model is a fixed rule of thumb.
-_LEAST_EXAMPLES = 30
+# In a model's eyes, no day weighs more than this many of the customer's median days. A one-off,
+# such as a repeated load, then cannot decide a fit or a forecast.
+HEAVIEST_DAY = 30.0
 
 _INTERCEPT = "intercept"
 
 
-def customer_histories(facts: DataFrame, cut_off: date) -> DataFrame:
+def customer_histories(
+    facts: DataFrame, cut_off: date, heaviest_day: float = HEAVIEST_DAY
+) -> DataFrame:
     """Each customer as seen from the cut-off, and again from the `rehearsal` one horizon earlier.
 
-    `visits_<n>` and `spend_<n>` describe the n-th period back, and with 0 the one to come. They
-    leave out days with a one-off spike. `bought` and the two revenues count every day.
+    `visits_<n>` and the weighted `spend_<n>` describe the n-th period back, and with 0 the one to
+    come. `bought` and the two revenues are as they happened. Every day counts in all of them.
     """
-    purchases = dated_purchases(facts)
-    visits = purchases.groupBy("id_client", "date").agg(revenue())
+    day, age, period = F.col("date"), F.col("age"), F.col("period")
     earlier_cut_off = day_literal(cut_off - timedelta(HORIZON_DAYS))
     seen_from = F.when(F.col("rehearsal"), earlier_cut_off).otherwise(day_literal(cut_off))
-    age, period, ordinary = F.col("age"), F.col("period"), F.col("ordinary")
+    # A customer has one row per day here, so the calendar bounds the window.
+    turnover = F.nullif(F.abs(to_cents("revenue")), F.lit(0))
+    usual = F.percentile(F.when(day < day_literal(cut_off), turnover), 0.5)
+    heaviest = heaviest_day * usual.over(Window.partitionBy("id_client"))
+    weight = F.least(F.lit(1), heaviest / turnover)
 
-    def spend(counted: Column) -> Column:
-        return to_cents(total(F.when(counted, F.col("revenue"))))
+    def spend(n: int, amount: str) -> Column:
+        return to_cents(total(F.when(period == n, F.col(amount))))
 
-    periods = {n: ordinary & (period == n) for n in range(_PERIODS + 1)}
     return checkpoint(
-        visits.withColumn("ordinary", is_ordinary_day(purchases, "montant", cut_off))
+        dated_purchases(facts)
+        .groupBy("id_client", "date")
+        .agg(revenue())
+        .withColumn("weighted", F.col("revenue") * weight)
         .withColumn("rehearsal", F.explode(F.lit([True, False])))
-        .withColumn("age", F.datediff(seen_from, "date"))
+        .withColumn("age", F.datediff(seen_from, day))
         .withColumn("period", F.ceil(age / HORIZON_DAYS))
         .groupBy("id_client", "rehearsal")
         .agg(
-            F.coalesce(F.min(F.when(ordinary & (age > 0), age)), F.max(age)).alias("recency"),
+            F.min(F.when(age > 0, age)).alias("recency"),
             F.max(age).alias("tenure"),
-            F.count_if(ordinary & (age > 0)).alias("visits"),
-            *[F.count_if(counted).alias(f"visits_{n}") for n, counted in periods.items()],
-            *[spend(counted).alias(f"spend_{n}") for n, counted in periods.items()],
+            F.count_if(age > 0).alias("visits"),
+            *[F.count_if(period == n).alias(f"visits_{n}") for n in range(_PERIODS + 1)],
+            *[spend(n, "weighted").alias(f"spend_{n}") for n in range(_PERIODS + 1)],
             F.bool_or(period == 0).alias("bought"),
-            spend(period == 1).alias("previous_revenue"),
-            spend(period == 0).alias("actual_revenue"),
+            spend(1, "revenue").alias("previous_revenue"),
+            spend(0, "revenue").alias("actual_revenue"),
         )
         .where(F.col("tenure") > 0)
     )
 
 
 def fit_repurchase(histories: DataFrame) -> DataFrame:
-    """A logistic regression of buying again, as rows of `feature` and `weight`."""
-    examples, came_back = histories.where("rehearsal"), F.col("visits_0") > 0
-    size, buyers = examples.agg(F.count("*"), F.count_if(came_back)).first()
-    if size < _LEAST_EXAMPLES or buyers in (0, size):
-        return _as_table(histories, {_INTERCEPT: math.log((buyers + 1) / (size - buyers + 1))})
-    return _fit(examples, _repurchase_features(), came_back, F.lit(1.0), "binomial")
+    """A logistic regression of buying again, as rows of `feature`, `weight` and `method`.
+
+    No fit exists unless both outcomes occur. The `method` then says that a base rate stands in.
+    """
+    examples = histories.where("rehearsal")
+    size, buyers = examples.agg(F.count("*"), F.count_if("bought")).first()
+    if buyers in (0, size):
+        odds = (buyers + 1) / (size - buyers + 1)
+        return _as_table(histories, {_INTERCEPT: math.log(odds)}, "base rate")
+    return _fit(examples, _repurchase_features(), F.col("bought"), F.lit(1.0), "binomial")
 
 
 def predict_repurchase(histories: DataFrame, model: DataFrame) -> DataFrame:
     """Each customer's `probability` of buying again, beside whether they have `bought`."""
-    probability = 1 / (1 + F.exp(-_weighted_sum(_repurchase_features(), model)))
-    current = histories.where(~F.col("rehearsal"))
-    return current.select("id_client", probability.alias("probability"), "bought")
+    return histories.where(~F.col("rehearsal")).select("id_client", _probability(model), "bought")
 
 
 def fit_spend(histories: DataFrame) -> DataFrame:
-    """A linear regression of the coming spend, as rows of `feature` and `weight`.
+    """A linear regression of the coming spend, as rows of `feature`, `weight` and `method`.
 
     Spend varies more the more a customer buys. Weighting by its inverse keeps a few large accounts
-    from deciding the fit.
+    from deciding the fit. No fit exists where spend does not vary; the `method` then says that the
+    last period is repeated.
     """
     examples = histories.where("rehearsal")
     past_spend = sum(_past_spend().values())
-    size, typical, spread = examples.agg(
-        F.count("*"), F.avg(past_spend), F.stddev("spend_0")
-    ).first()
-    if size < _LEAST_EXAMPLES or not typical or not spread:
-        return _as_table(histories, {"spend_1": 1.0})
-    weight = 1 / (0.1 + past_spend / typical)
+    typical, spread = examples.agg(F.avg(past_spend), F.stddev("spend_0")).first()
+    if not spread:
+        return _as_table(histories, {"spend_1": 1.0}, "last period")
+    weight = 1 / (0.1 + past_spend / (typical or 1))
     return _fit(examples, _spend_features(), F.col("spend_0"), weight, "gaussian")
 
 
 def predict_spend(histories: DataFrame, model: DataFrame) -> DataFrame:
     """Each customer's predicted spend, between that of the last period and the actual one."""
-    predicted = F.greatest(_weighted_sum(_spend_features(), model), F.lit(0.0))
     return histories.where(~F.col("rehearsal")).select(
-        "id_client", "previous_revenue", predicted.alias("predicted_revenue"), "actual_revenue"
+        "id_client", "previous_revenue", _predicted_revenue(model), "actual_revenue"
+    )
+
+
+def score_customers(
+    facts: DataFrame, cut_off: date, repurchase: DataFrame, spend: DataFrame
+) -> DataFrame:
+    """Both predictions at a new cut-off, from stored models that carry their own `cut_off`.
+
+    Nothing is fitted. `is_new` marks the customers who had not bought yet when the models were.
+    """
+    days_since_fit = (cut_off - repurchase.first().cut_off).days
+    return customer_histories(facts, cut_off).where(~F.col("rehearsal")).select(
+        "id_client",
+        (F.col("tenure") <= days_since_fit).alias("is_new"),
+        _probability(repurchase),
+        "bought",
+        "previous_revenue",
+        _predicted_revenue(spend),
+        "actual_revenue",
     )
 
 
+def _probability(model: DataFrame) -> Column:
+    return (1 / (1 + F.exp(-_weighted_sum(_repurchase_features(), model)))).alias("probability")
+
+
+def _predicted_revenue(model: DataFrame) -> Column:
+    predicted = F.greatest(_weighted_sum(_spend_features(), model), F.lit(0.0))
+    return predicted.alias("predicted_revenue")
+
+
 def _repurchase_features() -> dict[str, Column]:
     counts = ["recency", "tenure", "visits", *[f"visits_{n + 1}" for n in range(_PERIODS)]]
     return {name: F.log1p(name) for name in counts} | {"missed_visits": F.log1p(_missed_visits())}
@@ -144,13 +179,14 @@ def _fit(
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3)
     fit = regression.fit(training)
     weights = dict(zip(features, fit.coefficients.toArray().tolist()))
-    return _as_table(examples, {_INTERCEPT: fit.intercept, **weights})
+    return _as_table(examples, {_INTERCEPT: fit.intercept, **weights}, f"{family} regression")
 
 
-def _as_table(like: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    return literal_table(like.sparkSession, weights.items(), "feature string, weight double")
+def _as_table(like: DataFrame, weights: Mapping[str, float], method: str) -> DataFrame:
+    rows = literal_table(like.sparkSession, weights.items(), "feature string, weight double")
+    return rows.withColumn("method", F.lit(method))
 
 
 def _weighted_sum(features: Mapping[str, Column], model: DataFrame) -> Column:
     terms = {_INTERCEPT: F.lit(1.0), **features}
-    return sum(terms[feature] * weight for feature, weight in sorted(model.collect()))
+    return sum(terms[row.feature] * row.weight for row in sorted(model.collect()))

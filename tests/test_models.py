@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 
 from tallylake.jobs import predictions
+from tallylake.models import outlook
 from tallylake.models.recommendations import fit_recommender, recommend
 from tallylake.models.segments import MEASURES, assign_segments, fit_segments
+from tallylake.operators.star import as_facts
 from tallylake.sources.lake import MODELS
 from tests.support import (
     assert_same_rows,
@@ -156,14 +158,60 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dir):
         assert hits > popular_hits
 
 
-def test_a_customer_with_all_best_sellers_gets_the_most_popular_others(spark, at_either_size):
+def test_a_customer_with_nearly_everything_gets_just_what_is_left(spark, at_either_size):
     lacking = ["003", "070", "071", "099"]
     catalogue = [f"{n:03d}" for n in range(100)]
     pairs = [(1, p) for p in catalogue] + [(2, p) for p in catalogue if p not in lacking]
     pairs += [(3, p) for p in lacking]
     history = table(spark, "id_client bigint, produit string", pairs)
-    advice = recommend(history, fit_recommender(history)).where("id_client < 3").drop("score")
-    assert_same_rows(advice, [(2, place, product) for place, product in enumerate(lacking, 1)])
+    advice = recommend(history, fit_recommender(history)).where("id_client < 3")
+    customers, places, products, scores = zip(*sorted(rows_of(advice)))
+    assert (customers, places, sorted(products)) == ((2, 2, 2, 2), (1, 2, 3, 4), lacking)
+    assert list(scores) == sorted(scores, reverse=True) and scores[-1] > 0
+
+
+def test_a_rare_product_is_recommended_to_the_few_who_favour_it(spark):
+    draw = np.random.default_rng(0)
+    crowd = [(who, f"p{n}") for who in range(300) for n in draw.choice(400, 40, replace=False)]
+    club = [(who, product) for who in range(-6, -1) for product in ("oboe", "reed")]
+    history = table(spark, "id_client bigint, produit string", [*crowd, *club, (-1, "oboe")])
+    model = fit_recommender(history)
+    assert model.where("produit = 'reed'").first()["rank"] > 400
+    [(_, _, product, score)] = rows_of(recommend(history, model, n=1).where("id_client = -1"))
+    assert product == "reed" and score > 0.1
+
+
+@pytest.mark.parametrize("customers", [1, 2, 29, 31])
+def test_a_model_is_fitted_whenever_a_fit_exists(spark, customers):
+    rows = [(who, CUT_OFF - timedelta(100 + who), 10.0 + who) for who in range(customers)]
+    rows += [(who, CUT_OFF - timedelta(5), 20.0) for who in range(0, customers, 2)]
+    facts = as_facts(table(spark, "id_client long, date_achat timestamp_ntz, montant double", rows))
+    histories = outlook.customer_histories(facts, CUT_OFF.date())
+    for fit in (outlook.fit_repurchase, outlook.fit_spend):
+        assert fit(histories).first().method.endswith("regression") == (customers > 1)
+
+
+def test_stored_models_score_at_a_later_cut_off_without_a_new_fit(spark, lake):
+    data_dir = data_folder("sf0.01")
+    predictions.score_with_stored_models(spark, data_dir, lake.root, at("2024-08-01").date())
+    models = [lake.table(MODELS, name) for name in ("repurchase", "spend")]
+    stored = [model.paths() for model in models]
+    result = predictions.score_with_stored_models(spark, data_dir, lake.root)
+    assert [model.paths() for model in models] == stored
+    outcomes = query_view(data_dir, "dated_purchases", OUTCOMES)
+    assert_same_rows(result.drop("is_new", "probability", "predicted_revenue"), outcomes)
+
+    def per_customer(value):
+        select = f"SELECT id_client, {value} WHERE date < '2024-10-01' GROUP BY id_client"
+        return scored.id_client.map(dict(query_view(data_dir, "dated_purchases", select)))
+
+    scored = frame(result)
+    assert list(scored.is_new) == list(per_customer("min(date) >= '2024-07-01'"))
+    by_recency = area_under_curve(per_customer("max(date_achat)"), scored.bought)
+    assert area_under_curve(scored.probability, scored.bought) >= by_recency - 0.02
+    assert ((scored.probability - scored.bought) ** 2).mean() < scored.bought.var(ddof=0)
+    errors = scored[["predicted_revenue", "previous_revenue"]].sub(scored.actual_revenue, axis=0)
+    assert errors.predicted_revenue.abs().mean() <= 1.15 * errors.previous_revenue.abs().mean()
 
 
 @pytest.mark.parametrize(
