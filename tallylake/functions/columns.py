@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext
@@ -19,6 +19,17 @@ def as_column(value: ColumnOrName) -> Column:
     return value
 
 
+def distinct_names(header: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Column names for a header. One that is empty or taken, in any case, gets a `_` added."""
+    taken, names = {"", *reserved}, []
+    for name in header:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """Reuse a large expression of a column name, since every node of it is a call into the JVM."""
 

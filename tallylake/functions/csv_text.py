@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallylake.functions.columns import ColumnOrName, as_column
 
 # Possessive quantifiers keep matching linear in time and flat on the stack, for text of any length.
-_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_QUOTED = r'(?:"[^"]*+")*+'
+_FIELD = rf"{_QUOTED}[^,\r\n]*+"
 RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -25,7 +26,7 @@ def without_byte_order_mark(text: ColumnOrName) -> Column:
 def split_fields(record: ColumnOrName) -> Column:
     """The fields of one record, without their quoting."""
     record = as_column(record)
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
         F.split(record, ",")
     )

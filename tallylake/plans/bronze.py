@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.staging import stage
+from tallylake.operators.staging import stage, stage_scope
 from tallylake.schemas import FEED_COLUMNS, SEQ
 from tallylake.session import in_parallel
-from tallylake.sources import files
 from tallylake.sources.csv_files import scan_records
+from tallylake.sources.files import has_csv_files, list_names
 from tallylake.sources.lake import BRONZE, QUARANTINE, SOURCES, Lake
 from tallylake.sources.uploads import (
     current_uploads,
@@ -24,30 +26,41 @@ from tallylake.sources.uploads import (
     upload_records,
 )
 
+log = logging.getLogger(__name__)
+
 OBJECTS = "objects"
 
 
 def ingest_bronze(source: str, lake: Lake, table: str) -> DataFrame:
-    """Replace a feed's bronze table by the CSV records at `source`, a file or a folder.
+    """Replace a bronze table by the CSV records at `source`, a file or a folder.
 
-    Fields stay text. `seq` orders the records by file path, then by their place in the file.
+    Fields stay text. `seq` orders the records by file path, then by their line in the file.
+    Malformed records go to the quarantine table of the same name, whole and with their `seq`.
     """
-    records = scan_records(lake.spark, source, FEED_COLUMNS[table])
-    origin = ("source_file", "position")
-    ordered = records.withColumn(SEQ, F.struct(*origin)).drop(*origin)
-    return lake.table(BRONZE, table).replace(ordered)
+    accepted, malformed = scan_records(lake.spark, source, FEED_COLUMNS.get(table, ()))
+    if set_aside := lake.table(QUARANTINE, table).replace(malformed).count():
+        log.warning("%d malformed records of %s went to quarantine", set_aside, source)
+    return lake.table(BRONZE, table).replace(accepted)
 
 
 def run_bronze(source_dir: str, lake: Lake) -> list[str]:
-    """Ingest both feeds, each from `<name>.csv` or the folder `<name>`, and return their names."""
+    """Ingest each file `<name>.csv` and each folder `<name>` of CSV files; return the names."""
+    sources = {}
+    for entry in list_names(lake.spark, source_dir):
+        table, source = re.sub(r"(?i)\.csv\Z", "", entry), f"{source_dir}/{entry}"
+        if entry[0] in "._" or not (table in FEED_COLUMNS or has_csv_files(lake.spark, source)):
+            continue
+        if sources.setdefault(table, source) != source:
+            raise ValueError(f"Both {sources[table]} and {source} would be the table {table}")
+    if not sources:
+        raise FileNotFoundError(f"There are no CSV files in {source_dir}")
 
     def ingest(table: str) -> None:
-        single_file = f"{source_dir}/{table}.csv"
-        source = single_file if files.exists(lake.spark, single_file) else f"{source_dir}/{table}"
         if not lake.table(BRONZE, table).is_done():
-            ingest_bronze(source, lake, table)
+            with stage_scope():
+                ingest_bronze(sources[table], lake, table)
 
-    return list(in_parallel(lake.spark, {table: partial(ingest, table) for table in FEED_COLUMNS}))
+    return list(in_parallel(lake.spark, {table: partial(ingest, table) for table in sources}))
 
 
 def copy_sources(uploads: DataFrame, lake: Lake) -> DataFrame:

@@ -1,116 +1,85 @@
-"""CSV files that share one layout."""
+"""CSV files that share one layout, read by the same rules whatever their size."""
 
 from __future__ import annotations
 
-import re
+import csv
 from collections.abc import Sequence
-from urllib.parse import unquote
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from tallylake.functions.columns import distinct_names
+from tallylake.functions.csv_text import split_fields
 from tallylake.operators.column_types import cast_columns, infer_types
 from tallylake.operators.ordered import in_order, position
-from tallylake.operators.rows import null_na_tokens, project
-from tallylake.sources.csv_lines import record_texts
-from tallylake.sources.formats import CSV
-from tallylake.sources.lake import Table
+from tallylake.operators.rows import null_na_tokens, project, with_costly_columns
+from tallylake.schemas import SEQ
+from tallylake.sources.csv_lines import leaves_a_field_open, numbered_lines, record_texts
 
-# A larger file is read by several tasks.
-WHOLE_FILE_BYTES = 128 * 2**20
 
+class CsvRecords(NamedTuple):
+    """The records of some files. In both tables, `seq` holds `source_file` and `position`."""
 
-def scan_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True
-) -> DataFrame:
+    accepted: DataFrame
+    malformed: DataFrame
+
+
+def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV files with a header, turning the tokens for a missing value into null.
 
-    Columns take the types of `schema`, or else types inferred from all rows. With `multi_line`,
-    fields may hold line breaks, but each file is read by a single task.
+    Columns take the types of `schema`, or else types inferred from all rows. A malformed record is
+    an error.
     """
-    text = null_na_tokens(spark.read.options(**CSV.options).csv(path, multiLine=multi_line))
-    if schema is None:
-        return cast_columns(text, infer_types(text))
-    types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+    declared = StructType.fromDDL(schema) if schema else StructType()
+    accepted, malformed = scan_records(spark, path, declared.names)
+    if first := malformed.select(f"{SEQ}.*").first():
+        raise ValueError(f"Malformed record in {first[0]}, {first[1]} lines below the header")
+    text = null_na_tokens(accepted.drop(SEQ))
+    types = {field.name: field.dataType.simpleString() for field in declared} or infer_types(text)
     return cast_columns(project(text, types), types)
 
 
-def write_csv(df: DataFrame, location: str) -> str:
-    """Replace the CSV table at `location`, and return the folder that holds the new files."""
-    table = Table(df.sparkSession, location, CSV)
-    table.replace(df)
-    [folder] = table.paths()
-    return folder
-
-
-def scan_records(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Read the CSV files below `path` as text, with each record's `source_file` and `position`.
+def scan_records(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> CsvRecords:
+    """Read the CSV files below `path` as text. Only empty fields become null.
 
-    Only empty fields become null, and positions rise from record to record of a file. The header
-    may reorder `columns` or add others, but one that lacks any, or differs between the files, is an
-    error, so that no value ends up under the wrong name.
-
-    In a file with CRLF line ends, Spark's reader turns a CRLF inside a field into a line feed.
-    Files above `whole_file_bytes` don't pass through that reader, and keep even those.
+    A record with more fields than the header, or with a quote that is never closed, is malformed
+    and kept whole as `record`. The header, which takes one line, may reorder `columns` or add
+    others. One that lacks any, or differs between the files, is an error, so that no value ends up
+    under the wrong name.
     """
-    files = _text_columns(spark, path, columns)
-    columns = files.columns
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    records = files.where(~is_large).select(
-        "*",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    if files.where(is_large).isEmpty():
-        return records
-
-    large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    # An empty field in front keeps the parser from taking a leading U+FEFF for a byte order mark.
-    fields = F.from_csv(
-        F.concat(F.lit(","), "record"),
-        f"_front string, {files.schema.toDDL()}",
-        {**CSV.options, "lineSep": "\n"},
+    lines = numbered_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    header = _shared_header(lines, path, columns)
+    regular, irregular = (
+        with_costly_columns(texts, {"fields": split_fields("record")})
+        for texts in record_texts(lines, max(len(header), 1))
     )
-    parsed = (
-        record_texts(large_files, len(columns))
-        .where(_follows_header(columns))
-        .select(F.inline(F.array(fields)), "source_file", "position")
+    is_malformed = (F.size("fields") > len(header)) | leaves_a_field_open(F.col("record"))
+    origin = F.struct("source_file", "position").alias(SEQ)
+    values = [
+        F.nullif(F.get("fields", place), F.lit("")).alias(name)
+        for place, name in enumerate(distinct_names(header, reserved=[SEQ]))
+    ]
+    return CsvRecords(
+        regular.union(irregular.where(~is_malformed)).select(*values, origin),
+        irregular.where(is_malformed).select("record", origin),
     )
-    return records.unionByName(parsed.drop("_front"))
 
 
 def with_record_numbers(records: DataFrame) -> DataFrame:
-    """Add `record_no`, the place of each record of `scan_records` in its file, from 1."""
-    return in_order(records, ["source_file"], ["position"], record_no=position())
-
-
-def _text_columns(spark: SparkSession, path: str, declared: Sequence[str]) -> DataFrame:
-    """Read with the declared columns, or with the first file's if they are among those."""
-
-    def read(names: Sequence[str]) -> DataFrame:
-        reader = spark.read.options(**CSV.options, enforceSchema=False, recursiveFileLookup=True)
-        return reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
-
-    files = read(declared)
-    if first_file := min(files.inputFiles(), default=None):
-        header = spark.read.options(**CSV.options).csv(unquote(first_file)).columns
-        if header != files.columns and set(declared) <= set(header):
-            return read(header)
-    return files
-
-
-def _follows_header(columns: Sequence[str]) -> Column:
-    """False for a file's header, and an error if that is not the expected one."""
-    header = r"\A\ufeff?" + ",".join(f'"?{re.escape(name)}"?' for name in columns) + r"\z"
-    problem = F.concat(F.lit("CSV header does not conform to the schema: "), "source_file")
-    return (
-        F.when(F.col("position") > 0, True)
-        .when(F.col("record").rlike(header), False)
-        .otherwise(F.raise_error(problem))
-    )
+    """Add `source_file` and `record_no`, each record's place among those of its file, from 1."""
+    located = records.select("*", f"{SEQ}.*")
+    return in_order(located, ["source_file"], ["position"], record_no=position())
+
+
+def _shared_header(lines: DataFrame, path: str, required: Sequence[str]) -> list[str]:
+    headers = lines.where(F.col("position") == 0).select("line").distinct()
+    found = None
+    # Spellings of one header differ only in quoting, and the first other header ends the loop.
+    for (line,) in headers.toLocalIterator():
+        [names] = csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])
+        if found not in (None, names) or not set(required) <= set(names):
+            raise ValueError(f"A CSV header in {path} does not conform to the schema: {line}")
+        found = names
+    return found or list(required)

@@ -1,8 +1,8 @@
-"""Finding the records of large CSV files whose fields may hold line breaks.
+"""Finding the records of CSV files of any size whose fields may hold line breaks.
 
 Spark reads such a file in a single task, because a split could begin inside a quoted field. Here
-it is read as plain lines, by any number of tasks. Nearly every line is a whole record and passes
-straight through; only the lines of multi-line records are shuffled, to be put back together.
+it is read once as plain lines, by any number of tasks. Nearly every line is a whole record and
+passes straight through; only the others are shuffled, to be put back together.
 """
 
 from __future__ import annotations
@@ -11,68 +11,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
-from tallylake.operators.ordered import following, in_order, position
-from tallylake.operators.staging import stage
+from tallylake.operators.ordered import following, in_order, last_known, running_sum
+from tallylake.operators.staging import checkpoint, stage
 
 _LINE = ["source_file", "position"]
 
 _STRICT_FIELD = r'(?:(?:"[^"]*+")++|[^,"]*+)'
-_LEAVES_A_FIELD_OPEN = rf'\A(?:{_STRICT_FIELD},)*+(?:"[^"]*+")*+"[^"]*+\z'
+# Only a quote at the start of a field opens it; one further in is ordinary text.
+_LEAVES_A_FIELD_OPEN = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
 
 
-def record_texts(text_files: DataFrame, width: int) -> DataFrame:
-    """`source_file`, `position` and `record`, from a text scan of CSV files with `width` columns.
+def numbered_lines(text_files: DataFrame) -> DataFrame:
+    """`source_file`, `line` and its `position`, which is 0 for a file's first line with content.
 
-    The position is the record's first line, counted from the header's as 0. A lone quote inside an
-    unquoted field is an error, as it would make the lines after it look like part of a field.
+    Nothing is sorted: the positions follow from the line count of each split.
     """
-    lines = _numbered_lines(text_files)
-    regular = lines.where(_looks_whole(width))
-    irregular = stage(lines.where(~_looks_whole(width)))
-
-    continued = stage(_lines_of_open_records(irregular))
-    # The middle of a long text can happen to look like a whole record.
-    lookalikes = stage(continued.join(irregular, _LINE, "left_anti"))
-    parts = irregular.unionByName(lookup(regular, lookalikes, _LINE, "left_semi"))
-    in_sequence = F.array_sort(F.collect_list(F.struct("position", "line")))
-    joined = (
-        parts.join(continued, _LINE, "left")
-        .groupBy("source_file", F.coalesce("start", "position").alias("position"))
-        .agg(F.array_join(in_sequence["line"], "\n").alias("line"))
-    )
-    line = F.col("line")
-    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return (
-        lookup(regular, lookalikes, _LINE, "left_anti")
-        .unionByName(joined)
-        .where(~line.isin("", "\r"))
-        .select(*_LINE, without_cr.alias("record"))
-    )
-
-
-def _looks_whole(width: int) -> Column:
-    """Whether a line, taken by itself, has `width` complete fields."""
-    with_quotes = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{{width - 1}}}\r?\z"
-    line = F.col("line")
-    return F.when(line.contains('"'), line.rlike(with_quotes)).otherwise(_count(",") == width - 1)
-
-
-def _count(character: str) -> Column:
-    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(character)))
-
-
-def _numbered_lines(text_files: DataFrame) -> DataFrame:
-    """Number the lines of each file without sorting them, from the line count of each split."""
-    lines = text_files.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line"),
+    lines = stage(
+        text_files.select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        )
     )
     of_file = Window.partitionBy("source_file")
     in_earlier_splits = F.sum("lines").over(of_file.orderBy("split")) - F.col("lines")
     header_line = F.min(F.col("first_filled_id") + F.col("shift")).over(of_file)
-    shifts = (
+    shifts = stage(
         lines.groupBy("source_file", "split")
         .agg(
             F.count("*").alias("lines"),
@@ -87,23 +52,73 @@ def _numbered_lines(text_files: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_open_records(irregular: DataFrame) -> DataFrame:
-    """Every line of a multi-line record, with the position of the record's `start`.
+def record_texts(lines: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """The `record` texts below the header: those that plainly have `width` fields, and the rest.
 
-    The lines with an odd number of quotes open and close such records in turn.
+    A record has the position of its first line. A quote that is never closed ends with its line.
     """
-    turns = in_order(
-        irregular.where(_count('"') % 2 == 1),
-        ["source_file"],
-        ["position"],
-        turn=position(),
-        end=following("position"),
-    )
-    problem = F.format_string("Stray quote in %s, %d lines below the header", *_LINE)
-    span = F.when(
-        F.col("line").rlike(_LEAVES_A_FIELD_OPEN) & F.col("end").isNotNull(),
-        F.sequence("position", "end"),
-    ).otherwise(F.raise_error(problem))
-    return turns.where(F.col("turn") % 2 == 1).select(
-        "source_file", F.col("position").alias("start"), F.explode(span).alias("position")
+    lines = lines.where(F.col("position") > 0)
+    regular, irregular = lines.where(_looks_whole(width)), stage(lines.where(~_looks_whole(width)))
+    if irregular.where(leaves_a_field_open(F.col("line"))).isEmpty():
+        return _as_records(regular), _as_records(irregular)
+
+    continued = stage(_continuations(irregular))
+    # The middle of a long text can happen to look like a whole record.
+    lookalikes = stage(continued.join(irregular, _LINE, "left_anti"))
+    if not lookalikes.isEmpty():
+        irregular = irregular.unionByName(lookup(regular, lookalikes, _LINE, "left_semi"))
+        regular = lookup(regular, lookalikes, _LINE, "left_anti")
+    in_sequence = F.array_sort(F.collect_list(F.struct("position", "line")))
+    joined = (
+        irregular.join(continued, _LINE, "left")
+        .groupBy("source_file", F.coalesce("start", "position").alias("position"))
+        .agg(F.array_join(in_sequence["line"], "\n").alias("line"))
     )
+    return _as_records(regular), _as_records(joined)
+
+
+def leaves_a_field_open(text: Column) -> Column:
+    """Whether a text that begins a record ends inside a quoted field."""
+    return text.rlike(_LEAVES_A_FIELD_OPEN)
+
+
+def _continuations(irregular: DataFrame) -> DataFrame:
+    """Every further line of a multi-line record, with the position of the record's `start`.
+
+    A line may flip between inside and outside a field, or end on one side wherever it began. The
+    side after a line follows from the last one of the second kind and the flips since.
+    """
+    opens = leaves_a_field_open(F.col("line"))
+    stays_open = leaves_a_field_open(F.concat(F.lit('"'), "line"))
+    turns = irregular.select(*_LINE, opens.alias("opens"), stays_open.alias("stays_open"))
+    turns = turns.where(F.col("opens") | ~F.col("stays_open"))
+    by, order = ["source_file"], ["position"]
+
+    is_flip = F.col("opens") & ~F.col("stays_open")
+    flips = running_sum(is_flip.cast("int"))
+    turns = checkpoint(in_order(turns, by, order, flips=flips, next_turn=following("position")))
+    is_odd = F.col("flips") % 2 == 1
+    settled = last_known(F.when(~is_flip, F.col("opens") != is_odd))
+    turns = checkpoint(in_order(turns, by, order, settled=settled))
+    is_inside = F.coalesce("settled", F.lit(False)) != is_odd
+    # A record starts at the turn that follows the last one to end outside, or at the first of all.
+    after_outside = last_known(F.when(~is_inside, F.col("next_turn")))
+    since_first = running_sum(F.col("next_turn") - F.col("position"))
+    turns = in_order(turns, by, order, start=after_outside, since_first=since_first)
+    start = F.coalesce("start", F.col("next_turn") - F.col("since_first")).alias("start")
+    further_line = F.explode(F.sequence(F.col("position") + 1, "next_turn")).alias("position")
+    return turns.where(is_inside).select("source_file", start, further_line)
+
+
+def _looks_whole(width: int) -> Column:
+    """Whether a line, taken by itself, has `width` complete fields."""
+    with_quotes = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{{width - 1}}}\r?\z"
+    line = F.col("line")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), line.rlike(with_quotes)).otherwise(commas == width - 1)
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.where(~line.isin("", "\r")).select(*_LINE, without_cr.alias("record"))

@@ -28,10 +28,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def count_names(spark: SparkSession, folder: str) -> int:
-    """The number of names in a folder, without fetching them one by one."""
-    file_system, path = resolve(spark, folder)
-    return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+def has_csv_files(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a `.csv` file, or a folder with one somewhere below it."""
+    file_system, path = resolve(spark, location)
+    found = file_system.listFiles(path, True)
+    while found.hasNext():
+        if found.next().getPath().getName().lower().endswith(".csv"):
+            return True
+    return False
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -46,16 +50,22 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str, draft_folder: str) -> None:
     """Create a file that appears whole or not at all, by way of a draft. It must be new."""
-    file_system, path = resolve(spark, location)
-    _, draft = resolve(spark, f"{draft_folder}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{draft_folder}/_draft-{uuid.uuid4().hex}"
+    file_system, path = resolve(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    move(spark, draft, location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Nothing is ever overwritten."""
+    file_system, path = resolve(spark, target)
     file_system.mkdirs(path.getParent())
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"{location} was created by another writer")
+    if file_system.exists(path) or not file_system.rename(resolve(spark, source)[1], path):
+        raise FileExistsError(f"{target} was created by another writer")
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

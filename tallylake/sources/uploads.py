@@ -8,6 +8,7 @@ array's size, and would split every text again to evaluate it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,9 @@ OTHER = "other"
 # The records of a large upload are handed to separate tasks in blocks of this size.
 BLOCK_RECORDS = 10_000
 
+# The most columns that the tables of one folder may have together.
+MAX_COLUMNS = 100_000
+
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV file below a folder as an upload, numbered in the order of modification.
@@ -73,20 +77,25 @@ def upload_headers(uploads: DataFrame) -> DataFrame:
     return with_costly_columns(firsts, {"header": _header(F.col("header"))})
 
 
-def upload_records(uploads: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
+def upload_records(
+    uploads: DataFrame, block_records: int = BLOCK_RECORDS, feed: Column | None = None
+) -> DataFrame:
     """One row per record: `file_id`, `feed`, `header`, `record_no`, `fields` and `malformed`.
 
     Empty fields are null, and a short record is padded with nulls to its header's length. A record
     with more fields than the header is malformed. So that it is not lost from view, a file without
-    records has one row in which the last three columns are null.
+    records has one row in which the last three columns are null. `feed` replaces `feed_of_upload`.
     """
-    return records_of(upload_blocks(uploads, block_records))
+    return records_of(upload_blocks(uploads, block_records, feed))
 
 
-def upload_blocks(uploads: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
+def upload_blocks(
+    uploads: DataFrame, block_records: int = BLOCK_RECORDS, feed: Column | None = None
+) -> DataFrame:
     """Each upload's record texts in blocks, spread over the cluster however large one file is."""
     records = F.regexp_extract_all(without_byte_order_mark("csv_text"), F.lit(RECORD), 0)
-    files = uploads.select("file_id", feed_of_upload().alias("feed"), records.alias("records"))
+    feed = feed_of_upload() if feed is None else feed
+    files = uploads.select("file_id", feed.alias("feed"), records.alias("records"))
     last_no = F.greatest(F.size("records") - 1, F.lit(1))
 
     def block_from(first_no: Column) -> Column:
@@ -129,6 +138,25 @@ def upload_cells(records: DataFrame) -> DataFrame:
     )
 
 
+def columns_by_feed(records: DataFrame) -> dict[str, list[str]]:
+    """All header names of each feed, by their first place in a header."""
+    found = (
+        records.select("feed", "header")
+        .distinct()
+        .select("feed", F.posexplode("header").alias("place", "name"))
+        .groupBy("feed", "name")
+        .agg(F.min("place").alias("place"))
+        .select("feed", "place", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The uploads have more than {MAX_COLUMNS} different columns")
+    columns = defaultdict(list)
+    for feed, _, name in sorted(found):
+        columns[feed].append(name)
+    return dict(columns)
+
+
 def is_well_formed() -> Column:
     """Whether a row of `upload_records` is a record that fits its header."""
     return F.col("malformed").eqNullSafe(False)

@@ -8,11 +8,15 @@ from pathlib import Path
 
 import pytest
 
-from tallylake.sources.csv_files import scan_csv, scan_records, with_record_numbers, write_csv
+from tallylake.plans.bronze import run_bronze
+from tallylake.plans.silver import run_silver
+from tallylake.sources.csv_files import scan_csv, scan_records, with_record_numbers
+from tallylake.sources.exports import write_csv
+from tallylake.sources.lake import BRONZE, QUARANTINE, SILVER
 from tests.support import assert_same_rows, at, rows_of, settings, table
 
 TEXTS = [None, " x ", "NA", "a,b", '"', '""', "\\", 'a\\"b', "\n", "a\n\nb", "a\r\nb"]
-TEXTS += ["#", "é😀", '\x00"', "x\r", "a\nlooks,whole\nb", "\ufeff"]
+TEXTS += ["#", "é😀", '\x00"', "x\r", "a\nlooks,whole\nb", "\N{BYTE ORDER MARK}"]
 RECORDS = list(itertools.product(TEXTS, repeat=2))
 
 
@@ -21,62 +25,81 @@ def write_file(path, records, line_end="\n", encoding="utf-8", header="ab"):
         csv.writer(file, lineterminator=line_end).writerows([header, [], *records])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**30, 100], ids=["whole", "split"])
-def test_records_survive_with_their_numbers(spark, at_either_size, tmp_path, whole_file_bytes):
+def in_splits_of(spark, size):
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+
+
+@pytest.mark.parametrize("split_bytes", [2**30, 400], ids=["whole", "split"])
+def test_records_survive_with_their_numbers(spark, at_either_size, tmp_path, split_bytes):
     files = {"unix.csv": RECORDS, "windows.csv": RECORDS[::-1], "small.csv": RECORDS[:2]}
     write_file(tmp_path / "unix.csv", files["unix.csv"])
     write_file(tmp_path / "windows.csv", files["windows.csv"], "\r\n", "utf-8-sig")
     write_file(tmp_path / "small.csv", files["small.csv"])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        records = scan_records(spark, str(tmp_path), "ab", whole_file_bytes).checkpoint()
-    if whole_file_bytes == 2**30:
-        files["windows.csv"] = [
-            [text and text.replace("\r\n", "\n") for text in record] for record in RECORDS[::-1]
-        ]
-    numbered = with_record_numbers(records).select("source_file", "record_no", "a", "b")
+    with in_splits_of(spark, split_bytes):
+        accepted, malformed = scan_records(spark, str(tmp_path), "ab")
+    numbered = with_record_numbers(accepted).select("source_file", "record_no", "a", "b")
     assert_same_rows(
         [(Path(file).name, *rest) for file, *rest in rows_of(numbered)],
         [(name, n, *record) for name, each in files.items() for n, record in enumerate(each, 1)],
     )
+    assert malformed.isEmpty()
+
+
+@pytest.mark.parametrize("split_bytes", [2**30, 16], ids=["whole", "split"])
+def test_any_file_goes_to_silver_and_nothing_is_cut_off(spark, lake, tmp_path, split_bytes):
+    lines = ['1,"x\r\ny"', '2,27" screen', "3,12,50", '4,"a\nb",c', "5", "5", '6,"open', "7,z"]
+    (tmp_path / "returns.csv").write_bytes("\r\n".join(["", "n,seq", *lines]).encode())
+    (tmp_path / "notes.txt").write_text("no table")
+    with in_splits_of(spark, split_bytes):
+        assert run_bronze(str(tmp_path), lake) == ["returns"]
+    kept = [("1", "x\r\ny"), ("2", '27" screen'), ("7", "z"), ("5", None)]
+    assert_same_rows(lake.read(BRONZE, "returns").select("n", "seq_"), [*kept, kept[-1]])
+    set_aside = lake.read(QUARANTINE, "returns").select("seq.position", "record")
+    assert_same_rows(set_aside, [(4, lines[2]), (5, lines[3]), (9, lines[6])])
+    run_silver(lake, ["returns"])
+    assert_same_rows(lake.read(SILVER, "returns").drop("seq"), kept)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**30, 1], ids=["whole", "split"])
-def test_all_files_must_share_a_header_with_the_declared_columns(spark, tmp_path, whole_file_bytes):
+def test_all_files_must_share_a_header_with_the_declared_columns(spark, tmp_path):
     def read(columns):
-        return rows_of(scan_records(spark, str(tmp_path), columns, whole_file_bytes).select(*"ab"))
+        return rows_of(scan_records(spark, str(tmp_path), columns).accepted.select(*"ab"))
 
     write_file(tmp_path / "first file.csv", ["123"], encoding="utf-8-sig", header="bxa")
     assert read("ab") == [("3", "1")]
-    with pytest.raises(Exception, match="does not conform"):
+    with pytest.raises(ValueError, match="does not conform"):
         read("abc")
     write_file(tmp_path / "second.csv", ["123"], header="abx")
-    with pytest.raises(Exception, match="does not conform"):
+    with pytest.raises(ValueError, match="does not conform"):
         read("ab")
 
 
-@pytest.mark.parametrize("line", ['1,27" screen', '1,"never closed'])
-def test_a_stray_quote_cannot_swallow_the_records_of_a_split_file(spark, tmp_path, line):
-    (tmp_path / "stray.csv").write_text(f"\na,b\n{line}\n2,x\n")
-    with pytest.raises(Exception, match="Stray quote in .*stray.csv, 1 lines below"):
-        scan_records(spark, str(tmp_path), "ab", whole_file_bytes=1).collect()
-
-
-def test_types_are_inferred_or_declared(spark, tmp_path):
+def test_types_are_inferred_or_declared_and_a_long_record_is_an_error(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text("i,gap,flag,day\n1,NA,true,2025-01-02\n2,3,FALSE,never\n")
     inferred = scan_csv(spark, str(path))
     assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "boolean", "string"]
     assert rows_of(inferred) == [(1, None, True, "2025-01-02"), (2, 3.0, False, "never")]
-    declared = scan_csv(spark, str(path), "day timestamp_ntz, gap bigint", multi_line=False)
+    declared = scan_csv(spark, str(path), "day timestamp_ntz, gap bigint")
     assert rows_of(declared) == [(at("2025-01-02"), None), (None, 3)]
+    path.write_text("amount\n12,50\n")
+    with pytest.raises(ValueError, match="Malformed record in .*table.csv, 1 lines below"):
+        scan_csv(spark, str(path))
 
 
 def test_other_tools_can_read_an_export_and_a_new_one_replaces_it(spark, tmp_path):
-    moment = at("0001-03-10 02:30:00.000001")
-    write_csv(spark.range(5), str(tmp_path))
+    moment, folder = at("0001-03-10 02:30:00.000001"), tmp_path / "the export"
+    write_csv(spark.range(5), str(folder))
     df = table(spark, "v string, t timestamp_ntz", [(text, moment) for text in TEXTS])
+    assert_same_rows(write_csv(df, str(folder)), rows_of(df))
     read = []
-    for path in Path(write_csv(df, str(tmp_path))).glob("*.csv"):
+    for path in folder.rglob("*.csv"):
         with open(path, newline="", encoding="utf-8") as file:
             read += [(row["v"] or None, at(row["t"])) for row in csv.DictReader(file)]
     assert_same_rows(read, rows_of(df))
+
+
+def test_an_export_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "mine.csv").write_text("a\n")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["mine.csv"]
