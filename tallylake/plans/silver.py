@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import or_zero
@@ -14,6 +14,7 @@ from tallylake.functions.text import null_if_missing
 from tallylake.operators.audits import cleaning_audit
 from tallylake.operators.cleaning import clean_achats, clean_clients, clean_table
 from tallylake.operators.keyed import distinct_rows
+from tallylake.operators.rows import project
 from tallylake.operators.staging import stage
 from tallylake.plans.bronze import named_records
 from tallylake.schemas import (
@@ -26,7 +27,8 @@ from tallylake.schemas import (
     SEQ,
 )
 from tallylake.session import in_parallel
-from tallylake.sources.lake import AUDIT, BRONZE, SILVER, Lake, write_tables
+from tallylake.sources.exports import write_csv
+from tallylake.sources.lake import AUDIT, BRONZE, EXPORTS, SILVER, Lake, write_tables
 from tallylake.sources.uploads import OTHER, has_columns, is_well_formed, upload_records
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,32 @@ def run_silver(lake: Lake, tables: Sequence[str] = tuple(FEED_COLUMNS)) -> DataF
     return reduce(DataFrame.unionByName, audits.values())
 
 
+def export_silver(
+    lake: Lake, location: str | None = None, tables: Sequence[str] = tuple(FEED_COLUMNS)
+) -> dict[str, DataFrame]:
+    """Export silver tables as CSV to `<location>/<name>`, and return each as read back.
+
+    A feed is exported with just its declared columns. By default the exports lie in the lake.
+    """
+
+    def export(name: str) -> DataFrame:
+        stored = lake.read(SILVER, name).drop(SEQ)
+        folder = location or f"{lake.root}/{EXPORTS}/{SILVER}"
+        rows = project(stored, FEED_COLUMNS.get(name, stored.columns))
+        return write_csv(rows, f"{folder}/{name}")
+
+    return in_parallel(lake.spark, {name: partial(export, name) for name in tables})
+
+
+def can_be_cleaned() -> Column:
+    """Whether an upload's header has all that the cleaner of its feed needs."""
+    return (
+        F.when(F.col("feed") == CLIENTS, has_columns(CLIENT_COLUMNS))
+        .when(F.col("feed") == ACHATS, has_columns(REQUIRED_ACHAT_COLUMNS))
+        .otherwise(F.size("header") > 0)
+    )
+
+
 def clean_other_records(records: DataFrame) -> DataFrame:
     """The fallback rule per upload: drop empty records, and all but the first of equal ones."""
     fields = F.transform("fields", lambda value: null_if_missing(value)).alias("fields")
@@ -74,16 +102,10 @@ def run_silver_per_upload(uploads: DataFrame, lake: Lake) -> DataFrame:
     The rows go to one silver table per cleaner, with their `file_id`. A file that lacks a column
     which its cleaner needs is reported as failed and stops no other.
     """
-    feed = F.col("feed")
-    accepted = (
-        F.when(feed == CLIENTS, has_columns(CLIENT_COLUMNS))
-        .when(feed == ACHATS, has_columns(REQUIRED_ACHAT_COLUMNS))
-        .otherwise(F.size("header") > 0)
-    )
-    records = stage(upload_records(uploads).withColumn("accepted", accepted))
+    records = stage(upload_records(uploads).withColumn("accepted", can_be_cleaned()))
 
     def accepted_from(name: str) -> DataFrame:
-        return records.where(F.col("accepted") & (feed == name))
+        return records.where(F.col("accepted") & (F.col("feed") == name))
 
     clients = named_records(accepted_from(CLIENTS), CLIENT_COLUMNS)
     achats = named_records(accepted_from(ACHATS), ACHAT_COLUMNS)

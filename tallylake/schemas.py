@@ -11,6 +11,16 @@ CLIENT_COLUMNS = ("id_client", "nom", "email", "date_inscription", "pays")
 ACHAT_COLUMNS = ("id_achat", "id_client", "date_achat", "montant", "produit")
 FEED_COLUMNS = {CLIENTS: CLIENT_COLUMNS, ACHATS: ACHAT_COLUMNS}
 
+SILVER_SCHEMAS = {
+    CLIENTS: (
+        "id_client bigint, nom string, email string, date_inscription timestamp_ntz, pays string"
+    ),
+    ACHATS: (
+        "id_achat bigint, id_client bigint, date_achat timestamp_ntz, montant double, "
+        "produit string"
+    ),
+}
+
 # A purchase is unusable without these.
 REQUIRED_ACHAT_COLUMNS = ("id_achat", "id_client", "date_achat", "montant")
 

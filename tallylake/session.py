@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+_PARALLEL_ACTIONS = 16
+
 # None of these affects a result, so the library works in any other session too.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -78,7 +80,7 @@ def in_parallel(
     """
     if len(actions) <= 1:
         return {key: action() for key, action in actions.items()}
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _PARALLEL_ACTIONS)) as pool:
         futures = {
             key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()

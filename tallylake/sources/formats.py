@@ -1,4 +1,4 @@
-"""The file formats that tables are stored and exported in."""
+"""The file formats that tables are exported in."""
 
 from __future__ import annotations
 
@@ -13,8 +13,6 @@ class FileFormat:
     options: dict[str, str] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
-
 # One text column, one line per row, as for JSON Lines.
 LINES = FileFormat("text", {"lineSep": "\n"})
 

@@ -6,27 +6,30 @@ Spark's overwrite mode deletes a table before writing it again. Here every write
     gold/agg_daily/write=5f0c.../part-00000.parquet
     gold/agg_daily/_commits/00000001.json
 
-Readers follow the newest commit, so they never see half a write. Nothing is ever deleted; see
-`Table.unused_folders`. A table may have one writer at a time.
+Readers follow the newest commit, so they never see half a write. No write deletes anything; see
+`Table.free_replaced` and `Table.unused_paths`. A table may have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallylake.operators.joins import lookup
+from tallylake.operators.rows import project
+from tallylake.operators.staging import stage, stage_scope
 from tallylake.session import in_parallel, scratch_folder
 from tallylake.sources import files
-from tallylake.sources.formats import PARQUET, FileFormat
 from tallylake.sources.literal import literal_table
 
 log = logging.getLogger(__name__)
@@ -40,12 +43,20 @@ QUARANTINE = "quarantine"
 AUDIT = "audit"
 EXPORTS = "exports"
 MODELS = "models"
+WORK = "work"
+
+# Compaction merges files of less than half this size into files of about this size.
+TARGET_FILE_BYTES = 128 * 2**20
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _WRITE = "write="
+_COMPACTED = f"{_WRITE}compacted-"
 _WRITERS_PER_PARTITION = 16
 
+# The names of the write folders that this process has made. It never removes from any other.
+_own_writes: set[str] = set()
+
 
 class MissingTableError(LookupError):
     """The table has no completed write."""
@@ -70,16 +81,15 @@ class Table:
 
     spark: SparkSession
     location: str
-    file_format: FileFormat = PARQUET
     marks: Mapping[str, str] = field(default_factory=dict)
 
     def once(self, job: str, run: object) -> Table:
         """The same table for one run of a job, which writes it at most once."""
-        return Table(self.spark, self.location, self.file_format, {**self.marks, job: str(run)})
+        return Table(self.spark, self.location, {**self.marks, job: str(run)})
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return files.count_names(self.spark, self._commits) > 0
+        return self._latest_number() > 0
 
     def is_done(self) -> bool:
         """Whether a write with these marks has been completed."""
@@ -90,16 +100,24 @@ class Table:
         commit = self._latest()
         return commit.marks if commit else {}
 
+    def partition_columns(self) -> list[str]:
+        """The columns that the table has a subfolder for each value of."""
+        return self._required().partition_by
+
     def paths(self) -> list[str]:
         """The folders and files that hold the current rows, for other tools to read."""
         return [f"{self.location}/{path}" for path in self._required().paths]
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, which may be removed while no job is running."""
-        commit = self._latest()
-        used = {_folder_of(path) for path in commit.paths} if commit else set()
-        names = files.list_names(self.spark, self.location)
-        return [f"{self.location}/{n}" for n in names if n.startswith(_WRITE) and n not in used]
+    def unused_paths(self) -> list[str]:
+        """What replaced or failed writes left, which may be removed while no job is running."""
+        return [f"{self.location}/{path}" for path in self._unused()]
+
+    def free_replaced(self) -> None:
+        """Remove the unused paths that this process wrote. DataFrames read from them go stale."""
+        for path in self._unused():
+            if _folder_of(path) in _own_writes:
+                file_system, own_path = files.resolve(self.spark, f"{self.location}/{path}")
+                file_system.delete(own_path, True)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the returned DataFrame."""
@@ -112,11 +130,14 @@ class Table:
             return self.read()
         return self._write(df, self._latest(), [], partition_by)
 
-    def append(self, df: DataFrame) -> DataFrame:
-        """Add rows without touching the stored ones. Columns that a side lacks read as null."""
+    def append(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows without touching the stored ones. Columns that a side lacks read as null.
+
+        `partition_by` applies to a new table; an existing one keeps its own.
+        """
         commit = self._latest()
         if commit is None or self.is_done():
-            return self.replace(df)
+            return self.replace(df, partition_by)
         return self._write(df, commit, commit.paths, commit.partition_by)
 
     def rewrite(self, affected: Transform, change: Transform) -> DataFrame:
@@ -127,19 +148,23 @@ class Table:
         if self.is_done():
             return self.read()
         commit = self._required()
-        stored = self._scan(commit, commit.paths, with_file=True)
-        hits = affected(stored).select("_file").distinct().collect()
-        touched = {_relative(hit["_file"]) for hit in hits}
-        opened = {_folder_of(path) for path in touched}
-        neighbours = {p for p in map(_relative, stored.inputFiles()) if _folder_of(p) in opened}
-        kept = [path for path in commit.paths if _folder_of(path) not in opened]
-        kept += sorted(neighbours - touched)
-        rows = change(self._scan(commit, sorted(touched)))
-        return self._write(rows, commit, kept, commit.partition_by)
-
-    def compact(self) -> DataFrame:
-        """Rewrite the rows into well-sized files, after many small writes."""
-        return self.replace(self.read().hint("rebalance"), self._required().partition_by)
+        touched = _files_of(affected(self._scan(commit, commit.paths, with_file=True)))
+        rows = change(self._scan(commit, touched))
+        return self._write(rows, commit, self._without(commit.paths, touched), commit.partition_by)
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Merge the small files of each partition. Other files stay, and a repeat does nothing."""
+        commit = self._required()
+        listing = self.spark.read.load(self.paths(), "binaryFile", recursiveFileLookup=True)
+        with stage_scope():
+            bins = stage(_bins(listing, file_bytes))
+            if not (small := _files_of(bins)):
+                return self.read()
+            binned = lookup(self._scan(commit, small, with_file=True), bins, ["_file"])
+            tasks = bins.agg(F.max("_bin")).first()[0] + 1
+            rows = binned.repartitionById(tasks, "_bin").drop("_file", "_bin")
+            kept = self._without(commit.paths, small)
+            return self._write(rows, commit, kept, commit.partition_by, compacted=True)
 
     @property
     def _commits(self) -> str:
@@ -148,8 +173,12 @@ class Table:
     def _commit_file(self, number: int) -> str:
         return f"{self._commits}/{number:08d}.json"
 
+    def _latest_number(self) -> int:
+        names = files.list_names(self.spark, self._commits)
+        return max((int(n[:8]) for n in names if re.fullmatch(r"[0-9]{8}\.json", n)), default=0)
+
     def _latest(self) -> _Commit | None:
-        number = files.count_names(self.spark, self._commits)
+        number = self._latest_number()
         if not number:
             return None
         return _Commit(**json.loads(files.read_text(self.spark, self._commit_file(number))))
@@ -160,27 +189,52 @@ class Table:
             raise MissingTableError(f"No table has been written at {self.location}")
         return commit
 
+    def _unused(self) -> list[str]:
+        commit = self._latest()
+        folders = [n for n in files.list_names(self.spark, self.location) if n.startswith(_WRITE)]
+        return self._without(folders, commit.paths if commit else [])
+
+    def _without(self, paths: Iterable[str], left_out: Collection[str]) -> list[str]:
+        """The fewest paths that cover `paths` but for `left_out`. Other folders are not opened."""
+        left_out = set(left_out)
+        opened = {path[: cut.start()] for path in left_out for cut in re.finditer("/", path)}
+        pending, rest = list(paths), []
+        while pending:
+            path = pending.pop()
+            if path in opened:
+                names = files.list_names(self.spark, f"{self.location}/{path}")
+                pending += [f"{path}/{name}" for name in names if name[0] not in "._"]
+            elif path not in left_out:
+                rest.append(path)
+        return sorted(rest)
+
     def _scan(self, commit: _Commit, paths: Sequence[str], with_file: bool = False) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         if not paths:
-            return literal_table(self.spark, [], schema)
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
-        if commit.partition_by:
-            reader = reader.option("basePath", self.location)
-        rows = reader.schema(schema).load([f"{self.location}/{path}" for path in paths])
+            rows, file = literal_table(self.spark, [], schema), F.lit("")
+        else:
+            options = {"basePath": self.location} if commit.partition_by else {}
+            reader = self.spark.read.options(**options).schema(schema)
+            rows = reader.parquet(*[f"{self.location}/{path}" for path in paths])
+            file = F.col("_metadata.file_path")
         if with_file:
-            return rows.withColumn("_file", F.col("_metadata.file_path"))
-        return rows.select(*schema.names) if commit.partition_by else rows
+            return project(rows.withColumn("_file", file), [*schema.names, "_file"])
+        return project(rows, schema.names) if commit.partition_by else rows
 
     def _write(
-        self, df: DataFrame, last: _Commit | None, kept: list[str], partition_by: Sequence[str]
+        self,
+        df: DataFrame,
+        last: _Commit | None,
+        kept: list[str],
+        partition_by: Sequence[str],
+        compacted: bool = False,
     ) -> DataFrame:
         schema = _widen(StructType.fromJson(last.schema), df.schema) if kept else df.schema
-        folder = f"{_WRITE}{uuid.uuid4()}"
-        if partition_by:
+        folder = f"{_COMPACTED if compacted else _WRITE}{uuid.uuid4()}"
+        if partition_by and not compacted:
             df = _gather_partitions(df, partition_by)
-        writer = df.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.partitionBy(*partition_by).save(f"{self.location}/{folder}")
+        _own_writes.add(folder)
+        df.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
 
         commit = _Commit(
             number=last.number + 1 if last else 1,
@@ -211,9 +265,9 @@ class Lake:
         """The same lake for one run of a job, in which each table is written at most once."""
         return Lake(self.spark, self.root, {**self.marks, job: str(run)})
 
-    def table(self, layer: str, name: str, file_format: FileFormat = PARQUET) -> Table:
+    def table(self, layer: str, name: str) -> Table:
         """A table of this lake, whether or not it has been written."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", file_format, self.marks)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", self.marks)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -263,6 +317,28 @@ def _gather_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return salted.hint("rebalance", *partition_by, "_writer").drop("_writer")
 
 
+def _bins(listing: DataFrame, file_bytes: int) -> DataFrame:
+    """Each `_file` that is worth merging, and the number of the new file that it goes to, `_bin`."""
+    partition, in_bin = Window.partitionBy("partition"), Window.partitionBy("partition", "_bin")
+    all_bins = Window.orderBy("partition", "_bin")
+    bytes_before = F.sum("length").over(partition.orderBy("_file")) - F.col("length")
+    # What one compaction wrote counts as one source, and is not merged with itself again.
+    source = F.regexp_replace("_file", f"(/{_COMPACTED}[^/]+)/.*", "$1")
+    return (
+        listing.select(F.col("_metadata.file_path").alias("_file"), "length")
+        .where(2 * F.col("length") < file_bytes)
+        .withColumn("partition", F.regexp_extract("_file", f".*/{_WRITE}[^/]+(.*)/", 1))
+        .withColumn("_bin", F.floor(bytes_before / file_bytes))
+        .withColumn("_is_mixed", F.min(source).over(in_bin) != F.max(source).over(in_bin))
+        .where("_is_mixed")
+        .select("_file", (F.dense_rank().over(all_bins) - 1).alias("_bin"))
+    )
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return sorted(_relative(file) for (file,) in rows.select("_file").distinct().collect())
+
+
 def _widen(stored: StructType, incoming: StructType) -> StructType:
     for column in incoming:
         if column.name in stored.names:

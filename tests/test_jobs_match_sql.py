@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -56,7 +57,16 @@ def test_exported_gold_tables_equal_the_stored_ones(spark, awkward_dir, lake):
     assert_same_rows(manifest.drop("location"), stated(awkward_dir, "gold_control_totals"))
     for name in GOLD_TABLES:
         stored = [[None if v == "" else v for v in row] for row in rows_of(lake.read(GOLD, name))]
-        assert_same_rows(lake.table(EXPORTS, f"{name}_csv", CSV).read(), stored)
+        reader = spark.read.options(**CSV.options).schema(lake.read(GOLD, name).schema)
+        assert_same_rows(reader.csv(f"{lake.root}/{EXPORTS}/{name}_csv"), stored)
+
+
+def test_a_second_export_of_documents_replaces_the_first(spark, awkward_dir, lake):
+    for _ in range(2):
+        warehouse.export_fact_documents(spark, awkward_dir, lake.root)
+    parts = Path(lake.root, EXPORTS, "fact_purchases_documents").rglob("part-*")
+    found = [json.loads(line).values() for part in parts for line in part.read_bytes().splitlines()]
+    assert_same_rows(list(map(tuple, found)), stated(awkward_dir, "fact_document_fields"))
 
 
 def test_exported_documents_hold_exactly_the_fact(spark, data_dir):
