@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from tallylake.sources.lake import Table
 # The month under which purchases without a time are stored.
 NO_MONTH = "none"
 
-_READ_THROUGH = "read_through"
+_READ_THROUGH, _INCREMENT = "read_through", "increment"
 _DAILY_SUMS = ("transactions", "revenue", "amounts")
 
 
@@ -37,7 +38,7 @@ def merge_into(
     stored in key order, so old keys settle into files that later batches no longer touch.
     """
     if not table.exists():
-        return table.replace(combine(batch.limit(0), batch))
+        return table.replace(combine(batch.limit(0), batch).orderBy(*key))
     batch = stage_unless_small(batch)
     return table.rewrite(
         affected=lambda stored: matching_rows(stored, batch, key),
@@ -57,45 +58,67 @@ def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFra
     return stored.where(F.col(column).between(span["low"], span["high"]))
 
 
-def merge_purchases(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The history with each batch row in place of all stored rows of its purchase id.
+def start_history(table: Table, achats: DataFrame) -> None:
+    """Store purchases, in id order, as the history that `merge_purchases` adds to."""
+    rows = as_facts(achats).select(*ACHAT_COLUMNS).orderBy("id_achat")
+    table.replace(rows.withColumns({"merge_action": F.lit("kept"), "batch": F.lit("")}))
 
-    `merge_action` tells `inserted`, `updated` and `kept` rows apart. The history is shuffled only
-    as far as its ids, unless a large part of it is being replaced.
+
+def merge_purchases(table: Table, batch: DataFrame) -> DataFrame:
+    """Put each batch row in place of all stored rows of its purchase id, and return the history.
+
+    Only files that hold such an id are written again. `merge_action` tells what this batch did to
+    a row: `inserted`, `updated` or `kept`. A repeat of the last batch is known by its content.
     """
-    key = ["id_achat"]
-    history = as_facts(history).select(*ACHAT_COLUMNS)
-    batch = stage(batch.select(*ACHAT_COLUMNS))
-    replaced = stage(lookup(history.select(*key), batch.select(*key), key, "left_semi").distinct())
-    kept = lookup(history, replaced, key, "left_anti").withColumn("merge_action", F.lit("kept"))
-    incoming = lookup(batch, replaced.withColumn("merge_action", F.lit("updated")), key)
-    return incoming.fillna({"merge_action": "inserted"}).unionByName(kept)
+    key, batch = ["id_achat"], stage(batch.select(*ACHAT_COLUMNS))
+    digest = str(batch.agg(F.bit_xor(F.xxhash64(*ACHAT_COLUMNS))).first()[0])
+
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        replaced = stage(lookup(stored.select(*key), batch, key, "left_semi").distinct())
+        incoming = lookup(batch, replaced.withColumn("merge_action", F.lit("updated")), key)
+        incoming = incoming.fillna({"merge_action": "inserted"}).withColumn("batch", F.lit(digest))
+        return incoming.unionByName(lookup(stored, replaced, key, "left_anti"))
+
+    merged = merge_into(table.once("merge", digest), batch, key, combine)
+    action = F.when(F.col("batch") == digest, F.col("merge_action")).otherwise("kept")
+    return merged.select(*ACHAT_COLUMNS, action.alias("merge_action"))
 
 
 def update_daily(table: Table, achats: DataFrame) -> DataFrame:
     """Add the purchases loaded since the last call to a stored daily aggregate.
 
-    How far `loaded_at` has been read is committed with the rows, so no load counts twice. Stored
-    sums are added to, never recomputed. `change_type` says what the last increment did to each day
-    (`new`, `revised` or `kept`), and `revenue_before` what its revenue was until then. The first
-    load is no increment.
+    How far `loaded_at` has been read is committed with the sums, and so are the rows that bear
+    that very stamp. A row that lands later under the same stamp therefore counts, and none counts
+    twice. Stored sums are added to, never recomputed. `change_type` says what the last increment
+    did to each day (`new`, `revised` or `kept`), and `revenue_before` what its revenue was until
+    then. The first load is no increment.
     """
-    read_through = table.stored_marks().get(_READ_THROUGH)
-    if read_through:
-        achats = achats.where(F.col("loaded_at") > F.lit(read_through).cast("timestamp_ntz"))
-    newest = achats.agg(F.max("loaded_at").cast("string")).first()[0] or read_through or ""
-    table = table.once(_READ_THROUGH, newest)
-    if not table.is_done():
-        label = F.lit(newest if table.exists() else "first load")
+    marks, loaded_at = table.stored_marks(), F.col("loaded_at")
+    fresh = as_facts(achats).select(*ACHAT_COLUMNS, "date", "loaded_at")
+    last, at_mark = marks.get(_INCREMENT), fresh.limit(0)
+    if last:
+        at_mark = _rows_at_mark(table, last).read()
+    if marks.get(_READ_THROUGH):
+        mark = F.lit(marks[_READ_THROUGH]).cast("timestamp_ntz")
+        stragglers = fresh.where(loaded_at == mark).exceptAll(at_mark)
+        fresh = stragglers.union(fresh.where(loaded_at > mark))
+
+    newest = fresh.agg(F.max(loaded_at).cast("string")).first()[0]
+    if newest or not last:
+        last = uuid.uuid4().hex
+        label = last if table.exists() else "first load"
+        is_newest = loaded_at == F.lit(newest).cast("timestamp_ntz")
+        _rows_at_mark(table, last).replace(at_mark.union(fresh).where(is_newest))
         increment = (
-            drop_missing(as_facts(achats), ["date"])
+            drop_missing(fresh, ["date"])
             .groupBy("date")
             .agg(transactions(), revenue(), F.count("montant").alias("amounts"))
-            .withColumns({"revenue_before": F.lit(None).cast("double"), "increment": label})
+            .withColumns({"revenue_before": F.lit(None).cast("double"), "increment": F.lit(label)})
         )
-        merge_into(table, increment, ["date"], _add_increment)
+        marked = table.once(_READ_THROUGH, newest or "").once(_INCREMENT, last)
+        merge_into(marked, increment, ["date"], _add_increment)
 
-    untouched = F.col("increment") != newest
+    untouched = F.col("increment") != last
     change_type = F.when(untouched, "kept").when(F.col("revenue_before").isNull(), "new")
     revenue_before = F.when(untouched, F.col("revenue")).otherwise(F.col("revenue_before"))
     return table.read().select(
@@ -110,8 +133,12 @@ def update_daily(table: Table, achats: DataFrame) -> DataFrame:
 
 def store_by_month(table: Table, achats: DataFrame) -> DataFrame:
     """Store purchases with one partition per `year_month`."""
-    month = F.coalesce(year_month("date_achat"), F.lit(NO_MONTH)).alias("year_month")
-    return table.replace(as_facts(achats).select(*ACHAT_COLUMNS, month), ["year_month"])
+    return table.replace(_with_month(as_facts(achats).select(*ACHAT_COLUMNS)), ["year_month"])
+
+
+def append_by_month(table: Table, achats: DataFrame) -> DataFrame:
+    """Add purchases, unchanged, to a table with one partition per `year_month`."""
+    return table.append(_with_month(achats), ["year_month"])
 
 
 def backfill_months(table: Table, months: Sequence[str]) -> DataFrame:
@@ -147,6 +174,14 @@ def version_history(clients: DataFrame) -> DataFrame:
     )
 
 
+def _with_month(achats: DataFrame) -> DataFrame:
+    return achats.withColumn("year_month", F.coalesce(year_month("date_achat"), F.lit(NO_MONTH)))
+
+
+def _rows_at_mark(table: Table, increment: str) -> Table:
+    return Table(table.spark, f"{table.location}/rows_at_mark/{increment}")
+
+
 def _add_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:
     both = stored.withColumn("_is_new", F.lit(False)).unionByName(
         increment.withColumn("_is_new", F.lit(True))

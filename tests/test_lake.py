@@ -10,12 +10,21 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallylake.operators.staging import stage, stage_scope
-from tallylake.plans.incremental import backfill_months, merge_into, store_by_month, update_daily
+from tallylake.jobs import warehouse
+from tallylake.operators.staging import stage, stage_fixed_point, stage_scope
+from tallylake.plans.incremental import (
+    backfill_months,
+    merge_into,
+    merge_purchases,
+    start_history,
+    store_by_month,
+    update_daily,
+)
+from tallylake.plans.maintenance import maintain
 from tallylake.schemas import INPUT_SCHEMAS
 from tallylake.session import in_parallel, shared_folder
-from tallylake.sources.lake import GOLD, Lake, MissingTableError, scan_tables, write_tables
-from tests.support import assert_same_rows, at, rows_of, table
+from tallylake.sources.lake import GOLD, SILVER, Lake, MissingTableError, scan_tables, write_tables
+from tests.support import assert_same_rows, at, input_rows, query_view, rows_of, table
 
 
 def purchases(spark, *rows):
@@ -43,7 +52,7 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, lake)
     first_folders = stored.paths()
     assert rows_of(stored.replace(first.where("id = 2"))) == [(2,)]
     assert first.count() == 3
-    assert stored.unused_folders() == first_folders
+    assert stored.unused_paths() == first_folders
 
 
 def test_appending_widens_the_schema_but_never_changes_a_type(spark, lake):
@@ -107,6 +116,81 @@ def test_an_increment_counts_once_and_is_not_read_again(spark, lake):
         assert_same_rows(update_daily(stored, purchases(spark, *visible)), expected)
 
 
+def test_a_row_that_lands_later_under_the_same_stamp_counts_once(spark, lake):
+    stored, row = lake.table(GOLD, "daily"), ("2024-01-01", 1.0, "2024-01-02")
+    for copies in (1, 2, 2, 3):
+        daily = update_daily(stored, purchases(spark, *[row] * copies))
+        assert rows_of(daily.select("transactions", "revenue")) == [(copies, copies)]
+
+
+def test_successive_deliveries_all_survive_and_spare_other_files(spark, as_if_large, lake):
+    def rows(keys, amount):
+        full = [(key, 1, None, amount, "x", None) for key in keys]
+        return table(spark, INPUT_SCHEMAS["lake_achats"], full)
+
+    history = lake.table(SILVER, "history")
+    start_history(history, rows(range(80), 1.0))
+    before = set(history.read().inputFiles())
+    merge_purchases(history, rows([79, 100], 2.0))
+    for _ in range(2):
+        merged = merge_purchases(history, rows([100, 200], 3.0))
+        changed = merged.where("montant > 1").select("id_achat", "montant", "merge_action")
+        assert_same_rows(changed, [(79, 2, "kept"), (100, 3, "updated"), (200, 3, "inserted")])
+    assert merged.count() == 82 and len(before - set(merged.inputFiles())) == 1 < len(before)
+
+
+def test_stray_and_missing_commit_files_do_no_harm(spark, lake):
+    stored = lake.table(GOLD, "numbers")
+    for size in (1, 2):
+        stored.replace(spark.range(size))
+    commits = Path(stored.location, "_commits")
+    (commits / "00000001.json").unlink()
+    for stray in ("notes.txt", "00000009.json.bak"):
+        (commits / stray).touch()
+    assert stored.append(spark.range(1)).count() == 3
+
+
+def test_compaction_keeps_every_row_once_and_a_repeat_changes_nothing(spark, awkward_dir, lake):
+    months = warehouse.compact_lake_table(spark, awkward_dir, lake.root)
+    select = """
+        SELECT coalesce(year_month, 'none'), count(*), coalesce(sum(montant), 0),
+               count(DISTINCT date_trunc('quarter', loaded_at)), 1
+        GROUP BY year_month
+    """
+    assert_same_rows(months.drop("files_before"), query_view(awkward_dir, "facts", select))
+    assert months.where("files_before < loads").isEmpty()
+    stored = lake.table(SILVER, "loaded_purchases")
+    assert_same_rows(stored.read().drop("year_month"), input_rows(awkward_dir, "lake_achats"))
+    on_disk = set(Path(stored.location).rglob("*"))
+    assert sum(path.suffix == ".parquet" for path in on_disk) == months.count()
+    warehouse.compact_lake_table(spark, awkward_dir, lake.root)
+    assert set(Path(stored.location).rglob("*")) == on_disk
+
+
+def test_maintenance_frees_only_what_this_run_wrote(spark, lake):
+    stored = lake.table(GOLD, "numbers")
+    stored.replace(spark.range(3))
+    [replaced] = map(Path, stored.paths())
+    stored.replace(spark.range(5))
+    earlier_run, foreign = (Path(stored.location, name) for name in ("write=earlier", "mine"))
+    for folder in (earlier_run, foreign):
+        folder.mkdir()
+    assert maintain(lake, ["gold/numbers"]) == [str(earlier_run)]
+    assert earlier_run.exists() and foreign.exists() and not replaced.exists()
+    assert stored.read().count() == 5 and len(stored.read().inputFiles()) == 1
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = []
+
+    def is_done(df):
+        passes.append(Path(urlparse(df.inputFiles()[0]).path))
+        return df.first().id == 3
+
+    stage_fixed_point(spark.range(1), lambda df: df.selectExpr("id + 1 AS id"), is_done)
+    assert [file.exists() for file in passes] == [False, False, False, True]
+
+
 def test_a_lake_without_a_root_lies_in_the_shared_folder(spark):
     assert Lake.open(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
