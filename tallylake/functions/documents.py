@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,30 +19,33 @@ JSON_OPTIONS = {
 
 _JSON_NUMBER = r"-?(?:(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|Infinity)"
 
+# A name that no document can know, and so cannot forge.
+_END = f"end{uuid.uuid4().hex[:16]}"
+
 
 def to_document(columns: Iterable[ColumnOrName]) -> Column:
     """One flat JSON object holding these columns, with explicit nulls."""
     return F.to_json(F.struct(*map(as_column, columns)), {"ignoreNullFields": "false"})
 
 
-def strict_json(text: ColumnOrName, value_type: str) -> Column:
-    """Parse text that is exactly one JSON value of the given type, else give null.
+def json_fields(text: ColumnOrName, names: Iterable[str], arrays: Iterable[str] = ()) -> Column:
+    """A struct with the text of each named field; null unless `text` is exactly one JSON object.
 
-    On its own, `from_json` returns the readable part of a broken text and ignores whatever follows
-    the first value. Parsing the text inside a frame shows whether the parser reached the end.
+    The fields in `arrays` are read as arrays of JSON texts, and must not be anything else.
     """
-    framed = F.from_json(
-        F.concat(F.lit('{"_values":['), as_column(text), F.lit('],"_reached_end":true}')),
-        f"_values array<{value_type}>, _reached_end boolean, _corrupt string",
-        JSON_OPTIONS,
+    fields = [f"`{name}`: string" for name in names] + [f"`{n}`: array<string>" for n in arrays]
+    return _strictly(
+        text,
+        f"struct<{', '.join(fields)}, {_END}: int>",
+        f'{{"{_END}":1}}',
+        is_end=lambda value: value[_END] == 1,
+        finish=lambda value: value.dropFields(_END),
     )
-    is_whole = framed["_corrupt"].isNull() & framed["_reached_end"]
-    return F.when(is_whole & (F.size(framed["_values"]) == 1), F.get(framed["_values"], 0))
 
 
-def json_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
-    """A struct with the text of each named field; null unless `text` is a JSON object."""
-    return strict_json(text, f"struct<{', '.join(f'`{name}`: string' for name in names)}>")
+def json_elements(text: ColumnOrName) -> Column:
+    """The text of each element; null unless `text` is exactly one JSON array."""
+    return _strictly(text, "array<string>", f'["{_END}"]', lambda value: F.get(value, 0) == _END)
 
 
 def quote_numbers(text: ColumnOrName, names: Iterable[str]) -> Column:
@@ -50,5 +54,35 @@ def quote_numbers(text: ColumnOrName, names: Iterable[str]) -> Column:
     Spark passes a number with a fraction through a double even when it is asked for text, which
     would change an id such as `9007199254740993.0`. A string comes through as written.
     """
-    field = "|".join(map(re.escape, names))
+    field = "|".join("".join(map(_plain_or_escaped, name)) for name in names)
     return F.regexp_replace(as_column(text), rf'("(?:{field})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+
+
+def _plain_or_escaped(character: str) -> str:
+    return rf"(?:{re.escape(character)}|\\u(?i:{ord(character):04x}))"
+
+
+def _strictly(
+    text: ColumnOrName,
+    value_type: str,
+    end_value: str,
+    is_end: Callable[[Column], Column],
+    finish: Callable[[Column], Column] = as_column,
+) -> Column:
+    """Parse a text that is one JSON value, by putting it in an array before an `end_value`.
+
+    On its own, `from_json` returns the readable part of a broken text and ignores whatever follows
+    the first value. Only if the text is one whole value does the end value come second.
+    """
+    parsed = F.from_json(
+        F.concat(F.lit(f'{{"{_END}":['), as_column(text), F.lit(f",{end_value}]}}")),
+        f"{_END} array<{value_type}>, _corrupt string",
+        JSON_OPTIONS,
+    )
+
+    def first_if_whole(frame: Column) -> Column:
+        first, second = F.get(frame[_END], 0), F.get(frame[_END], 1)
+        return F.when(frame["_corrupt"].isNull() & is_end(second), finish(first))
+
+    # As the argument of a function, the text is parsed once however often the result is used.
+    return F.get(F.transform(F.array(parsed), first_if_whole), 0)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import or_zero
 from tallylake.functions.columns import ColumnOrName, as_column
-from tallylake.functions.documents import JSON_OPTIONS, json_fields, quote_numbers, strict_json
+from tallylake.functions.documents import JSON_OPTIONS, json_elements, json_fields, quote_numbers
 from tallylake.functions.parsing import read_as, to_timestamp_or_null
 from tallylake.functions.text import strip
 from tallylake.functions.times import seconds_between
 from tallylake.operators.rows import drop_missing, with_costly_columns
+from tallylake.operators.skew import spread
 
 ENVELOPE, ARRAY, FAILED = "envelope", "array", "failed"
 ENVELOPE_TIMES = ("latest_written_at", "api_time")
@@ -34,32 +35,45 @@ def open_payloads(df: DataFrame, payload: ColumnOrName) -> DataFrame:
     # Each parser sees only the payloads that begin the way it expects.
     an_object = F.when(text.rlike(r"\A\s*+\{"), text)
     an_array = F.when(text.rlike(r"\A\s*+\["), text)
+    # Only an object that fails is parsed again, in case its `data` is merely no array.
+    no_data = F.lit(None).cast("array<string>")
+    an_envelope = F.coalesce(
+        json_fields(an_object, ENVELOPE_TIMES, arrays=["data"]),
+        json_fields(an_object, [*ENVELOPE_TIMES, "data"]).withField("data", no_data),
+    )
     parsed = with_costly_columns(
         with_costly_columns(df, {"_payload": as_column(payload)}),
-        {
-            "_envelope": json_fields(an_object, ENVELOPE_TIMES),
-            "_array": strict_json(an_array, "array<string>"),
-        },
+        {"_envelope": an_envelope, "_array": json_elements(an_array)},
     )
     envelope, array = F.col("_envelope"), F.col("_array")
     outcome = F.when(envelope.isNotNull(), ENVELOPE).when(array.isNotNull(), ARRAY)
-    enclosed = F.from_json(text, "data array<string>", JSON_OPTIONS)["data"]
     return parsed.select(
         *df.columns,
         outcome.otherwise(FAILED).alias("outcome"),
-        F.when(envelope.isNotNull(), enclosed).otherwise(array).alias("data"),
+        F.coalesce(envelope["data"], array).alias("data"),
         *[to_timestamp_or_null(envelope[name]).alias(name) for name in ENVELOPE_TIMES],
     )
 
 
-def parse_envelope(df: DataFrame, payload: ColumnOrName, fields: Mapping[str, str]) -> DataFrame:
-    """One row per document of each payload, with `element_no`, its typed fields and both times."""
-    opened = open_payloads(df, quote_numbers(strip(payload), fields))
-    # The outer form keeps Spark from parsing `data` a second time to test whether it is empty.
-    elements = opened.select("*", F.posexplode_outer("data").alias("_offset", "_element"))
-    texts = F.from_json("_element", ", ".join(f"`{name}` string" for name in fields), JSON_OPTIONS)
-    return with_costly_columns(drop_missing(elements, ["_offset"]), {"_fields": texts}).select(
-        *df.columns,
+def parse_envelope(df: DataFrame, payload: str, fields: Mapping[str, str]) -> DataFrame:
+    """In place of each `payload`, a row per document: `element_no`, typed fields and both times.
+
+    A payload is only split where it is read. Its documents are parsed and typed across the cluster.
+    """
+    text = strip(payload)
+    # Elements come out as text, so a string that begins like an object is marked to tell it apart.
+    marked = F.regexp_replace(text, r'([\[,]\s*+")(?=\{|\\u007[bB])', "$1_")
+    text = F.when(text.contains('"{') | text.contains('"\\u007'), marked).otherwise(text)
+    others = df.drop(payload).columns
+    # The outer form keeps Spark from computing `data` a second time to test whether it is empty.
+    elements = open_payloads(df, quote_numbers(text, fields)).select(
+        *others, *ENVELOPE_TIMES, F.posexplode_outer("data").alias("_offset", "_element")
+    )
+    elements = spread(drop_missing(elements, ["_offset"]), *others, "_offset")
+    an_object = F.when(F.col("_element").startswith("{"), F.col("_element"))
+    texts = F.from_json(an_object, ", ".join(f"`{name}` string" for name in fields), JSON_OPTIONS)
+    return with_costly_columns(elements, {"_fields": texts}).select(
+        *others,
         (F.col("_offset") + 1).alias("element_no"),
         *[read_as(F.col("_fields")[name], kind).alias(name) for name, kind in fields.items()],
         *ENVELOPE_TIMES,
