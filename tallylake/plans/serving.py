@@ -7,12 +7,12 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
 from tallylake.functions.amounts import finite_or_null, total
-from tallylake.functions.documents import json_fields, to_document
+from tallylake.functions.documents import JSON_OPTIONS, json_fields, to_document
 from tallylake.functions.times import (
     display_timestamp,
     iso_timestamp,
@@ -24,6 +24,7 @@ from tallylake.operators.rows import FLOATING, map_columns, project, trim_string
 from tallylake.operators.staging import constants_of
 from tallylake.schemas import KEY, WRITTEN_AT
 from tallylake.session import in_parallel
+from tallylake.sources.exports import write_export
 from tallylake.sources.formats import LINES
 from tallylake.sources.lake import EXPORTS, SERVING, Lake, Table, scan_tables
 
@@ -42,7 +43,7 @@ ENDPOINTS = {
 # The endpoints whose freshness a dashboard shows: all but the dimensions.
 WATCHED_ENDPOINTS = tuple(name for name in ENDPOINTS if not name.startswith("dim_"))
 
-# A larger collection is exported as several envelopes of about this many documents.
+# A collection is exported in numbered pages of about this many documents.
 ENVELOPE_DOCUMENTS = 5_000
 
 _BOOKKEEPING = (KEY, "doc_id", WRITTEN_AT)
@@ -123,19 +124,20 @@ def freshness_report(stamps: DataFrame, api_time: datetime, now: datetime) -> Da
 def as_documents(rows: DataFrame) -> DataFrame:
     """Each row as the JSON text `document`, with times as ISO text and nulls spelled out.
 
-    An imported document keeps its original text, so that fields unknown to us survive.
+    An imported document keeps the fields that it came with, those unknown to us too.
     """
     shown = _render_times(map_columns(rows, FLOATING, finite_or_null))
     document = to_document(_visible_columns(shown))
     if "doc_json" in rows.columns:
-        document = F.coalesce(_original_document(), document)
+        times = [name for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")]
+        document = F.coalesce(_original_document(times), document)
     return shown.select(document.alias("document"))
 
 
 def export_documents(table: DataFrame, lake: Lake, name: str) -> DataFrame:
     """Export a table as JSON Lines with stripped text, and return the lines as `document`."""
-    export = lake.table(EXPORTS, f"{name}_documents", LINES)
-    return export.replace(as_documents(trim_strings(table)))
+    location = f"{lake.root}/{EXPORTS}/{name}_documents"
+    return write_export(as_documents(trim_strings(table)), location, LINES)
 
 
 def serve_envelope(
@@ -144,26 +146,34 @@ def serve_envelope(
     now: datetime | None = None,
     envelope_documents: int = ENVELOPE_DOCUMENTS,
 ) -> DataFrame:
-    """Export an endpoint whole, as lines of `{"data": [...], "latest_written_at", "api_time"}`.
+    """Export an endpoint whole, one envelope per line, and return the lines as `payload`.
 
-    A small collection gives one envelope, an empty one too. Returns the lines as `payload`.
+    An envelope has `data`, its number `page` from 1, the number of `pages`, the `total` number of
+    documents, `latest_written_at` and `api_time`. An empty collection has one page too.
     """
     collection = collection_of(lake, endpoint).read()
-    times = F.struct(
-        iso_timestamp(F.max(WRITTEN_AT)).alias("latest_written_at"),
-        iso_timestamp(time_literal(now or utc_now())).alias("api_time"),
-    )
-    summary = collection.agg(F.count("*").alias("size"), times.alias("times"))
-    size, times_json = summary.select("size", to_document([F.col("times.*")])).first()
-
-    documents = as_documents(collection.withColumnRenamed(KEY, "id_client"))
-    pages = math.ceil(size / envelope_documents)
-    # A row's place in the stored files separates equal documents, and is the same after a retry.
-    page = [F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(pages))] if pages > 1 else []
+    size, newest = collection.agg(F.count("*"), iso_timestamp(F.max(WRITTEN_AT))).first()
+    pages = max(1, math.ceil(size / envelope_documents))
+    described = {
+        "page": F.col("page") + 1,
+        "pages": F.lit(pages),
+        "total": F.lit(size),
+        "latest_written_at": F.lit(newest).cast("string"),
+        "api_time": iso_timestamp(time_literal(now or utc_now())),
+    }
+    description = to_document(value.alias(name) for name, value in described.items())
     data = F.array_join(F.collect_list("document"), ",")
-    envelope = F.concat(F.lit('{"data":['), data, F.lit("]," + times_json.removeprefix("{")))
-    envelopes = documents.groupBy(*page).agg(envelope.alias("payload")).select("payload")
-    return lake.table(EXPORTS, endpoint, LINES).replace(envelopes)
+    envelope = F.concat(F.lit('{"data":['), data, F.lit("],"), F.substr(description, F.lit(2)))
+    # A row's place in the stored files separates equal documents, and is the same after a retry.
+    page = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(pages))
+    envelopes = (
+        as_documents(collection.withColumnRenamed(KEY, "id_client"))
+        .withColumn("page", page)
+        .unionByName(lake.spark.range(0, pages, 1, 1).toDF("page"), allowMissingColumns=True)
+        .groupBy("page")
+        .agg(envelope.alias("payload"))
+    )
+    return write_export(envelopes.select("payload"), f"{lake.root}/{EXPORTS}/{endpoint}", LINES)
 
 
 def serve_envelopes(
@@ -188,14 +198,18 @@ def serve_envelopes(
     )
 
 
-def _original_document() -> Column:
-    """An imported document on one line and without bookkeeping; null unless it is a JSON object."""
-    text = F.replace(F.replace("doc_json", F.lit("\r")), F.lit("\n"))
-    fields = F.from_json(text, "map<string, variant>")
-    tidied = F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*_BOOKKEEPING)))
-    needs_tidying = text.rlike(f'"(?:{"|".join(_BOOKKEEPING)})"')
+def _original_document(times: Iterable[str]) -> Column:
+    """An imported document with its rendered `times` and no bookkeeping; null unless an object."""
+
+    def rendered(name: Column, value: Column) -> Column:
+        for time in times:
+            value = F.when(name == time, F.col(time).cast("variant")).otherwise(value)
+        return value
+
+    fields = F.from_json("doc_json", "map<string, variant>", JSON_OPTIONS)
+    shown = F.map_filter(fields, lambda name, _: ~name.isin(*_BOOKKEEPING))
     is_object = json_fields("doc_json", [KEY]).isNotNull()
-    return F.when(is_object, F.when(needs_tidying, tidied).otherwise(text))
+    return F.when(is_object, F.to_json(F.transform_values(shown, rendered)))
 
 
 def _render_times(df: DataFrame) -> DataFrame:
