@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallylake.jobs.common import country_revenue, customers, facts
+from tallylake.jobs.common import WRITE_TIME, country_revenue, customers, facts, facts_with_country
 from tallylake.operators import star
-from tallylake.operators.staging import checkpoint
-from tallylake.plans.publish import import_store, typed_documents
+from tallylake.operators.staging import checkpoint, stage
+from tallylake.plans.gold import summaries
+from tallylake.plans.publish import APPEND, import_store, publish, typed_documents
 from tallylake.reports import dashboard, selections
+from tallylake.session import in_parallel
 from tallylake.sources.inputs import read_input
-from tallylake.sources.lake import GOLD, Lake
+from tallylake.sources.lake import GOLD, Lake, write_tables
 
 
 def dashboard_default_view(
@@ -26,15 +30,40 @@ def dashboard_default_view(
 ) -> DataFrame:
     """The figures of all panels, as the dashboard first opens or under the given filters."""
     rows = facts(spark, data_dir)
+    groupings = {key: rows.groupBy(key).agg(*star.additive_sums()) for key in ("id_client", "date")}
+    sums = in_parallel(spark, {key: partial(checkpoint, df) for key, df in groupings.items()})
+    buyers = sums["id_client"].agg(F.count("id_client")).scalar()
+    located = sums["id_client"].join(customers(spark, data_dir, "pays"), "id_client")
     tables = {
         "fact_purchases": rows,
-        "kpis": star.kpis(rows),
-        "agg_daily": checkpoint(star.agg_daily(rows)),
-        "revenue_by_country": country_revenue(spark, data_dir),
+        "kpis": star.kpis_from_sums(sums["date"]).withColumn("unique_customers", buyers),
+        "agg_daily": sums["date"],
+        "revenue_by_country": star.rolled_up(located, "pays"),
     }
     return dashboard.stack_panels(dashboard.panels(tables, start, end, countries, products))
 
 
+def dashboard_from_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    written_at: datetime = WRITE_TIME,
+) -> DataFrame:
+    """Append only the five aggregates, on two nights, and show all that they give the dashboard."""
+    lake = Lake.open(spark, lake_root)
+    passes = {
+        "sums": lambda: stage(star.day_country_sums(facts_with_country(spark, data_dir))),
+        "products": lambda: stage(star.stats_by_product(facts(spark, data_dir))),
+    }
+    sums, products = in_parallel(spark, passes).values()
+    aggregates = {name: rows for name, rows in summaries(sums).items() if name != "dim_date"}
+    stored = list(write_tables(aggregates | {"stats_by_product": products}, lake, GOLD))
+    for night in (written_at - timedelta(1), written_at):
+        publish(lake, stored, night, APPEND)
+    unfiltered = dashboard.dashboard(lake, countries=[], products=[])
+    return dashboard.stack_panels(unfiltered, dashboard.FIGURE_PANELS + dashboard.OPTION_PANELS)
+
+
 def dashboard_served_view(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

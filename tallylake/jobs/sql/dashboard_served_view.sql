@@ -9,10 +9,10 @@ WITH choices AS (
 ), rankable AS (
     SELECT panel, label, $number(amount) AS revenue FROM choices
     UNION ALL
-    SELECT 'country', pays, $total(montant) FROM served_facts GROUP BY pays
+    SELECT 'country', pays, $total(montant) FROM current_facts GROUP BY pays
     HAVING 'revenue_by_country' NOT IN (SELECT collection_name FROM served_docs)
     UNION ALL
-    SELECT 'product', produit, $total(montant) FROM served_facts GROUP BY produit
+    SELECT 'product', produit, $total(montant) FROM current_facts GROUP BY produit
     HAVING 'stats_by_product' NOT IN (SELECT collection_name FROM served_docs)
 ), tiles AS (
     SELECT coalesce(
@@ -20,7 +20,7 @@ WITH choices AS (
                 FROM serve_kpi_snapshot),
                [$total(montant), count(*), $total(montant) / greatest(count(*), 1)]
            ) || [count(DISTINCT id_client)] AS figures
-    FROM served_facts
+    FROM current_facts
 )
 SELECT 'kpi' AS panel, unnest([1, 2, 3, 4]) AS place,
        unnest(['total_revenue', 'total_transactions', 'avg_order_value', 'unique_customers'])
@@ -30,7 +30,7 @@ FROM tiles
 UNION ALL
 -- This states a store that has monthly documents but no daily ones.
 SELECT 'daily', row_number() OVER (ORDER BY day)::INT, day::VARCHAR, $total(montant)
-FROM (SELECT date::DATE AS day, montant FROM served_facts WHERE date IS NOT NULL)
+FROM (SELECT date_achat::DATE AS day, montant FROM current_facts WHERE date_achat IS NOT NULL)
 GROUP BY day
 UNION ALL
 SELECT 'monthly', place, strftime(month_start, '%Y-%m'), revenue FROM dashboard_monthly_series
@@ -46,5 +46,5 @@ UNION ALL
 SELECT 'recent',
        row_number() OVER (ORDER BY date_achat DESC, id_achat DESC, montant DESC)::INT AS place,
        id_achat::VARCHAR, montant
-FROM served_facts
+FROM current_facts
 QUALIFY place <= 100

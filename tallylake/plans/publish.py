@@ -7,6 +7,7 @@ column. Documents imported from an earlier store also keep their `doc_id` and or
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import nan_to_null
 from tallylake.functions.times import time_literal, utc_now
-from tallylake.operators.column_types import coerce_by_name, promote_key
+from tallylake.operators.column_types import cast_columns, coerce_by_name, promote_key
 from tallylake.operators.keyed import arrival_order, latest_per_key, upsert_by_key
 from tallylake.operators.rows import FLOATING, map_columns, trim_strings, with_json_fields
 from tallylake.operators.staging import stage_unless_small
+from tallylake.operators.star import as_facts
 from tallylake.schemas import CLIENT_ATTRIBUTES, GOLD_TABLES, KEY, SERVED_FIELDS, WRITTEN_AT
 from tallylake.session import in_parallel
 from tallylake.sources.lake import GOLD, SERVING, Lake, scan_tables, write_tables
@@ -29,19 +31,42 @@ UPSERT, APPEND, REPLACE, SKIPPED = "upsert", "append", "replace", "skipped"
 KEYLESS_COLLECTIONS = tuple(name for name in GOLD_TABLES if name != "dim_client")
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """A table's key, or `None` for none, and the types of columns whose names would mislead."""
+
+    key: str | None
+    types: Mapping[str, str] = field(default_factory=dict)
+
+
 def stamp_written_at(df: DataFrame, now: datetime | None = None) -> DataFrame:
     """Give all rows the same write time, by default the current UTC time."""
     return df.withColumn(WRITTEN_AT, time_literal(now or utc_now()))
 
 
-def prepare_documents(table: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Strip text, choose types and the key by column name, turn NaN into null and stamp."""
-    typed = promote_key(coerce_by_name(trim_strings(table)))
+def prepare_documents(
+    table: DataFrame, now: datetime | None = None, declared: Declaration | None = None
+) -> DataFrame:
+    """Strip text, type the columns, promote the key, turn NaN into null and stamp.
+
+    What is not `declared` is chosen by column name.
+    """
+    overrides = declared.types if declared else {}
+    types = {name: kind for name, kind in overrides.items() if name in table.columns}
+    typed = cast_columns(coerce_by_name(trim_strings(table), leave=types), types)
+    if declared is None or declared.key:
+        typed = promote_key(typed, declared and declared.key)
     return stamp_written_at(map_columns(typed, FLOATING, nan_to_null), now)
 
 
 def publish_table(
-    table: DataFrame, lake: Lake, name: str, now: datetime | None = None, keyless: str = REPLACE
+    table: DataFrame,
+    lake: Lake,
+    name: str,
+    now: datetime | None = None,
+    keyless: str = REPLACE,
+    declared: Declaration | None = None,
+    partition_by: Sequence[str] = (),
 ) -> str:
     """Publish one table to the collection `name`, and return the mode that was used.
 
@@ -50,10 +75,10 @@ def publish_table(
     """
     if keyless not in (REPLACE, APPEND):
         raise ValueError(f"keyless must be {REPLACE!r} or {APPEND!r}, not {keyless!r}")
-    documents = prepare_documents(table, now)
+    documents = prepare_documents(table, now, declared)
     collection = lake.table(SERVING, name)
     if KEY not in documents.columns:
-        (collection.append if keyless == APPEND else collection.replace)(documents)
+        (collection.append if keyless == APPEND else collection.replace)(documents, partition_by)
         return keyless
     if collection.exists():
         collection.replace(upsert_by_key(collection.read(), documents, KEY))
@@ -67,6 +92,7 @@ def publish(
     tables: Sequence[str] = GOLD_TABLES,
     now: datetime | None = None,
     keyless: str = REPLACE,
+    declarations: Mapping[str, Declaration] | None = None,
 ) -> DataFrame:
     """Publish gold tables with one write time, and report on each collection.
 
@@ -75,7 +101,13 @@ def publish(
     now = now or utc_now()
     gold = scan_tables(lake, GOLD, tables)
     before = _collections(lake, tables)
-    writes = {name: partial(publish_table, gold[name], lake, name, now, keyless) for name in gold}
+
+    def publish_one(name: str) -> str:
+        declared = (declarations or {}).get(name)
+        layout = lake.table(GOLD, name).partition_columns()
+        return publish_table(gold[name], lake, name, now, keyless, declared, layout)
+
+    writes = {name: partial(publish_one, name) for name in gold}
     modes = dict.fromkeys(tables, SKIPPED) | in_parallel(lake.spark, writes)
     return _publish_report(lake, modes, before, gold, _collections(lake, tables))
 
@@ -122,7 +154,16 @@ def remove_repeated_facts(lake: Lake) -> DataFrame:
     of documents that each stands for.
     """
     collection = lake.table(SERVING, "fact_purchases")
-    stored = collection.read().drop("_copies")
+    return collection.replace(_newest_per_purchase(collection.read()))
+
+
+def current_facts(documents: DataFrame) -> DataFrame:
+    """The served purchases as reports count them: each id once, and dated by `date_achat`."""
+    return as_facts(_newest_per_purchase(documents.drop("doc_json")))
+
+
+def _newest_per_purchase(documents: DataFrame) -> DataFrame:
+    stored = documents.drop("_copies")
     recency = F.struct(*write_order(stored), F.xxhash64(*SERVED_FIELDS["fact_purchases"]))
     newest = (
         stored.where(F.col("id_achat").isNotNull())
@@ -134,7 +175,7 @@ def remove_repeated_facts(lake: Lake) -> DataFrame:
         .select("document.*", "_copies")
     )
     unmatched = stored.where(F.col("id_achat").isNull()).withColumn("_copies", F.lit(1))
-    return collection.replace(newest.unionByName(unmatched))
+    return newest.unionByName(unmatched)
 
 
 def pending_client_changes(customers: DataFrame, served: DataFrame) -> DataFrame:

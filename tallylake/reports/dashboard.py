@@ -20,8 +20,8 @@ from tallylake.operators import star
 from tallylake.operators.keyed import latest_per_key
 from tallylake.operators.ordered import in_order, position
 from tallylake.operators.rows import drop_missing, filter_date_range, filter_in
-from tallylake.operators.staging import checkpoint
-from tallylake.plans.publish import write_order
+from tallylake.operators.staging import checkpoint, stage
+from tallylake.plans.publish import current_facts, write_order
 from tallylake.plans.serving import ENDPOINTS, WATCHED_ENDPOINTS, freshness_report, write_stamps
 from tallylake.schemas import ACHAT_COLUMNS
 from tallylake.sources.lake import SERVING, Lake, MissingTableError, scan_tables
@@ -30,6 +30,9 @@ DEFAULT_CHOICES = 5
 TOP_PRODUCTS = 20
 RECENT_TRANSACTIONS = 100
 
+FIGURE_PANELS = ("kpi", "daily", "monthly", "country", "product", "recent")
+OPTION_PANELS = ("country_option", "product_option")
+
 KPI_TILES = ("total_revenue", "total_transactions", "avg_order_value", "unique_customers")
 
 Choices = Collection[str] | None
@@ -43,18 +46,22 @@ def dashboard(
     products: Choices = None,
     now: datetime | None = None,
 ) -> dict[str, DataFrame]:
-    """The `panels` over the serving layer, plus `freshness` and the date picker's `bounds`."""
+    """The `panels` over whatever the serving layer holds, and its `freshness`.
+
+    Repeated publishes change nothing: every figure and purchase counts by its newest document.
+    """
     served = scan_tables(lake, SERVING, [ENDPOINTS[name] for name in WATCHED_ENDPOINTS])
-    if "fact_purchases" not in served:
-        raise MissingTableError(f"No purchases have been published in {lake.root}")
-    now, facts = now or utc_now(), served["fact_purchases"]
-    filled = {name: rows for name, rows in served.items() if rows is facts or not rows.isEmpty()}
-    if "kpis" in filled:
-        filled["kpis"] = kpi_snapshot(filled["kpis"])
+    if not served:
+        raise MissingTableError(f"Nothing has been published in {lake.root}")
+    now, tables = now or utc_now(), dict(served)
+    if (facts := tables.pop("fact_purchases", None)) is not None:
+        tables = {name: rows for name, rows in tables.items() if not rows.isEmpty()}
+        tables["fact_purchases"] = stage(current_facts(facts))
+    if "kpis" in tables:
+        tables["kpis"] = kpi_snapshot(tables["kpis"])
     return {
         "freshness": freshness_report(write_stamps(served), now, now),
-        "bounds": date_bounds(filled.get("agg_daily"), facts),
-        **panels(filled, start, end, countries, products),
+        **panels(tables, start, end, countries, products),
     }
 
 
@@ -65,45 +72,55 @@ def panels(
     countries: Choices = None,
     products: Choices = None,
 ) -> dict[str, DataFrame]:
-    """The panels `kpi`, `daily`, `monthly`, `country`, `product` and `recent`, by name.
+    """The `FIGURE_PANELS`, the `OPTION_PANELS` and the date picker's `bounds`, by name.
 
-    `tables` holds gold tables or their collections, of which only `fact_purchases` is required.
-    For countries and products, `None` is the default selection and an empty list is everything.
+    `tables` holds gold tables or their collections. A panel that has neither its aggregate nor
+    `fact_purchases` is left out. For countries and products, `None` is the default selection and an
+    empty list is everything.
     """
-    facts, daily = tables["fact_purchases"], tables.get("agg_daily")
-
-    def stored(name: str, key: str, fallback: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return newest_documents(tables[name], key) if name in tables else fallback(facts)
-
-    by_country = stored("revenue_by_country", "pays", star.revenue_by_country)
-    by_product = stored("stats_by_product", "produit", star.revenue_by_product)
-    if countries is None:
-        by_country = default_selection(by_country, "pays")
-    if products is None:
-        by_product = default_selection(by_product, "produit")
-    monthly = tables.get("agg_monthly", star.monthly_revenue(daily_revenue(daily, facts)))
-    kpis = tables["kpis"] if "kpis" in tables else kpis_from_fact(facts)
-    return {
-        "kpi": kpis.withColumn("unique_customers", unique_customers(facts).scalar()),
-        "daily": revenue_trend(daily, facts, start, end),
-        "monthly": monthly_series(monthly),
-        "country": top_countries(by_country, countries),
-        "product": top_products(by_product, products),
-        "recent": recent_transactions(facts),
-    }
-
-
-def stack_panels(by_name: Mapping[str, DataFrame]) -> DataFrame:
-    """All `panels` in one long table of `panel`, `place`, `label` and `figure`."""
-    tiles = [
-        F.struct(
-            F.lit(place).alias("place"),
-            F.lit(name).alias("tile"),
-            F.col(name).cast("double").alias("value"),
-        )
-        for place, name in enumerate(KPI_TILES, 1)
-    ]
-    rows = {**by_name, "kpi": by_name["kpi"].select(F.inline(F.array(*tiles)))}
+    facts, shown = tables.get("fact_purchases"), {}
+
+    def source(name: str, key: str, fallback: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        if name in tables:
+            return newest_revenue(tables[name], key)
+        return None if facts is None else fallback(facts)
+
+    if "kpis" in tables or facts is not None:
+        shown["kpi"] = tables["kpis"] if "kpis" in tables else kpis_from_fact(facts)
+        if facts is not None and "unique_customers" not in shown["kpi"].columns:
+            customers = unique_customers(facts).scalar()
+            shown["kpi"] = shown["kpi"].withColumn("unique_customers", customers)
+    if (daily := source("agg_daily", "date", star.agg_daily)) is not None:
+        shown["bounds"] = date_bounds(daily, facts)
+        shown["daily"] = revenue_trend(daily, facts, start, end)
+        shown["monthly"] = monthly_series(star.monthly_revenue(daily))
+    if "agg_monthly" in tables:
+        shown["monthly"] = monthly_series(tables["agg_monthly"])
+    if (rows := source("revenue_by_country", "pays", star.revenue_by_country)) is not None:
+        chosen = default_selection(rows, "pays") if countries is None else rows
+        shown["country"] = top_countries(chosen, countries)
+        shown["country_option"] = _options(rows, "pays")
+    if (rows := source("stats_by_product", "produit", star.revenue_by_product)) is not None:
+        chosen = default_selection(rows, "produit") if products is None else rows
+        shown["product"] = top_products(chosen, products)
+        shown["product_option"] = _options(rows, "produit")
+    if facts is not None:
+        shown["recent"] = recent_transactions(facts)
+    return shown
+
+
+def stack_panels(
+    by_name: Mapping[str, DataFrame], names: Sequence[str] = FIGURE_PANELS
+) -> DataFrame:
+    """The named `panels`, as far as they exist, as rows of `panel`, `place`, `label`, `figure`."""
+    rows = dict(by_name)
+    if "kpi" in rows:
+        tiles = [
+            F.struct(F.lit(place), F.lit(name), F.col(name).cast("double").alias("value"))
+            for place, name in enumerate(KPI_TILES, 1)
+            if name in rows["kpi"].columns
+        ]
+        rows["kpi"] = rows["kpi"].select(F.inline(F.array(*tiles))).toDF("place", "tile", "value")
     label_and_figure = {
         "kpi": (F.col("tile"), "value"),
         "daily": (F.col("date"), "revenue"),
@@ -111,18 +128,27 @@ def stack_panels(by_name: Mapping[str, DataFrame]) -> DataFrame:
         "country": (F.col("pays"), "revenue"),
         "product": (F.col("produit"), "revenue"),
         "recent": (F.col("id_achat"), "montant"),
+        "country_option": (F.col("pays"), F.col("is_default").cast("double")),
+        "product_option": (F.col("produit"), F.col("is_default").cast("double")),
     }
     stacked = [
         rows[panel].select(F.lit(panel), "place", label.cast("string"), figure)
         for panel, (label, figure) in label_and_figure.items()
+        if panel in rows and panel in names
     ]
     return reduce(DataFrame.union, stacked).toDF("panel", "place", "label", "figure")
 
 
-def newest_documents(rows: DataFrame, key: str) -> DataFrame:
-    """Where repeated publishes left several documents for a key, only the newest of them."""
-    order = write_order(rows)
-    return latest_per_key(rows, [key], order) if order else rows
+def newest_revenue(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's `revenue` by its newest write, where repeated publishes left several.
+
+    Rows of one publish add up, as stripping may have made their keys equal.
+    """
+    rows, order = drop_missing(rows, [key]), write_order(rows)
+    if order:
+        writes = rows.groupBy(key, *order).agg(F.sum("revenue").alias("revenue"))
+        rows = latest_per_key(writes, [key], order)
+    return rows.select(key, "revenue")
 
 
 def kpi_snapshot(served_kpis: DataFrame) -> DataFrame:
@@ -172,8 +198,8 @@ def date_bounds(daily: DataFrame | None, facts: DataFrame) -> DataFrame:
 
 def daily_revenue(daily: DataFrame | None, facts: DataFrame) -> DataFrame:
     """`date` and `revenue` from the daily table, or else from the fact."""
-    days = star.agg_daily(facts) if daily is None else newest_documents(daily, "date")
-    return drop_missing(days, ["date"]).select(day_of("date").alias("date"), "revenue")
+    days = star.agg_daily(facts) if daily is None else newest_revenue(daily, "date")
+    return days.select(day_of("date").alias("date"), "revenue")
 
 
 def revenue_trend(
@@ -188,8 +214,7 @@ def monthly_series(monthly: DataFrame) -> DataFrame:
     months = monthly.select(
         month_start("year_month").alias("month_start"), "revenue", *write_order(monthly)
     )
-    newest = newest_documents(drop_missing(months, ["month_start"]), "month_start")
-    return sort_by_time(newest.select("month_start", "revenue"), "month_start")
+    return sort_by_time(newest_revenue(months, "month_start"), "month_start")
 
 
 def sort_by_time(series: DataFrame, column: str) -> DataFrame:
@@ -258,6 +283,12 @@ def recent_transactions(
     return _placed(newest.select(*shown, day_of("date_achat").alias("date")), order)
 
 
+def _options(rows: DataFrame, column: str) -> DataFrame:
+    """The choices of a table with one row for each, in name order, with the default ones marked."""
+    options = _placed(rows.select(column), [F.col(column)])
+    return options.withColumn("is_default", F.col("place") <= DEFAULT_CHOICES)
+
+
 def _placed(few_rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number the rows of one panel, which has been aggregated or cut to what a screen shows."""
     return few_rows.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

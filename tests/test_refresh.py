@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from tallylake import Lake
 from tallylake.operators import star
 from tallylake.plans import serving
+from tallylake.plans.deliveries import apply_delivery
 from tallylake.plans.gold import run_gold
-from tallylake.plans.publish import APPEND, import_store, publish, remove_repeated_facts
+from tallylake.plans.publish import (
+    APPEND,
+    Declaration,
+    import_store,
+    publish,
+    remove_repeated_facts,
+)
 from tallylake.plans.refresh import refresh
 from tallylake.reports.dashboard import dashboard, stack_panels
 from tallylake.reports.responses import parse_envelope
@@ -130,6 +137,10 @@ def test_a_fact_partitioned_by_day_has_the_same_rows(shop, lake):
     fact = lake.read(GOLD, "fact_purchases")
     assert_same_rows(fact, EXPECTED_GOLD["fact_purchases"])
     assert {file.split("/")[-2] for file in fact.inputFiles()} == {f"date={day}" for day in DAYS}
+    publish(lake, ["fact_purchases"], WRITTEN)
+    served = lake.table(SERVING, "fact_purchases")
+    assert served.partition_columns() == ["date"]
+    assert_same_rows(served.read(), rows_of(shop.read(SERVING, "fact_purchases")))
 
 
 def test_a_refresh_that_fails_inside_a_write_resumes(shop, sources, lake, monkeypatch):
@@ -139,7 +150,7 @@ def test_a_refresh_that_fails_inside_a_write_resumes(shop, sources, lake, monkey
         patch.setattr(star, "fact_purchases", lambda *tables: build(*tables).where(survives))
         refresh(sources, lake, WRITTEN, "night", APPEND)
     assert not lake.table(GOLD, "fact_purchases").exists()
-    finished = list(map(lake.table, (BRONZE, SILVER, GOLD), ("achats", "achats", "kpis")))
+    finished = list(map(lake.table, (BRONZE, SILVER, GOLD), ("achats", "achats", "dim_client")))
     folders = [done.paths() for done in finished]
 
     for _ in range(2):
@@ -164,6 +175,7 @@ def test_appending_doubles_documents_and_the_repair_undoes_it(shop, unpublished)
     for stamp in (WRITTEN, READ):
         publish(unpublished, now=stamp, keyless=APPEND)
     assert unpublished.read(SERVING, "fact_purchases").count() == 12
+    assert_same_rows(stack_panels(dashboard(unpublished)), rows_of(stack_panels(dashboard(shop))))
     kept = remove_repeated_facts(unpublished).select("id_achat", "_written_at", "_copies")
     assert_same_rows(kept, [(key, READ, 2) for key in range(1, 7)])
     assert_same_rows(stack_panels(dashboard(unpublished)), rows_of(stack_panels(dashboard(shop))))
@@ -181,7 +193,8 @@ def test_endpoints_hide_bookkeeping_and_show_iso_times(spark, shop):
 
 def test_envelopes_decode_to_the_collection(shop):
     envelopes = serving.serve_envelope(shop, "fact_purchase", READ, envelope_documents=2)
-    assert envelopes.count() > 1
+    pages = [json.loads(payload) for (payload,) in rows_of(envelopes)]
+    assert {(p["page"], p["pages"], p["total"]) for p in pages} == {(n, 3, 6) for n in (1, 2, 3)}
     decoded = parse_envelope(envelopes, "payload", SERVED_FIELDS["fact_purchases"])
     expected = [(*document, READ) for document in rows_of(shop.read(SERVING, "fact_purchases"))]
     assert_same_rows(decoded.drop("payload", "element_no"), expected)
@@ -191,11 +204,12 @@ def test_an_export_keeps_unknown_fields_and_is_valid_json(spark, lake):
     # The second document is cut off on purpose.
     texts = ['{\n"total_revenue": 1, "canal": "web"}', '{"a', '{"_id": 5, "canal": [null]}']
     docs = [(key, "kpis", text, None) for key, text in enumerate(texts)]
+    docs.append((9, "fact_purchases", '{"date_achat": "2021-01-02 10:00", "x": "10:00"}', None))
     import_store(
         lake,
         table(spark, INPUT_SCHEMAS["served_clients"], [(7, "a", None, "", READ, "n", WRITTEN)]),
         table(spark, INPUT_SCHEMAS["served_docs"], docs),
-        ["kpis", "dim_date"],
+        ["kpis", "dim_date", "fact_purchases"],
     )
 
     def exported(endpoint):
@@ -203,7 +217,10 @@ def test_an_export_keeps_unknown_fields_and_is_valid_json(spark, lake):
         return json.loads(payload)
 
     stamp = "2025-03-01T12:00:00"
-    assert exported("dim_date") == {"data": [], "latest_written_at": None, "api_time": stamp}
+    only_page = {"page": 1, "pages": 1, "latest_written_at": None, "api_time": stamp}
+    assert exported("dim_date") == {"data": [], "total": 0, **only_page}
+    [purchase] = exported("fact_purchase")["data"]
+    assert purchase == {"date_achat": "2021-01-02T10:00:00", "x": "10:00"}
     assert sorted(exported("kpis")["data"], key=len) == [
         {"canal": [None]},
         {"total_revenue": 1, "canal": "web"},
@@ -227,6 +244,44 @@ def test_each_filter_affects_only_its_own_panel(shop):
     assert lags == {(WRITTEN, 1.5, 1.5, "2025-03-01 12:00:00")}
 
 
+def test_aggregates_alone_give_their_panels_and_options(shop, lake):
+    write_tables(scan_tables(shop, SERVING, ["agg_daily", "stats_by_product"]), lake, SERVING)
+    shown, whole = dashboard(lake), dashboard(shop)
+    assert set(shown) == {"freshness", "bounds", "daily", "monthly", "product", "product_option"}
+    for name in set(shown) - {"freshness"}:
+        assert_same_rows(shown[name], rows_of(whole[name]))
+
+
+def test_a_delivery_that_fails_midway_resumes_and_leaves_gold_consistent(
+    spark, shop, lake, monkeypatch
+):
+    run_gold(lake, shop.read(SILVER, "clients"), shop.read(SILVER, "achats"), fact_by_day=True)
+    untouched = [f for f in lake.read(GOLD, "fact_purchases").inputFiles() if "=2024-11" in f]
+    clients = table(spark, INPUT_SCHEMAS["raw_clients"], [(1, "99", *[None] * 3, "Peru", None)])
+    moved = (1, "1", "2", "2025-02-01", "7", "Phone", None)
+    achats = table(spark, INPUT_SCHEMAS["raw_achats"], [moved])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(star, "day_country_sums", lambda _: 1 / 0)
+        apply_delivery(lake, "monday", clients, achats)
+    apply_delivery(lake, "monday", clients, achats)
+
+    fact, rebuilt = lake.read(GOLD, "fact_purchases"), Lake.open(spark)
+    changed = fact.where("id_achat IN (1, 6)").select("montant", "pays")
+    assert_same_rows(changed, [(7, "United Kingdom"), (60, "Peru")])
+    assert untouched and set(untouched) < set(fact.inputFiles())
+    run_gold(rebuilt, lake.read(GOLD, "dim_client"), fact.drop("pays"))
+    for name in GOLD_TABLES:
+        assert_same_rows(lake.read(GOLD, name), rows_of(rebuilt.read(GOLD, name)))
+
+
+def test_a_declaration_overrides_the_rules_by_name(spark, lake):
+    rows = table(spark, "code string, prepaid string, updated_by string", [("4", "yes", " Ana")])
+    write_tables({"payments": rows}, lake, GOLD)
+    declarations = {"payments": Declaration("code", {"updated_by": "string"})}
+    publish(lake, ["payments"], WRITTEN, declarations=declarations)
+    assert rows_of(lake.read(SERVING, "payments")) == [(4, "yes", "Ana", WRITTEN)]
+
+
 def test_panels_fall_back_to_the_fact_for_absent_and_empty_collections(shop, lake):
     served = scan_tables(shop, SERVING)
     emptied = {name: served[name].limit(0) for name in ("kpis", "agg_daily")}
