@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import revenue
-from tallylake.functions.times import time_literal
+from tallylake.functions.times import day_of, time_literal
 from tallylake.jobs.common import (
     FIRST_LOAD_UNTIL,
     country_revenue,
@@ -17,14 +19,19 @@ from tallylake.jobs.common import (
     facts,
     facts_with_country,
     raw_feed,
+    raw_feeds,
 )
 from tallylake.operators import star
 from tallylake.operators.cleaning import clean_achats
+from tallylake.operators.rows import filter_date_range
+from tallylake.operators.staging import stage
 from tallylake.plans import incremental
+from tallylake.plans.deliveries import apply_delivery
 from tallylake.plans.gold import export_gold, run_gold
+from tallylake.plans.maintenance import maintain
 from tallylake.plans.serving import export_documents
-from tallylake.schemas import ACHAT_COLUMNS, ACHATS, SEQ
-from tallylake.sources.formats import CSV
+from tallylake.schemas import ACHAT_COLUMNS, ACHATS, CLIENTS, GOLD_TABLES, SEQ
+from tallylake.sources.exports import write_csv
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lake import EXPORTS, GOLD, SILVER, Lake
 
@@ -107,8 +114,8 @@ def export_dim_client_csv(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Export the customer dimension as CSV, and return it as read back."""
-    export = Lake.open(spark, lake_root).table(EXPORTS, "dim_client_csv", CSV)
-    return export.replace(customers(spark, data_dir))
+    location = f"{Lake.open(spark, lake_root).root}/{EXPORTS}/dim_client_csv"
+    return write_csv(customers(spark, data_dir), location)
 
 
 def export_fact_documents(
@@ -123,10 +130,69 @@ def export_fact_documents(
 def merge_deliveries_into_lake(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Store the purchase history with the cleaned deliveries merged in by purchase id."""
+    """Merge the cleaned deliveries into the stored purchase history, by purchase id.
+
+    A lake without that table first gets it from the input's purchase history.
+    """
+    table = Lake.open(spark, lake_root).table(SILVER, "purchase_history")
+    if not table.exists():
+        incremental.start_history(table, read_input(spark, data_dir, "lake_achats"))
     batch = clean_achats(raw_feed(spark, data_dir, ACHATS).select(SEQ, *ACHAT_COLUMNS))
-    merged = incremental.merge_purchases(read_input(spark, data_dir, "lake_achats"), batch)
-    return Lake.open(spark, lake_root).table(SILVER, "purchase_history").replace(merged)
+    return incremental.merge_purchases(table, batch)
+
+
+def refresh_gold_incrementally(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch_starts: Sequence[date] = (date(2025, 7, 1), date(2025, 8, 1)),
+) -> DataFrame:
+    """Apply the deliveries to gold batch by batch, and list its days, countries and products.
+
+    A new batch begins on each day of `batch_starts`. A lake without gold first gets it from the
+    history.
+    """
+    lake, feeds = Lake.open(spark, lake_root), raw_feeds(spark, data_dir)
+    if not all(lake.table(GOLD, name).exists() for name in GOLD_TABLES):
+        gold_build_star_schema(spark, data_dir, lake.root)
+    for start, stop in pairwise([None, *batch_starts, None]):
+        end = stop and stop - timedelta(1)
+        batch = {n: filter_date_range(raw, "delivered_on", start, end) for n, raw in feeds.items()}
+        apply_delivery(lake, f"{start} to {end}", batch[CLIENTS], batch[ACHATS])
+    layouts = {
+        "agg_daily": ("date", "transactions"),
+        "revenue_by_country": ("pays", "transactions"),
+        "stats_by_product": ("produit", "count"),
+    }
+    listed = [
+        lake.read(GOLD, name).select(F.lit(name), F.col(label).cast("string"), count, "revenue")
+        for name, (label, count) in layouts.items()
+    ]
+    return reduce(DataFrame.union, listed).toDF("table_name", "label", "transactions", "revenue")
+
+
+def compact_lake_table(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Append each quarter's load to a table stored by month, compact it, and list its months."""
+    lake, achats = Lake.open(spark, lake_root), read_input(spark, data_dir, "lake_achats")
+    table = lake.table(SILVER, "loaded_purchases")
+    load = F.trunc(day_of("loaded_at"), "quarter").cast("string")
+    quarters = sorted(quarter for (quarter,) in achats.select(load).distinct().collect())
+    for quarter in quarters or [None]:
+        incremental.append_by_month(table.once(f"load {quarter}", 1), achats.where(load == quarter))
+
+    def by_month(name: str, *measures: Column) -> DataFrame:
+        rows = star.as_facts(table.read()).withColumn("file", F.input_file_name())
+        return rows.groupBy("year_month").agg(*measures, F.count_distinct("file").alias(name))
+
+    before = stage(by_month("files_before"))
+    maintain(lake, [f"{SILVER}/loaded_purchases"])
+    loads = F.size(F.collect_set(load)).cast("bigint").alias("loads")
+    after = by_month("files_after", F.count("*").alias("row_count"), revenue(), loads)
+    return after.join(before, "year_month").select(
+        "year_month", "row_count", "revenue", "loads", "files_before", "files_after"
+    )
 
 
 def refresh_daily_incrementally(

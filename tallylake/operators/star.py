@@ -5,7 +5,7 @@ A fact whose day, country or product is null counts in the KPIs but forms no gro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import finite_or_null, growth_rate, revenue, total, transactions
@@ -70,6 +70,40 @@ def agg_daily(facts: DataFrame) -> DataFrame:
     )
 
 
+def day_country_sums(facts: DataFrame) -> DataFrame:
+    """Sums per day and country, null ones too, from which every total but a product's follows."""
+    return facts.groupBy("date", "pays").agg(*additive_sums())
+
+
+def additive_sums() -> list[Column]:
+    """The aggregates `rows`, `transactions`, `amounts` and `revenue`, which all add up."""
+    rows, amounts = F.count("*").alias("rows"), F.count("montant").alias("amounts")
+    return [rows, transactions(), amounts, revenue()]
+
+
+def kpis_from_sums(sums: DataFrame) -> DataFrame:
+    """The `kpis` of the facts whose `additive_sums` are given, under any grouping."""
+    mean = F.try_divide(F.sum("revenue"), F.sum("amounts"))
+    return sums.agg(
+        total("revenue").alias("total_revenue"),
+        total("rows").alias("total_transactions"),
+        F.when(total("rows") == 0, 0.0).otherwise(mean).alias("avg_order_value"),
+    )
+
+
+def rolled_up(sums: DataFrame, column: str) -> DataFrame:
+    """Transactions, revenue and average ticket per value of a column, from `additive_sums`."""
+    return (
+        drop_missing(sums, [column])
+        .groupBy(column)
+        .agg(
+            total("transactions").alias("transactions"),
+            revenue("revenue"),
+            F.try_divide(F.sum("revenue"), F.sum("amounts")).alias("avg_ticket"),
+        )
+    )
+
+
 def monthly_revenue(daily: DataFrame) -> DataFrame:
     """Revenue per `year_month`, from the daily aggregate."""
     return daily.groupBy(year_month("date").alias("year_month")).agg(revenue("revenue"))

@@ -12,8 +12,10 @@ from tallylake.functions.amounts import total
 from tallylake.operators import star
 from tallylake.schemas import ACHATS, CLIENTS, GOLD_TABLES
 from tallylake.session import in_parallel
-from tallylake.sources.formats import CSV
-from tallylake.sources.lake import EXPORTS, GOLD, SILVER, Lake, write_tables
+from tallylake.sources.exports import write_csv
+from tallylake.sources.lake import EXPORTS, GOLD, SILVER, WORK, Lake, write_tables
+
+DAY_COUNTRY_SUMS = "day_country_sums"
 
 # The column that holds a gold table's revenue goes by one of these names.
 _REVENUE_COLUMNS = ("montant", "revenue", "total_revenue")
@@ -42,31 +44,38 @@ def gold_steps(
 ) -> Iterator[str]:
     """Write the gold tables in three steps, yielding the name of each once it is stored.
 
-    Every table is built from the smallest stored one that can answer it, so the calendar and the
-    months cost no pass over the purchases.
+    One pass over the stored fact gives the sums by day and country that five tables are made of.
     """
     clients, achats = (lake.read(SILVER, t) if isinstance(t, str) else t for t in (clients, achats))
-    facts = star.as_facts(achats)
-    stored = partial(lake.read, GOLD)
-    steps = {
-        "gold totals": {
-            "dim_client": lambda: star.dim_client(clients),
-            "kpis": lambda: star.kpis(facts),
-            "agg_daily": lambda: star.agg_daily(facts),
-            "stats_by_product": lambda: star.stats_by_product(facts),
-        },
-        "gold fact": {
-            "fact_purchases": lambda: star.fact_purchases(achats, stored("dim_client")),
-            "dim_date": lambda: star.dim_date(stored("agg_daily"), "date"),
-            "agg_monthly": lambda: star.agg_monthly(stored("agg_daily")),
-        },
-        "gold countries": {
-            "revenue_by_country": lambda: star.revenue_by_country(stored("fact_purchases")),
-        },
+    write_tables({"dim_client": lambda: star.dim_client(clients)}, lake, GOLD)
+    yield "gold customers"
+
+    def fact_and_sums() -> None:
+        customers = lake.read(GOLD, "dim_client")
+        fact = {"fact_purchases": lambda: star.fact_purchases(achats, customers)}
+        write_tables(fact, lake, GOLD, {"fact_purchases": ["date"]} if fact_by_day else None)
+        sums = star.day_country_sums(lake.read(GOLD, "fact_purchases"))
+        lake.table(WORK, DAY_COUNTRY_SUMS).replace(sums)
+
+    products = {"stats_by_product": lambda: star.stats_by_product(star.as_facts(achats))}
+    in_parallel(
+        lake.spark, {"fact": fact_and_sums, "products": partial(write_tables, products, lake, GOLD)}
+    )
+    yield "gold fact"
+    write_tables(summaries(lake.read(WORK, DAY_COUNTRY_SUMS)), lake, GOLD)
+    yield "gold totals"
+
+
+def summaries(sums: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables that follow from the sums by day and country, by name."""
+    daily, by_country = star.rolled_up(sums, "date"), star.rolled_up(sums, "pays")
+    return {
+        "kpis": star.kpis_from_sums(sums),
+        "agg_daily": daily,
+        "agg_monthly": star.agg_monthly(daily),
+        "dim_date": star.dim_date(sums, "date"),
+        "revenue_by_country": by_country.select("pays", "revenue", "transactions"),
     }
-    for step, tables in steps.items():
-        write_tables(tables, lake, GOLD, {"fact_purchases": ["date"]} if fact_by_day else None)
-        yield step
 
 
 def gold_manifest(lake: Lake) -> DataFrame:
@@ -80,9 +89,8 @@ def export_gold(lake: Lake) -> DataFrame:
     """Export every gold table as CSV, and return the control totals of the files as read back."""
 
     def export(name: str) -> DataFrame:
-        table = lake.table(EXPORTS, f"{name}_csv", CSV)
-        read_back = table.replace(lake.read(GOLD, name))
-        return _control_totals(name, read_back, *table.paths())
+        location = f"{lake.root}/{EXPORTS}/{name}_csv"
+        return _control_totals(name, write_csv(lake.read(GOLD, name), location), location)
 
     totals = in_parallel(lake.spark, {name: partial(export, name) for name in GOLD_TABLES})
     return reduce(DataFrame.union, totals.values())

@@ -14,7 +14,7 @@ from tallylake.plans.gold import gold_steps
 from tallylake.plans.publish import REPLACE, publish
 from tallylake.plans.silver import run_silver
 from tallylake.sources.lake import BRONZE, Lake, write_tables
-from tallylake.sources.uploads import current_uploads
+from tallylake.sources.uploads import OTHER, current_uploads, feed_of_upload
 
 log = logging.getLogger(__name__)
 
@@ -27,16 +27,18 @@ def refresh(
     written_at: datetime | None = None,
     run_id: str | None = None,
     keyless: str = REPLACE,
+    fact_by_day: bool = False,
 ) -> None:
     """Take both feeds through bronze, silver and gold into the serving layer.
 
     `feeds` is a folder of CSV sources, or the raw `clients` and `achats` tables by name. Calling
     again with the same `run_id` resumes that run: finished tables are reused, unfinished ones are
-    redone, and no collection is published twice.
+    redone, and no collection is published twice. With `fact_by_day`, the purchases are partitioned
+    by day in gold and as they are served.
     """
     run_id = run_id or uuid.uuid4().hex
     log.info("Starting run %s in %s", run_id, lake.root)
-    for step in refresh_steps(feeds, lake, run_id, written_at, keyless):
+    for step in refresh_steps(feeds, lake, run_id, written_at, keyless, fact_by_day):
         log.info("Run %s has finished %s", run_id, step)
 
 
@@ -46,23 +48,29 @@ def refresh_steps(
     run_id: str,
     written_at: datetime | None = None,
     keyless: str = REPLACE,
+    fact_by_day: bool = False,
 ) -> Iterator[str]:
     """The steps of `refresh`, one per iteration, for a caller that may stop between them."""
     lake = lake.once("refresh", run_id)
     if isinstance(feeds, str):
-        run_bronze(feeds, lake)
+        tables = run_bronze(feeds, lake)
     else:
-        write_tables(feeds, lake, BRONZE)
+        tables = list(write_tables(feeds, lake, BRONZE))
     yield "bronze"
-    run_silver(lake)
+    run_silver(lake, tables)
     yield "silver"
-    yield from gold_steps(lake)
+    yield from gold_steps(lake, fact_by_day=fact_by_day)
     publish(lake, now=written_at, keyless=keyless)
     yield "serving"
 
 
 def rebuild_from_uploads(uploads: DataFrame, lake: Lake) -> None:
-    """Rebuild bronze, silver and gold from the latest upload of each customer or purchase file."""
+    """Rebuild bronze, silver and gold from the latest upload of each customer or purchase file.
+
+    Other files are reported; `tallylake.plans.folders.ingest_folder` takes them to silver.
+    """
+    if others := uploads.where(feed_of_upload() == OTHER).count():
+        log.warning("%d uploads hold neither customers nor purchases, and are left out", others)
     load_uploads(current_uploads(uploads), lake)
     run_silver(lake)
     for step in gold_steps(lake):
