@@ -14,6 +14,8 @@ from tallylake.operators.staging import stage
 # The copies of a much repeated row are drawn by separate tasks, in blocks of this size.
 COPY_BLOCK = 100_000
 
+_ROW_KEY = ["_stratum", "_hash"]
+
 
 def stratified_sample(
     df: DataFrame, stratum: str, one_in: int, seed: int, copy_block: int = COPY_BLOCK
@@ -22,23 +24,26 @@ def stratified_sample(
 
     Every row gets a lot from a hash of the seed, its values and its number among equal rows, so
     the order of the input has no effect. Lots fall into bins, which fill each stratum's quota in
-    turn, so only the rows of the first few bins are ever sorted, and each bin by itself.
+    turn. The draw is made on hashes alone, and only rows that it may have chosen are shuffled.
     """
-    counted = stage(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")))
-    rows = counted.agg(F.sum("_copies")).first()[0] or 0
-    # With this many bins, neither a stratum's bins nor one bin's rows outgrow a task.
-    bins = math.isqrt(rows) + 1
     null_flags = [F.col(name).isNull() for name in df.columns]
-    lot = F.xxhash64(F.lit(seed), *df.columns, *null_flags, "_copy")
-    drawn = _each_copy(counted, copy_block).withColumns(
-        {"_stratum": F.struct(stratum), "_lot": lot, "_bin": F.pmod(lot, F.lit(bins))}
+    hashed = df.select(
+        F.struct(stratum).alias("_stratum"),
+        F.xxhash64(F.lit(seed), *df.columns, *null_flags).alias("_hash"),
+        F.struct("*").alias("_row"),
     )
+    counted = stage(hashed.groupBy(*_ROW_KEY).agg(F.count("*").alias("_copies")))
+    rows = counted.agg(F.sum("_copies")).first()[0] or 0
+    # With this many bins, neither a stratum's bins nor one bin's rows outgrow a task.
+    bins = F.lit(math.isqrt(rows) + 1)
+    lot = F.xxhash64("_hash", "_copy")
+    drawn = _each_copy(counted, copy_block).withColumns({"_lot": lot, "_bin": F.pmod(lot, bins)})
 
     of_stratum = Window.partitionBy("_stratum")
     size = F.sum("_in_bin").over(of_stratum)
     quota = F.ceil(size / one_in)
     in_earlier_bins = F.sum("_in_bin").over(of_stratum.orderBy("_bin")) - F.col("_in_bin")
-    last_bins = (
+    last_bins = stage(
         drawn.groupBy("_stratum", "_bin")
         .agg(F.count("*").alias("_in_bin"))
         .withColumns({"_room": quota - in_earlier_bins, "weight": size / quota})
@@ -46,13 +51,26 @@ def stratified_sample(
         .select("_stratum", F.col("_bin").alias("_last_bin"), "_room", "weight")
     )
     place = F.row_number().over(Window.partitionBy("_stratum", "_bin").orderBy("_lot"))
-    return (
+    winners = stage(
         lookup(drawn, last_bins, ["_stratum"])
         .where(F.col("_bin") <= F.col("_last_bin"))
         .withColumn("_place", place)
         .where((F.col("_bin") < F.col("_last_bin")) | (F.col("_place") <= F.col("_room")))
-        .select(*df.columns, "weight")
+        .select(*_ROW_KEY, "_copy", "weight")
+    )
+
+    # A row can tell the lot of its first copy by itself; only later copies need looking up.
+    by_later_copy = winners.where("_copy > 1").groupBy("_hash").agg(F.min("_copy").alias("_copy"))
+    is_possible = F.col("_copy").isNotNull() | (
+        F.pmod(F.xxhash64("_hash", F.lit(1).cast("bigint")), bins) <= F.col("_last_bin")
+    )
+    values = (
+        lookup(lookup(hashed, last_bins, ["_stratum"]), by_later_copy, ["_hash"])
+        .where(is_possible)
+        .groupBy(*_ROW_KEY)
+        .agg(F.min("_row").alias("_row"))
     )
+    return lookup(winners, values, _ROW_KEY).select("_row.*", "weight")
 
 
 def _each_copy(counted: DataFrame, block: int) -> DataFrame:

@@ -1,9 +1,8 @@
 """Products that customers buy on the same day.
 
-A basket is what one customer bought on one day. Baskets are not expanded one by one: a word records
-on which days of a 64-day period a customer bought a product, and two products share as many baskets
-as their words share bits. A period with very many products is compared tile by tile across the
-cluster, and only for the products that recur in such periods.
+A basket is what one customer bought on one day, and only products of the same basket are paired.
+A basket with very many products is compared tile by tile across the cluster, and only for the
+products that recur in such baskets.
 """
 
 from __future__ import annotations
@@ -12,32 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.amounts import or_zero
-from tallylake.functions.bits import bit_of, word_of
 from tallylake.operators.joins import TILE_ROWS, lookup, tiled_join
 from tallylake.operators.rows import drop_missing
 from tallylake.operators.staging import stage, stage_unless_small
 
-_PERIOD = ["id_client", "word"]
+_BASKET = ["id_client", "date"]
+_ITEM = [*_BASKET, "produit"]
 
 
 def product_affinities(facts: DataFrame, crowded_above: int = TILE_ROWS) -> DataFrame:
     """The product pairs that share at least two baskets, with their lift."""
-    day = F.unix_date("date")
-    bought = stage(
-        drop_missing(facts, ["id_client", "date_achat", "produit"])
-        .groupBy("id_client", word_of(day).alias("word"), "produit")
-        .agg(F.bit_or(bit_of(day)).alias("days"))
-    )
-    periods = bought.groupBy(*_PERIOD).agg(
-        F.bit_or("days").alias("days"), (F.count("*") > crowded_above).alias("crowded")
-    )
-    all_baskets, any_crowded = periods.agg(_baskets(), F.bool_or("crowded")).first()
+    bought = stage(drop_missing(facts, _ITEM).select(*_ITEM).distinct())
+    baskets = bought.groupBy(*_BASKET).agg((F.count("*") > crowded_above).alias("crowded"))
+    all_baskets, any_crowded = baskets.agg(_baskets(), F.bool_or("crowded")).first()
     frequent = stage(bought.groupBy("produit").agg(_baskets()).where(F.col("baskets") > 1))
     candidates = lookup(bought, frequent, ["produit"], "left_semi")
     if any_crowded:
-        pairs = _pairs_despite_crowds(candidates, periods.where("crowded"), crowded_above)
+        pairs = _pairs_despite_crowds(candidates, baskets.where("crowded"), crowded_above)
     else:
-        pairs = _count_pairs(_side(candidates, "a").join(_side(candidates, "b"), _PERIOD))
+        pairs = _count_pairs(_side(candidates, "a").join(_side(candidates, "b"), _BASKET))
 
     pairs = pairs.where(F.col("baskets") > 1)
     for side in "ab":
@@ -55,41 +47,35 @@ def _pairs_despite_crowds(bought: DataFrame, crowded: DataFrame, tile_rows: int)
     A product that is in just one crowded basket must meet its partner in an ordinary basket too.
     It is therefore left out of the comparison there, and looked up for the pairs found elsewhere.
     """
-    in_crowds = stage(lookup(bought, crowded, _PERIOD, "left_semi"))
+    in_crowds = stage(lookup(bought, crowded, _BASKET, "left_semi"))
     loners = stage(
         in_crowds.groupBy("produit")
-        .agg(_baskets(), *[F.min(name).alias(name) for name in (*_PERIOD, "days")])
+        .agg(_baskets(), *[F.min(name).alias(name) for name in _BASKET])
         .where(F.col("baskets") == 1)
     )
-    compared = lookup(bought, loners, [*_PERIOD, "produit"], "left_anti")
-    pairs = _count_pairs(tiled_join(_side(compared, "a"), _side(compared, "b"), _PERIOD, tile_rows))
+    compared = lookup(bought, loners, _ITEM, "left_anti")
+    pairs = _count_pairs(tiled_join(_side(compared, "a"), _side(compared, "b"), _BASKET, tile_rows))
 
-    lone_basket = F.struct(*_PERIOD, F.col("days").alias("lone_day"))
     pairs = stage_unless_small(pairs)
     for side in "ab":
-        product = f"produit_{side}"
-        own = loners.select(F.col("produit").alias(product), lone_basket.alias(f"lone_{side}"))
-        pairs = lookup(pairs, own, [product])
+        own = loners.select("produit", F.struct(*_BASKET)).toDF(f"produit_{side}", f"lone_{side}")
+        pairs = lookup(pairs, own, [f"produit_{side}"])
     partner = F.when(F.col("lone_a").isNull(), F.col("produit_a")).otherwise(F.col("produit_b"))
     asking = pairs.withColumns({"produit": partner, "lone": F.coalesce("lone_a", "lone_b")})
-    met_there = or_zero(F.bit_count(F.col("days").bitwiseAND(F.col("lone_day"))))
-    return lookup(asking.select("*", "lone.*"), in_crowds, [*_PERIOD, "produit"]).select(
-        "produit_a", "produit_b", (F.col("baskets") + met_there).alias("baskets")
+    meetings = in_crowds.withColumn("met", F.lit(1))
+    return lookup(asking.select("*", "lone.*"), meetings, _ITEM).select(
+        "produit_a", "produit_b", (F.col("baskets") + or_zero("met")).alias("baskets")
     )
 
 
 def _count_pairs(matches: DataFrame) -> DataFrame:
-    return (
-        matches.withColumn("days", F.col("days_a").bitwiseAND(F.col("days_b")))
-        .where((F.col("days") != 0) & (F.col("produit_a") < F.col("produit_b")))
-        .groupBy("produit_a", "produit_b")
-        .agg(_baskets())
-    )
+    ordered = matches.where(F.col("produit_a") < F.col("produit_b"))
+    return ordered.groupBy("produit_a", "produit_b").agg(_baskets())
 
 
 def _side(bought: DataFrame, side: str) -> DataFrame:
-    return bought.withColumnsRenamed({"produit": f"produit_{side}", "days": f"days_{side}"})
+    return bought.withColumnRenamed("produit", f"produit_{side}")
 
 
 def _baskets() -> Column:
-    return F.sum(F.bit_count("days")).alias("baskets")
+    return F.count("*").alias("baskets")

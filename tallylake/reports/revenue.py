@@ -43,13 +43,16 @@ def sales_cube(facts: DataFrame) -> DataFrame:
     """Transactions, revenue and exact customers for all subsets of month, country and product.
 
     Null means all. A customer has one country, so customer counts add up across countries: only
-    the four subsets of month and product need a pass at customer level.
+    the four subsets of month and product need a pass at customer level. Facts are added up before
+    they are copied into those subsets.
     """
     per_customer = (
-        facts.withColumn("month", own_and_all(month_of("date_achat")))
+        facts.groupBy(month_of("date_achat").alias("month"), "pays", "produit", "id_client")
+        .agg(transactions(), revenue())
+        .withColumn("month", own_and_all("month"))
         .withColumn("produit", own_and_all("produit"))
         .groupBy("month", "pays", "produit", "id_client")
-        .agg(transactions(), revenue())
+        .agg(total("transactions").alias("transactions"), revenue("revenue"))
     )
     sums = [total(name).alias(name) for name in ("transactions", "revenue", "customers")]
     per_country = (

@@ -112,7 +112,7 @@ def _with_selection_bits(facts: DataFrame, days: DataFrame, selections: DataFram
         *facts.columns, F.inline("words")
     )
     for column, choices in (("pays", "countries"), ("produit", "products")):
-        listed = (
+        listed = stage(
             selections.select("word", "bit", F.explode(choices).alias(column))
             .groupBy("word", column)
             .agg(F.bit_or("bit").alias("listed"))

@@ -57,6 +57,15 @@ def test_recent_purchases_are_not_sorted_in_full(plan):
     assert "TakeOrderedAndProject" in plan(dashboards.dashboard_default_view)
 
 
+def test_the_default_view_reads_the_purchases_again_only_for_products_and_recent_ones(plan):
+    assert len(re.findall(r"Location: .*lake_achats", plan(dashboards.dashboard_default_view))) <= 2
+
+
+def test_the_cube_adds_up_facts_before_it_copies_them(plan):
+    steps = re.findall(r"\(\d+\) (HashAggregate|Generate)", plan(analytics.revenue_cube))
+    assert steps[0] == "HashAggregate"
+
+
 def test_a_ranking_is_cut_before_its_shuffle(plan):
     assert re.search(r"row_number\(\), 3, Partial", plan(analytics.top_products_per_country_month))
 

@@ -49,6 +49,12 @@ def test_lookup_spreads_identical_rows(spark, as_if_large):
     assert largest_partition(joined) <= 6_400 / 3
 
 
+def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark, as_if_large):
+    rows = spark.range(6_400, numPartitions=1).withColumn("k", F.col("id") * 0)
+    joined = lookup(rows, table(spark, "k bigint, v int", [(0, 7)]), ["k"], "inner")
+    assert largest_partition(joined) <= 6_400 / 3
+
+
 def test_a_tiled_join_finds_every_match_once_and_spreads_them(spark, as_if_large):
     draw = random.Random(2)
     left = table(spark, "a int, k int", enumerate(skewed_keys(draw, 200)))
