@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +17,18 @@ from tallylake.sources.lake import GOLD, Lake
 # large cluster's setting would mean thousands of nearly empty files.
 SMALL_STATE_PARTITIONS = 4
 
-_changing_partitions = threading.Lock()
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session like `spark` in which to build a stream that keeps little state.
+
+    Spark has no option for the partitions of just one query, and no other query may be affected.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set(SHUFFLE_PARTITIONS_SETTING, min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS))
+    return own
 
 
 def into_lake(
@@ -66,12 +76,4 @@ def into_gold_table(
         else:
             table.replace(revised)
 
-    # A query copies the session's settings when it starts, and there is no option for just one.
-    spark = aggregate.sparkSession
-    with _changing_partitions:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(usual, SMALL_STATE_PARTITIONS))
-        try:
-            return into_lake(aggregate, lake, name, apply_batch, every)
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+    return into_lake(aggregate, lake, name, apply_batch, every)

@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallylake.jobs import streams
 from tallylake.schemas import INPUT_SCHEMAS
+from tallylake.session import shuffle_partitions
 from tallylake.sources import files
 from tallylake.sources.inputs import stream_input
 from tallylake.sources.lake import BRONZE, GOLD, QUARANTINE
 from tallylake.streaming import aggregates, ingest
+from tallylake.streaming.runner import small_state_session
 from tests import plain
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, at, query, rows_of, stated, write_inputs
@@ -130,6 +132,12 @@ def test_a_correction_takes_back_even_a_vast_amount(spark, as_if_large, lake, tm
     assert sorted(rows_of(months)) == [("2024-01", 1, 0.1), ("2024-02", 1, 5.0)]
 
 
+def test_a_small_stream_has_few_partitions_without_touching_the_session(spark):
+    own = small_state_session(spark)
+    assert (shuffle_partitions(own), shuffle_partitions(spark)) == (4, 8)
+    assert own.conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
 def test_a_live_stream_picks_up_new_files(spark, lake, tmp_path):
     landing = Landing(tmp_path / "data", "lake_achats")
     achats = stream_input(spark, landing.data_dir, "lake_achats")
