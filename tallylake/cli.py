@@ -13,18 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.times import utc_now
 from tallylake.jobs.catalog import all_jobs
 from tallylake.plans.bronze import run_bronze
+from tallylake.plans.folders import ingest_folder
 from tallylake.plans.gold import export_gold, gold_manifest, run_gold
+from tallylake.plans.maintenance import maintain
 from tallylake.plans.publish import APPEND, REPLACE, publish
 from tallylake.plans.refresh import rebuild_from_uploads, refresh
 from tallylake.plans.serving import ENDPOINTS, serve_envelopes
-from tallylake.plans.silver import run_silver
+from tallylake.plans.silver import export_silver, run_silver
 from tallylake.reports.dashboard import dashboard
-from tallylake.schemas import GOLD_TABLES
+from tallylake.schemas import FEED_COLUMNS, GOLD_TABLES, SEQ, SILVER_SCHEMAS
 from tallylake.session import build_session
-from tallylake.sources.lake import Lake
+from tallylake.sources.csv_files import scan_csv
+from tallylake.sources.lake import BRONZE, Lake, scan_tables
 from tallylake.sources.synthetic import generate_sources
 from tallylake.sources.uploads import read_uploads
 
+# The job parameters that `run` can set, and how each is read.
+_JOB_OPTIONS = {
+    "cut_off": {"type": date.fromisoformat},
+    "fitted_at": {"type": date.fromisoformat},
+    "first_load_until": {"type": datetime.fromisoformat},
+    "batch_starts": {"type": date.fromisoformat, "nargs": "+"},
+    "months": {"nargs": "+"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -55,9 +67,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFram
             print("Ingested", ", ".join(run_bronze(options.source, lake)))
             return {}
         case "silver":
-            return {"audit": run_silver(lake)}
+            return {"audit": run_silver(lake, options.tables or _record_tables(lake))}
+        case "ingest":
+            return {"files": ingest_folder(read_uploads(spark, options.source), lake)}
         case "gold":
-            return {"gold": run_gold(lake, fact_by_day=options.fact_by_day)}
+            tables = [
+                scan_csv(spark, f"{options.from_csv}/{name}", schema) if options.from_csv else name
+                for name, schema in SILVER_SCHEMAS.items()
+            ]
+            return {"gold": run_gold(lake, *tables, options.fact_by_day)}
+        case "export-silver":
+            return export_silver(lake, options.target, options.tables)
+        case "maintain":
+            print("Unused, and free to remove:", *maintain(lake, options.tables), sep="\n")
+            return {}
         case "export-csv":
             return {"exports": export_gold(lake)}
         case "publish":
@@ -67,17 +90,26 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFram
         case "dashboard":
             return dashboard(lake, options.start, options.end, options.countries, options.products)
         case "refresh":
-            refresh(options.source, lake, run_id=options.run_id, keyless=options.keyless)
+            choices = options.run_id, options.keyless, options.fact_by_day
+            refresh(options.source, lake, utc_now(), *choices)
         case "rebuild":
             rebuild_from_uploads(read_uploads(spark, options.source), lake)
     return {"gold": gold_manifest(lake)}
 
 
+def _record_tables(lake: Lake) -> list[str]:
+    return [name for name, rows in scan_tables(lake, BRONZE).items() if SEQ in rows.columns]
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     job, now = all_jobs()[options.job], utc_now()
     offered = {"lake_root": options.lake, "written_at": now, "api_time": now, "now": now}
     accepted = inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **{k: v for k, v in offered.items() if k in accepted})
+    chosen = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
+    if unknown := chosen.keys() - accepted.keys():
+        raise SystemExit(f"{options.job} has no option {', '.join(sorted(unknown))}")
+    chosen |= {name: value for name, value in offered.items() if name in accepted}
+    result = job(spark, options.data_dir, **chosen)
     if options.output:
         result.write.parquet(options.output)
         return {}
@@ -103,17 +135,26 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=42)
 
     command("bronze", "ingest the CSV sources", "source", "lake")
-    command("silver", "clean and audit the bronze tables", "lake")
+    silver = command("silver", "clean and audit the bronze tables", "lake")
+    silver.add_argument("--tables", nargs="+", help="default: all")
+    command("ingest", "take CSV files of any kind and layout to silver", "source", "lake")
     gold = command("gold", "build the star schema", "lake")
-    gold.add_argument("--fact-by-day", action="store_true", help="partition the fact by day")
+    gold.add_argument("--from-csv", help="a folder of silver exports to build from")
     publishing = command("publish", "publish gold to the serving layer", "lake")
     publishing.add_argument("--tables", nargs="+", default=GOLD_TABLES)
     refreshing = command("refresh", "run bronze, silver, gold and publish", "source", "lake")
     refreshing.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
     for writer in (publishing, refreshing):
         writer.add_argument("--keyless", choices=(REPLACE, APPEND), default=REPLACE)
+    for builder in (gold, refreshing):
+        builder.add_argument("--fact-by-day", action="store_true", help="partition the fact by day")
     command("rebuild", "build up to gold from CSV files of varying layout", "source", "lake")
 
+    maintaining = command("maintain", "compact tables, and list what they no longer use", "lake")
+    maintaining.add_argument("tables", nargs="+", metavar="layer/name")
+
+    silver_csv = command("export-silver", "export silver tables as CSV", "lake", "target")
+    silver_csv.add_argument("--tables", nargs="+", default=list(FEED_COLUMNS))
     command("export-csv", "export the gold tables as CSV", "lake")
     export = command("export-json", "export endpoints as JSON envelopes", "lake")
     export.add_argument("--endpoints", nargs="+", choices=ENDPOINTS, default=list(ENDPOINTS))

@@ -4,27 +4,21 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import day_of
-from tallylake.jobs.common import WRITE_TIME, customers, raw_feed, raw_feeds
-from tallylake.plans import bronze, refresh, silver
+from tallylake.jobs.common import WRITE_TIME, raw_feed, raw_feeds
+from tallylake.plans import bronze, folders, refresh, silver
 from tallylake.schemas import ACHAT_COLUMNS, ACHATS, CLIENT_COLUMNS, CLIENTS, WRITTEN_AT
+from tallylake.session import in_parallel
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lake import BRONZE, GOLD, SERVING, SILVER, Lake, write_tables
-from tallylake.sources.synthetic import generate_achats
 from tallylake.sources.uploads import OTHER, feed_of_upload, upload_records
 
 
-def generate_client_purchases(
-    spark: SparkSession, data_dir: str, average: int = 15, as_of: datetime = WRITE_TIME
-) -> DataFrame:
-    """Invent a year of purchases for every known customer, to load-test with real customer ids."""
-    return generate_achats(customers(spark, data_dir), average, as_of)
-
-
 def bronze_copy_sources(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
@@ -96,6 +90,28 @@ def silver_run_files(spark: SparkSession, data_dir: str, lake_root: str | None =
     return silver.run_silver_per_upload(uploads, Lake.open(spark, lake_root))
 
 
+def ingest_folder_to_silver(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Take the current uploads of every kind through bronze to silver, and account for each."""
+    uploads = read_input(spark, data_dir, "source_files")
+    return folders.ingest_folder(uploads, Lake.open(spark, lake_root))
+
+
+def export_silver_csv(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Clean both feeds, export the silver tables as CSV, and return their records as read back."""
+    lake, feeds = Lake.open(spark, lake_root), raw_feeds(spark, data_dir)
+    in_parallel(spark, {n: partial(silver.store_silver, n, raw, lake) for n, raw in feeds.items()})
+    exported = silver.export_silver(lake)
+    clients, achats = (
+        exported[name].select(F.lit(name).alias("table_name"), F.col(key).alias("record_id"), "*")
+        for name, key in ((CLIENTS, "id_client"), (ACHATS, "id_achat"))
+    )
+    return clients.unionByName(achats.drop("id_achat"), allowMissingColumns=True)
+
+
 def refresh_from_deliveries(
     spark: SparkSession,
     data_dir: str,
@@ -122,7 +138,7 @@ def refresh_resume_after_stop(
     data_dir: str,
     lake_root: str | None = None,
     written_at: datetime = WRITE_TIME,
-    stop_after: str = "gold totals",
+    stop_after: str = "gold fact",
 ) -> DataFrame:
     """Rehearse recovery: abandon a refresh midway, restart it, and return the served purchases."""
     lake, feeds, run_id = Lake.open(spark, lake_root), raw_feeds(spark, data_dir), uuid.uuid4().hex

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -21,14 +21,25 @@ from tallylake.jobs.common import (
 )
 from tallylake.operators import star
 from tallylake.plans import publish, serving
+from tallylake.plans.declared import publish_uploads
 from tallylake.plans.gold import run_gold
 from tallylake.reports import responses
 from tallylake.reports.dashboard import kpi_snapshot
+from tallylake.reports.reconciliation import CHECKED_COLLECTIONS, reconcile
 from tallylake.schemas import ACHAT_COLUMNS, GOLD_TABLES, SERVED_FIELDS, WRITTEN_AT
 from tallylake.session import in_parallel
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lake import SERVING, Lake
 
+# Returns, payments and stock: the rules by name would lose text in them or choose a wrong key.
+DECLARED_TABLES = {
+    "retours": publish.Declaration("id_retour"),
+    "paiements": publish.Declaration("paiement_id", {"updated_by": "string"}),
+    "stocks": publish.Declaration(
+        None, {"prepaid": "string", "releve_le": "timestamp_ntz", "poids": "double"}
+    ),
+}
+
 
 def publish_gold_collections(
     spark: SparkSession,
@@ -94,6 +105,25 @@ def publish_replace_snapshot(
     return lake.read(SERVING, name).withColumn("date", day_of("date"))
 
 
+def publish_declared_tables(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    written_at: datetime = WRITE_TIME,
+    declarations: Mapping[str, publish.Declaration] = DECLARED_TABLES,
+) -> DataFrame:
+    """Publish uploaded returns, payments and stock as declared, and list the stored fields."""
+    uploads = read_input(spark, data_dir, "source_files")
+    return publish_uploads(uploads, Lake.open(spark, lake_root), declarations, written_at)
+
+
+def reconcile_served_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the served revenue figures that are missing, or that the served purchases contradict."""
+    docs = read_input(spark, data_dir, "served_docs")
+    names = ["fact_purchases", *CHECKED_COLLECTIONS]
+    return reconcile({name: publish.typed_documents(docs, name) for name in names})
+
+
 def serving_remove_repeated_facts(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

@@ -62,17 +62,21 @@ def cast_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def coerce_by_name(
-    df: DataFrame, dates: Collection[str] | None = None, numbers: Collection[str] | None = None
+    df: DataFrame,
+    dates: Collection[str] | None = None,
+    numbers: Collection[str] | None = None,
+    leave: Collection[str] = (),
 ) -> DataFrame:
     """Turn the listed columns into times and numbers, or else those whose names suggest it.
 
     The name rule overreaches: it takes `updated_by` for a time and loses its text. Pass the lists
-    for such a table. A day becomes the time of its midnight.
+    for such a table, or the columns to `leave` alone. A day becomes the time of its midnight.
     """
+    guessable = [name for name in df.columns if name not in leave]
     if dates is None:
-        dates = [name for name in df.columns if TIME_NAME in name.lower()]
+        dates = [name for name in guessable if TIME_NAME in name.lower()]
     if numbers is None:
-        numbers = [name for name in df.columns if name.lower() in NUMBER_NAMES]
+        numbers = [name for name in guessable if name.lower() in NUMBER_NAMES]
     changes = {name: _as_time(df, name) for name in dates}
     for name in numbers:
         if not isinstance(df.schema[name].dataType, NumericType):

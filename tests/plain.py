@@ -87,6 +87,21 @@ def cleaned_purchases(records):
     return list({row[0]: row for row in sorted(plausible, key=lambda row: row[2])}.values())
 
 
+def surviving_files(table_name, records):
+    """The file of each record that cleaning keeps, from pairs of file and record in order."""
+    if table_name == "achats":
+        kept = set(cleaned_purchases([record for _, record in records]))
+        alone = [(cleaned_purchases([record]), file) for file, record in records]
+        return {rows[0]: file for rows, file in alone if kept.intersection(rows)}.values()
+    if table_name == "clients":
+        ordered = sorted(records, key=lambda r: time(r[1]["date_inscription"]) or datetime.max)
+        files = {identifier(record["id_client"]): file for file, record in ordered}
+    else:
+        filled = [({cell for cell in r.items() if present(cell[1])}, file) for file, r in records]
+        files = {frozenset(cells) or None: file for cells, file in reversed(filled)}
+    return [file for key, file in files.items() if key is not None]
+
+
 @dataclass
 class Upload:
     """An uploaded file as Python's own CSV reader sees it."""

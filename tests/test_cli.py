@@ -6,11 +6,10 @@ from collections import Counter
 from datetime import timedelta
 
 from tallylake.cli import main
-from tallylake.jobs import ingestion
 from tallylake.jobs.catalog import all_jobs
 from tallylake.schemas import ACHAT_COLUMNS
 from tallylake.sources import synthetic
-from tallylake.sources.lake import GOLD, SERVING, Lake
+from tallylake.sources.lake import GOLD, SERVING, SILVER, Lake
 from tests.support import assert_same_rows, at, data_folder, rows_of, stated
 
 AS_OF = at("2025-06-01 08:00")
@@ -34,14 +33,6 @@ def test_generated_rows_have_the_intended_shape_on_any_partitioning(spark):
     assert rows_of(synthetic.generate_achats(clients, 4, AS_OF, seed=1)) != achats
 
 
-def test_every_known_customer_gets_generated_purchases(spark, data_dir):
-    purchases = sorted(rows_of(ingestion.generate_client_purchases(spark, data_dir)))
-    buyers = [buyer for _, buyer, *_ in purchases]
-    assert [key for key, *_ in purchases] == list(range(1, len(purchases) + 1))
-    assert buyers == sorted(buyers) and max(Counter(buyers).values(), default=0) <= 30
-    assert set(buyers) == {key for key, *_ in stated(data_dir, "gold_dim_client")}
-
-
 def test_the_layers_run_one_by_one(spark, lake, tmp_path, capsys):
     source = str(tmp_path / "source")
     main(["generate", source, "--clients", "40", "--average", "3", "--as-of", str(AS_OF)])
@@ -62,6 +53,14 @@ def test_the_layers_run_one_by_one(spark, lake, tmp_path, capsys):
     main(["rebuild", source, rebuilt.root])
     assert_same_rows(rebuilt.read(GOLD, "kpis"), rows_of(lake.read(GOLD, "kpis")))
 
+    ingested, exports = Lake.open(spark), str(tmp_path / "exports")
+    main(["ingest", source, ingested.root])
+    main(["maintain", ingested.root, "silver/achats"])
+    assert len(ingested.read(SILVER, "achats").inputFiles()) == 1
+    main(["export-silver", ingested.root, exports])
+    main(["gold", ingested.root, "--from-csv", exports])
+    assert_same_rows(ingested.read(GOLD, "kpis"), rows_of(lake.read(GOLD, "kpis")))
+
 
 def test_any_job_runs_by_name(spark, lake, tmp_path, capsys):
     main(["jobs"])
@@ -70,3 +69,6 @@ def test_any_job_runs_by_name(spark, lake, tmp_path, capsys):
     main(["run", "gold_kpis", data_dir, "--lake", lake.root, "--output", output])
     for stored in (spark.read.parquet(output), lake.read(GOLD, "kpis")):
         assert_same_rows(stored, stated(data_dir, "gold_kpis"))
+    main(["run", "backfill_fact_months", data_dir, "--months", "2024-03", "--output", output + "2"])
+    rebuilt = spark.read.parquet(output + "2").where("rebuilt").select("year_month")
+    assert rows_of(rebuilt) == [("2024-03",)]

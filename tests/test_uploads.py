@@ -5,9 +5,9 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from tallylake.jobs import ingestion, quality, streams
+from tallylake.jobs import ingestion, quality, serving, streams
 from tallylake.schemas import ACHAT_COLUMNS, CLIENT_COLUMNS, FEED_COLUMNS, INPUT_SCHEMAS
 from tallylake.sources.lake import QUARANTINE, SERVING, SILVER
 from tallylake.sources.uploads import read_uploads, upload_records
@@ -96,6 +96,46 @@ def test_rebuilding_from_files_gives_revenue_by_country(spark, data_dir):
     assert_same_rows(ingestion.refresh_from_files(spark, data_dir), expected)
 
 
+def test_a_folder_of_any_tables_is_accounted_for(spark, data_dir):
+    needed = {"clients": CLIENT_COLUMNS, "achats": ACHAT_COLUMNS[:4]}
+    listed, records = [], defaultdict(list)
+    for u in plain.current_uploads(data_dir):
+        name = u.feed if u.feed in needed else u.name.lower().split("/")[-1].removesuffix(".csv")
+        listed.append((u, name, u.header and u.has(needed.get(name, ()))))
+        if listed[-1][2]:
+            records[name] += [(u.file_id, record) for record in u.records.values()]
+    kept = Counter(f for name, each in records.items() for f in plain.surviving_files(name, each))
+    expected = [
+        (u.file_id, name, "ok", len(u.records), len(u.malformed), kept[u.file_id])
+        if is_accepted
+        else (u.file_id, name, "failed", None, None, None)
+        for u, name, is_accepted in listed
+    ]
+    assert_same_rows(ingestion.ingest_folder_to_silver(spark, data_dir), expected)
+
+
+def test_declared_tables_keep_each_field_from_its_last_writer(spark, lake, tmp_path):
+    later = at("2025-01-02 12:00")
+    uploads = [
+        (1, "b/Paiements.csv", later, "paiement_id,montant\n7,NA\nx,1\n8,1,2\n"),
+        (2, "a/paiements.csv", NOON, "paiement_id,montant,updated_by\n7.0,5, Ana \n"),
+        (3, "stocks.csv", NOON, "prepaid,releve_le,poids\nyes,2025-01-01 12:00,1e1\n"),
+        (4, "stocks.csv", later, "poids\nheavy\n"),
+    ]
+    data_dir = write_inputs(tmp_path, source_files=uploads)
+    expected = [
+        ("paiements", 7, 1, 1, "montant", None, None, None),
+        ("paiements", 7, 2, 1, "updated_by", "Ana", None, None),
+        ("stocks", None, 3, 1, "prepaid", "yes", None, None),
+        ("stocks", None, 3, 1, "releve_le", None, None, NOON),
+        ("stocks", None, 3, 1, "poids", None, 10.0, None),
+        ("stocks", None, 4, 1, "poids", None, None, None),
+    ]
+    assert_same_rows(serving.publish_declared_tables(spark, data_dir, lake.root), expected)
+    set_aside = lake.read(QUARANTINE, "paiements_uploads").select("record_no", "reason")
+    assert_same_rows(set_aside, [(2, "unreadable_key"), (3, "malformed_record")])
+
+
 def test_types_are_inferred_from_all_records(spark, data_dir):
     def is_integer(text):
         digits = text and re.fullmatch(r"[+-]?[0-9]+", text.strip())
