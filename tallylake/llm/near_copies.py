@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallylake.llm.arrays import as_struct
 from tallylake.llm.batches import batch_column, sliced
 from tallylake.llm.documents import KEY, keyed, original_id, run_steps, unkeyed, with_repeated
-from tallylake.llm.set_join import spanning_links
+from tallylake.llm.set_join import all_links, spanning_links
 from tallylake.llm.shingles import shingle_sets
 from tallylake.operators.components import component_roots
 from tallylake.operators.joins import lookup
@@ -32,14 +32,35 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     `threshold`. The join is exact, with shingles held as 64-bit hashes. A null text or one without
     words has no shingles and no links. Rows that share an id are judged by their own texts. A null
     id comes last, so `component_id` is null only in a group without ids. Other columns are ignored.
+    `representative_id` is the earliest document with the very same set.
     """
     return _groups(docs, threshold, shingle_words).select(
         original_id(F.col("doc")).alias("doc_id"),
         F.col("size").alias("n_shingles"),
         original_id(F.col("root.doc")).alias("component_id"),
+        original_id(F.col("node.doc")).alias("representative_id"),
     )
 
 
+def similar_pairs(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """Every link behind `near_copy_groups`, as `doc_id`, the later `other_id`, and their `jaccard`.
+
+    Documents with equal sets appear once, as their representative. Different near copies of one
+    text are all linked, so this result can be as large as their square.
+    """
+    fraction, texts = _checked(threshold, shingle_words), keyed(docs).select(*KEY, "text")
+
+    def steps() -> DataFrame:
+        rows = stage_outcome(partial(_screened, texts, shingle_words, fraction))
+        return all_links(_hopeful_sets(texts, rows, shingle_words), fraction).select(
+            original_id(F.col("id.doc")).alias("doc_id"),
+            original_id(F.col("other_id.doc")).alias("other_id"),
+            "jaccard",
+        )
+
+    return run_steps(docs.sparkSession, steps)
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The earliest row of each of the `near_copy_groups`, unchanged.
 
@@ -53,23 +74,30 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int
 
 def _groups(docs: DataFrame, similarity: float, width: int) -> DataFrame:
     """Each row's key and set `size`, and as `root` the earliest key in its group."""
-    if not 0 < similarity <= 1 or width < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    texts = keyed(docs).select(*KEY, "text")
+    threshold, texts = _checked(similarity, width), keyed(docs).select(*KEY, "text")
 
     def steps() -> DataFrame:
         rows = stage_outcome(partial(_screened, texts, width, threshold))
-        wanted = rows.where("is_hopeful").select("node.*", "size").distinct()
-        tokens = batch_column(partial(_whole_sets, width), "array<long>", text=F.col("text"))
-        documents = texts.groupBy(*KEY).agg(F.first("text").alias("text"))
-        sets = stage(documents.join(wanted, KEY).select(*KEY, "size", tokens.alias("tokens")))
-        roots = component_roots(spanning_links(sets, threshold))
+        roots = component_roots(spanning_links(_hopeful_sets(texts, rows, width), threshold))
         return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
     return run_steps(docs.sparkSession, steps)
 
 
+def _checked(threshold: float, width: int) -> Fraction:
+    """The threshold as a fraction, so that pairs which meet it exactly are judged exactly."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _hopeful_sets(texts: DataFrame, screened: DataFrame, width: int) -> DataFrame:
+    wanted = screened.where("is_hopeful").select("node.*", "size").distinct()
+    tokens = batch_column(partial(_whole_sets, width), "array<long>", text=F.col("text"))
+    documents = texts.groupBy(*KEY).agg(F.first("text").alias("text"))
+    return stage(documents.join(wanted, KEY).select(*KEY, "size", tokens.alias("tokens")))
+
+
 def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Per row: its set's `size`, the earliest key with that set as `node`, and if it `is_hopeful`.
 

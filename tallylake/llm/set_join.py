@@ -7,8 +7,8 @@ After Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (2017
 - Answer-level skipping. A set that is highly similar to another, its leader, is kept as its
   difference from it. Its overlaps are derived from the leader's, not computed again.
 
-A leader and its followers are a family. They are connected already, so pairs within a family are
-never looked at, and a mass of near copies costs about its size instead of its square.
+A leader and its followers are a family. They are connected already, so where only the groups are
+wanted, a mass of near copies costs about its size instead of its square.
 """
 
 from __future__ import annotations
@@ -38,30 +38,41 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     `sets` is staged, and has the unique `KEY` and the distinct `tokens` of each set.
     """
+    members, families, pairs = _related(sets, threshold)
+    links = members.select("id", "family").union(
+        pairs.where(F.col("of_leaders") >= 0).select("family", "other")
+    )
+    undecided = pairs.where(F.col("of_leaders") < 0)
+    if undecided.isEmpty():
+        return links
+    bridges = _derived_links(undecided, families, members, threshold, one_is_enough=True)
+    return links.union(bridges.select("id", "other_id"))
+
+
+def all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every linked pair of `sets` once, as `id`, the greater `other_id`, and their `jaccard`."""
+    members, families, pairs = _related(sets, threshold)
+    within = families.select("family", "family", F.size("tokens"))
+    pairs = pairs.select("family", "other", "overlap").union(within)
+    return _derived_links(pairs, families, members, threshold, one_is_enough=False)
+
+
+def _related(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members, their families, and the pairs of families that may hold a link."""
     ordered = stage_outcome(lambda: _rarest_first(sets, threshold))
     members = stage_outcome(lambda: _in_families(ordered, threshold))
     families = stage(_families(ordered, members, threshold))
-    gains = F.col("one.gain") + F.col("two.gain")
+    overlap, gains = F.col("overlap"), F.col("one.gain") + F.col("two.gain")
+    of_leaders = _margin(overlap, F.col("one.size") + F.col("two.size"), threshold)
     pairs = stage(
         _candidates(members, threshold)
         .join(families.select("family", F.struct("*").alias("one")), "family")
         .join(families.select(F.col("family").alias("other"), F.struct("*").alias("two")), "other")
         .withColumn("overlap", F.size(F.array_intersect("one.tokens", "two.tokens")))
-        .select(
-            "family",
-            "other",
-            "overlap",
-            _margin(F.col("overlap"), F.expr("one.size + two.size"), threshold).alias("of_leaders"),
-            (_margin(F.col("overlap"), 0, threshold) + gains).alias("at_best"),
-        )
-    )
-    links = members.select("id", "family").union(
-        pairs.where(F.col("of_leaders") >= 0).select("family", "other")
+        .where(_margin(overlap, 0, threshold) + gains >= 0)
+        .select("family", "other", "overlap", of_leaders.alias("of_leaders"))
     )
-    undecided = pairs.where((F.col("of_leaders") < 0) & (F.col("at_best") >= 0))
-    if undecided.isEmpty():
-        return links
-    return links.union(_derived_links(undecided, families, members, threshold))
+    return members, families, pairs
 
 
 def _margin(
@@ -179,40 +190,58 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _derived_links(
-    pairs: DataFrame, families: DataFrame, members: DataFrame, threshold: Fraction
+    pairs: DataFrame,
+    families: DataFrame,
+    members: DataFrame,
+    threshold: Fraction,
+    one_is_enough: bool,
 ) -> DataFrame:
-    """The pairs of families in which some two members are linked, although the leaders are not."""
+    """The links between the members of each pair of families, or just one for each two tiles."""
     involved = pairs.select(F.explode(F.array("family", "other")).alias("family")).distinct()
     families = stage(families.join(involved, "family"))
     tiles = stage(
         members.join(families.select("family", "tiles"), "family")
         .groupBy("family", F.pmod(F.xxhash64("id"), "tiles").alias("number"))
-        .agg(F.collect_list(F.struct("size", "added", "removed")).alias("members"))
+        .agg(F.collect_list(F.struct("id", "size", "added", "removed")).alias("members"))
         .join(families, "family")
         .select("family", F.struct("number", "tokens", "members").alias("one"))
     )
     meetings = pairs.join(tiles, "family").join(tiles.toDF("other", "two"), "other")
-    return spread(meetings, "family", "other", "one.number", "two.number").mapInArrow(
-        partial(_linked_tiles, threshold), pairs.select("family", "other").schema
+    key = members.schema["id"].dataType.simpleString()
+    links = spread(meetings, "family", "other", "one.number", "two.number").mapInArrow(
+        partial(_links_of_tiles, threshold, one_is_enough),
+        f"one {key}, two {key}, jaccard double, is_within boolean",
+    )
+    return links.where(~F.col("is_within") | (F.col("one") < F.col("two"))).select(
+        F.least("one", "two").alias("id"), F.greatest("one", "two").alias("other_id"), "jaccard"
     )
 
 
-def _linked_tiles(
-    threshold: Fraction, batches: Iterable[pa.RecordBatch]
+def _links_of_tiles(
+    threshold: Fraction, one_is_enough: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        meetings = zip(batch["overlap"].to_pylist(), batch["one"], batch["two"])
-        is_linked = [
-            _has_link(overlap, _Tile(one), _Tile(two), threshold) for overlap, one, two in meetings
-        ]
-        yield batch.select(["family", "other"]).filter(pa.array(is_linked, pa.bool_()))
+    for meeting in (meeting for batch in batches for meeting in batch.to_struct_array()):
+        one, two = _Tile(meeting["one"]), _Tile(meeting["two"])
+        overlaps = _derived_overlaps(meeting["overlap"].as_py(), one, two)
+        sizes = np.add.outer(one.sizes, two.sizes)
+        linked = np.argwhere(_margin(overlaps, sizes, threshold) >= 0)
+        rows, columns = (linked[:1] if one_is_enough else linked).T
+        if len(rows):
+            yield pa.record_batch(
+                {
+                    "one": one.ids.take(rows),
+                    "two": two.ids.take(columns),
+                    "jaccard": overlaps[rows, columns] / (sizes - overlaps)[rows, columns],
+                    "is_within": np.full(len(rows), meeting["family"] == meeting["other"]),
+                }
+            )
 
 
 class _Tile:
     """Members as changes to their leader: member `rows[i]` has `signs[i]` more of `tokens[i]`."""
 
     def __init__(self, tile: pa.StructScalar):
-        sizes, added, removed = tile["members"].values.flatten()
+        self.ids, sizes, added, removed = tile["members"].values.flatten()
         (added, added_bounds), (removed, removed_bounds) = flattened(added), flattened(removed)
         self.leader, self.sizes = tile["tokens"].values.to_numpy(), sizes.to_numpy()
         self.tokens = np.append(added, removed)
@@ -229,7 +258,7 @@ class _Tile:
         return matrix
 
 
-def _has_link(of_leaders: int, one: _Tile, two: _Tile, threshold: Fraction) -> bool:
+def _derived_overlaps(of_leaders: int, one: _Tile, two: _Tile) -> np.ndarray:
     """Members overlap in (leader + changes) · (leader + changes), whose first term is known."""
     with_other_leader = of_leaders + one.changes_within(two.leader)
     overlaps = np.add.outer(with_other_leader, two.changes_within(one.leader))
@@ -237,4 +266,4 @@ def _has_link(of_leaders: int, one: _Tile, two: _Tile, threshold: Fraction) -> b
     for start in range(0, len(changed_in_both), _TILE_TOKENS):
         tokens = changed_in_both[start : start + _TILE_TOKENS]
         overlaps = overlaps + one.changes_at(tokens) @ two.changes_at(tokens).T
-    return bool((_margin(overlaps, np.add.outer(one.sizes, two.sizes), threshold) >= 0).any())
+    return overlaps

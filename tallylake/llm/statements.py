@@ -38,14 +38,17 @@ WITH RECURSIVE split AS (
     SELECT a.doc_id AS one, b.doc_id AS two, count(*) AS shared
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
-    SELECT one, two FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = two
+    SELECT one, two, 2 * shared = a.n_shingles + b.n_shingles AS is_equal
+    FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = two
     WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
 ), reached(doc_id, target) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT one, target FROM reached JOIN links ON two = doc_id WHERE target < one
 )
-SELECT doc_id, n_shingles, min(target) AS component_id
-FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(target) AS component_id,
+       coalesce((SELECT min(two) FROM links WHERE one = doc_id AND is_equal), doc_id)
+           AS representative_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
 REPEATED_PASSAGE_REMOVALS = r"""

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tallylake.llm import queries, set_join, statements
-from tallylake.llm.near_copies import drop_near_copies, near_copy_groups
+from tallylake.llm.near_copies import drop_near_copies, near_copy_groups, similar_pairs
 from tests.llm.corpora import by_id, corpus, made_up_words, prose, smallest_connected, stated
 from tests.support import data_folder, rows_of
 
@@ -24,7 +24,13 @@ def every_pair(texts, percent, width):
         if a and 100 * len(a & b) >= percent * len(a | b)
     ]
     roots = smallest_connected(range(len(sets)), links)
-    return [(i, len(shingles), roots[i]) for i, shingles in enumerate(sets)]
+    first = [sets.index(shingles) if shingles else i for i, shingles in enumerate(sets)]
+    pairs = [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in links
+        if (first[i], first[j]) == (i, j)
+    ]
+    return [(i, len(shingles), roots[i], first[i]) for i, shingles in enumerate(sets)], pairs
 
 
 def drifting_copies(seed, length):
@@ -45,12 +51,13 @@ def drifting_copies(seed, length):
 
 
 @pytest.mark.parametrize(("percent", "width", "length"), [(80, 5, 70), (70, 2, 14)])
-def test_groups_equal_brute_force(spark, monkeypatch, percent, width, length):
+def test_groups_and_pairs_equal_brute_force(spark, monkeypatch, percent, width, length):
     monkeypatch.setattr(set_join, "_BLOCK_ENTRIES", 2)
     monkeypatch.setattr(set_join, "_TILE_TOKENS", 64)
     texts = [*drifting_copies(percent, length), None, "", " ", "A b", "a\nB", "É", "é", "a b a"]
-    found = near_copy_groups(corpus(spark, texts), percent / 100, width)
-    assert sorted(rows_of(found)) == every_pair(texts, percent, width)
+    docs, (groups, pairs) = corpus(spark, texts), every_pair(texts, percent, width)
+    assert sorted(rows_of(near_copy_groups(docs, percent / 100, width))) == groups
+    assert sorted(rows_of(similar_pairs(docs, percent / 100, width))) == pairs
 
 
 def test_the_threshold_is_inclusive_and_one_of_a_chain_stays(spark, as_if_large):
