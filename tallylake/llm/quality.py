@@ -92,9 +92,14 @@ def rule_mask(names: Iterable[str], rules: Mapping[str, str] = RULES) -> int:
     return sum(1 << list(rules).index(name) for name in set(names))
 
 
+def violations(policy: Iterable[str], rules: Mapping[str, str] = RULES) -> Column:
+    """The bits of a ledger row's failures that `policy` enforces."""
+    return F.col("failures").bitwiseAND(rule_mask(policy, rules))
+
+
 def passes(policy: Iterable[str], rules: Mapping[str, str] = RULES) -> Column:
     """Whether a ledger row fails none of the rules that `policy` names."""
-    return F.col("failures").bitwiseAND(rule_mask(policy, rules)) == 0
+    return violations(policy, rules) == 0
 
 
 def ablations(
@@ -102,7 +107,7 @@ def ablations(
     policies: Mapping[int, Iterable[str]] = POLICIES,
     rules: Mapping[str, str] = RULES,
 ) -> DataFrame:
-    """What each `rule` does within each policy `version`; no rows for an empty ledger.
+    """What each `rule`, with its `bit`, does in each policy `version`; nothing for no rows.
 
     `n_kept` documents pass the policy and `n_failed` fail the rule. Without the rule, `n_regained`
     more documents with `words_regained` words would pass. `always_with` has the bits of the rules
@@ -128,7 +133,7 @@ def ablations(
         ledger.groupBy("failures")
         .agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
         .select("*", F.inline(F.array(*cases)))
-        .groupBy("version", "rule")
+        .groupBy("version", "rule", "bit")
         .agg(
             total("docs", enforced == 0).alias("n_kept"),
             total("docs", fails).alias("n_failed"),

@@ -22,6 +22,7 @@ from tallylake.llm import (
     suffixes,
 )
 from tallylake.llm.batches import tokenizer_file
+from tallylake.operators.staging import stage
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -42,14 +43,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements and failed rules, under the first and the latest policy."""
+    """Each document's measurements and failed rules, under the first and the latest policy.
+
+    Where one rule alone rejects a document, `only_rule` names it, and `n_regained` tells how many
+    documents would come back without it.
+    """
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    ledger = quality.rule_ledger(read_documents(spark, data_dir))
-    return ledger.select(
+    version, policy = max(quality.POLICIES.items())
+    ledger = stage(quality.rule_ledger(read_documents(spark, data_dir)))
+    # This has one row per rule.
+    per_rule = F.broadcast(quality.ablations(ledger, {version: policy}))
+    return ledger.join(per_rule, quality.violations(policy) == F.col("bit"), "left").select(
         *leading,
         (~quality.passes(quality.POLICIES[1])).alias("base_failed"),
-        quality.passes(quality.POLICIES[max(quality.POLICIES)]).alias("kept"),
+        quality.passes(policy).alias("kept"),
         *[name for name in ledger.columns if name not in leading],
+        F.col("rule").alias("only_rule"),
+        "n_regained",
     )
 
 
@@ -111,7 +121,7 @@ def repeated_byte_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_documents(spark, data_dir))
+    return checksummed_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +132,11 @@ def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(kept_words))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of `docs` in sequences of 2,048 tokens, each with a checksum for its ids."""
     packed = packing.pack_documents(docs, tokenizer_file(PACKING_VOCABULARY), SEPARATOR_ID)
-    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select(*[checksum if name == "ids" else name for name in packed.columns], "ids")
 
 
 def _sha256(kept: Column) -> Column:

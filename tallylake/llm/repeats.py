@@ -10,7 +10,7 @@ Neighbouring windows mostly share their anchor, and travel together as one stret
 4. All stretches of an anchor meet in a task, where a matcher finds each window's first occurrence.
 5. Every other window of the stretches from step 1 is a repeat.
 
-Hashes only route the text. Whether two windows are equal is decided on the text itself.
+Hashes only route the text. A window goes only if its very units are found earlier.
 """
 
 from __future__ import annotations
