@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.staging import stage, stage_scope
+from tallylake.operators.staging import stage_scope
 from tallylake.schemas import FEED_COLUMNS, SEQ
 from tallylake.session import in_parallel
 from tallylake.sources.csv_files import scan_records
 from tallylake.sources.files import has_csv_files, list_names
-from tallylake.sources.lake import BRONZE, QUARANTINE, SOURCES, Lake
+from tallylake.sources.lake import BRONZE, QUARANTINE, SOURCES, Lake, write_split
 from tallylake.sources.uploads import (
     current_uploads,
     extra_fields,
@@ -83,34 +83,35 @@ def load_uploads(
     Undeclared columns are kept in `extra`. Malformed records go to the feed's quarantine table,
     and with `require_all_columns` so does every file that lacks a declared column.
     """
-    records = stage(upload_records(uploads.where(feed_of_upload().isin(*feeds))))
-    writes = {}
+    routes = []
     for feed in feeds:
-        declared = FEED_COLUMNS[feed]
-        own = records.where(F.col("feed") == feed)
+        declared, is_own = FEED_COLUMNS[feed], F.col("feed") == feed
         rejected = ~has_columns(declared) if require_all_columns else F.lit(False)
-        accepted = named_records(own.where(~rejected), declared)
-        set_aside = set_aside_records(own, rejected)
-        writes[BRONZE, feed] = partial(lake.table(BRONZE, feed).replace, accepted)
-        writes[QUARANTINE, feed] = partial(
-            lake.table(QUARANTINE, f"{feed}_uploads").replace, set_aside
-        )
-    in_parallel(lake.spark, writes)
+        is_set_aside = is_own & (rejected | F.col("malformed"))
+        routes += [
+            (lake.table(QUARANTINE, f"{feed}_uploads"), is_set_aside, _set_aside_columns(rejected)),
+            (lake.table(BRONZE, feed), is_own & is_well_formed(), _named_columns(declared)),
+        ]
+    write_split(upload_records(uploads.where(feed_of_upload().isin(*feeds))), routes)
 
 
 def named_records(records: DataFrame, declared: Sequence[str]) -> DataFrame:
     """The well-formed records of uploads, with one text column per declared name."""
-    return records.where(is_well_formed()).select(
-        "file_id",
-        "record_no",
-        *map(field_named, declared),
-        extra_fields(declared).alias("extra"),
-        F.struct("file_id", "record_no").alias(SEQ),
-    )
+    return records.where(is_well_formed()).select(*_named_columns(declared))
 
 
 def set_aside_records(records: DataFrame, rejected_file: Column) -> DataFrame:
     """All rows of rejected files and the malformed records of the others, with a `reason`."""
-    reason = F.when(rejected_file, "rejected_file").when(F.col("malformed"), "malformed_record")
-    explained = records.select("file_id", "record_no", reason.alias("reason"), "header", "fields")
-    return explained.where(rejected_file | F.col("malformed"))
+    set_aside = records.where(rejected_file | F.col("malformed"))
+    return set_aside.select(*_set_aside_columns(rejected_file))
+
+
+def _named_columns(declared: Sequence[str]) -> list[Column]:
+    place = [F.col("file_id"), F.col("record_no")]
+    extra = extra_fields(declared).alias("extra")
+    return [*place, *map(field_named, declared), extra, F.struct(*place).alias(SEQ)]
+
+
+def _set_aside_columns(rejected_file: Column) -> list[Column]:
+    reason = F.when(rejected_file, "rejected_file").otherwise("malformed_record").alias("reason")
+    return [F.col("file_id"), F.col("record_no"), reason, F.col("header"), F.col("fields")]

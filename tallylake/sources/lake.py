@@ -16,12 +16,13 @@ import json
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,6 +141,13 @@ class Table:
             return self.replace(df, partition_by)
         return self._write(df, commit, commit.paths, commit.partition_by)
 
+    def adopt(self, folder: str, schema: StructType) -> DataFrame:
+        """Move a folder of Parquet files here, as the whole content. An absent one is empty."""
+        paths = [f"{_WRITE}{uuid.uuid4()}"] if files.exists(self.spark, folder) else []
+        for path in paths:
+            files.move(self.spark, folder, f"{self.location}/{path}")
+        return self._commit(self._latest(), schema, paths)
+
     def rewrite(self, affected: Transform, change: Transform) -> DataFrame:
         """Replace only the files that hold a row selected by `affected`.
 
@@ -235,12 +243,20 @@ class Table:
             df = _gather_partitions(df, partition_by)
         _own_writes.add(folder)
         df.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
+        return self._commit(last, schema, [*kept, folder], partition_by)
 
+    def _commit(
+        self,
+        last: _Commit | None,
+        schema: StructType,
+        paths: list[str],
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         commit = _Commit(
             number=last.number + 1 if last else 1,
             schema=schema.jsonValue(),
             partition_by=list(partition_by),
-            paths=[*kept, folder],
+            paths=paths,
             marks={**(last.marks if last else {}), **self.marks},
         )
         text = json.dumps(asdict(commit))
@@ -295,6 +311,28 @@ def write_tables(
     return in_parallel(lake.spark, {name: partial(write, name) for name in tables})
 
 
+def write_split(rows: DataFrame, routes: Sequence[tuple[Table, Column, Sequence[Column]]]) -> None:
+    """Replace several tables in a single pass. A route is a table, a condition and its columns.
+
+    A row takes the first route whose condition it meets. Equal names must have equal types.
+    """
+    if all(table.is_done() for table, _, _ in routes):
+        return
+    schemas = [rows.select(*columns).schema for _, _, columns in routes]
+    conditions, values = [], defaultdict(list)
+    for number, (_, condition, columns) in enumerate(routes):
+        conditions.append(F.when(condition, number))
+        for name, column in zip(schemas[number].names, columns):
+            values[name].append(F.when(F.col("route") == number, column))
+    # As a generator, the choice is not copied into the steps that compute the rows.
+    routed = rows.withColumn("route", F.explode(F.array(F.coalesce(*conditions))))
+    merged = [F.coalesce(*choices).alias(name) for name, choices in values.items()]
+    draft = f"{routes[0][0].location}/_draft-{uuid.uuid4().hex}"
+    routed.dropna(subset="route").select("route", *merged).write.partitionBy("route").parquet(draft)
+    for number, (table, _, _) in enumerate(routes):
+        table.adopt(f"{draft}/route={number}", schemas[number])
+
+
 def scan_tables(lake: Lake, layer: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Read the named tables of a layer, or all. Absent ones are logged and left out."""
     if names is None:
@@ -318,7 +356,7 @@ def _gather_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _bins(listing: DataFrame, file_bytes: int) -> DataFrame:
-    """Each `_file` that is worth merging, and the number of the new file that it goes to, `_bin`."""
+    """Each `_file` that is worth merging, and as `_bin` the number of its new file."""
     partition, in_bin = Window.partitionBy("partition"), Window.partitionBy("partition", "_bin")
     all_bins = Window.orderBy("partition", "_bin")
     bytes_before = F.sum("length").over(partition.orderBy("_file")) - F.col("length")
