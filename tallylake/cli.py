@@ -170,4 +170,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--lake", help="where the job stores its tables")
     run.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    for name, reading in _JOB_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", help="for the jobs that take it", **reading)
     return parser
