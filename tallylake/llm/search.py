@@ -1,31 +1,30 @@
 """Exact top-k search by inner product, with block-at-a-time pruning.
 
 The index follows Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max
-Pruning" (2024). A shard's vectors are cut, in id order, into blocks. A block holds the extremes of
-each term, which bound every score in it, and a forward index with the weights themselves. Each
-query visits blocks from its highest bound down, until a bound falls below its k-th score.
+Pruning" (2024). The vectors are cut, in id order, into blocks. A block holds the extremes of each
+term, which bound every score in it, and a forward index with the weights themselves. Each query
+visits a shard's blocks from its highest bound down, until a bound falls below its k-th score. That
+saves the most where weights are sparse and neighbouring ids are alike.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.functions.amounts import or_zero
 from tallylake.llm.arrays import flattened
+from tallylake.operators.ordered import in_order, position
 from tallylake.operators.skew import spread
 from tallylake.operators.staging import stage
 
-_INDEX_SCHEMA = (
-    "shard int, block int, ids array<long>, maxima array<long>, minima array<long>,"
-    " forward array<array<long>>"
-)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-_QUERIES_AT_ONCE = 256
+_QUERIES_PER_TASK, _QUERIES_AT_ONCE = 4_096, 256
 # The product of two vectors within this squared length fits 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
 
@@ -44,9 +43,23 @@ def block_index(vectors: DataFrame, block_rows: int = 64, shard_rows: int = 16_3
     its scores could then overflow. Repeated rows count once, and weights that a short array lacks
     are 0. Other columns are ignored.
     """
-    rows = _dealt(vectors, "shard", shard_rows)
-    blocks = partial(_cut_into_blocks, block_rows)
-    return stage(rows.groupBy("shard").applyInArrow(lambda shard: blocks(shard), _INDEX_SCHEMA))
+
+    def extremes(pick: Callable[..., Column]) -> Column:
+        def merged(so_far: Column, row: Column) -> Column:
+            return F.zip_with(so_far, row, lambda a, b: pick(or_zero(a), or_zero(b)))
+
+        return F.aggregate("forward", F.get("forward", 0), merged)
+
+    rows = _usable(vectors)
+    members = F.sort_array(F.collect_list(F.struct("vec_id", "weights")))
+    # Blocks are dealt in turn, so every shard has some of each region and soon a high k-th score.
+    shard = (F.col("block") % _parts(rows, shard_rows)).cast("int")
+    return stage(
+        in_order(rows, [], ["vec_id", "weights"], place=position())
+        .groupBy(F.floor((F.col("place") - 1) / block_rows).alias("block"))
+        .agg(members["vec_id"].alias("ids"), members["weights"].alias("forward"))
+        .withColumns({"maxima": extremes(F.greatest), "minima": extremes(F.least), "shard": shard})
+    )
 
 
 def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
@@ -58,7 +71,9 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked = _dealt(queries, "group", 16 * _QUERIES_AT_ONCE)
+    asked = _usable(queries)
+    groups = F.lit(_parts(asked, _QUERIES_PER_TASK))
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("vec_id", "weights"), groups).cast("int"))
     tile = ["shard", "group"]
     blocks = spread(index.withColumn("group", _each_value(asked, "group")), *tile)
     asked = spread(asked.withColumn("shard", _each_value(index, "shard")), *tile)
@@ -147,22 +162,6 @@ def _search_shard(shard: pa.Table, group: pa.Table, k: int, skip_own_id: bool) -
     return pa.concat_tables(hits)
 
 
-def _cut_into_blocks(block_rows: int, shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    cuts = range(block_rows, len(shard), block_rows)
-    blocks = np.split(_matrix(shard["weights"].combine_chunks()), cuts)
-    return pa.table(
-        {
-            "shard": pa.repeat(shard["shard"][0], len(blocks)),
-            "block": np.arange(len(blocks), dtype=np.int32),
-            "ids": np.split(shard["vec_id"].to_numpy(), cuts),
-            "maxima": [block.max(axis=0) for block in blocks],
-            "minima": [block.min(axis=0) for block in blocks],
-            "forward": [list(block) for block in blocks],
-        }
-    )
-
-
 def _matrix(lists: pa.Array, width: int | None = None) -> np.ndarray:
     """The lists as rows of one `width`, by default that of the longest."""
     values, bounds = flattened(lists)
@@ -172,16 +171,17 @@ def _matrix(lists: pa.Array, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _dealt(vectors: DataFrame, part: str, part_rows: int) -> DataFrame:
-    """The usable rows, dealt by hash into parts of about `part_rows`, whatever their ids."""
+def _usable(vectors: DataFrame) -> DataFrame:
     squared_length = F.aggregate("weights", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    rows = stage(
+    return stage(
         vectors.select(F.col("vec_id").cast("long"), F.col("weights").cast("array<long>"))
         .where(F.col("vec_id").isNotNull() & (squared_length <= _MAX_SQUARED_LENGTH))
         .distinct()
     )
-    parts = max(1, math.ceil(rows.count() / part_rows))
-    return rows.withColumn(part, F.pmod(F.xxhash64("vec_id", "weights"), F.lit(parts)).cast("int"))
+
+
+def _parts(rows: DataFrame, part_rows: int) -> int:
+    return max(1, math.ceil(rows.count() / part_rows))
 
 
 def _each_value(rows: DataFrame, part: str) -> Column:
