@@ -177,10 +177,11 @@ def compact_lake_table(
     """Append each quarter's load to a table stored by month, compact it, and list its months."""
     lake, achats = Lake.open(spark, lake_root), read_input(spark, data_dir, "lake_achats")
     table = lake.table(SILVER, "loaded_purchases")
-    load = F.trunc(day_of("loaded_at"), "quarter").cast("string")
-    quarters = sorted(quarter for (quarter,) in achats.select(load).distinct().collect())
-    for quarter in quarters or [None]:
-        incremental.append_by_month(table.once(f"load {quarter}", 1), achats.where(load == quarter))
+    load = F.trunc(day_of("loaded_at"), "quarter")
+    quarters = achats.select(load, F.last_day(F.add_months(load, 2))).distinct().collect()
+    for first, last in sorted(quarters) or [(None, None)]:
+        loaded = filter_date_range(achats, "loaded_at", first, last)
+        incremental.append_by_month(table.once(f"load {first}", 1), loaded)
 
     def by_month(name: str, *measures: Column) -> DataFrame:
         rows = star.as_facts(table.read()).withColumn("file", F.input_file_name())
