@@ -172,27 +172,51 @@ def _spellings(texts: DataFrame, members: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
     differing = F.zip_with("simhash", "other_simhash", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
-    close = pairs.where(4 * distance <= BLOCK_BITS * F.size("simhash")).select("form", "other")
     spelled = (
-        close.distinct()
+        pairs.where(4 * distance <= BLOCK_BITS * F.size("simhash"))
+        .select("form", "other")
+        .distinct()
         .join(spellings, "form")
         .join(spellings.toDF("other", "other_spelling"), "other")
     )
-    is_similar = _is_similar(F.col("spelling"), F.col("other_spelling"), similarity)
+    longer = F.greatest(F.length("spelling"), F.length("other_spelling"))
+    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
+    in_full = F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), allowed)
+    is_similar = F.when(greedy_edits() <= allowed, True).otherwise(in_full >= 0)
     # As a generator, unlike as a filter, the costly test stays behind the shuffle that spreads it.
-    link = F.when(is_similar, F.array(F.struct("form", "other")))
-    return spread(spelled, "form", "other").select(F.inline(link))
+    return (
+        spread(spelled, "form", "other")
+        .withColumn("other_words", F.split("other_spelling", " "))
+        .select(F.inline(F.when(is_similar, F.array(F.struct("form", "other")))))
+    )
 
 
-def _is_similar(one: Column, other: Column, similarity: float) -> Column:
-    """Edit distance costs length times limit, so small limits are tried first."""
-    longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-    attempts = [
-        F.when(allowed > 2 * limit, F.levenshtein(one, other, limit)) for limit in (12, 96, 768)
-    ]
-    attempts.append(F.call_function("levenshtein", one, other, allowed))
-    return F.coalesce(*[F.when(distance >= 0, True) for distance in attempts], F.lit(False))
+def greedy_edits() -> Column:
+    """An upper bound on the edit distance, which spares most pairs its quadratic cost.
+
+    Each word of `spelling` is matched with the next equal one of `other_words`, looking further
+    ahead after every miss. What lies between two matches is rewritten whole.
+    """
+
+    def state(*values: Column | int) -> Column:
+        names = ("at", "misses", "gap", "edits")
+        return F.struct(*[F.lit(value).alias(name) for value, name in zip(values, names)])
+
+    def edits_after(so_far: Column, skipped: Column) -> Column:
+        other_gap = F.concat_ws(" ", F.slice("other_words", so_far.at, skipped), F.lit(""))
+        return so_far.edits + F.greatest(so_far.gap, F.length(other_gap))
+
+    def step(so_far: Column, word: Column) -> Column:
+        in_step = state(so_far.at + 1, 0, 0, so_far.edits + so_far.gap)
+        ahead = F.slice("other_words", so_far.at, 2 * so_far.misses + 2)
+        found = F.array_position(ahead, word).cast("int")
+        hit = state(so_far.at + found, 0, 0, edits_after(so_far, found - 1))
+        miss = state(so_far.at, so_far.misses + 1, so_far.gap + F.length(word) + 1, so_far.edits)
+        is_next = F.try_element_at("other_words", so_far.at) == word
+        return F.when(is_next, in_step).when(found > 0, hit).otherwise(miss)
+
+    words, the_rest = F.split("spelling", " "), F.size("other_words")
+    return F.aggregate(words, state(1, 0, 0, 0), step, lambda last: edits_after(last, the_rest))
 
 
 def _words(line: Column) -> Column:
