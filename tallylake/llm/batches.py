@@ -102,11 +102,11 @@ class Words:
 
 
 def sliced(
-    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Batches with about `slice_bytes` in their column `text`. No text is ever cut."""
+    """Batches with about `slice_bytes` in one `column`. No value is ever cut."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(run_heads(bounds_of(lengths)[:-1] // slice_bytes))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch[start:stop]

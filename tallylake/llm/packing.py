@@ -64,20 +64,21 @@ def pack_documents(
     first = F.greatest(begin, origin)
     start, length = first - begin, F.least(end, origin + sequence_length) - first
     piece = F.substring("ids", start * stored_as.itemsize + 1, length * stored_as.itemsize)
-    return (
+    pieces = (
         tokenized.join(ends.select("row", "end"), "row")
         .withColumn("sequence_id", F.explode(sequences))
         .select(
             original_id(F.col("doc")).alias("doc_id"),
             start.alias("start"),
             length.alias("length"),
-            batch_column(partial(_widen, stored_as), "binary", text=piece).alias("ids"),
+            piece.alias("ids"),
             "doc_tokens",
             "sequence_id",
             (first - origin).alias("offset"),
             "curve_key",
         )
     )
+    return pieces.mapInArrow(partial(_widen, stored_as), pieces.schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -146,9 +147,9 @@ def _grid_cells(ids: np.ndarray, bounds: np.ndarray, directions: np.ndarray) ->
     return np.minimum(shares * 2**_BITS, 2**_BITS - 1).astype(np.int64)
 
 
-def _widen(stored_as: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
-    for batch in sliced(batches):
-        stored = Bytes.of(batch["text"])
+def _widen(stored_as: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, column="ids"):
+        stored = Bytes.of(batch["ids"])
         ids = stored.data.view(stored_as).astype("<u4")
-        wide = Bytes(ids.view(np.uint8), stored.bounds * (4 // stored_as.itemsize))
-        yield wide.to_arrow().cast(pa.binary())
+        wide = Bytes(ids.view(np.uint8), stored.bounds * (4 // stored_as.itemsize)).to_arrow()
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", wide.cast(pa.binary()))
