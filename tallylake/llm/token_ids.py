@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 
 import numpy as np
@@ -13,7 +15,8 @@ from tallylake.llm.arrays import flattened
 from tallylake.llm.batches import Bytes, Words
 
 _MAX_CACHED_WORDS = 600_000
-_CLOSING_MARKS = b".,;:!?"
+# Lower-case Latin and Cyrillic letters. A word of them passes normalization and splitting as it is.
+_PLAIN_LETTERS = re.compile("[a-zß-öø-žа-я]+")
 # A text on which tokenizers that heed case or white space give themselves away.
 _PROBE = "It's a  Probe,\tof CamelCase words;\n\nxqzvkjw déjà vu?! 12.5% ... end. "
 
@@ -31,7 +34,11 @@ class BatchTokenizer:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache: dict[str, bytes] = {}
+        self._spelling = {}
+        if splitter := self.tokenizer.pre_tokenizer:
+            letters = filter(_PLAIN_LETTERS.match, map(chr, range(ord("я") + 1)))
+            self._spelling = {ord(each): splitter.pre_tokenize_str(each)[0][0] for each in letters}
         probe = pa.array([_PROBE])
         self.goes_by_word = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
@@ -48,22 +55,23 @@ class BatchTokenizer:
         if len(self._cache) > _MAX_CACHED_WORDS:
             self._cache.clear()
         words = Words.of(Bytes.of(texts))
-        spellings, cached = words.vocabulary.to_numpy(zero_copy_only=False), self._cache.get
-        packed = pa.array([cached(word) or self._of_word(word) for word in spellings], pa.binary())
+        spellings = words.vocabulary.view(pa.large_string()).to_numpy(zero_copy_only=False)
+        cached, learn = self._cache.get, self._learn
+        packed = pa.array([cached(word) or learn(word) for word in spellings], pa.binary())
         in_order = Bytes.of(packed.take(words.codes))
         return in_order.data.view(np.uint32), in_order.bounds[words.bounds] // 4
 
-    def _of_word(self, word: bytes) -> bytes:
-        if (packed := self._cache.get(word)) is not None:
-            return packed
-        stem = word.rstrip(_CLOSING_MARKS).lower()
-        if stem != word and stem.isalpha():
-            packed = self._of_word(stem) + self._of_word(word[len(stem) :])
-        elif word.isalpha():
-            tokens = self.tokenizer.model.tokenize(word.decode())
-            packed = array("I", [token.id for token in tokens]).tobytes()
+    def _learn(self, word: str) -> bytes:
+        """Cache the ids of a new word. A plain one goes straight to the model, which is faster."""
+        cached, stem = self._cache.get, word.rstrip(string.punctuation).lower()
+        if not _PLAIN_LETTERS.fullmatch(stem):
+            packed = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif stem == word:
+            spelled = word if word.isascii() else word.translate(self._spelling)
+            packed = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
         else:
-            encoding = self.tokenizer.encode(word.decode(), add_special_tokens=False)
-            packed = array("I", encoding.ids).tobytes()
+            packed = cached(stem) or self._learn(stem)
+            if marks := word[len(stem) :]:
+                packed += cached(marks) or self._learn(marks)
         self._cache[word] = packed
         return packed

@@ -41,6 +41,12 @@ def test_cached_words_give_the_librarys_ids(tokenizer, texts):
     assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
 
 
+def test_every_letter_is_read_as_the_library_reads_it(tokenizer):
+    text = " ".join(f"a{chr(code)}b {chr(code)}." for code in range(0x2200))
+    expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.ids(pa.array([text]))[0].tolist() == expected
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3), (6, 2)])
 def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     cells = np.array(list(product(range(2**bits), repeat=dimensions)))
