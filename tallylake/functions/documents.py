@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,13 +48,15 @@ def json_elements(text: ColumnOrName) -> Column:
     return _strictly(text, "array<string>", f'["{_END}"]', lambda value: F.get(value, 0) == _END)
 
 
-def quote_numbers(text: ColumnOrName, names: Iterable[str]) -> Column:
+def quote_numbers(text: ColumnOrName, names: Collection[str]) -> Column:
     """Turn the numbers in the named fields of a JSON text into JSON strings.
 
     Spark passes a number with a fraction through a double even when it is asked for text, which
     would change an id such as `9007199254740993.0`. A string comes through as written.
     """
-    field = "|".join("".join(map(_plain_or_escaped, name)) for name in names)
+    escaped = "|".join("".join(map(_plain_or_escaped, name)) for name in names)
+    # Only a name that holds a backslash is compared letter by letter.
+    field = "|".join([*map(re.escape, names), rf'(?=[^"\\]*+\\)(?:{escaped})'])
     return F.regexp_replace(as_column(text), rf'("(?:{field})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
 
 

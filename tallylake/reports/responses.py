@@ -60,10 +60,10 @@ def parse_envelope(df: DataFrame, payload: str, fields: Mapping[str, str]) -> Da
 
     A payload is only split where it is read. Its documents are parsed and typed across the cluster.
     """
-    text = strip(payload)
+    raw, text = as_column(payload), strip(payload)
     # Elements come out as text, so a string that begins like an object is marked to tell it apart.
     marked = F.regexp_replace(text, r'([\[,]\s*+")(?=\{|\\u007[bB])', "$1_")
-    text = F.when(text.contains('"{') | text.contains('"\\u007'), marked).otherwise(text)
+    text = F.when(raw.contains('"{') | raw.contains('"\\u007'), marked).otherwise(text)
     others = df.drop(payload).columns
     # The outer form keeps Spark from computing `data` a second time to test whether it is empty.
     elements = open_payloads(df, quote_numbers(text, fields)).select(
