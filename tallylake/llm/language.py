@@ -15,12 +15,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import as_struct, run_heads, sums
 from tallylake.llm.batches import Bytes, batch_column, sliced
 from tallylake.llm.documents import keyed, unkeyed
+from tallylake.operators.ordered import in_order, position
+from tallylake.operators.staging import stage
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -38,9 +40,9 @@ _SLICE_BYTES = 2**21
 def train_trees(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> Trees:
     """A context tree of depth `order` for each `lang`, counted over all of its texts.
 
-    The languages share `max_grams` evenly, and each keeps its most frequent grams, which bounds
-    the model whatever the corpus. Rows without a language or text teach nothing; a repeated row
-    counts every time.
+    Beyond `max_grams` in all, each language keeps an even share of its most frequent grams, which
+    bounds the model whatever the corpus. Rows without a language or text teach nothing; a repeated
+    row counts every time.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -50,18 +52,15 @@ def train_trees(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000)
     if languages > MAX_LANGUAGES:
         raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} can be learned")
 
-    # A language's distinct grams are bounded by its alphabet, not by the corpus.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    counts = (
+    counted = stage(
         rows.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= max_grams // max(languages, 1))
-        .drop("rank")
-        .toArrow()
-        .to_pandas(strings_to_categorical=True)
     )
+    if counted.count() > max_grams:
+        ranked = in_order(counted, ["lang"], [F.desc("count"), "gram"], rank=position())
+        counted = ranked.where(F.col("rank") <= max_grams // languages).drop("rank")
+    counts = counted.toArrow().to_pandas(strings_to_categorical=True)
     return {
         lang: _tree(grams["gram"].to_numpy(), grams["count"].to_numpy(), order)
         for lang, grams in counts.groupby("lang", observed=True)
