@@ -181,6 +181,27 @@ def test_a_rare_product_is_recommended_to_the_few_who_favour_it(spark):
     assert product == "reed" and score > 0.1
 
 
+def test_recommendations_count_every_pair_and_every_weight(spark, at_either_size, monkeypatch):
+    monkeypatch.setattr("tallylake.models.recommendations._TILE_CUSTOMERS", 4, raising=False)
+    draw, sizes = np.random.default_rng(1), [320, 150, 70, 40, 33, 9, 5, 3, 2, 1]
+    owns = np.zeros((len(sizes), 330))
+    for who, size in enumerate(sizes):
+        owns[who, draw.choice(330, size, replace=False)] = 1
+    buyers = owns.sum(axis=0)
+    says = np.rint(1e8 / owns.sum(axis=1, keepdims=True))
+    weights = np.rint(owns.T @ (owns * says) / (buyers[:, None] + 5))
+    scores = (owns @ weights + np.rint(buyers / buyers.sum() * 1e8)) / 1e8
+    expected = []
+    for who, score in enumerate(scores):
+        new = np.flatnonzero((owns[who] == 0) & (buyers > 0))
+        best = sorted(new, key=lambda n: (-score[n], -buyers[n], n))[:5]
+        expected += [(who, place, f"{n:03d}", score[n]) for place, n in enumerate(best, 1)]
+
+    pairs = [(int(who), f"{n:03d}") for who, n in np.argwhere(owns)]
+    history = table(spark, "id_client bigint, produit string", pairs)
+    assert sorted(rows_of(recommend(history, fit_recommender(history)))) == expected
+
+
 @pytest.mark.parametrize("customers", [1, 2, 29, 31])
 def test_a_model_is_fitted_whenever_a_fit_exists(spark, customers):
     rows = [(who, CUT_OFF - timedelta(100 + who), 10.0 + who) for who in range(customers)]
