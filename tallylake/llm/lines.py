@@ -1,14 +1,17 @@
 """Removing lines that recur across a corpus, exactly or nearly, in Spark's own functions.
 
 A line is normalized to its lower-cased words of letters. Lines with the same words are one form,
-which is named by its earliest place. Forms whose SimHashes agree on a whole block are compared by
-edit distance; by the pigeonhole principle these include all that differ in fewer bits than there
-are blocks (Manku et al., 2007). Of each connected group, only the earliest line stays.
+which is named by its earliest place. Forms that share a bucket are compared, and edit distance
+alone decides. Of each connected group, only the earliest line stays.
+
+Buckets are SimHash blocks (Manku et al., 2007), which reach only a few differing bits, and MinHash
+bands over character grams (Broder, 1997), which reach lines with a fifth of their text rewritten.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import random
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from tallylake.llm.documents import KEY, keyed, run_steps, unkeyed, with_repeate
 from tallylake.operators.components import component_roots
 from tallylake.operators.joins import lookup, tiled_join
 from tallylake.operators.skew import spread
-from tallylake.operators.staging import stage
+from tallylake.operators.staging import stage, stage_outcome
 
 BLOCK_BITS = 30
 
@@ -26,13 +29,22 @@ BLOCK_BITS = 30
 _NARROW_LANE_BITS, _WIDE_LANE_BITS, _NARROW_LINE_BYTES = 10, 30, 2_000
 _PLACE = [*KEY, "line_no"]
 
+# MinHashes are laid out in squares, each row and column of which is a band: 96 bands of four in
+# all. They are made in passes, so that only a part of them is on disk at once.
+_BAND_HASHES, _SQUARES, _PASSES = 4, 3, 4
+
+# Grams have two characters, and one more beyond each of these line lengths. Short lines need short
+# grams to survive an edit, and long lines need long ones to differ from each other.
+_GRAM_STEPS = (9, 27, 81)
+
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 4) -> DataFrame:
     """Keep in `text` only the first line of each group of alike ones; add `n_lines`, `n_removed`.
 
-    Two lines are linked if their normal forms are equal, or if their SimHashes share one of
-    `blocks` blocks and three quarters of all bits, and their edit distance is at most
-    1 - `similarity` of the longer form. More blocks find more distant variants, at more cost. Lines
+    Two lines are linked if their normal forms are equal, or if they share a MinHash band or one of
+    `blocks` SimHash blocks and their edit distance is at most 1 - `similarity` of the longer form.
+    Sharing one is a matter of chance: about 99% where half of the two lines' grams are common to
+    both, and less where edits are strewn over most words or `similarity` is well below 0.8. Lines
     without a letter, such as empty ones, always stay.
 
     Every row is returned. A null text has no lines and stays null. Null ids come last, rows with
@@ -129,26 +141,26 @@ def _links(texts: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:
     Every form in a bucket is compared with the bucket's pivot. Those that it accepts are connected
     and need not meet. Only the strays that it turns away are compared with the other members.
     """
-    blocks = forms.select("form", "simhash", F.posexplode("simhash").alias("block", "bits"))
-    bucket = F.col("block").cast("long") * 2**BLOCK_BITS + F.col("bits")
-    buckets = blocks.select("form", "simhash", bucket.alias("bucket"))
+    spellings = stage(spread(_spellings(texts, forms), "form"))
+    shared = [stage(_shared_blocks(forms, spellings))]
+    for seed in range(_PASSES):
+        shared.append(stage_outcome(partial(_shared_bands, spellings, similarity, seed)))
     # The form with the fullest buckets lies at the heart of its variants.
     standing = F.sum(F.log("frequency")).over(Window.partitionBy("form"))
-    members = stage(with_repeated(buckets, "bucket").withColumn("standing", standing))
-    spellings = stage(_spellings(texts, members))
+    members = stage(reduce(DataFrame.unionByName, shared).withColumn("standing", standing))
 
-    pivot = F.max(F.struct("standing", "form", "simhash"))
+    pivot = F.max(F.struct("standing", "form", "length"))
     pivots = members.groupBy("bucket").agg(
-        pivot["form"].alias("other"), pivot["simhash"].alias("other_simhash")
+        pivot["form"].alias("other"), pivot["length"].alias("other_length")
     )
     followers = lookup(members, pivots, ["bucket"]).where(F.col("form") != F.col("other"))
     accepted = stage(_verified(followers, spellings, similarity))
     followers = stage(
         followers.join(accepted.withColumn("is_accepted", F.lit(True)), ["form", "other"], "left")
-        .select("bucket", "form", "simhash", "is_accepted")
+        .select("bucket", "form", "length", "is_accepted")
     )
     strays = followers.where(F.col("is_accepted").isNull()).select(
-        "bucket", F.col("form").alias("other"), F.col("simhash").alias("other_simhash")
+        "bucket", F.col("form").alias("other"), F.col("length").alias("other_length")
     )
     rest = tiled_join(followers, strays, ["bucket"]).where(
         F.col("is_accepted") | (F.col("form") < F.col("other"))
@@ -156,9 +168,55 @@ def _links(texts: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:
     return accepted.union(_verified(rest, spellings, similarity))
 
 
-def _spellings(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The normalized text of each form that shares a bucket."""
-    wanted = members.select("form.*").groupBy(*KEY).agg(F.collect_set("line_no").alias("numbers"))
+def _shared_blocks(forms: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The forms in each `bucket` of a SimHash block that several have."""
+    blocks = forms.select("form", F.posexplode("simhash").alias("block", "bits"))
+    bucket = F.col("block").cast("long") * 2**BLOCK_BITS + F.col("bits")
+    members = with_repeated(blocks.select("form", bucket.alias("bucket")), "bucket")
+    return members.join(spellings.select("form", "length"), "form")
+
+
+def _shared_bands(spellings: DataFrame, similarity: float, seed: int) -> DataFrame:
+    """The forms in each `bucket` of a MinHash band that several have, for one pass."""
+    rng, side = random.Random(seed), range(_BAND_HASHES)
+    squares = [[[f"min_{n}_{y}_{x}" for x in side] for y in side] for n in range(_SQUARES)]
+    rows = [row for square in squares for row in square]
+    columns = [column for square in squares for column in zip(*square)]
+    minima = [
+        F.expr(f"min(hash * {rng.getrandbits(32) | 1} & {2**32 - 1}) AS {name}")
+        for row in rows
+        for name in row
+    ]
+    bands = [F.expr(f"xxhash64({', '.join(band)})") for band in rows + columns]
+
+    # A form also takes the gram widths of the longer ones that it may be similar to.
+    length, width = F.col("length"), F.col("width")
+    widths = F.explode(F.sequence(_gram_width(length), _gram_width(length / similarity)))
+    margin = F.repeat(F.lit(" "), width - 1)
+    # Bytes, unlike text, can be cut anywhere without a walk from the start.
+    units = F.encode(F.concat(margin, "spelling", margin), "UTF-16BE")
+    starts = F.sequence(F.lit(1), F.length("units") - 2 * width + 1, F.lit(2))
+    gram = F.col("units").substr(F.col("start"), 2 * width)
+    sketches = stage(
+        spellings.select("form.*", "spelling", "length", widths.alias("width"))
+        .withColumn("units", units)
+        .withColumn("start", F.explode(starts))
+        .withColumn("hash", F.shiftrightunsigned(F.xxhash64(gram, F.lit(seed)), 33))
+        .groupBy(*_PLACE, "length", "width")
+        .agg(*minima)
+        .select(F.struct(*_PLACE).alias("form"), "length", F.array(*bands).alias("bands"))
+    )
+    buckets = sketches.select("form", "length", F.explode("bands").alias("bucket"))
+    return with_repeated(buckets, "bucket")
+
+
+def _gram_width(length: Column) -> Column:
+    return 2 + sum((length > step).cast("int") for step in _GRAM_STEPS)
+
+
+def _spellings(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """The normalized text of each form, and its `length`."""
+    wanted = forms.select("form.*").groupBy(*KEY).agg(F.collect_set("line_no").alias("numbers"))
     spelling = F.array_join(_words(F.get("lines", "line_no")), " ")
     return (
         texts.join(wanted, KEY)
@@ -166,21 +224,20 @@ def _spellings(texts: DataFrame, members: DataFrame) -> DataFrame:
         .withColumn("line_no", F.explode("numbers"))
         .select(F.struct(*_PLACE).alias("form"), spelling.alias("spelling"))
         .distinct()
+        .withColumn("length", F.length("spelling"))
     )
 
 
 def _verified(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
-    differing = F.zip_with("simhash", "other_simhash", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+    longer = F.greatest("length", "other_length")
+    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
     spelled = (
-        pairs.where(4 * distance <= BLOCK_BITS * F.size("simhash"))
+        pairs.where(F.abs(F.col("length") - F.col("other_length")) <= allowed)
         .select("form", "other")
         .distinct()
         .join(spellings, "form")
-        .join(spellings.toDF("other", "other_spelling"), "other")
+        .join(spellings.toDF("other", "other_spelling", "other_length"), "other")
     )
-    longer = F.greatest(F.length("spelling"), F.length("other_spelling"))
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
     in_full = F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), allowed)
     is_similar = F.when(greedy_edits() <= allowed, True).otherwise(in_full >= 0)
     # As a generator, unlike as a filter, the costly test stays behind the shuffle that spreads it.
