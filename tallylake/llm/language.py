@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import as_struct, run_heads, sums
@@ -37,12 +37,14 @@ _BEFORE_TEXT = 0xFF
 _SLICE_BYTES = 2**21
 
 
-def train_trees(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> Trees:
+def train_trees(labelled: DataFrame, order: int = 3, max_grams: int | None = None) -> Trees:
     """A context tree of depth `order` for each `lang`, counted over all of its texts.
 
-    Beyond `max_grams` in all, each language keeps an even share of its most frequent grams, which
-    bounds the model whatever the corpus. Rows without a language or text teach nothing; a repeated
-    row counts every time.
+    The model holds every gram, and must fit in the memory of one process. A caller who wants a
+    smaller one may share out `max_grams` among the languages: the deepest level then lists only
+    the most frequent grams, and codes the others by an escape. Every text still counts in all
+    shorter contexts and in the odds of each listed gram. Rows without a language or text teach
+    nothing; a repeated row counts every time.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -57,14 +59,18 @@ def train_trees(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000)
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    if counted.count() > max_grams:
-        ranked = in_order(counted, ["lang"], [F.desc("count"), "gram"], rank=position())
-        counted = ranked.where(F.col("rank") <= max_grams // languages).drop("rank")
-    counts = counted.toArrow().to_pandas(strings_to_categorical=True)
-    return {
-        lang: _tree(grams["gram"].to_numpy(), grams["count"].to_numpy(), order)
-        for lang, grams in counts.groupby("lang", observed=True)
-    }
+    deepest = counted.withColumns({"length": F.lit(order), "unlisted": F.lit(0)})
+    if max_grams is not None and languages:
+        deepest = _most_frequent(deepest, max(max_grams // languages, 1))
+    tails = [F.col("gram").bitwiseAND(256 ** (length + 1) - 1) for length in range(order)]
+    tail = F.posexplode(F.array(*tails).cast("array<long>")).alias("length", "gram")
+    shorter = (
+        counted.select("lang", "count", tail)
+        .groupBy("lang", "length", "gram")
+        .agg(F.sum("count").alias("count"), F.lit(0).alias("unlisted"))
+    )
+    counts = deepest.unionByName(shorter).toArrow().to_pandas(strings_to_categorical=True)
+    return {lang: _tree(grams) for lang, grams in counts.groupby("lang", observed=True)}
 
 
 def identify_language(docs: DataFrame, trees: Trees) -> DataFrame:
@@ -155,12 +161,21 @@ def _grams(texts: Bytes, order: int) -> np.ndarray:
     return grams.view("<i8").ravel()
 
 
-def _tree(longest_grams: np.ndarray, their_counts: np.ndarray, order: int) -> list[Level]:
-    """All levels, from the empty context up. Shorter grams are counted from the longest ones."""
+def _most_frequent(grams: DataFrame, share: int) -> DataFrame:
+    """Each language's first `share` grams, with the weight of their context's `unlisted` ones."""
+    ranked = in_order(grams, ["lang"], [F.desc("count"), "gram"], rank=position())
+    is_listed = F.col("rank") <= share
+    # A context has at most 256 grams. Each weighs its count, and 1 towards the escape.
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    unlisted = F.sum(F.when(is_listed, 0).otherwise(F.col("count") + 1)).over(context)
+    return ranked.withColumn("unlisted", unlisted).where(is_listed).drop("rank")
+
+
+def _tree(counted: pd.DataFrame) -> list[Level]:
+    """All levels of one language, from the empty context up."""
     tree = []
-    for length in range(order + 1):
-        grams, places = np.unique(_last_bytes(longest_grams, length + 1), return_inverse=True)
-        counts = np.bincount(places, their_counts).astype(np.int64)
+    for length, level in counted.sort_values("gram").groupby("length"):
+        grams, counts, unlisted = (level[name].to_numpy() for name in ("gram", "count", "unlisted"))
         nodes = np.append(np.flatnonzero(run_heads(grams >> 8)), len(grams))
         # After an escape, the bytes that this context has seen are ruled out in the shorter one.
         ruled_out = np.zeros_like(counts)
@@ -172,7 +187,7 @@ def _tree(longest_grams: np.ndarray, their_counts: np.ndarray, order: int) -> li
                 "counts": counts,
                 "contexts": grams[nodes[:-1]] >> 8,
                 "totals": sums(counts, nodes),
-                "escapes": np.diff(nodes),
+                "escapes": np.diff(nodes) + unlisted[nodes[:-1]],
                 "excluded": sums(ruled_out, nodes),
             }
         )

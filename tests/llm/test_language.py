@@ -87,6 +87,33 @@ def test_ties_go_by_name_and_the_model_is_bounded(spark):
     assert (row["lang_pred"], row["score"]) == ("a", 0.5)
 
 
+def test_a_bounded_model_still_counts_all_text(spark, trees):
+    small = train_trees(table(spark, "lang string, text string", LESSONS), max_grams=10)["en"]
+    for level, whole in zip(small[:-1], trees["en"]):
+        assert all(np.array_equal(level[name], whole[name]) for name in whole)
+    listed = small[-1]["grams"]
+    assert code_lengths(small, listed) == pytest.approx(code_lengths(trees["en"], listed))
+    for context in small[-1]["contexts"]:
+        bits = code_lengths(small, (context << 8) + np.arange(256))
+        assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
+def test_millions_of_grams_are_all_kept(spark):
+    # Random characters, made up for the test.
+    text = np.random.default_rng(0).integers(32, 127, 2_100_000, np.uint8).tobytes().decode()
+    tree = train_trees(table(spark, "lang string, text string", [("x", text)]))["x"]
+    assert len(tree[-1]["grams"]) > 2_000_000
+    assert [level["counts"].sum() for level in tree] == [len(text)] * 4
+
+
+@pytest.mark.parametrize("order", [0, 6])
+def test_the_lowest_and_highest_orders_are_exact(spark, order):
+    trees = train_trees(table(spark, "lang string, text string", LESSONS[:1]), order)
+    [row] = records(identify_language(corpus(spark, ["the cats"]), trees))
+    expected = textbook_bits([LESSONS[0][1]], "the cats", order)
+    assert row["bits_per_byte"] * 8 == pytest.approx(expected)
+
+
 def test_held_out_documents_are_recognized(spark):
     folder = data_folder("sf0.01")
     truth = dict(stated(folder, "SELECT doc_id, lang FROM documents"))
