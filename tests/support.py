@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from contextlib import contextmanager
+import threading
+from collections import Counter
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -50,6 +52,36 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffle_sizes(spark):
+    """A counter that has, after the block, the bytes on disk of each shuffle written in it."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, done, seen, sizes = list(disk.localDirsString()), threading.Event(), {}, Counter()
+
+    def files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def look():
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                seen[file] = file.stat().st_size
+
+    def watch():
+        while not done.wait(0.1):
+            look()
+
+    earlier, watcher = files(), threading.Thread(target=watch)
+    watcher.start()
+    try:
+        yield sizes
+    finally:
+        done.set()
+        watcher.join()
+    look()
+    for file, size in seen.items():
+        sizes[file.name.split("_")[1]] += size
+
+
 def arrow_table(schema, rows):
     """Rows given as tuples, under a Spark schema."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
