@@ -23,6 +23,7 @@ from tests.support import (
     input_rows,
     query_view,
     rows_of,
+    shuffle_sizes,
     stated,
     table,
     write_inputs,
@@ -202,6 +203,47 @@ def test_recommendations_count_every_pair_and_every_weight(spark, at_either_size
     assert sorted(rows_of(recommend(history, fit_recommender(history)))) == expected
 
 
+def test_a_catalogue_of_one_product_is_recommended_to_those_who_lack_it(spark):
+    history = table(spark, "id_client bigint, produit string", [(1, "oboe"), (2, "unknown")])
+    model = fit_recommender(history.where("id_client = 1"))
+    assert rows_of(recommend(history, model)) == [(2, 1, "oboe", 1.0)]
+
+
+def test_more_customers_do_not_multiply_the_weights(spark, monkeypatch):
+    monkeypatch.setattr("tallylake.models.recommendations._TILE_CUSTOMERS", 4)
+    draw, schema = np.random.default_rng(2), "id_client bigint, produit string"
+    pairs = [(who, f"p{n}") for who in range(60) for n in draw.choice(120, who + 1, replace=False)]
+    model = fit_recommender(table(spark, schema, pairs)).localCheckpoint()
+
+    def shuffled(customers):
+        history = table(spark, schema, [(who, f"p{who % 120}") for who in range(customers)])
+        with shuffle_sizes(spark) as sizes:
+            assert len(rows_of(recommend(history, model))) == 5 * customers
+        return sum(sizes.values())
+
+    few = 4 * spark.sparkContext.defaultParallelism
+    assert shuffled(10 * few) < 2 * shuffled(few)
+
+
+def test_sparse_weights_and_unknown_products_get_the_exact_best(spark, monkeypatch):
+    monkeypatch.setattr("tallylake.models.recommendations._TILE_WEIGHTS", 700)
+    draw, schema = np.random.default_rng(3), "id_client bigint, produit string"
+    owned = {who: {f"p{n}" for n in draw.choice(500, 1 + who % 4)} for who in range(300)}
+    model = fit_recommender(table(spark, schema, [(who, p) for who in owned for p in owned[who]]))
+    products = {row.produit: row for row in model.collect()}
+    owned |= {-1: {"unknown"}, -2: {name for name, row in products.items() if row["rank"] < 9}}
+    expected = []
+    for who, basket in owned.items():
+        points = Counter({row["rank"]: row.popularity for row in products.values()})
+        for name in basket & set(products):
+            points.update(dict(products[name].weights or []))
+        new = [(-points[row["rank"]], row["rank"], p) for p, row in products.items()]
+        best = sorted(entry for entry in new if entry[2] not in basket)[:5]
+        expected += [(who, place, p, -less / 1e8) for place, (less, _, p) in enumerate(best, 1)]
+    history = table(spark, schema, [(who, p) for who in owned for p in owned[who]])
+    assert sorted(rows_of(recommend(history, model))) == sorted(expected)
+
+
 @pytest.mark.parametrize("customers", [1, 2, 29, 31])
 def test_a_model_is_fitted_whenever_a_fit_exists(spark, customers):
     rows = [(who, CUT_OFF - timedelta(100 + who), 10.0 + who) for who in range(customers)]
