@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators import star
 from tallylake.operators.cleaning import clean_achats, clean_clients
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import flag_possible_matches, lookup
 from tallylake.operators.keyed import upsert_by_key
 from tallylake.operators.staging import stage, stage_scope
 from tallylake.plans.gold import DAY_COUNTRY_SUMS, summaries
-from tallylake.plans.incremental import matching_rows, merge_into
+from tallylake.plans.incremental import merge_into, within_range_of
 from tallylake.schemas import ACHAT_COLUMNS, ACHATS, CLIENTS
 from tallylake.session import in_parallel
 from tallylake.sources.lake import GOLD, WORK, Lake, write_tables
@@ -34,8 +34,13 @@ def apply_delivery(lake: Lake, name: str, raw_clients: DataFrame, raw_achats: Da
     }
     with stage_scope():
         customers, purchases = in_parallel(lake.spark, cleaners).values()
-        affected = partial(_affected_facts, customers=customers, purchases=purchases)
         fact, dimension = lake.table(GOLD, "fact_purchases"), lake.table(GOLD, "dim_client")
+        searches = {
+            "id_achat": lambda: stage(_replaced_ids(fact.read(), purchases)),
+            "id_client": lambda: stage(_moved_customers(fact.read(), customers)),
+        }
+        replaced, moved = in_parallel(lake.spark, searches).values()
+        affected = partial(_affected_facts, replaced=replaced, moved=moved)
 
         # This is stored first, since the old facts are gone by the time a failed batch resumes.
         groups = affected(fact.read()).unionByName(purchases, allowMissingColumns=True)
@@ -44,18 +49,47 @@ def apply_delivery(lake: Lake, name: str, raw_clients: DataFrame, raw_achats: Da
         current = merge_into(dimension, customers, ["id_client"], upsert)
 
         def corrected(stored: DataFrame) -> DataFrame:
-            kept = lookup(stored, purchases.select("id_achat"), ["id_achat"], "left_anti")
-            rows = kept.drop("pays").unionByName(purchases)
-            return star.fact_purchases(rows, current).orderBy("id_achat")
+            # Facts that merely share a file with a changed one are copied without a shuffle. They
+            # settle into files apart from the batch's, which later corrections mostly concern.
+            stored = flag_possible_matches(stored, replaced, "id_achat", "_replaced")
+            stored = flag_possible_matches(stored, moved, "id_client", "_moved")
+            may_change = F.col("_replaced") | F.col("_moved")
+            kept = lookup(stored.where(may_change), replaced, ["id_achat"], "left_anti")
+            rows = kept.select(*purchases.columns).union(purchases)
+            changed = star.fact_purchases(rows, current).sortWithinPartitions("id_achat")
+            return changed.union(stored.where(~may_change).select(*changed.columns))
 
         _update_aggregates(lake, fact.rewrite(affected, corrected), touched)
 
 
-def _affected_facts(stored: DataFrame, customers: DataFrame, purchases: DataFrame) -> DataFrame:
+def _replaced_ids(stored: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The purchase ids that are both stored and in the batch."""
+    ids = within_range_of(stored.select("id_achat"), purchases, "id_achat")
+    return _matching(ids, purchases.select("id_achat"), "id_achat").distinct()
+
+
+def _moved_customers(stored: DataFrame, customers: DataFrame) -> DataFrame:
+    """The batch's customers that have a stored fact with another country than their `new_pays`."""
     countries = customers.select("id_client", F.col("pays").alias("new_pays"))
-    moved = lookup(stored, countries, ["id_client"], "inner")
-    moved = moved.where(~F.col("pays").eqNullSafe(F.col("new_pays"))).drop("new_pays")
-    return matching_rows(stored, purchases, ["id_achat"]).unionByName(moved)
+    known = _sifted(stored.select("id_client", "pays"), countries, "id_client").distinct()
+    return known.join(countries, "id_client").where(_has_moved()).drop("pays").distinct()
+
+
+def _affected_facts(stored: DataFrame, replaced: DataFrame, moved: DataFrame) -> DataFrame:
+    outdated = _matching(stored, moved, "id_client").where(_has_moved()).drop("new_pays")
+    return _matching(stored, replaced, "id_achat").unionByName(outdated)
+
+
+def _matching(stored: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return lookup(_sifted(stored, table, key), table, [key], "inner")
+
+
+def _sifted(stored: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return flag_possible_matches(stored, table, key, "_may").where("_may").drop("_may")
+
+
+def _has_moved() -> Column:
+    return ~F.col("pays").eqNullSafe(F.col("new_pays"))
 
 
 def _update_aggregates(lake: Lake, facts: DataFrame, touched: DataFrame) -> None:

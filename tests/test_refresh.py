@@ -27,7 +27,7 @@ from tallylake.reports.dashboard import dashboard, stack_panels
 from tallylake.reports.responses import parse_envelope
 from tallylake.schemas import CLIENT_COLUMNS, GOLD_TABLES, INPUT_SCHEMAS, SERVED_FIELDS
 from tallylake.sources.lake import AUDIT, BRONZE, GOLD, SERVING, SILVER, scan_tables, write_tables
-from tests.support import assert_same_rows, at, rows_of, table
+from tests.support import assert_same_rows, at, rows_of, shuffle_sizes, table
 
 CLIENTS_CSV = """id_client,nom,email,date_inscription,pays
 1, Alice Martin , ALICE@Example.COM ,2023-01-10,France
@@ -274,6 +274,33 @@ def test_a_delivery_that_fails_midway_resumes_and_leaves_gold_consistent(
         assert_same_rows(lake.read(GOLD, name), rows_of(rebuilt.read(GOLD, name)))
 
 
+def test_correcting_the_fact_does_not_shuffle_the_rows_that_it_leaves_alone(
+    spark, lake, as_if_large, monkeypatch
+):
+    # With broadcasts off, the product statistics would shuffle the fact for their own joins.
+    monkeypatch.setattr("tallylake.plans.deliveries._update_aggregates", lambda *_: None)
+    day, size = "timestamp_ntz '2024-05-01 12:00:00'", 60_000
+    clients = spark.range(200).selectExpr(
+        "id AS id_client", "'' AS nom", "'' AS email", f"{day} date_inscription", "'Chile' AS pays"
+    )
+    achats = spark.range(size).selectExpr(
+        "id AS id_achat", "id % 200 id_client", f"{day} date_achat", "5d montant", "'Pen' produit"
+    )
+    run_gold(lake, clients, achats)
+    moves = [(who, str(who), *[None] * 3, "Peru" if who else None, None) for who in (0, 7)]
+    fixes = [(n, str(n * 601), "9", "2025-02-01", "7", "Ink", None) for n in range(101)]
+    batch = [table(spark, INPUT_SCHEMAS["raw_clients"], moves)]
+    batch += [table(spark, INPUT_SCHEMAS["raw_achats"], fixes)]
+    with shuffle_sizes(spark) as sizes:
+        apply_delivery(lake, "monday", *batch)
+
+    expected = {n: (5.0, {0: None, 7: "Peru"}.get(n % 200, "Chile")) for n in range(size)}
+    expected |= {n * 601: (7.0, "Chile") for n in range(101)}
+    facts = rows_of(lake.read(GOLD, "fact_purchases").select("id_achat", "montant", "pays"))
+    assert sorted(facts) == [(n, *fact) for n, fact in sorted(expected.items())]
+    assert sum(sizes.values()) < 3 * size
+
+
 def test_a_declaration_overrides_the_rules_by_name(spark, lake):
     rows = table(spark, "code string, prepaid string, updated_by string", [("4", "yes", " Ana")])
     write_tables({"payments": rows}, lake, GOLD)

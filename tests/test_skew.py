@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import ordered
 from tallylake.operators.components import component_roots
-from tallylake.operators.joins import as_of_join, lookup, tiled_join
+from tallylake.operators.joins import as_of_join, flag_possible_matches, lookup, tiled_join
 from tallylake.operators.quantiles import exact_quantiles, filter_iqr
 from tallylake.operators.sampling import stratified_sample
 from tallylake.operators.skew import find_hot_keys
@@ -156,3 +156,15 @@ def test_a_sample_has_exact_sizes_and_ignores_row_order(spark, at_either_size):
     assert strata == {("a", 3_001 / 301): 301, (None, 1.0): 1, ("b", 1.0): 1}
     assert 70 < drawn["a", -1, 3_001 / 301] < 130
     assert drawn == sample(rows[::-1], seed=1) != sample(rows, seed=2)
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_a_sieve_keeps_every_row_and_flags_every_match(spark, monkeypatch, words):
+    monkeypatch.setattr("tallylake.operators.joins._SIEVE_WORDS", words)
+    values, wanted = [None, 5, 5, *range(-500, 500)], range(-500, 500, 5)
+    rows = table(spark, "key bigint", [(value,) for value in values])
+    keys = table(spark, "key int", [(value,) for value in [5, *wanted]])
+    found = rows_of(flag_possible_matches(rows, keys, "key", "flag"))
+    assert Counter(key for key, _ in found) == Counter(values)
+    flagged = {key for key, flag in found if flag}
+    assert flagged >= set(wanted) and (words == 1 or len(flagged) < 1.1 * len(wanted))
