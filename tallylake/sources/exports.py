@@ -12,20 +12,26 @@ from tallylake.sources.formats import CSV, FileFormat
 # An empty file by which a folder is known to be an export of this library.
 _MARKER = "_EXPORT"
 
+# A CSV file whose fields may hold line breaks is read by one task, however large it is.
+CSV_FILE_ROWS = 250_000
 
-def write_export(df: DataFrame, location: str, file_format: FileFormat) -> DataFrame:
+
+def write_export(
+    df: DataFrame, location: str, file_format: FileFormat, file_rows: int | None = None
+) -> DataFrame:
     """Make the folder `location` hold `df`, and return the rows as read back with their types.
 
     The files are written beside it and take its place once they are complete. An earlier export is
     set aside under `_replaced`, for a retention job to remove. A folder that holds anything else is
-    refused and left as it is.
+    refused and left as it is. With `file_rows`, a further file is begun after that many rows.
     """
     spark, location = df.sparkSession, files.qualified(df.sparkSession, location)
     if files.list_names(spark, location) and not files.exists(spark, f"{location}/{_MARKER}"):
         raise FileExistsError(f"{location} holds files that are no export of this library")
     parent, _, name = location.rpartition("/")
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-    df.write.format(file_format.name).options(**file_format.options).save(draft)
+    rolling = {"maxRecordsPerFile": file_rows} if file_rows else {}
+    df.write.format(file_format.name).options(**file_format.options, **rolling).save(draft)
     files.create_text(spark, f"{draft}/{_MARKER}", "", draft)
     if files.exists(spark, location):
         files.move(spark, location, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
@@ -35,5 +41,5 @@ def write_export(df: DataFrame, location: str, file_format: FileFormat) -> DataF
 
 
 def write_csv(df: DataFrame, location: str) -> DataFrame:
-    """`write_export` as standard CSV with a header."""
-    return write_export(df, location, CSV)
+    """`write_export` as standard CSV, in files of a header and `CSV_FILE_ROWS` rows at most."""
+    return write_export(df, location, CSV, CSV_FILE_ROWS)

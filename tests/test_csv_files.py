@@ -98,6 +98,15 @@ def test_other_tools_can_read_an_export_and_a_new_one_replaces_it(spark, tmp_pat
     assert_same_rows(read, rows_of(df))
 
 
+def test_one_large_partition_is_exported_as_several_whole_files(spark, tmp_path):
+    df = spark.range(600_000, numPartitions=1).selectExpr("id", "'a\\nb' AS text")
+    back = write_csv(df, str(tmp_path / "export"))
+    files = rows_of(back.groupBy("_metadata.file_path").count().select("count"))
+    assert sorted(files) == [(100_000,), (250_000,), (250_000,)]
+    digest = "bit_xor(xxhash64(id, text))"
+    assert rows_of(back.selectExpr(digest)) == rows_of(df.selectExpr(digest))
+
+
 def test_an_export_never_takes_the_place_of_other_files(spark, tmp_path):
     (tmp_path / "mine.csv").write_text("a\n")
     with pytest.raises(FileExistsError):
