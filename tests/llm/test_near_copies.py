@@ -69,5 +69,5 @@ def test_the_threshold_is_inclusive_and_one_of_a_chain_stays(spark, as_if_large)
 def test_the_job_matches_its_sql(spark):
     folder = data_folder("sf0.01")
     expected = stated(folder, statements.NEAR_COPY_COMPONENTS)
-    assert any(doc_id != component for doc_id, _, component in expected)
+    assert any(doc_id != component for doc_id, _, component, _ in expected)
     assert sorted(rows_of(queries.near_copy_components(spark, folder))) == sorted(expected)
